@@ -1,0 +1,175 @@
+"""Loading and checking delivered CSV files, each by its own header.
+
+Everything here takes a table of lines (see ``payatlas.sources.csv_lines``). The headers become
+a lookup with one row per file, so the lines are typed where they are read, without a shuffle.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from payatlas.functions.conditions import all_present, any_of, first_match
+from payatlas.functions.csv_fields import (
+    FIELD_TYPES,
+    narrowest_type,
+    raw_fields,
+    unquote,
+    whole_number,
+)
+from payatlas.operators.joins import Lookup, join_lookup, measure
+from payatlas.plans.cleaning import with_country
+from payatlas.rules import REQUIRED_FIELDS
+from payatlas.schema import ANSWER_TYPES, as_loaded
+from payatlas.sources.tables import write_table
+
+# The columns that are loaded from a file, and the same under the names they get.
+FILE_TYPES = {**ANSWER_TYPES, "remark": "string"}
+LOADED_TYPES = as_loaded(FILE_TYPES)
+
+# A file is refused unless its header has all of these.
+REQUIRED_COLUMNS = (
+    "employee_residence",
+    "experience_level",
+    "job_title",
+    "salary",
+    "salary_in_usd",
+    "work_year",
+)
+# Without one of these a file loads, but adds nothing to the report on that column.
+OPTIONAL_COLUMNS = ("company_size", "remote_ratio")
+
+_NUMBER_COLUMNS = [name for name, data_type in FILE_TYPES.items() if data_type != "string"]
+
+
+def file_headers(lines: DataFrame) -> Lookup:
+    """Per file: ``header_no``, ``header_text``, ``column_names`` and the columns it lacks."""
+    first_lines = lines.groupBy("file_id").agg(
+        F.min("line_no").alias("header_no"),
+        _without_byte_order_mark(F.min_by("line_text", "line_no")).alias("header_text"),
+    )
+    names = F.transform(raw_fields(F.col("header_text")), unquote)
+    headers = first_lines.withColumn("column_names", names).withColumns(
+        {
+            "missing_required": _missing(REQUIRED_COLUMNS),
+            "missing_optional": _missing(OPTIONAL_COLUMNS),
+            **{
+                f"{name}_at": F.expr(f"int(array_position(column_names, '{name}')) - 1")
+                for name in FILE_TYPES
+            },
+        }
+    )
+    return measure(headers)
+
+
+def absent_columns(headers: Lookup) -> list[str]:
+    """Those of the dispensable columns that no loadable file has."""
+    dispensable = [name for name in FILE_TYPES if name not in REQUIRED_COLUMNS]
+    files_with = (
+        headers.table.where("missing_required = ''")
+        .selectExpr(*(f"count_if({name}_at >= 0) AS {name}" for name in dispensable))
+        .first()
+    )
+    return [name for name in dispensable if not files_with[name]]
+
+
+def load_records(lines: DataFrame, headers: Lookup | None = None) -> DataFrame:
+    """The complete, typed records of all files with the required columns, with ``file_id``."""
+    typed = _typed_lines(lines, headers or file_headers(lines))
+    # A header line needs no special care: its year is not a number, so it is incomplete.
+    return typed.where(_loads()).select("file_id", *LOADED_TYPES)
+
+
+def check_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
+    """Each non-empty data line with ``is_ragged``, ``has_bad_number`` and ``reason``.
+
+    ``reason`` says why the line does not load, and is null if it does.
+    """
+    typed = _typed_lines(lines.where("line_text <> ''"), headers).where("line_no > header_no")
+    unreadable = {
+        name: F.expr(f"{name} IS NULL AND {name}_text <> ''") for name in _NUMBER_COLUMNS
+    }
+    is_ragged = F.size("fields") != F.size("column_names")
+    reasons = [
+        ("missing_column", F.col("missing_required") != ""),
+        ("bad_number", any_of(unreadable[name] for name in unreadable if name in REQUIRED_FIELDS)),
+        ("ragged", is_ragged),
+    ]
+    return typed.select(
+        *lines.columns,
+        is_ragged.alias("is_ragged"),
+        any_of(unreadable.values()).eqNullSafe(True).alias("has_bad_number"),
+        F.when(~_loads(), first_match(reasons, "incomplete")).alias("reason"),
+    )
+
+
+def validate_files(lines: DataFrame, output_folder: str) -> DataFrame:
+    """Count each file's good and bad lines, and write the rejected ones to ``quarantine``."""
+    headers = file_headers(lines)
+    checked = check_lines(lines, headers)
+    rejected = checked.where("reason IS NOT NULL").select(*lines.columns, "reason")
+    write_table(rejected, output_folder, "quarantine")
+
+    counts = {
+        "n_lines": F.count("*"),
+        "n_ragged": F.count_if("is_ragged"),
+        "n_bad_number": F.count_if("has_bad_number"),
+        "n_loaded": F.count_if(F.isnull("reason")),
+        "n_rejected": F.count("reason"),
+    }
+    per_file = checked.groupBy("file_id").agg(*(c.alias(name) for name, c in counts.items()))
+    files = headers.table.select("file_id", "missing_required", "missing_optional")
+    return files.join(per_file, "file_id", "left").fillna(0, list(counts))
+
+
+def infer_schemas(lines: DataFrame) -> DataFrame:
+    """Per file and header field: the narrowest type that holds all its values, and their number."""
+    headers = file_headers(lines)
+    values = (
+        join_lookup(lines, headers, ["file_id"])
+        .where(_without_byte_order_mark(F.col("line_text")) != F.col("header_text"))
+        .select("file_id", F.posexplode(raw_fields(F.col("line_text"))).alias("position", "field"))
+        .select("file_id", "position", unquote(F.col("field")).alias("value"))
+        .where("value <> ''")
+    )
+    widest = values.groupBy("file_id", "position").agg(
+        F.max(narrowest_type(F.col("value"))).alias("type_index"), F.count("*").alias("n_values")
+    )
+    columns = headers.table.select(
+        "file_id", F.posexplode("column_names").alias("position", "column_name")
+    )
+    inferred = F.get(F.lit(list(FIELD_TYPES)), "type_index")
+    return columns.join(widest, ["file_id", "position"], "left").select(
+        "file_id",
+        (F.col("position") + 1).alias("column_no"),
+        "column_name",
+        F.coalesce(inferred, F.lit("string")).alias("inferred_type"),
+        F.coalesce("n_values", F.lit(0)).alias("n_values"),
+    )
+
+
+def _typed_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
+    """Each line with its file's header and, per column, ``<name>_text`` and the typed value."""
+    # Splitting before the join keeps later filters from repeating the split for every column.
+    split = lines.withColumn("fields", raw_fields(F.col("line_text")))
+    texts = {f"{name}_text": unquote(F.get("fields", f"{name}_at")) for name in FILE_TYPES}
+    values = {
+        name: whole_number(F.col(f"{name}_text"), data_type)
+        if name in _NUMBER_COLUMNS
+        else F.expr(f"nullif({name}_text, '')")
+        for name, data_type in FILE_TYPES.items()
+    }
+    joined = join_lookup(split, headers, ["file_id"])
+    return with_country(joined.withColumns(texts).withColumns(values))
+
+
+def _loads() -> Column:
+    return (F.col("missing_required") == "") & all_present(REQUIRED_FIELDS)
+
+
+def _missing(columns: Sequence[str]) -> Column:
+    return F.array_join(F.array_except(F.lit(list(columns)), "column_names"), ",")
+
+
+def _without_byte_order_mark(line: Column) -> Column:
+    return F.regexp_replace(line, r"\A﻿", "")
