@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.numbers import exact
-from payatlas.workspace import checkpoint_with
+from payatlas.workspace import checkpoint_as_table, checkpoint_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # that nothing has changed.
         links, totals = checkpoint_with(
             links.distinct(),
+            checkpoint_as_table,
             links=F.count("*"),
             ends=F.sum(exact(F.col("node")) + F.col("other")).cast("string"),
         )

@@ -18,7 +18,7 @@ from payatlas.operators.outliers import (
 )
 from payatlas.operators.rows import union_groups
 from payatlas.operators.summaries import count_by
-from payatlas.workspace import checkpoint
+from payatlas.workspace import checkpoint, checkpoint_as_table
 
 # A group with up to this many distinct values (about 50 MB) is finished inside one task.
 VALUES_PER_TASK = 2_000_000
@@ -73,7 +73,7 @@ def _with_removal_pass(
 
         large = unsettled.where("NOT _fits").select(*columns)
         fenced = with_fences(large, iqr_fences(large, by, value, weight="_count"), by)
-        pending = checkpoint(fenced.select(*columns, within_fences(value).alias("_stays")))
+        pending = checkpoint_as_table(fenced.select(*columns, within_fences(value).alias("_stays")))
         passes_done += 1
 
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,9 +38,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_as_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, through a Parquet table, whose true size the planner then knows.
+
+    Loops with joins need this. A plain checkpoint keeps the estimated size of its plan, a product
+    whose number of digits multiplies with every pass until planning takes longer than the work.
+    """
+    path = new_folder(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_with(
+    df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and take aggregates over all its rows in the same pass."""
     observation = Observation()
     metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    stored = checkpoint(df.observe(observation, *metrics))
+    stored = store(df.observe(observation, *metrics))
     return stored, observation.get
