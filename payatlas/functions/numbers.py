@@ -23,3 +23,8 @@ def exact(whole_number: Column) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double, or null unless the denominator is positive."""
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double"))
+
+
+def exact_mean(whole_number: Column) -> Column:
+    """The mean as a decimal, for untrimmed amounts whose sum a double cannot hold."""
+    return F.try_divide(F.sum(exact(whole_number)), F.count(whole_number))

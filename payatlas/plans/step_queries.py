@@ -152,11 +152,11 @@ def unlabel_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncate_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's uncleaned mean in whole dollars, as a headline tile would show it."""
-    means = reports.mean_by(drop_incomplete(spark, data_dir), "country")
-    return means.select("country", numbers.truncate_or_zero(F.col(reports.MEAN)).alias("mean_usd"))
+    mean = numbers.truncate_or_zero(numbers.exact_mean(F.col(AMOUNT)))
+    return drop_incomplete(spark, data_dir).groupBy("country").agg(mean.alias("mean_usd"))
 
 
 def format_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's uncleaned mean as display text."""
-    means = reports.mean_by(drop_incomplete(spark, data_dir), "job_title")
-    return means.withColumn("avg_text", numbers.format_amount(F.col(reports.MEAN)))
+    text = numbers.format_amount(numbers.exact_mean(F.col(AMOUNT)))
+    return drop_incomplete(spark, data_dir).groupBy("job_title").agg(text.alias("avg_text"))

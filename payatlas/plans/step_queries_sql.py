@@ -9,7 +9,6 @@ from payatlas.plans.queries_sql import (
     EXPERIENCE_LABEL,
     EXPORTED_COLUMNS,
     MEAN,
-    MEAN_TEXT,
     ON_MAP,
     RAW,
     SIZE_LABEL,
@@ -88,7 +87,11 @@ UNLABEL_CODES_SQL = """
     FROM salaries"""
 
 TRUNCATE_OR_ZERO_SQL = f"""{WITH_CLEAN}
-    SELECT country, coalesce(trunc(avg(salary_in_usd)), 0)::BIGINT AS mean_usd
+    SELECT country, coalesce(sum(salary_in_usd) // count(salary_in_usd), 0)::BIGINT AS mean_usd
     FROM complete GROUP BY country"""
 
-FORMAT_AMOUNT_SQL = f"{WITH_CLEAN} SELECT job_title, {MEAN}, {MEAN_TEXT} FROM complete GROUP BY 1"
+FORMAT_AMOUNT_SQL = f"""{WITH_CLEAN}
+    SELECT job_title, format('{{:,}}', ((2 * total + sign(total) * n) // (2 * n))::BIGINT) AS avg_text
+    FROM (
+        SELECT job_title, sum(salary_in_usd) AS total, count(salary_in_usd) AS n
+        FROM complete GROUP BY job_title)"""

@@ -27,6 +27,9 @@ _STATE_SETTINGS = {
 class StreamJob(ABC):
     """A job whose progress and tables lie in ``folder``. Started again there, it resumes."""
 
+    # The input table whose schema the stream has.
+    source_table = "salaries"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -62,7 +65,8 @@ class SubmissionJob(StreamJob):
         """The transformation. It works on a stored table as well as on a stream."""
 
     def _result_schema(self) -> str:
-        return self.transform(literal_table(self.spark, [], TABLE_SCHEMAS["salaries"])).schema.toDDL()
+        no_submissions = literal_table(self.spark, [], TABLE_SCHEMAS[self.source_table])
+        return self.transform(no_submissions).schema.toDDL()
 
 
 class AppendJob(SubmissionJob):

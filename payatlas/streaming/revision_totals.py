@@ -31,6 +31,8 @@ class RevisionTotals(StreamJob):
     sums are decimals, so taking back leaves no floating-point residue.
     """
 
+    source_table = "salary_revisions"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._originals = self._versions("originals", _RECORD_SCHEMA)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payatlas.functions.conditions import all_present
-from payatlas.functions.numbers import exact, ratio
+from payatlas.functions.numbers import exact, exact_mean, ratio
 from payatlas.operators.facets import by_facet
 from payatlas.operators.rows import drop_incomplete
 from payatlas.operators.summaries import count_by
@@ -34,7 +34,7 @@ class RunningMeans(UpsertJob):
         return records.groupBy(*self.keys).agg(
             F.count("*").alias("n_rows"),
             F.count(AMOUNT).alias("n_amounts"),
-            F.avg(AMOUNT).alias("avg_salary_usd"),
+            exact_mean(F.col(AMOUNT)).cast("double").alias("avg_salary_usd"),
             F.min(AMOUNT).alias("min_usd"),
             F.max(AMOUNT).alias("max_usd"),
         )
