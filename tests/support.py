@@ -2,6 +2,7 @@
 
 import importlib
 import itertools
+import operator
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
@@ -10,7 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,6 +83,13 @@ def tuples(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def grouped_by(rows: Iterable[Row], *columns: str) -> dict[object, list[Row]]:
+    groups = {}
+    for row in rows:
+        groups.setdefault(operator.itemgetter(*columns)(row), []).append(row)
+    return groups
+
+
 def sql_of(name: str) -> str | None:
     """The SQL that stands beside a ready-made job, if its result can be stated in SQL."""
     module = importlib.import_module(f"{QUERIES[name].__module__}_sql")
