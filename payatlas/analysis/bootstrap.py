@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.operators.joins import join_lookup
+from payatlas.operators.joins import join_evenly, join_lookup
 from payatlas.operators.quantiles import running_totals
 from payatlas.operators.summaries import count_by
 from payatlas.plans.cleaning import with_amount
@@ -36,7 +36,7 @@ def bootstrap_median_intervals(
     positions = checkpoint(sizes.select(group, "n", F.posexplode(drawn).alias("draw", "position")))
 
     medians = (
-        join_lookup(_amounts_near(positions, counts, group), positions, [group, "position"])
+        join_evenly(_amounts_near(positions, counts, group), positions, [group, "position"])
         .groupBy(group, "n", F.expr("draw DIV 2").alias("resample"))
         .agg(F.avg(AMOUNT).alias("median"))
     )

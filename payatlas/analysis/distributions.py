@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from payatlas.analysis.growth import as_own_and_previous_year
 from payatlas.functions.numbers import exact, ratio
-from payatlas.operators.joins import join_lookup
-from payatlas.operators.quantiles import exact_quantiles, running_totals
+from payatlas.operators.joins import join_evenly, join_lookup
+from payatlas.operators.quantiles import cube_quantiles, exact_quantiles, running_totals
 from payatlas.operators.rows import union_padded
 from payatlas.operators.summaries import count_by
 from payatlas.plans.cleaning import amount_counts, with_amount
@@ -28,10 +28,11 @@ def salary_cube(clean: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.sum(exact(F.col(AMOUNT)) * F.col("n_rows")).alias("total"),
     )
-    medians = exact_quantiles(
-        _in_every_subtotal(counts), CUBE_DIMENSIONS, AMOUNT, {"median_usd": 0.5}, "n_rows"
+    subtotals = sums.cube(*CUBE_DIMENSIONS).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total")
     )
-    parts = union_padded(_in_every_subtotal(sums), medians)
+    medians = cube_quantiles(counts, CUBE_DIMENSIONS, AMOUNT, {"median_usd": 0.5}, "n_rows")
+    parts = union_padded(subtotals, medians)
     return parts.groupBy(*CUBE_DIMENSIONS).agg(
         F.sum("n_rows").alias("n"),
         ratio(F.sum("total"), F.max("n")).alias("avg_salary_usd"),
@@ -52,12 +53,13 @@ def salary_percentile_rank(clean: DataFrame) -> DataFrame:
     records = with_amount(clean).select("row_id", "country", AMOUNT)
     counts = amount_counts(records)
     world_counts = counts.groupBy(AMOUNT).agg(F.sum("n_rows").alias("n_rows"))
-    for name, table, keys in (("country", counts, ["country"]), ("world", world_counts, [])):
-        ranks = running_totals(table, keys, AMOUNT, ["n_rows"]).selectExpr(
-            *keys, AMOUNT, f"n_rows_at_most / n_rows_total AS {name}_percentile"
-        )
-        records = join_lookup(records, ranks, [*keys, AMOUNT])
-    return records
+    # An amount has at most one row per country, so none is hot among the counts.
+    ranks = join_evenly(
+        _with_percentile(counts, ["country"], "country_percentile"),
+        _with_percentile(world_counts, [], "world_percentile").drop("n_rows"),
+        [AMOUNT],
+    )
+    return join_lookup(records, ranks, ["country", AMOUNT], frequency="n_rows").drop("n_rows")
 
 
 def distribution_shift(clean: DataFrame) -> DataFrame:
@@ -77,11 +79,6 @@ def distribution_shift(clean: DataFrame) -> DataFrame:
     )
 
 
-def _in_every_subtotal(df: DataFrame) -> DataFrame:
-    """Each row once per subset of the dimensions, with the other dimensions set to null."""
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1)))
-    masked = {
-        name: F.expr(f"IF(getbit(subset, {bit}) = 1, {name}, NULL)")
-        for bit, name in enumerate(CUBE_DIMENSIONS)
-    }
-    return df.withColumn("subset", subsets).withColumns(masked).drop("subset")
+def _with_percentile(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+    totals = running_totals(counts, keys, AMOUNT, ["n_rows"])
+    return totals.selectExpr(*counts.columns, f"n_rows_at_most / n_rows_total AS {name}")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.operators.joins import join_lookup
+from payatlas.operators.joins import join_evenly
 from payatlas.operators.ordering import top_k
 from payatlas.operators.outliers import QUARTILES, fences_from_quartiles
 from payatlas.operators.summaries import count_by
@@ -87,4 +87,4 @@ def stratified_sample(clean: DataFrame, per_country: int = 100, seed: int = 0) -
     drawn = top_k(clean, lottery, per_country, per=["country"])
     sizes = count_by(clean, ["country"], "n")
     weight = F.col("n") / F.least("n", F.lit(per_country))
-    return join_lookup(drawn, sizes, ["country"]).withColumn("weight", weight).drop("place", "n")
+    return join_evenly(drawn, sizes, ["country"]).withColumn("weight", weight).drop("place", "n")

@@ -15,16 +15,10 @@ _DIGITS = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line, quotes still on. An unclosed quote runs to the end of the line."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_RAW_FIELD), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
-
-
-def unquote(field: Column) -> Column:
-    """A raw field without its enclosing quotes and with doubled quotes made single."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The fields of a line, unquoted. An unclosed quote runs to the end of the line."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_RAW_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
 
 
 def whole_number(text: Column, data_type: str) -> Column:
@@ -42,3 +36,8 @@ def narrowest_type(text: Column) -> Column:
         text.rlike(rf"\A{_DECIMAL}\z"),
     )
     return first_match(enumerate(fits), len(fits))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.ingest.revisions import deciding_revisions
-from payatlas.operators.joins import join_lookup, measure
+from payatlas.operators.joins import join_evenly, measure
 from payatlas.operators.outliers import with_fences, within_fences
 from payatlas.plans.cleaning import (
     country_fences,
@@ -39,17 +39,17 @@ def refresh_clean_table(salaries: DataFrame, revisions: DataFrame, folder: str)
 
     decisions = checkpoint(deciding_revisions(revisions))
     revised_ids = measure(decisions.select("row_id"))
-    untouched = join_lookup(selected, revised_ids, ["row_id"], "anti")
+    untouched = join_evenly(selected, revised_ids, ["row_id"], "anti")
     restated = selected_records(decisions.where("change_type = 'upsert'").select(*RECORD_TYPES))
     new_fences = checkpoint(country_fences(untouched.unionByName(restated)))
 
     direct = _compare(
-        join_lookup(before, revised_ids, ["row_id"], "semi"), _clean_with(restated, new_fences)
+        join_evenly(before, revised_ids, ["row_id"], "semi"), _clean_with(restated, new_fences)
     )
     indirect = _moved_by_fences(untouched, old_fences, new_fences)
     changes = write_table(direct.unionByName(indirect), folder, "changes")
 
-    unchanged = join_lookup(before, changes.select("row_id"), ["row_id"], "anti")
+    unchanged = join_evenly(before, changes.select("row_id"), ["row_id"], "anti")
     table.write(unchanged.unionByName(changes.where("new IS NOT NULL").select("new.*")))
     return changes.selectExpr(
         "row_id",

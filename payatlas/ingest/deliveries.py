@@ -10,13 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.conditions import all_present, any_of, first_match
-from payatlas.functions.csv_fields import (
-    FIELD_TYPES,
-    narrowest_type,
-    raw_fields,
-    unquote,
-    whole_number,
-)
+from payatlas.functions.csv_fields import FIELD_TYPES, narrowest_type, split_fields, whole_number
 from payatlas.operators.joins import Lookup, join_lookup, measure
 from payatlas.plans.cleaning import with_country
 from payatlas.rules import REQUIRED_FIELDS
@@ -48,7 +42,7 @@ def file_headers(lines: DataFrame) -> Lookup:
         F.min("line_no").alias("header_no"),
         _without_byte_order_mark(F.min_by("line_text", "line_no")).alias("header_text"),
     )
-    names = F.transform(raw_fields(F.col("header_text")), unquote)
+    names = split_fields(F.col("header_text"))
     headers = first_lines.withColumn("column_names", names).withColumns(
         {
             "missing_required": _missing(REQUIRED_COLUMNS),
@@ -128,8 +122,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     values = (
         join_lookup(lines, headers, ["file_id"])
         .where(_without_byte_order_mark(F.col("line_text")) != F.col("header_text"))
-        .select("file_id", F.posexplode(raw_fields(F.col("line_text"))).alias("position", "field"))
-        .select("file_id", "position", unquote(F.col("field")).alias("value"))
+        .select("file_id", F.posexplode(split_fields(F.col("line_text"))).alias("position", "value"))
         .where("value <> ''")
     )
     widest = values.groupBy("file_id", "position").agg(
@@ -151,8 +144,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 def _typed_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     """Each line with its file's header and, per column, ``<name>_text`` and the typed value."""
     # Splitting before the join keeps later filters from repeating the split for every column.
-    split = lines.withColumn("fields", raw_fields(F.col("line_text")))
-    texts = {f"{name}_text": unquote(F.get("fields", f"{name}_at")) for name in FILE_TYPES}
+    split = lines.withColumn("fields", split_fields(F.col("line_text")))
+    texts = {f"{name}_text": F.get("fields", f"{name}_at") for name in FILE_TYPES}
     values = {
         name: whole_number(F.col(f"{name}_text"), data_type)
         if name in _NUMBER_COLUMNS

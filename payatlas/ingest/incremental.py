@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payatlas.functions.conditions import first_match
 from payatlas.ingest.deliveries import LOADED_TYPES, file_headers, load_records
-from payatlas.operators.joins import Lookup, join_lookup, measure
+from payatlas.operators.joins import Lookup, join_evenly, join_lookup, measure
 from payatlas.schema import AMOUNT, ddl
 from payatlas.sources.csv_lines import list_deliveries, number_lines, read_lines
 from payatlas.sources.versions import VersionedTable
@@ -51,7 +51,7 @@ class DeliveryStore:
             return
 
         entries = measure(_ledger_entries(new_lines, headers, ledger))
-        accepted = entries.subset(F.col("status") == "loaded", "file_id")
+        accepted = entries.where("status = 'loaded'")
         records = load_records(join_lookup(new_lines, accepted, ["file_id"], "semi"), headers)
         self._records.write(records, run, partition_by=["work_year"])
         self._ledger.write(entries.table, run)
@@ -66,7 +66,7 @@ class DeliveryStore:
 
 
 def _ledger_entries(lines: DataFrame, headers: Lookup, ledger: DataFrame) -> DataFrame:
-    files = checkpoint(join_lookup(_fingerprints(lines), headers, ["file_id"]))
+    files = checkpoint(join_evenly(_fingerprints(lines), headers, ["file_id"]))
     # A file of an earlier run stays the original even if its copy has a smaller id.
     earlier = ledger.selectExpr("fingerprint", "coalesce(duplicate_of, file_id) AS earlier_id")
     originals = (

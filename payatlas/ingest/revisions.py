@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.functions.conditions import first_match
-from payatlas.operators.joins import join_lookup, measure
+from payatlas.operators.joins import join_evenly, join_lookup, measure
 from payatlas.operators.ordering import last_per_key, number_rows
 from payatlas.schema import AMOUNT, RECORD_TYPES, RESIDENCE, TABLE_SCHEMAS
 from payatlas.sources.versions import VersionedTable
@@ -65,7 +65,7 @@ class SalaryStore:
         stored = self._table.read(version - 1)
         applied_before = stored.where("revision_id IS NOT NULL")
         decisions = checkpoint(deciding_revisions(applied_before.unionByName(revisions)))
-        untouched = join_lookup(
+        untouched = join_evenly(
             stored.where("revision_id IS NULL"), decisions.select("row_id"), ["row_id"], "anti"
         )
         self._table.write(untouched.unionByName(decisions), version)
@@ -96,15 +96,15 @@ def revision_history(salaries: DataFrame, revisions: DataFrame) -> DataFrame:
     )
     changes = number_rows(changes.distinct(), ["row_id"], ["valid_from", "revision_id"], "step")
     ends = measure(changes.selectExpr("row_id", "step - 1 AS step", "valid_from AS valid_to"))
-    original_ends = ends.subset(F.col("step") == 0, "row_id", "valid_to")
+    original_ends = ends.where("step = 0").select("row_id", "valid_to")
 
-    originals = join_lookup(
+    originals = join_evenly(
         salaries.select("row_id", *HISTORY_COLUMNS), original_ends, ["row_id"], "left"
     ).withColumns({"version_no": F.lit(1).cast("bigint"), "is_deleted": F.lit(False)})
 
-    revised_originals = join_lookup(salaries.select("row_id"), original_ends, ["row_id"], "semi")
+    revised_originals = join_evenly(salaries.select("row_id"), original_ends, ["row_id"], "semi")
     offsets = revised_originals.withColumn("versions_before", F.lit(1))
-    later = join_lookup(changes, ends, ["row_id", "step"], "left")
+    later = join_evenly(changes, ends, ["row_id", "step"], "left")
     later = join_lookup(later, offsets, ["row_id"], "left").withColumn(
         "version_no", F.expr("step + coalesce(versions_before, 0)")
     )

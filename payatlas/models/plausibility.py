@@ -109,7 +109,7 @@ def _with_rare_code_points(records: DataFrame, salaries: DataFrame) -> DataFrame
     rare = measure(shares.withColumn("rarity", rarity).where("rarity > 0 AND facet_value IS NOT NULL"))
     records = records.withColumn("rare_code_points", F.lit(0.0))
     for column in CODED_COLUMNS:
-        values = rare.subset(F.col("facet") == column, "facet_value", "rarity")
+        values = rare.where(F.col("facet") == column).select("facet_value", "rarity")
         keyed = records.withColumn("facet_value", F.col(column).cast("string"))
         records = (
             join_lookup(keyed, values, ["facet_value"], "left")

@@ -47,7 +47,7 @@ def with_predicted_salary(records: DataFrame, model: DataFrame) -> DataFrame:
 
     scored = records.withColumn("log_pay", base + slope * years_ahead)
     for factor, level in levels.items():
-        known = effects.subset(F.col("factor") == factor, "level", "effect")
+        known = effects.where(F.col("factor") == factor).select("level", "effect")
         scored = (
             join_lookup(scored.withColumn("level", level.cast("string")), known, ["level"], "left")
             .withColumn("log_pay", F.expr("log_pay + coalesce(effect, 0)"))

@@ -5,7 +5,7 @@ it learns that the other side was tiny. Measuring that side first avoids the shu
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from payatlas.workspace import checkpoint_with
 
 BROADCAST_LIMIT_SETTING = "spark.payatlas.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 # Any key outside the most frequent ten thousand holds under a ten-thousandth of the rows.
 HOT_KEY_COUNT = 10_000
@@ -24,53 +24,82 @@ _VARIABLE_WIDTH_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.S
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table whose size has been checked against the broadcast limit."""
+    """A stored table, whether it is within the broadcast limit, and its columns without nulls."""
 
     table: DataFrame
     is_small: bool
+    null_free: frozenset[str]
 
-    def subset(self, condition: Column, *columns: Column | str) -> "Lookup":
-        """Some of the rows and columns. They cannot be larger, so they need no new check."""
-        return Lookup(self.table.where(condition).select(*columns), self.is_small)
+    def where(self, condition: Column | str) -> "Lookup":
+        """Some of the rows. They cannot be larger, so they need no new measurement."""
+        return replace(self, table=self.table.where(condition))
+
+    def select(self, *names: str) -> "Lookup":
+        """Some of the columns, likewise."""
+        return replace(self, table=self.table.select(*names))
 
 
 def measure(df: DataFrame) -> Lookup:
-    """Checkpoint ``df`` and find out in the same pass whether it may be broadcast."""
-    row_bytes = F.lit(8 * (len(df.columns) + 2))
-    for field in df.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH_TYPES):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    stored, totals = checkpoint_with(df, size=F.sum(row_bytes))
+    """Checkpoint ``df`` and find out in the same pass how it can best be joined."""
+    row_bytes = [f"{8 * (len(df.columns) + 2)}L"] + [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in df.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH_TYPES)
+    ]
+    filled = {f"{name}_filled": F.count(name) for name in df.columns}
+    stored, totals = checkpoint_with(
+        df, rows=F.count("*"), size=F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"), **filled
+    )
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return Lookup(stored, (totals["size"] or 0) <= limit)
+    null_free = (name for name in df.columns if totals[f"{name}_filled"] == totals["rows"])
+    return Lookup(stored, totals["size"] <= limit, frozenset(null_free))
 
 
-def join_lookup(
+def join_evenly(
     rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with ``lookup`` on equal keys, null being equal to null.
+    """Join on keys that cannot be hot, such as record ids, null being equal to null.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``, and the columns of ``rows`` keep their
-    order. A small lookup is broadcast. Of a large one only the part for the most frequent keys
-    of ``rows`` is, and the remaining rows, now evenly spread, go through a shuffle join.
+    order. A small lookup is broadcast, and a large one shuffled.
     """
-    if isinstance(lookup, DataFrame):
-        lookup = measure(lookup)
-    if lookup.is_small:
-        return _join(rows, lookup, keys, how)
+    lookup = _measured(lookup)
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    other = lookup.table.withColumnsRenamed(aliases)
+    # Where the lookup has no nulls, plain equality gives the same rows with half the key width.
+    condition = " AND ".join(
+        f"`{key}` {'=' if key in lookup.null_free else '<=>'} `{alias}`"
+        for key, alias in aliases.items()
+    )
+    joined = rows.join(F.broadcast(other) if lookup.is_small else other, F.expr(condition), how)
+    return joined.drop(*aliases.values())
 
-    frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot_keys = measure(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEY_COUNT).drop("_rows"))
-    hot_lookup = measure(_join(lookup.table, hot_keys, keys, "semi"))
-    hot = _join(_join(rows, hot_keys, keys, "semi"), hot_lookup, keys, how)
-    rest = _join(_join(rows, hot_keys, keys, "anti"), lookup, keys, how)
-    return hot.union(rest)
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame | Lookup,
+    keys: Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
+) -> DataFrame:
+    """Like ``join_evenly``, where one key may hold a large part of ``rows``.
 
-def _join(rows: DataFrame, lookup: Lookup, keys: Sequence[str], how: str) -> DataFrame:
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    other = lookup.table.withColumnsRenamed(aliases)
+    Of a large lookup, the part for the most frequent keys is broadcast, and only the remaining
+    rows, now evenly spread, are shuffled. Finding those keys takes a pass over ``rows``, unless
+    the lookup has every key and its column ``frequency`` says how often each occurs.
+    """
+    lookup = _measured(lookup)
     if lookup.is_small:
-        other = F.broadcast(other)
-    condition = [F.equal_null(key, alias) for key, alias in aliases.items()]
-    return rows.join(other, condition, how).drop(*aliases.values())
+        return join_evenly(rows, lookup, keys, how)
+
+    counts = lookup.table if frequency else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    most_frequent = counts.orderBy(F.desc(frequency or "_rows")).limit(HOT_KEY_COUNT)
+    hot_keys = measure(most_frequent.select(*keys))
+    hot_lookup = join_evenly(lookup.table, hot_keys, keys, "semi")
+    hot = join_evenly(join_evenly(rows, hot_keys, keys, "semi"), hot_lookup, keys, how)
+    rest = join_evenly(join_evenly(rows, hot_keys, keys, "anti"), lookup, keys, how)
+    return hot.union(rest)
+
+
+def _measured(lookup: DataFrame | Lookup) -> Lookup:
+    return lookup if isinstance(lookup, Lookup) else measure(lookup)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payatlas.operators.joins import join_lookup
+from payatlas.operators.joins import join_evenly
 from payatlas.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -48,7 +48,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str) ->
         .select(*keys, "_slice", (up_to_slice - F.col("_last")).alias("_shift"))
     )
     return (
-        join_lookup(ordered, shifts, [*keys, "_slice"])
+        join_evenly(ordered, shifts, [*keys, "_slice"])
         .withColumn(name, F.col(name) + F.col("_shift"))
         .drop("_slice", "_shift")
     )

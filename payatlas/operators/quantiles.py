@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payatlas.operators.joins import join_lookup
+from payatlas.operators.joins import join_evenly, join_lookup
+from payatlas.workspace import checkpoint
 
 
 def exact_quantiles(
@@ -32,25 +33,37 @@ def exact_quantiles(
     ``df`` is read twice: once to count the values per block, which tells in which blocks the
     quantiles lie, and once for the values of just those blocks.
     """
-    records = F.col(weight) if weight else F.lit(1)
-    rows = df.select(
-        *keys,
-        _block_of(value).alias("_block"),
-        F.col(value).alias("_value"),
-        F.nvl2(value, records, F.lit(0)).alias("_count"),
-    )
-    positions = {name: f"({float(p)}D * (n - 1))" for name, p in quantiles.items()}
-    blocks = _blocks_holding(rows, keys, list(positions.values())).where(F.col("n") >= min_count)
+    rows = _in_blocks(df, keys, value, weight)
+    blocks = _blocks_holding(rows, keys, quantiles).where(F.col("n") >= min_count)
+    return _pick(join_lookup(rows, blocks, [*keys, "_block"]), keys, quantiles)
 
-    values = (
-        join_lookup(rows, blocks, [*keys, "_block"])
-        .groupBy(*keys, "n", "_skipped", "_value")
-        .agg(F.sum("_count").alias("_count"))
-        .withColumn("_end", F.col("_skipped") + F.sum("_count").over(_up_to(keys, "_value")))
-    )
-    return values.groupBy(*keys, "n").agg(
-        *(_interpolated_at(position).alias(name) for name, position in positions.items())
-    )
+
+def cube_quantiles(
+    df: DataFrame,
+    dimensions: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    weight: str | None = None,
+) -> DataFrame:
+    """``exact_quantiles`` for every subset of the non-null ``dimensions``; the others are null.
+
+    Only the block counts fan out into the subtotals. A value is then sent to just those subtotals
+    that have a quantile in its block.
+    """
+    rows = _in_blocks(df, dimensions, value, weight)
+    masked = {
+        f"_{name}": F.expr(f"IF(getbit(_subset, {bit}) = 1, `{name}`, NULL)")
+        for bit, name in enumerate(dimensions)
+    }
+    subtotal = list(masked)
+    cells = checkpoint(rows.groupBy(*dimensions, "_block").agg(F.sum("_count").alias("_count")))
+    subsets = F.explode(F.lit(list(range(2 ** len(dimensions)))))
+    fanned_out = cells.withColumn("_subset", subsets).withColumns(masked).drop("_subset")
+
+    blocks = _blocks_holding(fanned_out, subtotal, quantiles)
+    routes = join_lookup(fanned_out.drop("_count"), blocks, [*subtotal, "_block"])
+    picked = _pick(join_lookup(rows, routes, [*dimensions, "_block"]), subtotal, quantiles)
+    return picked.toDF(*dimensions, "n", *quantiles)
 
 
 def running_totals(
@@ -71,7 +84,7 @@ def running_totals(
     )
     in_block = _up_to([*keys, "_block"], value)
     return (
-        join_lookup(counts, offsets, [*keys, "_block"])
+        join_evenly(counts, offsets, [*keys, "_block"])
         .withColumns({f"{w}_at_most": F.col(f"_{w}") + F.sum(w).over(in_block) for w in weights})
         .drop("_block", *(f"_{w}" for w in weights))
     )
@@ -85,10 +98,28 @@ def _up_to(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _blocks_holding(rows: DataFrame, keys: Sequence[str], positions: Sequence[str]) -> DataFrame:
-    """The blocks next to the sorted positions; ``_skipped`` counts lower values outside them."""
+def _position(p: float) -> str:
+    return f"({float(p)}D * (n - 1))"
+
+
+def _in_blocks(df: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
+    return df.select(
+        *keys,
+        _block_of(value).alias("_block"),
+        F.col(value).alias("_value"),
+        F.nvl2(value, F.col(weight) if weight else F.lit(1), F.lit(0)).alias("_count"),
+    )
+
+
+def _blocks_holding(
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """The blocks that the quantiles draw on; ``_skipped`` counts lower values outside them."""
     running_count = F.sum("_count").over(_up_to(keys, "_block"))
-    is_wanted = " OR ".join(f"_end > floor{at} AND _end - _count <= ceil{at}" for at in positions)
+    is_wanted = " OR ".join(
+        f"_end > floor{at} AND _end - _count <= ceil{at}"
+        for at in map(_position, quantiles.values())
+    )
     return (
         rows.groupBy(*keys, "_block")
         .agg(F.sum("_count").alias("_count"))
@@ -98,6 +129,17 @@ def _blocks_holding(rows: DataFrame, keys: Sequence[str], positions: Sequence[st
     )
 
 
+def _pick(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """The quantiles, from the rows of the blocks that hold them."""
+    return (
+        rows.groupBy(*keys, "n", "_skipped", "_value")
+        .agg(F.sum("_count").alias("_count"))
+        .withColumn("_end", F.col("_skipped") + F.sum("_count").over(_up_to(keys, "_value")))
+        .groupBy(*keys, "n")
+        .agg(*(_interpolated_at(_position(p)).alias(name) for name, p in quantiles.items()))
+    )
+
+
 def _interpolated_at(position: str) -> Column:
     below = f"double(min(_value) FILTER (WHERE _end > floor{position}))"
     above = f"double(min(_value) FILTER (WHERE _end > ceil{position}))"

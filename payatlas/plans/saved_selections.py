@@ -1,56 +1,41 @@
 """Reports for all saved selections at once, each cleaned with its own fences."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.conditions import first_match
 from payatlas.functions.labels import unlabel_codes
-from payatlas.operators.joins import join_lookup, measure
+from payatlas.operators.joins import join_lookup
 from payatlas.plans.cleaning import clean_records, selected_records, trim_and_exclude
 from payatlas.plans.kpis import headline_figures
 from payatlas.plans.reports import best_paid, mean_by_country
 from payatlas.rules import EXPERIENCE_LABELS
 
-SCOPE = ["selection_id"]
-
-# The saved list of each facet, starting with the facet that usually leaves the fewest records.
-_LISTS = {
-    "job_title": "job_titles",
-    "country": "countries",
-    "work_year": "work_years",
-    "experience_level": "experience_labels",
-}
-# A selection without any list is filed under this facet and value, which every record has.
-_ANY = "any"
+SCOPE = ("selection_id",)
 
 
 def match_selections(records: DataFrame, selections: DataFrame) -> DataFrame:
-    """One row per record and selection that it passes, with the ``selection_id``.
+    """One row per record and selection that it passes, with ``selection_id``, ``drill_category``.
 
-    Records are not compared with every selection. A selection is filed under the values of its
-    first list, where a record finds it by an equi-join; its other lists are then checked by
-    further lookups. The work follows the number of matches, not the number of selections.
+    Records are not compared with every selection. A selection is filed under each of its titles,
+    or failing a list of those under each of its countries, and a record looks up its own title and
+    country. Only selections with neither list are candidates for all records.
     """
-    members = measure(_list_members(selections))
-    flags = [f"limits_{facet}" for facet in _LISTS]
-    index = members.subset(F.col("is_first_list"), "facet", "value", "selection_id", *flags)
-
-    probes = ", ".join(f"'{facet}', string({facet})" for facet in _LISTS)
-    probing = records.selectExpr(
-        "*", f"stack({len(_LISTS) + 1}, {probes}, '{_ANY}', '{_ANY}') AS (facet, value)"
+    anchors = F.expr("array('title ' || job_title, 'country ' || country, 'any ')")
+    probing = records.withColumn("anchor", F.explode(anchors))
+    candidates = (
+        join_lookup(probing, _filed_by_anchor(selections), ["anchor"])
+        .where("work_years IS NULL OR array_contains(work_years, work_year)")
+        .where("levels IS NULL OR array_contains(levels, experience_level)")
+    )
+    listed_countries = selections.select(
+        *SCOPE, _each_once("countries").alias("country"), F.lit(True).alias("is_listed")
+    )
+    return (
+        join_lookup(candidates, listed_countries, [*SCOPE, "country"], "left")
+        .where("any_country OR is_listed")
+        .select(*records.columns, *SCOPE, "drill_category")
     )
-    matches = join_lookup(probing, index, ["facet", "value"])
-    for facet in list(_LISTS)[1:]:
-        listed = members.subset(
-            F.col("facet") == facet, "selection_id", "value", F.lit(True).alias("is_listed")
-        )
-        candidates = matches.withColumn("value", F.col(facet).cast("string"))
-        matches = (
-            join_lookup(candidates, listed, ["selection_id", "value"], "left")
-            .where(f"is_listed OR NOT limits_{facet}")
-            .drop("is_listed")
-        )
-    return matches.drop("facet", "value", *flags)
 
 
 def selection_kpis(salaries: DataFrame, selections: DataFrame) -> DataFrame:
@@ -70,34 +55,27 @@ def selection_maps(
 
 def selection_rankings(salaries: DataFrame, selections: DataFrame) -> DataFrame:
     """Each selection's best-paid categories, or the best-paid titles of its ``drill_category``."""
-    clean = clean_records(match_selections(selected_records(salaries), selections), SCOPE)
     items = (
-        join_lookup(clean, selections.select(*SCOPE, "drill_category"), SCOPE)
+        clean_records(match_selections(selected_records(salaries), selections), SCOPE)
         .where("drill_category IS NULL OR drill_category = job_category")
         .withColumn("item", F.nvl2("drill_category", "job_title", "job_category"))
     )
     return best_paid(items, "item", per=SCOPE)
 
 
-def _list_members(selections: DataFrame) -> DataFrame:
-    """One row per selection, facet and distinct listed value, the value as text."""
-    lists = {facet: F.col(name).cast("array<string>") for facet, name in _LISTS.items()}
-    lists["experience_level"] = F.transform(
-        lists["experience_level"], lambda label: unlabel_codes(label, EXPERIENCE_LABELS)
-    )
-    limits = {facet: values.isNotNull() for facet, values in lists.items()}
-    wide = selections.select(
-        "selection_id",
-        first_match(limits.items(), _ANY).alias("first_facet"),
-        *(limit.alias(f"limits_{facet}") for facet, limit in limits.items()),
-        *(values.alias(facet) for facet, values in lists.items()),
-        F.lit([_ANY]).alias(_ANY),
-    )
-    facets = [*_LISTS, _ANY]
-    kept = [name for name in wide.columns if name not in facets]
-    return (
-        wide.unpivot(kept, facets, "facet", "values")
-        .withColumn("value", F.explode(F.array_distinct(F.array_compact("values"))))
-        .withColumn("is_first_list", F.expr("facet = first_facet"))
-        .drop("values", "first_facet")
+def _filed_by_anchor(selections: DataFrame) -> DataFrame:
+    kinds = {"title": F.isnotnull("job_titles"), "country": F.isnotnull("countries")}
+    values = F.coalesce("job_titles", "countries", F.lit([""]))
+    levels = F.transform("experience_labels", lambda label: unlabel_codes(label, EXPERIENCE_LABELS))
+    return selections.withColumn("value", _each_once(values)).select(
+        F.concat_ws(" ", first_match(kinds.items(), "any"), "value").alias("anchor"),
+        *SCOPE,
+        "drill_category",
+        "work_years",
+        levels.alias("levels"),
+        F.isnull("countries").alias("any_country"),
     )
+
+
+def _each_once(values: Column | str) -> Column:
+    return F.explode(F.array_distinct(F.array_compact(values)))

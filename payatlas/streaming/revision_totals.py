@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from payatlas.functions.conditions import all_present
 from payatlas.functions.numbers import exact, ratio
 from payatlas.ingest.revisions import PRECEDENCE, deciding_revisions
-from payatlas.operators.joins import join_lookup, measure
+from payatlas.operators.joins import join_evenly, measure
 from payatlas.operators.ordering import last_per_key
 from payatlas.operators.rows import union_groups, union_padded
 from payatlas.plans.cleaning import selected_records, with_country, with_job_category
@@ -65,9 +65,9 @@ class RevisionTotals(StreamJob):
         incoming = measure(restated.withColumn("counts", counts).select(*_RECORD, *PRECEDENCE))
 
         known = union_padded(self._originals.read(0), self._decisions.unfolded(batch_id - 1))
-        ids = incoming.subset(F.lit(True), "row_id")
+        affected = join_evenly(known, incoming, ["row_id"], "semi")
         # An original has no revised_at, which sorts before that of any revision.
-        standing = last_per_key(join_lookup(known, ids, ["row_id"], "semi"), ["row_id"], PRECEDENCE)
+        standing = last_per_key(affected, ["row_id"], PRECEDENCE)
         effective = checkpoint(
             incoming.table.join(standing.selectExpr("row_id", "struct(*) AS old"), "row_id", "left")
             .where("(revised_at, revision_id) > (old.revised_at, old.revision_id)")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payatlas.functions.text import spelling_key
 from payatlas.operators.components import connected_components
-from payatlas.operators.joins import join_lookup
+from payatlas.operators.joins import join_evenly, join_lookup
 from payatlas.operators.summaries import count_by
 from payatlas.operators.text_matching import one_edit_links
 from payatlas.titles.keywords import title_counts
@@ -28,7 +28,7 @@ def title_typo_clusters(salaries: DataFrame, min_length: int = 8) -> DataFrame:
     titles = checkpoint(counts.withColumn("node", F.monotonically_increasing_id()))
     linkable = titles.where(F.length("title") >= min_length).selectExpr("node id", "title text")
     components = connected_components(one_edit_links(linkable))
-    clustered = join_lookup(titles, components, ["node"], "left").selectExpr(
+    clustered = join_evenly(titles, components, ["node"], "left").selectExpr(
         "title", "n_rows", "coalesce(component, node) AS cluster"
     )
     named = _with_commonest(clustered, "cluster", "title", "cluster_title", "cluster_size")
@@ -39,4 +39,4 @@ def _with_commonest(titles: DataFrame, group: str, title: str, name: str, size:
     """Add each group's title with the most records, the smallest among equals, and its size."""
     commonest = F.min_by(title, F.struct(-F.col("n_rows"), title))
     groups = titles.groupBy(group).agg(commonest.alias(name), F.count("*").alias(size))
-    return join_lookup(titles, groups, [group])
+    return join_lookup(titles, groups, [group], frequency=size)

@@ -5,13 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payatlas import rules
-from payatlas.functions.csv_fields import (
-    FIELD_TYPES,
-    narrowest_type,
-    raw_fields,
-    unquote,
-    whole_number,
-)
+from payatlas.functions.csv_fields import FIELD_TYPES, narrowest_type, split_fields, whole_number
 from payatlas.functions.labels import label_codes, unlabel_codes
 from payatlas.functions.numbers import format_amount, truncate_or_zero
 from payatlas.functions.text import (
@@ -84,7 +78,7 @@ def test_lines_split_as_the_csv_module_splits_them(check):
     lines = ["a,b", ",,", '"a,b",c', '"a""b",""', 'a""b,"c', '"a,b', '"a"b,c', ' "a,b" ', '"""', "\\"]
     lines.append('"' + 'x"",' * 20_000 + '",end')
     expected = {line: next(csv.reader([line])) for line in lines}
-    check(lambda line: F.transform(raw_fields(line), unquote), expected)
+    check(split_fields, expected)
 
 
 def test_only_plain_whole_numbers_that_fit_are_numbers(check):

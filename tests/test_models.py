@@ -54,13 +54,16 @@ def test_title_pay_net_of_country(spark, data_dir):
     assert found == expected
 
 
-def test_the_distributed_solver_copes_with_loosely_linked_markets(spark):
+@pytest.mark.parametrize("direct_levels", [2000, 10, 0], ids=["direct", "elimination", "iterative"])
+def test_each_solver_copes_with_loosely_linked_markets(spark, direct_levels):
     chance = np.random.default_rng(5)
     cells = [(c, c // 3 * 40 + chance.integers(41)) for c in chance.integers(9, size=4000)]
     rows = [(int(c), f"t={t}", 10 + c / 4 + t / 60 + chance.normal(0, 0.2)) for c, t in cells]
-    table = literal_table(spark, [*rows, (0, None, 9.0)], "c int, t string, y double")
-    effects = additive_effects(table, "y", {"c": 0, "t": 5}, direct_solve_levels=0).collect()
-    expected = ridge_by_brute_force(table.collect(), {"c": 0, "t": 5})
+    rows += [(0, None, 9.0), (None, "nowhere", 1.0)]
+    table = literal_table(spark, rows, "c int, t string, y double")
+    penalties = {"c": 0, "t": 5}
+    effects = additive_effects(table, "y", penalties, direct_solve_levels=direct_levels).collect()
+    expected = ridge_by_brute_force(table.collect(), penalties)
     assert {row[:2]: pytest.approx(row[2:], abs=0.001) for row in effects} == expected
 
 
