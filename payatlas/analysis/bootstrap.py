@@ -69,7 +69,9 @@ def _middle_positions(resamples: int) -> Callable[..., Column]:
 
 def _amounts_near(positions: DataFrame, counts: DataFrame, group: str) -> DataFrame:
     """The amount at every ``position`` between a group's extreme draws: about 4 sqrt(n) rows."""
-    bands = positions.groupBy(group).agg(F.min("position").alias("lo"), F.max("position").alias("hi"))
+    bands = positions.groupBy(group).agg(
+        F.min("position").alias("lo"), F.max("position").alias("hi")
+    )
     return (
         join_lookup(running_totals(counts, [group], AMOUNT, ["n_rows"]), bands, [group])
         .withColumn("first", F.expr("greatest(lo, n_rows_at_most - n_rows)"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.analysis.growth import as_own_and_previous_year
-from payatlas.functions.numbers import exact, ratio
+from payatlas.functions.numbers import exact_total, ratio
 from payatlas.operators.joins import join_evenly, join_lookup
 from payatlas.operators.quantiles import cube_quantiles, exact_quantiles, running_totals
 from payatlas.operators.rows import union_padded
@@ -26,7 +26,7 @@ def salary_cube(clean: DataFrame) -> DataFrame:
     counts = checkpoint(count_by(clean, [*CUBE_DIMENSIONS, AMOUNT]))
     sums = counts.groupBy(*CUBE_DIMENSIONS).agg(
         F.sum("n_rows").alias("n_rows"),
-        F.sum(exact(F.col(AMOUNT)) * F.col("n_rows")).alias("total"),
+        exact_total(AMOUNT, "n_rows").alias("total"),
     )
     subtotals = sums.cube(*CUBE_DIMENSIONS).agg(
         F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total")

@@ -6,14 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from payatlas.catalog import QUERIES
-from payatlas.ingest.deliveries import validate_files
 from payatlas.ingest.incremental import DeliveryStore
 from payatlas.ingest.revisions import SalaryStore
 from payatlas.plans.countries import iso_country_codes
 from payatlas.plans.dashboard import load_dashboard, refresh_dashboard
 from payatlas.plans.selection import Selection
 from payatlas.session import build_session
+from payatlas.sources.csv_files import csv_scan
 from payatlas.sources.csv_lines import number_lines, read_lines
+from payatlas.sources.deliveries import validate_files
 from payatlas.sources.tables import write_table
 from payatlas.streaming.intake import DistinctSubmissions, OutlierAlerts, SalaryIngest
 from payatlas.streaming.revision_totals import RevisionTotals
@@ -46,9 +47,10 @@ def _dashboard(args: argparse.Namespace) -> None:
 
 
 def _refresh(args: argparse.Namespace) -> None:
-    """Rebuild all reports and the export for a selection from a Parquet table of records."""
+    """Rebuild all reports and the export for a selection from a table of records."""
     spark = build_session()
-    salaries, codes = spark.read.parquet(args.salaries), _country_codes(spark, args)
+    salaries = csv_scan(spark, args.salaries) if args.csv else spark.read.parquet(args.salaries)
+    codes = _country_codes(spark, args)
     refresh_dashboard(salaries, codes, args.output, _selection(args))["kpi"].show()
 
 
@@ -144,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add_command("refresh", _refresh, filters)
     refresh.add_argument("salaries", help="for example the table 'records' of a dashboard")
     refresh.add_argument("output")
+    refresh.add_argument(
+        "--csv", action="store_true", help="the table is CSV of one layout; keep all its columns"
+    )
 
     validate = add_command("validate", _validate)
     validate.add_argument("csv", help=csv_help)

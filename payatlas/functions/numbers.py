@@ -25,6 +25,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double"))
 
 
+def exact_total(value: str, times: str) -> Column:
+    """The sum of a column of whole numbers, each of which occurs ``times`` times."""
+    return F.sum(exact(F.col(value)) * F.col(times))
+
+
 def exact_mean(whole_number: Column) -> Column:
     """The mean as a decimal, for untrimmed amounts whose sum a double cannot hold."""
     return F.try_divide(F.sum(exact(whole_number)), F.count(whole_number))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.functions.conditions import first_match
-from payatlas.ingest.deliveries import LOADED_TYPES, file_headers, load_records
 from payatlas.operators.joins import Lookup, join_evenly, join_lookup, measure
 from payatlas.schema import AMOUNT, ddl
 from payatlas.sources.csv_lines import list_deliveries, number_lines, read_lines
+from payatlas.sources.deliveries import LOADED_TYPES, file_headers, load_records
 from payatlas.sources.versions import VersionedTable
 from payatlas.workspace import checkpoint
 

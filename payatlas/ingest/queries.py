@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payatlas.ingest import deliveries
 from payatlas.ingest.clean_refresh import refresh_clean_table
 from payatlas.ingest.incremental import DeliveryStore
 from payatlas.ingest.revisions import SalaryStore, revision_history
 from payatlas.plans.inputs import read_salaries, restore_deliveries
+from payatlas.sources import deliveries
 from payatlas.sources.csv_lines import read_lines
 from payatlas.sources.tables import read_table, write_table
 from payatlas.workspace import new_folder

@@ -40,7 +40,7 @@ def infer_experience_level(
         records.where("role = 'train'").groupBy("country").agg(F.avg(F.ln(AMOUNT)).alias("usual"))
     )
     records = join_lookup(records, usual_pay, ["country"], "left").withColumn(
-        "pay_band", F.floor((F.ln(AMOUNT) - F.col("usual")) / PAY_BAND_WIDTH)
+        "pay_band", F.rint((F.ln(AMOUNT) - F.col("usual")) / PAY_BAND_WIDTH)
     )
 
     traits = ["pay_band", "company_size", "remote_ratio"]
@@ -79,6 +79,8 @@ def suggest_job_categories(
         .agg(F.min("work_year").alias("first_year"))
         .transform(with_job_category)
         .withColumn("role", first_match(roles.items(), "held_out"))
+        # Titles are few bytes but much work, so Spark's own sizing would leave cores idle.
+        .repartition(salaries.sparkSession.sparkContext.defaultParallelism, "job_title")
     ).withColumn("tokens", F.concat(*(character_grams(padded, size) for size in GRAM_SIZES)))
 
     examples = titles.where("role = 'train'").selectExpr("tokens", "job_category label", "1 weight")

@@ -7,7 +7,6 @@ record would look like this. The points of independent checks can therefore be a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.functions.conditions import first_match
 from payatlas.models.effects import with_log_amount
 from payatlas.models.salary import fit_salary_model, with_predicted_salary
 from payatlas.operators.facets import by_facet
@@ -16,7 +15,7 @@ from payatlas.operators.quantiles import exact_quantiles
 from payatlas.operators.summaries import count_by, with_share
 from payatlas.plans.cleaning import clean_salaries, with_country, with_job_category
 from payatlas.quality.suspects import amount_spikes
-from payatlas.schema import AMOUNT, ANSWER_TYPES
+from payatlas.schema import AMOUNT, ANSWER_TYPES, as_loaded
 
 # A record with this many points is queued.
 QUEUE_POINTS = 7.0
@@ -35,7 +34,7 @@ LONGEST_TITLE = 120
 
 
 def implausible_record_scores(salaries: DataFrame) -> DataFrame:
-    """Per record: ``score``, ``queued``, the ``main_reason`` if queued, and each check's points."""
+    """Per record: its ``score``, whether it is ``queued``, and the ``reasons``, gravest first."""
     records = with_job_category(with_country(salaries))
     records = _with_pay_points(records, clean_salaries(salaries))
     records = _with_conversion_points(records, salaries)
@@ -49,7 +48,7 @@ def implausible_record_scores(salaries: DataFrame) -> DataFrame:
         | F.lower(F.trim(title)).isin("null", "none", "n/a", "test")
         | (F.length(title) > LONGEST_TITLE)
     )
-    answers = with_country(salaries.select(*ANSWER_TYPES)).columns
+    blanks = sum(F.isnull(answer).cast("int") for answer in as_loaded(ANSWER_TYPES))
     checks = {
         "pay": F.col("pay_points"),
         "conversion": F.col("conversion_points"),
@@ -58,23 +57,18 @@ def implausible_record_scores(salaries: DataFrame) -> DataFrame:
         "title": F.when(is_junk_title, GRAVE_POINTS),
         "country": F.when(~F.col("country").rlike(r"\A[A-Z]{2}\z"), MINOR_POINTS),
         "rare_code": F.col("rare_code_points"),
-        "blanks": MINOR_POINTS * sum(F.isnull(answer).cast("int") for answer in answers),
+        "blanks": MINOR_POINTS * blanks,
     }
-    points = {check: F.col(f"{check}_points") for check in checks}
-    heaviest = first_match(
-        (check, value == F.greatest(*points.values())) for check, value in points.items()
+    findings = (
+        F.struct(F.nvl(points, F.lit(0.0)).alias("points"), F.lit(check).alias("check"))
+        for check, points in checks.items()
     )
-    score = sum(points.values())
-    return records.select(
-        "row_id",
-        *(F.round(F.nvl(value, F.lit(0.0)), 2).alias(f"{c}_points") for c, value in checks.items()),
-    ).select(
-        "row_id",
-        F.round(score, 2).alias("score"),
-        (score >= QUEUE_POINTS).alias("queued"),
-        F.when(score >= QUEUE_POINTS, heaviest).alias("main_reason"),
-        *points.values(),
+    total = "aggregate(findings, 0D, (total, found) -> total + found.points)"
+    notable = f"filter(findings, found -> found.points >= {MINOR_POINTS})"
+    scored = records.withColumn("findings", F.sort_array(F.array(*findings), asc=False)).selectExpr(
+        "row_id", f"rint(100 * {total}) / 100 AS score", f"concat_ws(',', {notable}.check) reasons"
     )
+    return scored.withColumn("queued", F.col("score") >= QUEUE_POINTS)
 
 
 def _surprise(deviation: Column, spread: float) -> Column:
@@ -104,9 +98,12 @@ def _with_conversion_points(records: DataFrame, salaries: DataFrame) -> DataFram
 
 def _with_rare_code_points(records: DataFrame, salaries: DataFrame) -> DataFrame:
     """How much rarer than ``RARE_SHARE`` the record's coded answers are."""
-    shares = with_share(count_by(by_facet(salaries, CODED_COLUMNS), ["facet", "facet_value"]), "n_rows")
-    rarity = F.ln(RARE_SHARE / (F.col("share") * len(CODED_COLUMNS)))
-    rare = measure(shares.withColumn("rarity", rarity).where("rarity > 0 AND facet_value IS NOT NULL"))
+    counts = count_by(by_facet(salaries, CODED_COLUMNS), ["facet", "facet_value"])
+    rare = measure(
+        with_share(counts, "n_rows")
+        .withColumn("rarity", F.ln(RARE_SHARE / (F.col("share") * len(CODED_COLUMNS))))
+        .where("rarity > 0 AND facet_value IS NOT NULL")
+    )
     records = records.withColumn("rare_code_points", F.lit(0.0))
     for column in CODED_COLUMNS:
         values = rare.where(F.col("facet") == column).select("facet_value", "rarity")

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payatlas.operators.joins import join_lookup
 from payatlas.plans.cleaning import with_amount
 from payatlas.schema import AMOUNT
-from payatlas.workspace import checkpoint, checkpoint_with
+from payatlas.workspace import checkpoint_as_table, checkpoint_with
 
 MARGINS = ("country", "job_category", "experience_level")
 
-# Up to this many cells are shuffled just once, by year, and then adjusted where they lie.
+# Up to this many cells are adjusted by windows, all sweeps after one shuffle by year. More cells
+# take an aggregation and a join per adjustment, so that no task holds a whole year.
 CELLS_PER_TASK = 1_000_000
 
 
@@ -29,23 +31,18 @@ def raked_weights(
         cells=F.count("*"),
         records=F.sum("n"),
     )
-    year_share = F.expr("sum(n) OVER (PARTITION BY work_year)") / (sizes["records"] or 1)
-    targets = {
-        f"{margin}_target": year_share * F.expr(f"sum(n) OVER (PARTITION BY {margin})")
-        for margin in MARGINS
-    }
-    cells = cells.withColumns({**targets, "weight": F.lit(1.0)})
-
-    in_place = sizes["cells"] <= cells_per_task
-    if in_place:
-        cells = cells.repartition("work_year")
-    for _ in range(sweeps):
-        for margin in MARGINS:
-            reached = f"sum(n * weight) OVER (PARTITION BY work_year, {margin})"
-            cells = cells.withColumn("weight", F.expr(f"weight * {margin}_target / {reached}"))
-        if not in_place:
-            cells = checkpoint(cells)
-    return cells.drop(*targets)
+    fits = sizes["cells"] <= cells_per_task
+    with_sum = _with_window_sum if fits else _with_joined_sum
+    for key in (*MARGINS, "work_year"):
+        cells = with_sum(cells, "n", [key], f"{key}_n")
+
+    cells = cells.withColumn("weight", F.lit(1.0))
+    for margin in MARGINS * sweeps:
+        target = f"work_year_n / {sizes['records'] or 1} * {margin}_n"
+        cells = with_sum(cells, "n * weight", ["work_year", margin], "reached").selectExpr(
+            "* EXCEPT (weight, reached)", f"weight * {target} / reached AS weight"
+        )
+    return cells.select("work_year", *MARGINS, "n", "total", "weight")
 
 
 def weighted_yearly_means(weights: DataFrame) -> DataFrame:
@@ -56,3 +53,13 @@ def weighted_yearly_means(weights: DataFrame) -> DataFrame:
         F.expr("sum(weight * total) / sum(weight * n)").alias("weighted_mean_usd"),
         F.expr("pow(sum(weight * n), 2) / sum(weight * weight * n)").alias("effective_n"),
     )
+
+
+def _with_window_sum(cells: DataFrame, term: str, keys: list[str], name: str) -> DataFrame:
+    return cells.selectExpr("*", f"sum({term}) OVER (PARTITION BY {', '.join(keys)}) AS {name}")
+
+
+def _with_joined_sum(cells: DataFrame, term: str, keys: list[str], name: str) -> DataFrame:
+    cells = checkpoint_as_table(cells)
+    sums = cells.groupBy(*keys).agg(F.expr(f"sum({term}) AS {name}"), F.count("*").alias("cells"))
+    return join_lookup(cells, sums, keys, frequency="cells").drop("cells")

@@ -28,8 +28,13 @@ _FACTORS = (*TRAITS, "title")
 def fit_salary_model(training: DataFrame) -> DataFrame:
     """Learn the model from cleaned records."""
     records = with_log_amount(training).withColumn("lowered", F.lower("job_title"))
-    common = count_by(records, ["lowered"]).orderBy(F.desc("n_rows"), "lowered").limit(COMMON_TITLES)
-    titled = join_lookup(records, common.selectExpr("lowered", "lowered title"), ["lowered"], "left")
+    common = (
+        count_by(records, ["lowered"])
+        .orderBy(F.desc("n_rows"), "lowered")
+        .limit(COMMON_TITLES)
+        .selectExpr("lowered", "lowered AS title")
+    )
+    titled = join_lookup(records, common, ["lowered"], "left")
     penalties = {"intercept": 0.0, **dict.fromkeys(_FACTORS, PENALTY)}
     return additive_effects(titled, "log_amount", penalties)
 

@@ -47,7 +47,7 @@ def facet_values(df: DataFrame, facets: Sequence[str]) -> DataFrame:
 
 
 def facet_counts(df: DataFrame, choices: Choices) -> DataFrame:
-    """Per facet value: whether it is ``selected``, and its ``n`` rows that pass the other facets."""
+    """Per value: whether it is ``selected``, and its ``n`` rows that pass the other facets."""
     options = F.array(
         *(
             F.struct(

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.functions.conditions import first_match
+from payatlas.literals import literal_table
 from payatlas.operators.joins import join_lookup
 from payatlas.operators.rows import union_padded
-from payatlas.sources.tables import literal_table
 from payatlas.workspace import checkpoint_with
 
 # Up to this many levels the equations form a matrix of 32 MB, which is solved directly.
@@ -69,18 +69,17 @@ def _cross_products(df: DataFrame, target: str, factors: list[str]) -> DataFrame
 
     A level is identified by the text ``<factor>=<level>``.
     """
-    sets = [*([factor] for factor in factors), *map(list, itertools.combinations(factors, 2))]
     cells = df.groupBy(*factors).agg(F.count(target).alias("n"), F.sum(target).alias("total"))
-    grouped = cells.groupingSets(sets, *factors).agg(
-        F.sum("n").alias("n"),
-        F.sum("total").alias("total"),
-        (len(factors) - F.bit_count(F.grouping_id())).alias("set_size"),
-    )
-    ids = F.array_compact(F.array(*(F.expr(f"'{name}=' || string({name})") for name in factors)))
+    ids = ", ".join(f"'{factor}=' || string(`{factor}`)" for factor in factors)
+    factor_pairs = itertools.combinations_with_replacement(range(len(factors)), 2)
+    positions = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in factor_pairs)
     return (
-        grouped.withColumn("ids", ids)
-        .where("size(ids) = set_size AND n > 0")
-        .selectExpr("element_at(ids, 1) AS a", "element_at(ids, -1) AS b", "n", "total")
+        cells.selectExpr(f"array({ids}) AS ids", "n", "total")
+        .selectExpr("*", f"inline(array({positions}))")
+        .selectExpr("ids[i] AS a", "ids[j] AS b", "n", "total")
+        .where("a IS NOT NULL AND b IS NOT NULL AND n > 0")
+        .groupBy("a", "b")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
 
 

@@ -50,7 +50,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     )
     whole_text = F.expr("min(IF(position = 0, id, NULL))").over(Window.partitionBy("variant"))
     same_deletion = F.min("id").over(Window.partitionBy("variant", "position"))
-    links = variants.select(F.col("id").alias("a"), F.coalesce(whole_text, same_deletion).alias("b"))
+    links = variants.select("id", F.coalesce(whole_text, same_deletion)).toDF("a", "b")
     return links.where("a <> b")
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payatlas.literals import literal_table
 from payatlas.schema import TABLE_SCHEMAS
-from payatlas.sources.tables import literal_table
 
 
 def iso_country_codes(spark: SparkSession) -> DataFrame:

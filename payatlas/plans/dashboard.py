@@ -17,28 +17,32 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payatlas.ingest.deliveries import absent_columns, file_headers, load_records
+from payatlas.literals import literal_table
 from payatlas.operators.facets import facet_filter
 from payatlas.operators.rows import union_groups
 from payatlas.plans import kpis, reports
 from payatlas.plans.exports import export_records
 from payatlas.plans.selection import EVERYTHING, Selection, facet_options
+from payatlas.schema import ANSWER_TYPES
 from payatlas.sources.csv_lines import read_lines
-from payatlas.sources.folders import is_complete
-from payatlas.sources.tables import literal_table, write_table
+from payatlas.sources.deliveries import absent_columns, file_headers, load_records
+from payatlas.sources.folders import is_complete, path_exists
+from payatlas.sources.tables import write_table
 
 Reports = dict[str, DataFrame]
 
-# The reports over the selected records, each with the column that it cannot do without.
+# The reports over the selected records. The map, which ignores the country filter, comes on top.
 _REPORTS = {
-    "kpi": (kpis.headline_kpis, "salary_in_usd"),
-    "year": (reports.mean_by_year, "work_year"),
-    "experience": (reports.mean_by_experience, "experience_level"),
-    "company_size": (reports.mean_by_company_size, "company_size"),
-    "category": (reports.top_categories, "job_category"),
-    "work_mode": (reports.work_mode_shares, "remote_ratio"),
-    "histogram": (reports.salary_histogram, "salary_in_usd"),
+    "kpi": kpis.headline_kpis,
+    "year": reports.mean_by_year,
+    "experience": reports.mean_by_experience,
+    "company_size": reports.mean_by_company_size,
+    "category": reports.top_categories,
+    "work_mode": reports.work_mode_shares,
+    "histogram": reports.salary_histogram,
 }
+# Reports that are skipped if the records lack their column.
+_OPTIONAL = {"company_size": "company_size", "work_mode": "remote_ratio"}
 
 # What each chart plots: its item and its figure.
 _AXES = {
@@ -122,16 +126,16 @@ def _publish(
     selection: Selection,
     other_outputs: Mapping[str, Callable[[], DataFrame]],
 ) -> Reports:
+    spark = salaries.sparkSession
     # Fences are per country, so the country filter can follow the cleaning, and one cleaning
     # serves both the map and the other reports.
     worldwide = write_table(reports.clean_for_map(salaries, selection), output_folder, "clean")
     clean = facet_filter(worldwide, {"country": selection.countries})
 
-    builders = {
-        name: partial(build, clean)
-        for name, (build, column) in _REPORTS.items()
-        if column in clean.columns
-    }
+    skipped = [name for name, column in _OPTIONAL.items() if column not in clean.columns]
+    for name in skipped:
+        _empty_earlier_report(clean, output_folder, name)
+    builders = {name: partial(_REPORTS[name], clean) for name in _REPORTS if name not in skipped}
     builders["map"] = partial(reports.mean_by_country, worldwide, country_codes)
 
     def write_report(name: str) -> DataFrame:
@@ -139,11 +143,19 @@ def _publish(
 
     outputs = {name: partial(write_report, name) for name in builders}
     outputs["export"] = partial(export_records, clean, output_folder)
-    stored = _run_together(salaries.sparkSession, {**outputs, **other_outputs})
-    _write_contents(salaries.sparkSession, output_folder, list(builders))
+    stored = _run_together(spark, {**outputs, **other_outputs})
+    _write_contents(spark, output_folder, list(builders))
     return {name: stored[name] for name in builders}
 
 
+def _empty_earlier_report(clean: DataFrame, output_folder: str, name: str) -> None:
+    """A skipped report must not go on showing the figures of an earlier run."""
+    if path_exists(clean.sparkSession, f"{output_folder}/reports/{name}"):
+        column = _OPTIONAL[name]
+        blank = clean.withColumn(column, F.lit(None).cast(ANSWER_TYPES[column]))
+        write_table(_REPORTS[name](blank), output_folder, f"reports/{name}")
+
+
 def _run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], DataFrame]]) -> Reports:
     """Submit independent jobs at once, so that their small last stages leave no cores idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:

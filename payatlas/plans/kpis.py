@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.functions.numbers import exact, format_amount, truncate_or_zero
+from payatlas.functions.numbers import exact_total, format_amount, truncate_or_zero
+from payatlas.literals import literal_table
 from payatlas.operators.quantiles import exact_quantiles
 from payatlas.operators.rows import union_padded
 from payatlas.plans.cleaning import clean_records, selected_records, with_amount
 from payatlas.schema import AMOUNT
-from payatlas.sources.tables import literal_table
 from payatlas.workspace import checkpoint
 
 AMOUNT_FIGURES = ("mean_usd", "median_usd", "min_usd", "max_usd")
@@ -39,7 +39,7 @@ def headline_figures(clean: DataFrame, scopes: DataFrame | None = None) -> DataF
     parts = union_padded(frequencies, medians)
     if scopes is not None:
         parts = union_padded(parts, scopes)
-    total = F.sum(exact(F.col(AMOUNT)) * F.col("n_rows"))
+    total = exact_total(AMOUNT, "n_rows")
     figures = {
         "n_rows": F.sum("n_rows"),
         "mean_usd": F.call_function("div", total, F.max("n")),

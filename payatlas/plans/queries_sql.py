@@ -46,7 +46,7 @@ RAW = "(SELECT * RENAME (employee_residence AS country) FROM salaries)"
 
 
 def cleaning(source: str = RAW, where: str = "TRUE", scope: str = "") -> str:
-    """The common table expressions ``complete``, ``selected``, ``fences``, ``trimmed``, ``clean``."""
+    """The steps of the cleaning: ``complete``, ``selected``, ``fences``, ``trimmed``, ``clean``."""
     keys = f"{scope}, country" if scope else "country"
     return f"""
     complete AS (SELECT * FROM {source} WHERE {IS_COMPLETE}),

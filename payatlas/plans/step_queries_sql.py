@@ -91,7 +91,8 @@ TRUNCATE_OR_ZERO_SQL = f"""{WITH_CLEAN}
     FROM complete GROUP BY country"""
 
 FORMAT_AMOUNT_SQL = f"""{WITH_CLEAN}
-    SELECT job_title, format('{{:,}}', ((2 * total + sign(total) * n) // (2 * n))::BIGINT) AS avg_text
+    SELECT job_title,
+        format('{{:,}}', ((2 * total + sign(total) * n) // (2 * n))::BIGINT) AS avg_text
     FROM (
         SELECT job_title, sum(salary_in_usd) AS total, count(salary_in_usd) AS n
         FROM complete GROUP BY job_title)"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from payatlas import rules
 from payatlas.functions.conditions import all_present, any_of, first_match, has_values
-from payatlas.functions.numbers import exact, ratio
+from payatlas.functions.numbers import exact_total, ratio
+from payatlas.literals import literal_table
 from payatlas.operators.joins import join_lookup
 from payatlas.operators.outliers import fences_from_quartiles, with_fences
 from payatlas.operators.quantiles import exact_quantiles
@@ -21,7 +22,6 @@ from payatlas.plans.cleaning import (
     with_country,
 )
 from payatlas.schema import AMOUNT
-from payatlas.sources.tables import literal_table
 from payatlas.workspace import checkpoint
 
 # The stages of the cleaning, each with the reasons for which it drops a record.
@@ -98,7 +98,7 @@ def fence_sensitivity(
     parts = union_padded(surviving, medians, every_width)
     return parts.groupBy("k").agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
-        ratio(F.sum(exact(F.col(AMOUNT)) * F.col("n_rows")), F.max("n")).alias("mean_usd"),
+        ratio(exact_total(AMOUNT, "n_rows"), F.max("n")).alias("mean_usd"),
         F.max("median_usd").alias("median_usd"),
         F.max(AMOUNT).alias("max_usd"),
     )

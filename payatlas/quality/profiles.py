@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.conditions import first_match
+from payatlas.literals import literal_table
 from payatlas.operators.facets import by_facet
 from payatlas.operators.rows import union_padded
 from payatlas.operators.summaries import count_by, with_share
@@ -11,7 +12,6 @@ from payatlas.plans.cleaning import with_country
 from payatlas.plans.countries import with_iso3
 from payatlas.rules import CODE_LABELS
 from payatlas.schema import ANSWER_TYPES
-from payatlas.sources.tables import literal_table
 
 
 def column_profile(salaries: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 # A record without any one of these is incomplete.
 REQUIRED_FIELDS = ("work_year", "salary", "country", "job_title")
+# No filter accepts a null, so a record needs all of these to appear in a report.
+REPORTED_FIELDS = (*REQUIRED_FIELDS, "experience_level")
 
 # Entries known to be false: whole countries, and single amounts within a country.
 EXCLUDED_COUNTRIES = ("CD",)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from payatlas.functions.conditions import all_present, any_of, first_match
 from payatlas.functions.csv_fields import FIELD_TYPES, narrowest_type, split_fields, whole_number
 from payatlas.operators.joins import Lookup, join_lookup, measure
-from payatlas.plans.cleaning import with_country
 from payatlas.rules import REQUIRED_FIELDS
-from payatlas.schema import ANSWER_TYPES, as_loaded
+from payatlas.schema import ANSWER_TYPES, RESIDENCE, as_loaded
 from payatlas.sources.tables import write_table
+from payatlas.workspace import checkpoint
 
 # The columns that are loaded from a file, and the same under the names they get.
 FILE_TYPES = {**ANSWER_TYPES, "remark": "string"}
@@ -37,10 +37,15 @@ _NUMBER_COLUMNS = [name for name, data_type in FILE_TYPES.items() if data_type !
 
 
 def file_headers(lines: DataFrame) -> Lookup:
-    """Per file: ``header_no``, ``header_text``, ``column_names`` and the columns it lacks."""
+    """Per file: its header, the columns that it lacks, and where each of the others stands.
+
+    ``n_lines`` counts the non-empty lines after the header.
+    """
+    first_line = F.min_by("line_text", "line_no")
     first_lines = lines.groupBy("file_id").agg(
         F.min("line_no").alias("header_no"),
-        _without_byte_order_mark(F.min_by("line_text", "line_no")).alias("header_text"),
+        _without_byte_order_mark(first_line).alias("header_text"),
+        (F.expr("count_if(line_text <> '')") - (first_line != "").cast("int")).alias("n_lines"),
     )
     names = split_fields(F.col("header_text"))
     headers = first_lines.withColumn("column_names", names).withColumns(
@@ -100,29 +105,32 @@ def check_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
 def validate_files(lines: DataFrame, output_folder: str) -> DataFrame:
     """Count each file's good and bad lines, and write the rejected ones to ``quarantine``."""
     headers = file_headers(lines)
-    checked = check_lines(lines, headers)
-    rejected = checked.where("reason IS NOT NULL").select(*lines.columns, "reason")
+    flawed = checkpoint(
+        check_lines(lines, headers).where("is_ragged OR has_bad_number OR reason IS NOT NULL")
+    )
+    rejected = flawed.where("reason IS NOT NULL").select(*lines.columns, "reason")
     write_table(rejected, output_folder, "quarantine")
 
-    counts = {
-        "n_lines": F.count("*"),
-        "n_ragged": F.count_if("is_ragged"),
-        "n_bad_number": F.count_if("has_bad_number"),
-        "n_loaded": F.count_if(F.isnull("reason")),
-        "n_rejected": F.count("reason"),
-    }
-    per_file = checked.groupBy("file_id").agg(*(c.alias(name) for name, c in counts.items()))
-    files = headers.table.select("file_id", "missing_required", "missing_optional")
-    return files.join(per_file, "file_id", "left").fillna(0, list(counts))
+    flaws = flawed.groupBy("file_id").agg(
+        F.count_if("is_ragged").alias("n_ragged"),
+        F.count_if("has_bad_number").alias("n_bad_number"),
+        F.count("reason").alias("n_rejected"),
+    )
+    files = headers.table.select("file_id", "missing_required", "missing_optional", "n_lines")
+    return (
+        files.join(flaws, "file_id", "left")
+        .fillna(0)
+        .selectExpr("* EXCEPT (n_rejected)", "n_lines - n_rejected AS n_loaded", "n_rejected")
+    )
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that holds all its values, and their number."""
-    headers = file_headers(lines)
+    headers, line = file_headers(lines), F.col("line_text")
     values = (
         join_lookup(lines, headers, ["file_id"])
-        .where(_without_byte_order_mark(F.col("line_text")) != F.col("header_text"))
-        .select("file_id", F.posexplode(split_fields(F.col("line_text"))).alias("position", "value"))
+        .where(_without_byte_order_mark(line) != F.col("header_text"))
+        .select("file_id", F.posexplode(split_fields(line)).alias("position", "value"))
         .where("value <> ''")
     )
     widest = values.groupBy("file_id", "position").agg(
@@ -153,7 +161,7 @@ def _typed_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
         for name, data_type in FILE_TYPES.items()
     }
     joined = join_lookup(split, headers, ["file_id"])
-    return with_country(joined.withColumns(texts).withColumns(values))
+    return joined.withColumns(texts).withColumns(values).withColumnRenamed(RESIDENCE, "country")
 
 
 def _loads() -> Column:

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payatlas.literals import literal_table
 from payatlas.sources.folders import is_complete, list_folder
-from payatlas.sources.tables import literal_table, write_table
+from payatlas.sources.tables import write_table
 
 
 @dataclass(frozen=True)

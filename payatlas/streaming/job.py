@@ -3,6 +3,7 @@
 No job sets a watermark, because submissions arrive up to years late and all of them count.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -10,8 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from payatlas.literals import literal_table
 from payatlas.schema import TABLE_SCHEMAS
-from payatlas.sources.tables import literal_table
 from payatlas.sources.versions import VersionedTable
 from payatlas.streaming.tables import BatchTable, newest_per
 
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -37,7 +39,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        with _state_on_disk(self.spark):
+        with _SETTINGS_LOCK, _state_on_disk(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

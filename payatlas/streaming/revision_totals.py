@@ -11,7 +11,7 @@ from payatlas.operators.joins import join_evenly, measure
 from payatlas.operators.ordering import last_per_key
 from payatlas.operators.rows import union_groups, union_padded
 from payatlas.plans.cleaning import selected_records, with_country, with_job_category
-from payatlas.rules import REQUIRED_FIELDS
+from payatlas.rules import REPORTED_FIELDS
 from payatlas.schema import AMOUNT
 from payatlas.streaming.job import StreamJob
 from payatlas.streaming.tables import BatchTable, newest_per
@@ -48,8 +48,8 @@ class RevisionTotals(StreamJob):
     def initialise(self, salaries: DataFrame) -> None:
         """Start from the records as they were before any revision, unless that has been done."""
         if self._totals.latest() < 0:
-            records = with_job_category(selected_records(salaries)).withColumn("counts", F.lit(True))
-            originals = self._originals.write(records.select(*_RECORD), 0)
+            records = selected_records(salaries).withColumn("counts", F.lit(True))
+            originals = self._originals.write(with_job_category(records).select(*_RECORD), 0)
             self._totals.write(_added_up(_terms(originals, 1)), 0)
 
     def result(self) -> DataFrame:
@@ -58,9 +58,7 @@ class RevisionTotals(StreamJob):
 
     def apply_batch(self, revisions: DataFrame, batch_id: int) -> None:
         """Apply a batch to the state after the one before it, so repeating it changes nothing."""
-        counts = (F.col("change_type") == "upsert") & all_present(
-            [*REQUIRED_FIELDS, "experience_level"]
-        )
+        counts = (F.col("change_type") == "upsert") & all_present(REPORTED_FIELDS)
         restated = with_job_category(with_country(deciding_revisions(revisions)))
         incoming = measure(restated.withColumn("counts", counts).select(*_RECORD, *PRECEDENCE))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payatlas.functions.conditions import all_present
-from payatlas.functions.numbers import exact, exact_mean, ratio
+from payatlas.functions.numbers import exact_mean, exact_total, ratio
 from payatlas.operators.facets import by_facet
 from payatlas.operators.rows import drop_incomplete
 from payatlas.operators.summaries import count_by
@@ -18,7 +18,7 @@ from payatlas.plans.cleaning import (
 )
 from payatlas.plans.countries import known_countries
 from payatlas.plans.selection import FACETS
-from payatlas.rules import REQUIRED_FIELDS
+from payatlas.rules import REPORTED_FIELDS
 from payatlas.schema import AMOUNT
 from payatlas.streaming.job import StreamJob, UpsertJob
 from payatlas.streaming.tables import BatchTable, summed_per
@@ -66,7 +66,7 @@ class RollingIntake(UpsertJob):
     def transform(self, salaries: DataFrame) -> DataFrame:
         # Windows count from 1 January 1970, a Thursday, so Monday is four days later.
         window = F.window("submitted_at", "28 days", "7 days", startTime="4 days")
-        is_complete = all_present([*REQUIRED_FIELDS, "experience_level"])
+        is_complete = all_present(REPORTED_FIELDS)
         return (
             drop_incomplete(with_country(salaries), ["submitted_at", "country"])
             .withColumn("window_start", window["start"].cast("date"))
@@ -104,7 +104,7 @@ class WorldMap(StreamJob):
         """Count a batch in and publish the map. Repeating the last batch changes nothing."""
         self._counts.write(count_by(selected_records(salaries), ["country", AMOUNT]), batch_id)
         clean = trim_and_exclude(self._counts.unfolded(batch_id), weight="n_rows")
-        total = F.sum(exact(F.col(AMOUNT)) * F.col("n_rows"))
+        total = exact_total(AMOUNT, "n_rows")
         means = clean.groupBy("country").agg(
             F.sum("n_rows").alias("n_rows"),
             ratio(total, F.sum(F.nvl2(AMOUNT, "n_rows", F.lit(0)))).alias("avg_salary_usd"),

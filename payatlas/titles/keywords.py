@@ -31,7 +31,7 @@ def classify_job_titles(salaries: DataFrame) -> DataFrame:
 
 
 def keyword_rule_audit(salaries: DataFrame) -> DataFrame:
-    """Per keyword: the records it matches, loses to an earlier rule, or matches only inside words."""
+    """The records that each keyword matches, loses to an earlier rule, or finds inside words."""
     title = F.col("title")
 
     def records_where(condition: Column) -> Column:

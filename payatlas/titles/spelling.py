@@ -24,7 +24,7 @@ def title_typo_clusters(salaries: DataFrame, min_length: int = 8) -> DataFrame:
 
     Titles under ``min_length`` code points stay alone: one letter turns "cto" into another job.
     """
-    counts = count_by(salaries.where("job_title IS NOT NULL"), [F.lower("job_title").alias("title")])
+    counts = count_by(salaries, [F.lower("job_title").alias("title")]).where("title IS NOT NULL")
     titles = checkpoint(counts.withColumn("node", F.monotonically_increasing_id()))
     linkable = titles.where(F.length("title") >= min_length).selectExpr("node id", "title text")
     components = connected_components(one_edit_links(linkable))

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,12 +18,13 @@ def shared_folder(spark: SparkSession) -> str:
     one, because its executors cannot read each other's disks.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(FOLDER_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="payatlas-")
-    if context.getCheckpointDir() is None:
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -14,6 +14,7 @@ TITLES = [
     *["BI\\Reporting\\", "#1 Researcher", "pasted text, " * 60 + "analyst", None],
 ]
 COUNTRIES = [*["US"] * 8, "GB", "GB", "IN", "NA", "DZ", "DZ", "CD", "us", "US ", "XK", "", None]
+LEVELS = ["EN", "MI", "SE", "EX"] * 4 + ["XX", "Senior", "", None]
 REMARKS = [None, None, None, "", " padded ", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "\\", '"']
 INT_MIN, INT_MAX, LONG_MAX = -(2**31), 2**31 - 1, 2**63 - 1
 
@@ -29,8 +30,8 @@ FILES = {
         f'"remark",{HEADER},remote_ratio,salary,,company_size',
         '"a ""b"", c",2022,EN,"Engineer, Data",85000.0,+85000,GB,50,1.5e3,,S',
         'a""b,2022,EN, Analyst ,-0,"72,500",GB,2147483648,.5,,L,surplus',
-        ',2022,,NULL,9223372036854775807,1,NA,0,7.',
-        ',2022,EN,Analyst,9223372036854775808,1,GB',
+        ",2022,,NULL,9223372036854775807,1,NA,0,7.",
+        ",2022,EN,Analyst,9223372036854775808,1,GB",
         ',2022,EN,"Engineer, Data Pl',
         ',2022,EN,"",1,1,GB',
         ", 2022,EN,Analyst,1,1,GB",
@@ -133,7 +134,7 @@ def _answers(chance: random.Random) -> dict:
     unusual_moments = [None, datetime(1969, 12, 28, 23, 30), datetime(2024, 1, 1)]
     return {
         "work_year": chance.choice([*range(2020, 2026)] * 6 + [2002, INT_MIN, INT_MAX, None]),
-        "experience_level": chance.choice(["EN", "MI", "SE", "EX"] * 4 + ["XX", "Senior", "", None]),
+        "experience_level": chance.choice(LEVELS),
         "job_title": chance.choice(TITLES),
         "salary": chance.choice([usual] * 20 + [None, LONG_MAX, -5]),
         "salary_currency": chance.choice(["USD", "USD", "USD", "EUR", "usd", None]),

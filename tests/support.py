@@ -16,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from payatlas.catalog import QUERIES
+from payatlas.literals import literal_table
 from payatlas.schema import RECORD_TYPES, REVISION_TYPES, TABLE_SCHEMAS
-from payatlas.sources.tables import literal_table, table_path
+from payatlas.sources.tables import table_path
 
 ORDINARY_RECORD = {
     "work_year": 2023,

@@ -22,6 +22,16 @@ def test_from_one_csv_file_to_a_refreshed_dashboard(spark, tmp_path, capsys):
     assert tuples(read_dashboard(spark, str(output))["map"]) == [("NA", "NAM", 70000)]
 
 
+def test_extra_columns_of_a_plain_csv_table_reach_the_export(spark, tmp_path):
+    path = tmp_path / "pay.csv"
+    path.write_text(f"{FILES[1][0]},co. location\n{FILES[1][1]},Paris\n")
+    run("refresh", "--csv", path, tmp_path)
+    (export,) = (tmp_path / "export").glob("*.csv")
+    header, record = export.read_text().splitlines()
+    assert header.endswith("country,co. location,job_category")
+    assert record == f"{FILES[1][1]},Paris,Data Science"
+
+
 def test_validate_and_load(spark, tmp_path):
     path = tmp_path / "1.csv"
     path.write_text("\n".join(FILES[1]))

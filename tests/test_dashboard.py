@@ -37,10 +37,11 @@ def test_first_load_skips_reports_whose_column_no_loadable_file_has(spark, codes
 
     stored = dashboard.load_dashboard(spark, str(inbox), codes, str(output))
 
-    assert stored.keys() == {"kpi", "year", "experience", "category", "work_mode", "histogram", "map"}
+    assert set(stored) == {"kpi", "year", "experience", "category", "work_mode", "histogram", "map"}
     assert tuples(stored["map"]) == [("NA", "NAM", 300), ("US", "USA", 100)]
     assert len(list((output / "options").glob("facet=*"))) == 4
-    assert sorted(row["job_category"] for row in csv_rows(output / "export")) == ["AI", "Data Analyst"]
+    exported = csv_rows(output / "export")
+    assert sorted(row["job_category"] for row in exported) == ["AI", "Data Analyst"]
 
 
 def test_a_rerun_after_a_stop_leaves_one_complete_set(spark, codes, tmp_path, monkeypatch):
@@ -62,6 +63,7 @@ def test_a_rerun_after_a_stop_leaves_one_complete_set(spark, codes, tmp_path, mo
     stored = dashboard.read_dashboard(spark, str(tmp_path))
     assert tuples(stored["year"]) == [(2023, 7, "7")]
     assert "company_size" not in stored
+    assert spark.read.parquet(str(tmp_path / "reports/company_size")).isEmpty()
     assert [row["row_id"] for row in csv_rows(tmp_path / "export")] == ["2"]
     assert (tmp_path / "notes.txt").exists()
 

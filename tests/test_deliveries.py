@@ -1,8 +1,8 @@
 import pytest
 
-from payatlas.ingest.deliveries import load_records, validate_files
 from payatlas.ingest.incremental import DeliveryStore
 from payatlas.sources.csv_lines import number_lines, read_lines, restore_files
+from payatlas.sources.deliveries import load_records, validate_files
 from payatlas.sources.versions import VersionedTable
 from tests.awkward_tables import FILES, GOOD_LINES, HEADER
 from tests.support import lines_of, tuples
@@ -14,7 +14,8 @@ def numbered(files):
 
 def test_lines_keep_their_order_through_pieces_and_splits(spark, settings, as_if_large, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", 700)
-    files = {-1: ["only"], 5: [f"line {i}" if i % 7 else "" for i in range(1500)], 2**40: ["a", "b"]}
+    long_file = [f"line {i}" if i % 7 else "" for i in range(1500)]
+    files = {-1: ["only"], 5: long_file, 2**40: ["a", "b"]}
     restore_files(lines_of(spark, files).repartition(5), str(tmp_path / "inbox"))
 
     assert len(list((tmp_path / "inbox/file_id=5").glob("part-*"))) > 1

@@ -8,9 +8,9 @@ import pytest
 from payatlas.analysis import queries
 from payatlas.analysis.bootstrap import bootstrap_median_intervals
 from payatlas.analysis.previews import approx_frequent_titles, stratified_sample
+from payatlas.literals import literal_table
 from payatlas.plans.cleaning import complete_records, selected_records
 from payatlas.plans.inputs import read_clean, read_salaries
-from payatlas.sources.tables import literal_table
 from tests.support import grouped_by, tuples
 
 

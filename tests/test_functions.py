@@ -16,7 +16,7 @@ from payatlas.functions.text import (
     unicode_nfc,
     words,
 )
-from payatlas.sources.tables import literal_table
+from payatlas.literals import literal_table
 
 
 @pytest.fixture
@@ -75,8 +75,8 @@ def test_display_takes_halves_away_from_zero(check):
 
 def test_lines_split_as_the_csv_module_splits_them(check):
     # Made-up lines, several of them malformed on purpose.
-    lines = ["a,b", ",,", '"a,b",c', '"a""b",""', 'a""b,"c', '"a,b', '"a"b,c', ' "a,b" ', '"""', "\\"]
-    lines.append('"' + 'x"",' * 20_000 + '",end')
+    lines = ["a,b", ",,", '"a,b",c', '"a""b",""', 'a""b,"c', '"a,b', '"a"b,c', ' "a,b" ']
+    lines += ['"""', "\\", '"' + 'x"",' * 20_000 + '",end']
     expected = {line: next(csv.reader([line])) for line in lines}
     check(split_fields, expected)
 

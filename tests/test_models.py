@@ -3,17 +3,16 @@
 from datetime import datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from payatlas.literals import literal_table
 from payatlas.models import classifiers, queries, raking, salary
 from payatlas.models.effects import TRAITS
 from payatlas.models.plausibility import implausible_record_scores
 from payatlas.operators.clustering import refine_clusters
 from payatlas.operators.regression import additive_effects
 from payatlas.plans.inputs import read_clean, read_salaries
-from payatlas.sources.tables import literal_table
 from tests.support import grouped_by, salaries_of, tuples
 
 
@@ -120,7 +119,8 @@ def test_suggested_categories_agree_with_the_rules_on_new_titles(spark, small_di
 
 
 def test_classifiers_with_one_label_or_none_to_learn(spark, tmp_path):
-    salaries = salaries_of(spark, [{"experience_level": None}, {"work_year": 2025, "job_title": ""}])
+    answers = [{"experience_level": None}, {"work_year": 2025, "job_title": ""}]
+    salaries = salaries_of(spark, answers)
     levels = classifiers.infer_experience_level(salaries, 2024, str(tmp_path))
     assert tuples(levels) == [(1, "unknown", "MI"), (2, "held_out", "MI")]
     titles = classifiers.suggest_job_categories(salaries, 2024, str(tmp_path))
@@ -182,7 +182,8 @@ def test_planted_false_entries_are_queued_for_their_reason(spark, small_dir):
     scores = {row.row_id: row for row in implausible_record_scores(salaries).collect()}
 
     assert len(scores) == salaries.count()
-    assert [scores[-i].main_reason for i in range(1, 8)] == [None, *false]
+    verdicts = [(scores[-i].queued, scores[-i].reasons.split(",")[0]) for i in range(1, 8)]
+    assert verdicts == [(False, ""), *((True, reason) for reason in false)]
     assert np.mean([row.queued for row in scores.values()]) < 0.1
 
 

@@ -5,13 +5,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from payatlas.literals import literal_table
 from payatlas.operators import joins
 from payatlas.operators.bursts import bursts
 from payatlas.operators.joins import join_lookup, measure
 from payatlas.operators.ordering import last_per_key, number_rows, page, top_k
 from payatlas.operators.rows import exclude_matching, exclude_values, search_rows
 from payatlas.operators.summaries import bin_width, histogram
-from payatlas.sources.tables import literal_table
 from tests.support import tuples
 
 

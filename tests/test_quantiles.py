@@ -6,13 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from payatlas.literals import literal_table
 from payatlas.operators.outliers import iqr_fences, iqr_trim
 from payatlas.operators.quantiles import exact_quantiles, running_totals
 from payatlas.operators.repeated_trim import repeated_trim
 from payatlas.plans.cleaning import selected_records
 from payatlas.plans.inputs import read_salaries
 from payatlas.quality.queries import trim_until_stable
-from payatlas.sources.tables import literal_table
 from tests.support import tuples
 
 QUANTILES = {"least": 0, "p10": 0.1, "q1": 0.25, "median": 0.5, "p90": 0.9, "most": 1}

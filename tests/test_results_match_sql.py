@@ -1,43 +1,53 @@
 """Every ready-made job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from payatlas.catalog import QUERIES
 from tests.support import assert_same_table, run_sql, sql_of
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
+# Jobs that return fixed rows or read back what they wrote, even when there is no input.
+EMPTY_INPUT_MATTERS = [
+    "column_profile",
+    "dashboard_from_csv",
+    "fence_sensitivity",
+    "incremental_file_load",
+    "keyword_rule_audit",
+    "kpi_year_end_backfill",
+    "salary_cube",
+    "stream_running_means",
+    "stream_salary_ingest",
+]
+CASES = [
+    *((name, tables) for tables in ("small_dir", "awkward_dir") for name in WITH_SQL),
+    *((name, "empty_dir") for name in EMPTY_INPUT_MATTERS),
+]
 
 
 def assert_matches_sql(spark, name, data_dir):
     assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_of(name), data_dir))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected cases side by side, since one small job keeps hardly one core busy."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
 
+    def submit(pool, name, tables):
+        compare = inheritable_thread_target(spark)(assert_matches_sql)
+        return pool.submit(compare, spark, name, request.getfixturevalue(tables))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_values(spark, awkward_dir, name):
-    assert_matches_sql(spark, name, awkward_dir)
+    with ThreadPoolExecutor(6) as pool:
+        return {case: submit(pool, *case) for case in cases}
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "column_profile",
-        "dashboard_from_csv",
-        "fence_sensitivity",
-        "incremental_file_load",
-        "keyword_rule_audit",
-        "kpi_year_end_backfill",
-        "salary_cube",
-        "stream_running_means",
-        "stream_salary_ingest",
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, name, empty_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_result(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,7 @@
 import pytest
 
+from payatlas.literals import literal_table
 from payatlas.plans.inputs import read_country_codes, read_salaries
-from payatlas.sources.tables import literal_table
 from payatlas.sources.versions import VersionedTable
 from payatlas.streaming.intake import DistinctSubmissions, OutlierAlerts, SalaryIngest
 from payatlas.streaming.revision_totals import RevisionTotals

@@ -3,10 +3,10 @@ import os
 import random
 from collections import Counter
 
+from payatlas.literals import literal_table
 from payatlas.operators.components import connected_components
 from payatlas.operators.text_matching import join_on_substring
 from payatlas.plans.inputs import read_salaries
-from payatlas.sources.tables import literal_table
 from payatlas.titles import queries
 from payatlas.titles.spelling import title_typo_clusters
 from tests.support import salaries_of, tuples
