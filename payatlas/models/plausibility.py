@@ -12,10 +12,11 @@ from payatlas.models.salary import fit_salary_model, with_predicted_salary
 from payatlas.operators.facets import by_facet
 from payatlas.operators.joins import join_lookup, measure
 from payatlas.operators.quantiles import exact_quantiles
-from payatlas.operators.summaries import count_by, with_share
+from payatlas.operators.summaries import count_by
 from payatlas.plans.cleaning import clean_salaries, with_country, with_job_category
 from payatlas.quality.suspects import amount_spikes
 from payatlas.schema import AMOUNT, ANSWER_TYPES, as_loaded
+from payatlas.workspace import checkpoint_with
 
 # A record with this many points is queued.
 QUEUE_POINTS = 7.0
@@ -98,19 +99,21 @@ def _with_conversion_points(records: DataFrame, salaries: DataFrame) -> DataFram
 
 def _with_rare_code_points(records: DataFrame, salaries: DataFrame) -> DataFrame:
     """How much rarer than ``RARE_SHARE`` the record's coded answers are."""
-    counts = count_by(by_facet(salaries, CODED_COLUMNS), ["facet", "facet_value"])
+    combinations, sums = checkpoint_with(count_by(salaries, CODED_COLUMNS), total=F.sum("n_rows"))
+    rarity = F.ln(RARE_SHARE * (sums["total"] or 0) / F.sum("n_rows"))
     rare = measure(
-        with_share(counts, "n_rows")
-        .withColumn("rarity", F.ln(RARE_SHARE / (F.col("share") * len(CODED_COLUMNS))))
+        by_facet(combinations, CODED_COLUMNS, keep=["n_rows"])
+        .groupBy("facet", "facet_value")
+        .agg(rarity.alias("rarity"))
         .where("rarity > 0 AND facet_value IS NOT NULL")
     )
-    records = records.withColumn("rare_code_points", F.lit(0.0))
+    points = combinations.select(*CODED_COLUMNS, F.lit(0.0).alias("rare_code_points"))
     for column in CODED_COLUMNS:
         values = rare.where(F.col("facet") == column).select("facet_value", "rarity")
-        keyed = records.withColumn("facet_value", F.col(column).cast("string"))
-        records = (
+        keyed = points.withColumn("facet_value", F.col(column).cast("string"))
+        points = (
             join_lookup(keyed, values, ["facet_value"], "left")
             .withColumn("rare_code_points", F.expr("rare_code_points + coalesce(rarity, 0)"))
             .drop("facet_value", "rarity")
         )
-    return records
+    return join_lookup(records, points, CODED_COLUMNS, "left")

@@ -81,23 +81,26 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     frequency: str | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Like ``join_evenly``, where one key may hold a large part of ``rows``.
 
     Of a large lookup, the part for the most frequent keys is broadcast, and only the remaining
     rows, now evenly spread, are shuffled. Finding those keys takes a pass over ``rows``, unless
-    the lookup has every key and its column ``frequency`` says how often each occurs.
+    the lookup lacks none of them and has a column ``frequency`` that counts the rows per key, or
+    ``per`` some of the key columns.
     """
     lookup = _measured(lookup)
     if lookup.is_small:
         return join_evenly(rows, lookup, keys, how)
 
-    counts = lookup.table if frequency else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    most_frequent = counts.orderBy(F.desc(frequency or "_rows")).limit(HOT_KEY_COUNT)
-    hot_keys = measure(most_frequent.select(*keys))
-    hot_lookup = join_evenly(lookup.table, hot_keys, keys, "semi")
-    hot = join_evenly(join_evenly(rows, hot_keys, keys, "semi"), hot_lookup, keys, how)
-    rest = join_evenly(join_evenly(rows, hot_keys, keys, "anti"), lookup, keys, how)
+    group = per or keys
+    source, size = (lookup.table, F.max(frequency)) if frequency else (rows, F.count("*"))
+    sizes = source.groupBy(*group).agg(size.alias("_rows"))
+    hot_keys = measure(sizes.orderBy(F.desc("_rows")).limit(HOT_KEY_COUNT).drop("_rows"))
+    hot_lookup = join_evenly(lookup.table, hot_keys, group, "semi")
+    hot = join_evenly(join_evenly(rows, hot_keys, group, "semi"), hot_lookup, keys, how)
+    rest = join_evenly(join_evenly(rows, hot_keys, group, "anti"), lookup, keys, how)
     return hot.union(rest)
 
 

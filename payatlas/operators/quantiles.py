@@ -35,22 +35,23 @@ def exact_quantiles(
     """
     rows = _in_blocks(df, keys, value, weight)
     blocks = _blocks_holding(rows, keys, quantiles).where(F.col("n") >= min_count)
-    return _pick(join_lookup(rows, blocks, [*keys, "_block"]), keys, quantiles)
+    nearby = join_lookup(rows, blocks, [*keys, "_block"], frequency="n", per=keys)
+    return _pick(nearby, keys, quantiles)
 
 
 def cube_quantiles(
-    df: DataFrame,
+    counts: DataFrame,
     dimensions: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
-    weight: str | None = None,
+    weight: str,
 ) -> DataFrame:
     """``exact_quantiles`` for every subset of the non-null ``dimensions``; the others are null.
 
-    Only the block counts fan out into the subtotals. A value is then sent to just those subtotals
-    that have a quantile in its block.
+    ``counts`` has one row per finest cell and value. Only the block counts fan out into the
+    subtotals. A value is then sent to just those subtotals that have a quantile in its block.
     """
-    rows = _in_blocks(df, dimensions, value, weight)
+    rows = _in_blocks(counts, dimensions, value, weight)
     masked = {
         f"_{name}": F.expr(f"IF(getbit(_subset, {bit}) = 1, `{name}`, NULL)")
         for bit, name in enumerate(dimensions)
@@ -62,8 +63,8 @@ def cube_quantiles(
 
     blocks = _blocks_holding(fanned_out, subtotal, quantiles)
     routes = join_lookup(fanned_out.drop("_count"), blocks, [*subtotal, "_block"])
-    picked = _pick(join_lookup(rows, routes, [*dimensions, "_block"]), subtotal, quantiles)
-    return picked.toDF(*dimensions, "n", *quantiles)
+    nearby = join_evenly(rows, routes, [*dimensions, "_block"])
+    return _pick(nearby, subtotal, quantiles).toDF(*dimensions, "n", *quantiles)
 
 
 def running_totals(

@@ -59,7 +59,7 @@ def peer_group_outliers(salaries: DataFrame) -> DataFrame:
         .withColumns(fences_from_quartiles())
         .selectExpr(*PEER_GROUP, "n AS n_peers", "lo", "hi")
     )
-    outliers = join_lookup(records, peer_fences, PEER_GROUP).where(
+    outliers = join_lookup(records, peer_fences, PEER_GROUP, frequency="n_peers").where(
         f"{AMOUNT} NOT BETWEEN lo AND hi"
     )
     national = country_fences(records).selectExpr("country", "lo AS country_lo", "hi AS country_hi")

@@ -60,7 +60,8 @@ def test_quantiles_of_arbitrary_rows(spark, rows):
     assert_quantiles_match_numpy(exact_quantiles(table(spark, rows), ["g"], "v", QUANTILES), rows)
 
 
-def test_quantiles_without_broadcasts(spark, as_if_large):
+def test_quantiles_without_broadcasts(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("payatlas.operators.joins.HOT_KEY_COUNT", 2)
     rows = skewed_rows()
     assert_quantiles_match_numpy(exact_quantiles(table(spark, rows), ["g"], "v", QUANTILES), rows)
 
