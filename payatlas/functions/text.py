@@ -49,4 +49,4 @@ def unicode_nfc(text: Column) -> Column:
 
 def spelling_key(text: Column) -> Column:
     """What is left of a text when case, spacing and Unicode form are set aside."""
-    return F.trim(F.regexp_replace(F.lower(unicode_nfc(text)), r"[ \t\n\r ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(unicode_nfc(text)), r"[ \t\n\r\xA0]+", " "))

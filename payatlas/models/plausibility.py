@@ -12,6 +12,7 @@ from payatlas.models.salary import fit_salary_model, with_predicted_salary
 from payatlas.operators.facets import by_facet
 from payatlas.operators.joins import join_lookup, measure
 from payatlas.operators.quantiles import exact_quantiles
+from payatlas.operators.regression import with_summed_effects
 from payatlas.operators.summaries import count_by
 from payatlas.plans.cleaning import clean_salaries, with_country, with_job_category
 from payatlas.quality.suspects import amount_spikes
@@ -31,11 +32,13 @@ RARE_SHARE = 0.02
 RATE_SPREAD = 0.05
 # The least spread assumed for pay around its estimate, however closely the model fits.
 MIN_PAY_SPREAD = 0.1
+UNKNOWN_COUNTRY_FACTOR = 3
+# A longer title is pasted text.
 LONGEST_TITLE = 120
 
 
 def implausible_record_scores(salaries: DataFrame) -> DataFrame:
-    """Per record: its ``score``, whether it is ``queued``, and the ``reasons``, gravest first."""
+    """Per record: its ``score``, whether it is ``queued`` and for which ``reasons``, in order."""
     records = with_job_category(with_country(salaries))
     records = _with_pay_points(records, clean_salaries(salaries))
     records = _with_conversion_points(records, salaries)
@@ -65,14 +68,17 @@ def implausible_record_scores(salaries: DataFrame) -> DataFrame:
         for check, points in checks.items()
     )
     total = "aggregate(findings, 0D, (total, found) -> total + found.points)"
-    notable = f"filter(findings, found -> found.points >= {MINOR_POINTS})"
-    scored = records.withColumn("findings", F.sort_array(F.array(*findings), asc=False)).selectExpr(
-        "row_id", f"rint(100 * {total}) / 100 AS score", f"concat_ws(',', {notable}.check) reasons"
+    heaviest = "filter(findings, found -> found.points >= score / size(findings))"
+    return (
+        records.withColumn("findings", F.sort_array(F.array(*findings), asc=False))
+        .withColumn("score", F.expr(f"rint(100 * {total}) / 100"))
+        .withColumn("queued", F.col("score") >= QUEUE_POINTS)
+        .withColumn("reasons", F.expr(f"IF(queued, array_join({heaviest}.check, ','), '')"))
+        .select("row_id", "score", "queued", "reasons")
     )
-    return scored.withColumn("queued", F.col("score") >= QUEUE_POINTS)
 
 
-def _surprise(deviation: Column, spread: float) -> Column:
+def _surprise(deviation: Column, spread: Column | float) -> Column:
     """Points under Student's t with four degrees of freedom, whose tails allow for real spread."""
     return 2.5 * F.log1p(F.pow(deviation / spread, 2) / 4)
 
@@ -83,7 +89,9 @@ def _with_pay_points(records: DataFrame, clean: DataFrame) -> DataFrame:
     miss = F.when(F.isnotnull(AMOUNT), F.ln(F.greatest(AMOUNT, F.lit(1))) - F.ln("predicted_usd"))
     usual_miss = with_predicted_salary(with_log_amount(clean), model).agg(F.avg(F.abs(miss)))
     spread = max(round(usual_miss.first()[0] or 0.0, 4), MIN_PAY_SPREAD)
-    return with_predicted_salary(records, model).withColumn("pay_points", _surprise(miss, spread))
+    # The country is most of an estimate, so without one the amount is given more room.
+    room = F.nvl2("country", F.lit(spread), F.lit(spread * UNKNOWN_COUNTRY_FACTOR))
+    return with_predicted_salary(records, model).withColumn("pay_points", _surprise(miss, room))
 
 
 def _with_conversion_points(records: DataFrame, salaries: DataFrame) -> DataFrame:
@@ -103,17 +111,10 @@ def _with_rare_code_points(records: DataFrame, salaries: DataFrame) -> DataFrame
     rarity = F.ln(RARE_SHARE * (sums["total"] or 0) / F.sum("n_rows"))
     rare = measure(
         by_facet(combinations, CODED_COLUMNS, keep=["n_rows"])
-        .groupBy("facet", "facet_value")
-        .agg(rarity.alias("rarity"))
-        .where("rarity > 0 AND facet_value IS NOT NULL")
+        .groupBy(F.col("facet").alias("factor"), F.col("facet_value").alias("level"))
+        .agg(rarity.alias("effect"))
+        .where("effect > 0 AND level IS NOT NULL")
     )
-    points = combinations.select(*CODED_COLUMNS, F.lit(0.0).alias("rare_code_points"))
-    for column in CODED_COLUMNS:
-        values = rare.where(F.col("facet") == column).select("facet_value", "rarity")
-        keyed = points.withColumn("facet_value", F.col(column).cast("string"))
-        points = (
-            join_lookup(keyed, values, ["facet_value"], "left")
-            .withColumn("rare_code_points", F.expr("rare_code_points + coalesce(rarity, 0)"))
-            .drop("facet_value", "rarity")
-        )
+    levels = {column: F.col(column) for column in CODED_COLUMNS}
+    points = with_summed_effects(combinations.drop("n_rows"), rare, levels, "rare_code_points")
     return join_lookup(records, points, CODED_COLUMNS, "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from payatlas.models.effects import TRAITS, with_log_amount
 from payatlas.operators.joins import join_lookup, measure
-from payatlas.operators.regression import additive_effects
+from payatlas.operators.regression import additive_effects, with_summed_effects
 from payatlas.operators.summaries import count_by
 from payatlas.schema import AMOUNT
 from payatlas.sources.tables import write_table
@@ -50,16 +50,9 @@ def with_predicted_salary(records: DataFrame, model: DataFrame) -> DataFrame:
     levels["work_year"] = F.when(years_ahead > 0, last_year).otherwise(F.col("work_year"))
     levels["title"] = F.lower("job_title")
 
-    scored = records.withColumn("log_pay", base + slope * years_ahead)
-    for factor, level in levels.items():
-        known = effects.where(F.col("factor") == factor).select("level", "effect")
-        scored = (
-            join_lookup(scored.withColumn("level", level.cast("string")), known, ["level"], "left")
-            .withColumn("log_pay", F.expr("log_pay + coalesce(effect, 0)"))
-            .drop("level", "effect")
-        )
-    predicted = F.expr("greatest(rint(exp(log_pay) * 100), 1) / 100")
-    return scored.withColumn("predicted_usd", predicted).drop("log_pay")
+    cents = F.rint(100 * F.exp(base + slope * years_ahead + F.col("effects")))
+    scored = with_summed_effects(records, effects, levels, "effects")
+    return scored.withColumn("predicted_usd", F.greatest(cents, F.lit(1)) / 100).drop("effects")
 
 
 def predict_salary(clean: DataFrame, last_training_year: int, output_folder: str) -> DataFrame:

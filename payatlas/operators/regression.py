@@ -9,12 +9,12 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.functions.conditions import first_match
 from payatlas.literals import literal_table
-from payatlas.operators.joins import join_lookup
+from payatlas.operators.joins import Lookup, join_lookup
 from payatlas.operators.rows import union_padded
 from payatlas.workspace import checkpoint_with
 
@@ -64,6 +64,24 @@ def additive_effects(
     )
 
 
+def with_summed_effects(
+    df: DataFrame, effects: Lookup, levels: Mapping[str, Column], name: str
+) -> DataFrame:
+    """Add up, as column ``name``, the ``effect`` of each row's level of each factor.
+
+    A null level, or one that ``effects`` does not have, adds nothing.
+    """
+    df = df.withColumn(name, F.lit(0.0))
+    for factor, level in levels.items():
+        known = effects.where(F.col("factor") == factor).select("level", "effect")
+        df = (
+            join_lookup(df.withColumn("level", level.cast("string")), known, ["level"], "left")
+            .withColumn(name, F.col(name) + F.nvl("effect", F.lit(0.0)))
+            .drop("level", "effect")
+        )
+    return df
+
+
 def _cross_products(df: DataFrame, target: str, factors: list[str]) -> DataFrame:
     """Records ``n`` and target ``total`` per level (``a = b``) and per two levels found together.
 

@@ -85,9 +85,7 @@ def check_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     ``reason`` says why the line does not load, and is null if it does.
     """
     typed = _typed_lines(lines.where("line_text <> ''"), headers).where("line_no > header_no")
-    unreadable = {
-        name: F.expr(f"{name} IS NULL AND {name}_text <> ''") for name in _NUMBER_COLUMNS
-    }
+    unreadable = {name: F.expr(f"{name} IS NULL AND {name}_text <> ''") for name in _NUMBER_COLUMNS}
     is_ragged = F.size("fields") != F.size("column_names")
     reasons = [
         ("missing_column", F.col("missing_required") != ""),
@@ -173,4 +171,4 @@ def _missing(columns: Sequence[str]) -> Column:
 
 
 def _without_byte_order_mark(line: Column) -> Column:
-    return F.regexp_replace(line, r"\A﻿", "")
+    return F.regexp_replace(line, r"\A\x{FEFF}", "")

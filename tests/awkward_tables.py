@@ -7,10 +7,10 @@ from tests.support import line_rows, records
 
 TITLES = [
     *["Data Scientist", "Data Engineer", "Data Analyst", "ML Engineer"] * 4,
-    *["data scientist", " Data  Scientist\t", "Data Scientist", "Data Scientst", "NULL", "-"],
+    *["data scientist", " Data  Scientist\t", "Data\N{NO-BREAK SPACE}Scientist", "Data Scientst"],
     *["Supply Chain Analyst", "Head of AI", "Product Manager", "Product Owner", "Cloud Lead"],
     *["Solutions Architect", "Director", "C++ Engineer (50%)", 'The "Boss", really', "", " "],
-    *["Ingénieur données", "Ingénieur données", "数据工程师", "🙂 Statistician"],
+    *["Ingénieur", "Inge\N{COMBINING ACUTE ACCENT}nieur", "数据工程师", "🙂 Statistician", "NULL", "-"],
     *["BI\\Reporting\\", "#1 Researcher", "pasted text, " * 60 + "analyst", None],
 ]
 COUNTRIES = [*["US"] * 8, "GB", "GB", "IN", "NA", "DZ", "DZ", "CD", "us", "US ", "XK", "", None]
@@ -23,7 +23,7 @@ GOOD_LINES = ["2023,SE,Data Scientist,1,90000,US", "2024,MI,ML Engineer,2,70000,
 FILES = {
     1: [HEADER, *GOOD_LINES],
     2: [HEADER, *reversed(GOOD_LINES)],
-    3: ["﻿" + HEADER, *GOOD_LINES],
+    3: ["\N{BYTE ORDER MARK}" + HEADER, *GOOD_LINES],
     4: [HEADER],
     5: ["job_title,salary", "Analyst,5", "Analyst,x,y"],
     6: [

@@ -71,7 +71,8 @@ def test_a_rerun_after_a_stop_leaves_one_complete_set(spark, codes, tmp_path, mo
 def test_an_export_changes_no_value(spark, tmp_path):
     # Made-up remarks with everything that CSV writers and readers tend to damage.
     remarks = [" padded ", "\t", '"', '""', 'a "b", c', "a\nb", "a\r\nb", "a\rb", "\n", "\r", "\\"]
-    remarks += ['\\"', "NA", "NULL", "\\N", "#x", "\x00", "﻿x", "é🙂 ", "x" * 50_000, None]
+    remarks += ['\\"', "NA", "NULL", "\\N", "#x", "\x00", "\N{BYTE ORDER MARK}x", "x" * 50_000]
+    remarks += ["e\N{COMBINING ACUTE ACCENT}🙂\N{LINE SEPARATOR}\N{NO-BREAK SPACE}", None]
     times = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(2024, 3, 31, 2, 30, 0, 1), None]
     rows = [{"remark": r, "job_title": r} for r in remarks] + [{"submitted_at": t} for t in times]
     salaries = salaries_of(spark, rows)

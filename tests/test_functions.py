@@ -94,16 +94,21 @@ def test_narrowest_type(check):
 
 
 def test_composition_agrees_with_python(check):
-    texts = ["plain", "é", "ậ", "Å", "한", "ﬁ🙂", ""]
-    check(unicode_nfc, {text: unicodedata.normalize("NFC", text) for text in texts} | {None: None})
+    texts = [unicodedata.normalize("NFD", text) for text in ("plain", "é", "ậ", "한", "🙂", "")]
+    texts += ["\N{ANGSTROM SIGN}", "\N{LATIN SMALL LIGATURE FI}"]
+    composed = {text: unicodedata.normalize("NFC", text) for text in texts}
+    assert sum(text != result for text, result in composed.items()) == 4
+    check(unicode_nfc, composed | {None: None})
 
 
 def test_spelling_key(check):
-    check(spelling_key, {" Data \tÉ\r\n": "data é", " \t": "", "a b": "a b"})
+    messy = " Data\N{NO-BREAK SPACE}\tE\N{COMBINING ACUTE ACCENT}\r\n"
+    check(spelling_key, {messy: "data é", " \t": "", "a\N{EM SPACE}b": "a\N{EM SPACE}b"})
 
 
 def test_words_and_grams_count_code_points(check):
-    check(words, {"R&D lead, r2 éa 数据": ["r", "d", "lead", "éa", "数据"], "-": []})
+    accented = "e\N{COMBINING ACUTE ACCENT}a"
+    check(words, {f"R&D lead, r2 {accented} 数据": ["r", "d", "lead", accented, "数据"], "-": []})
     check(lambda text: character_grams(text, 2), {"a🙂\nb": ["a🙂", "🙂\n", "\nb"], "a": []})
 
 
