@@ -4,14 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.ingest.revisions import deciding_revisions
-from payatlas.operators.joins import join_evenly, measure
-from payatlas.operators.outliers import with_fences, within_fences
-from payatlas.plans.cleaning import (
-    country_fences,
-    drop_known_bad,
-    selected_records,
-    with_job_category,
-)
+from payatlas.operators.joins import Lookup, join_evenly, measure
+from payatlas.operators.outliers import iqr_fences, with_fences, within_fences
+from payatlas.operators.summaries import count_by
+from payatlas.plans.cleaning import drop_known_bad, selected_records, with_job_category
 from payatlas.schema import AMOUNT, CLEAN_TYPES, RECORD_TYPES, ddl
 from payatlas.sources.tables import write_table
 from payatlas.sources.versions import VersionedTable
@@ -30,23 +26,22 @@ def refresh_clean_table(salaries: DataFrame, revisions: DataFrame, folder: str)
     out too. Those are judged against the old and the new fences where they lie. Only the revised
     records are joined to find what changed.
     """
-    table = clean_table(salaries.sparkSession, folder)
     selected = selected_records(salaries)
-    old_fences = checkpoint(country_fences(selected))
+    decisions = checkpoint(deciding_revisions(revisions))
+    revised_ids = measure(decisions.selectExpr("row_id", "TRUE AS revised"))
+    restated = selected_records(decisions.where("change_type = 'upsert'").select(*RECORD_TYPES))
+    old_fences, new_fences = _old_and_new_fences(selected, revised_ids, restated)
+
+    table = clean_table(salaries.sparkSession, folder)
     if table.latest() < 0:
         table.write(_clean_with(selected, old_fences))
     before = table.read(0)
 
-    decisions = checkpoint(deciding_revisions(revisions))
-    revised_ids = measure(decisions.select("row_id"))
-    untouched = join_evenly(selected, revised_ids, ["row_id"], "anti")
-    restated = selected_records(decisions.where("change_type = 'upsert'").select(*RECORD_TYPES))
-    new_fences = checkpoint(country_fences(untouched.unionByName(restated)))
-
     direct = _compare(
         join_evenly(before, revised_ids, ["row_id"], "semi"), _clean_with(restated, new_fences)
     )
-    indirect = _moved_by_fences(untouched, old_fences, new_fences)
+    moved = _moved_by_fences(selected, old_fences, new_fences)
+    indirect = join_evenly(moved, revised_ids, ["row_id"], "anti")
     changes = write_table(direct.unionByName(indirect), folder, "changes")
 
     unchanged = join_evenly(before, changes.select("row_id"), ["row_id"], "anti")
@@ -61,6 +56,19 @@ def refresh_clean_table(salaries: DataFrame, revisions: DataFrame, folder: str)
     )
 
 
+def _old_and_new_fences(
+    selected: DataFrame, revised_ids: Lookup, restated: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The fences before and after the revisions, from one pass over the records."""
+    originals = join_evenly(selected, revised_ids, ["row_id"], "left").selectExpr(
+        "country", AMOUNT, "IF(revised, array('old'), array('old', 'new')) AS states"
+    )
+    amounts = originals.union(restated.selectExpr("country", AMOUNT, "array('new')"))
+    counts = checkpoint(count_by(amounts, amounts.columns)).withColumn("state", F.explode("states"))
+    fences = checkpoint(iqr_fences(counts, ["state", "country"], AMOUNT, weight="n_rows"))
+    return fences.where("state = 'old'"), fences.where("state = 'new'")
+
+
 def _judged(records: DataFrame, fences: DataFrame, verdict: str) -> DataFrame:
     fenced = with_fences(records, fences, ["country"])
     return fenced.withColumn(verdict, within_fences(AMOUNT)).drop("fence_lo", "fence_hi")

@@ -1,6 +1,6 @@
 """The seven headline figures."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +22,19 @@ DISTINCT_FIGURES = {
 FIGURES = (*AMOUNT_FIGURES, *DISTINCT_FIGURES)
 
 
-def headline_figures(clean: DataFrame, scopes: DataFrame | None = None) -> DataFrame:
+def headline_figures(
+    clean: DataFrame,
+    scopes: DataFrame | None = None,
+    distinct: Mapping[str, str] = DISTINCT_FIGURES,
+) -> DataFrame:
     """``n_rows`` and the seven figures: exact, cut toward zero, and 0 where there is nothing.
 
     The result is one row, or one per row of ``scopes``, whose columns ``clean`` must have too.
-    The records are scanned once, for the frequency of each amount, country, title and category.
+    The records are scanned once, for the frequency of each amount and of each value of the
+    columns whose ``distinct`` values are counted.
     """
     scope = [] if scopes is None else scopes.columns
-    counted = [AMOUNT, *DISTINCT_FIGURES.values()]
+    counted = [AMOUNT, *distinct.values()]
     grouped = clean.groupingSets([[*scope, column] for column in counted], *scope, *counted)
     frequencies = checkpoint(
         grouped.agg(F.when(F.grouping(AMOUNT) == 0, F.count("*")).alias("n_rows"))
@@ -46,7 +51,7 @@ def headline_figures(clean: DataFrame, scopes: DataFrame | None = None) -> DataF
         "median_usd": F.max("median"),
         "min_usd": F.min(AMOUNT),
         "max_usd": F.max(AMOUNT),
-        **{name: F.count(column) for name, column in DISTINCT_FIGURES.items()},
+        **{name: F.count(column) for name, column in distinct.items()},
     }
     return parts.groupBy(*scope).agg(
         *(truncate_or_zero(figure).alias(name) for name, figure in figures.items())
@@ -61,7 +66,7 @@ def headline_kpis(clean: DataFrame) -> DataFrame:
 
 def kpi_salary_stats(clean: DataFrame) -> DataFrame:
     """Only the mean, median, minimum and maximum."""
-    return headline_figures(clean).select(*AMOUNT_FIGURES)
+    return headline_figures(clean, distinct={}).select(*AMOUNT_FIGURES)
 
 
 def kpi_distinct_counts(clean: DataFrame) -> DataFrame:
