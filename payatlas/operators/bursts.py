@@ -18,8 +18,8 @@ def bursts(
     Time is cut into slots of ``max_gap``. The rows of a slot always belong to the same run, so they
     are combined before the shuffle, and even the busiest key has only one row per slot to sort.
     """
-    since_epoch = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', `{time}`)"
-    slot = F.expr(f"{since_epoch} DIV {max_gap // timedelta(microseconds=1)}")
+    elapsed = F.col(time) - F.expr("TIMESTAMP_NTZ '0001-01-01'")
+    slot = F.call_function("div", elapsed, F.lit(max_gap))
     # Leading with a hash lets the sorts decide almost every comparison on one number.
     identity = ["_hash", *keys]
     slots = (

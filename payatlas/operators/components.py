@@ -2,7 +2,8 @@
 
 This is the alternation of large-star and small-star steps by Kiveris, Lattanzi, Mirrokni, Rastogi
 and Vassilvitskii, "Connected Components in MapReduce and Beyond" (2014). The number of links never
-grows, and a chain of n nodes takes about log n sweeps rather than n.
+grows, and a chain of n nodes takes about log n sweeps rather than n. The links of a hub are
+reduced before each shuffle, and split over tasks by adaptive execution where they are joined.
 """
 
 from pyspark.sql import DataFrame

@@ -101,7 +101,10 @@ def check_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
 
 
 def validate_files(lines: DataFrame, output_folder: str) -> DataFrame:
-    """Count each file's good and bad lines, and write the rejected ones to ``quarantine``."""
+    """Count each file's good and bad lines, and write the rejected ones to ``quarantine``.
+
+    Lines from ``read_lines`` must have gone through ``number_lines``.
+    """
     headers = file_headers(lines)
     flawed = checkpoint(
         check_lines(lines, headers).where("is_ragged OR has_bad_number OR reason IS NOT NULL")

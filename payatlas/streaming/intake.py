@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from payatlas.functions.conditions import all_present, first_match
 from payatlas.plans.cleaning import (
@@ -14,8 +15,8 @@ from payatlas.plans.cleaning import (
 )
 from payatlas.plans.countries import with_iso3
 from payatlas.rules import REQUIRED_FIELDS
-from payatlas.schema import AMOUNT, ANSWER_TYPES, as_loaded
-from payatlas.streaming.job import AppendJob
+from payatlas.schema import AMOUNT, ANSWER_TYPES, as_loaded, ddl
+from payatlas.streaming.job import AppendJob, StreamJob
 
 
 class SalaryIngest(AppendJob):
@@ -46,13 +47,34 @@ class SalaryIngest(AppendJob):
         return rows.withColumn("missing", missing)
 
 
-class DistinctSubmissions(AppendJob):
-    """Appends each set of answers once per day of submission, however late a repeat arrives."""
+class DistinctSubmissions(StreamJob):
+    """Appends each set of answers once per day of submission, however late a repeat arrives.
 
-    def transform(self, salaries: DataFrame) -> DataFrame:
-        dated = complete_records(salaries).where("submitted_at IS NOT NULL")
-        day = F.col("submitted_at").cast("date").alias("submitted_on")
-        return dated.select(day, *as_loaded(ANSWER_TYPES)).dropDuplicates()
+    On a stream, ``dropDuplicates`` would send every copy of a submission to one task. Grouping
+    combines the copies first, and a group is new if only the current batch has seen it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._columns = {"submitted_on": "date", **as_loaded(ANSWER_TYPES)}
+        self._table = self._versions("table", ddl(self._columns))
+
+    def result(self) -> DataFrame:
+        return self._table.read_range(0, self._table.latest()).drop("version")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        first_occurrences = (
+            complete_records(stream)
+            .where("submitted_at IS NOT NULL")
+            .withColumn("submitted_on", F.col("submitted_at").cast("date"))
+            # In a stream this is one time per batch, and the same if the batch is repeated.
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*self._columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
+        return first_occurrences.writeStream.outputMode("update").foreachBatch(self._table.write)
 
 
 class OutlierAlerts(AppendJob):

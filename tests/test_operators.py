@@ -104,3 +104,10 @@ def test_a_burst_lasts_while_no_gap_exceeds_the_limit(spark):
         (None, 3, 1, times[3], times[3]),
         (None, 4, 4, start, times[1]),
     ]
+
+
+def test_bursts_ignore_the_clock_changes_of_the_session(spark, settings):
+    settings("spark.sql.session.timeZone", "Europe/Paris")
+    rows = [("a", 1, datetime(2024, 3, 31, 2, 5)), ("a", 2, datetime(2024, 3, 31, 3, 55))]
+    events = literal_table(spark, rows, "k string, id int, t timestamp_ntz")
+    assert tuples(bursts(events, ["k"], "t", "id", timedelta(hours=1)).select("n")) == [(1,), (1,)]

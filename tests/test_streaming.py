@@ -9,7 +9,7 @@ from payatlas.streaming.sources import read_arrivals, replay_table
 from payatlas.streaming.summaries import FacetOptions, RollingIntake, RunningMeans, WorldMap
 from payatlas.streaming.tables import BatchTable, newest_per, summed_per
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_table, run_sql, sql_of, tuples, write_parquet
+from tests.support import assert_same_table, records, run_sql, sql_of, tuples, write_parquet
 
 JOBS = {
     "stream_salary_ingest": SalaryIngest,
@@ -66,6 +66,18 @@ def test_a_replay_has_several_batches_and_ingest_loses_nothing(spark, awkward_di
         assert all(row[field] is None for field in row.missing.split(","))
 
 
+def test_a_flood_of_copies_is_combined_before_it_reaches_the_state(spark, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    write_parquet(arrivals / "flood.parquet", "salaries", records([{}] * 5000))
+    job = DistinctSubmissions(spark, str(tmp_path / "job"))
+    query = job.start(read_arrivals(spark, str(arrivals), "salaries"), availableNow=True)
+    query.awaitTermination()
+
+    assert job.result().count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"] < 10
+
+
 @pytest.mark.parametrize(
     ("fold", "expected"),
     [(newest_per(["k"]), [(0, 4), (1, 3)]), (summed_per(["k"], "v"), [(0, 6), (1, 4)])],
