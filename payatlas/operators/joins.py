@@ -16,7 +16,9 @@ from payatlas.workspace import checkpoint_with
 BROADCAST_LIMIT_SETTING = "spark.payatlas.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
-# Any key outside the most frequent ten thousand holds under a ten-thousandth of the rows.
+# A key is hot if it has this many rows and is among the most frequent ten thousand. Any other key
+# is light work for one task or holds under a ten-thousandth of the rows.
+HOT_KEY_ROWS = 100_000
 HOT_KEY_COUNT = 10_000
 
 _VARIABLE_WIDTH_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
@@ -85,7 +87,7 @@ def join_lookup(
 ) -> DataFrame:
     """Like ``join_evenly``, where one key may hold a large part of ``rows``.
 
-    Of a large lookup, the part for the most frequent keys is broadcast, and only the remaining
+    Of a large lookup, the part for the hot keys is broadcast, and only the remaining
     rows, now evenly spread, are shuffled. Finding those keys takes a pass over ``rows``, unless
     the lookup lacks none of them and has a column ``frequency`` that counts the rows per key, or
     ``per`` some of the key columns.
@@ -96,8 +98,11 @@ def join_lookup(
 
     group = per or keys
     source, size = (lookup.table, F.max(frequency)) if frequency else (rows, F.count("*"))
-    sizes = source.groupBy(*group).agg(size.alias("_rows"))
+    sizes = source.groupBy(*group).agg(size.alias("_rows")).where(F.col("_rows") >= HOT_KEY_ROWS)
     hot_keys = measure(sizes.orderBy(F.desc("_rows")).limit(HOT_KEY_COUNT).drop("_rows"))
+    if hot_keys.table.isEmpty():
+        return join_evenly(rows, lookup, keys, how)
+
     hot_lookup = join_evenly(lookup.table, hot_keys, group, "semi")
     hot = join_evenly(join_evenly(rows, hot_keys, group, "semi"), hot_lookup, keys, how)
     rest = join_evenly(join_evenly(rows, hot_keys, group, "anti"), lookup, keys, how)

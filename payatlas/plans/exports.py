@@ -35,9 +35,8 @@ def publish_extracts(clean: DataFrame, output_folder: str, year: int | None = No
         path = f"{path}/year={year:d}"
         clean = clean.where(folders.pop("year") == year)
 
-    # Rebalancing gives a small folder one file and splits a large one over many tasks.
-    rows = clean.withColumns(folders).hint("rebalance", *folders)
-    csv_export(rows, path, partition_by=list(folders), mode="overwrite")
+    # Each task writes its own records to each folder: no shuffle, however large one folder is.
+    csv_export(clean.withColumns(folders), path, partition_by=list(folders), mode="overwrite")
 
     entries = (
         read_export(spark, path, clean.schema)

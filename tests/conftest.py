@@ -80,8 +80,9 @@ def settings(spark) -> Iterator:
 
 
 @pytest.fixture
-def as_if_large(settings) -> None:
+def as_if_large(settings, monkeypatch) -> None:
     """Makes small tables take the paths of huge ones: no broadcasts, and many partitions."""
+    monkeypatch.setattr("payatlas.operators.joins.HOT_KEY_ROWS", 10)
     settings(BROADCAST_LIMIT_SETTING, 0)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -16,9 +16,10 @@ from tests.support import tuples
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-@pytest.mark.parametrize("limit", [10**6, 500])
-def test_a_lookup_join_is_a_null_safe_join_at_any_size(spark, settings, monkeypatch, how, limit):
+@pytest.mark.parametrize(("limit", "hot_rows"), [(10**6, 1), (500, 1), (500, 1000)])
+def test_a_lookup_join_is_null_safe_at_any_size(spark, settings, monkeypatch, how, limit, hot_rows):
     settings(joins.BROADCAST_LIMIT_SETTING, limit)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_rows)
     monkeypatch.setattr(joins, "HOT_KEY_COUNT", 3)
     keys = [7] * 40 + [None] * 20 + [99] * 10 + list(range(40))
     rows = literal_table(spark, enumerate(keys), "id int, k int")
