@@ -30,13 +30,15 @@ DISTRIBUTION_SHIFT_SQL = f"""{_WITH_PAID},
         SELECT later.*, earlier.n AS n_previous
         FROM sizes later JOIN sizes earlier USING (job_category)
         WHERE earlier.work_year = later.work_year::BIGINT - 1),
-    gaps AS (
-        SELECT pairs.*, abs(
-            count(*) FILTER (stated.work_year = pairs.work_year) OVER up_to / n
-            - count(*) FILTER (stated.work_year < pairs.work_year) OVER up_to / n_previous) AS gap
+    amounts AS (
+        SELECT pairs.*, salary_in_usd,
+            count(*) FILTER (stated.work_year = pairs.work_year) AS own,
+            count(*) FILTER (stated.work_year < pairs.work_year) AS previous
         FROM pairs JOIN stated USING (job_category)
-        WHERE pairs.work_year::BIGINT - stated.work_year IN (0, 1)
-        WINDOW up_to AS (PARTITION BY job_category, pairs.work_year ORDER BY salary_in_usd))
+        WHERE pairs.work_year::BIGINT - stated.work_year IN (0, 1) GROUP BY ALL),
+    gaps AS (
+        SELECT *, abs(sum(own) OVER up_to / n - sum(previous) OVER up_to / n_previous) AS gap
+        FROM amounts WINDOW up_to AS (PARTITION BY job_category, work_year ORDER BY salary_in_usd))
     SELECT job_category, work_year, n, n_previous, max(gap) AS distance FROM gaps GROUP BY ALL"""
 
 YEAR_OVER_YEAR_GROWTH_SQL = f"""{_WITH_PAID},

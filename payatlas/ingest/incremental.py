@@ -29,11 +29,11 @@ class DeliveryStore:
 
     def ledger(self) -> DataFrame:
         """One row per handled file. Its ``status`` is loaded, duplicate or refused."""
-        return self._ledger.read_range(0, self._ledger.latest()).drop("version")
+        return self._ledger.read_appended()
 
     def records(self) -> DataFrame:
         """The records of all finished runs."""
-        return self._records.read_range(0, self._ledger.latest()).drop("version")
+        return self._records.read_appended(self._ledger.latest())
 
     def load_folder(self, inbox: str) -> None:
         """Handle the new files of a folder, without opening those before the first new one."""
@@ -58,9 +58,8 @@ class DeliveryStore:
 
     def summary(self) -> DataFrame:
         """The ledger with each file's number of rows and highest amount in the table."""
-        stored = self.records().groupBy("file_id").agg(
-            F.count("*").alias("n_rows"), F.max(AMOUNT).alias("max_usd")
-        )
+        per_file = self.records().groupBy("file_id")
+        stored = per_file.agg(F.count("*").alias("n_rows"), F.max(AMOUNT).alias("max_usd"))
         ledger = self.ledger().drop("fingerprint")
         return ledger.join(stored, "file_id", "left").fillna(0, ["n_rows"])
 

@@ -56,19 +56,19 @@ class SalaryStore:
 
     def merge(self, revisions: DataFrame) -> None:
         """Write the next version of the table, and set the invalid revisions aside."""
-        version = self._table.latest() + 1
-        if version == 0:
+        current = self._table.latest()
+        if current < 0:
             raise ValueError("The store must be initialised before revisions are merged")
         invalid = revisions.withColumn("reason", invalid_reason()).where("reason IS NOT NULL")
-        self._quarantine.write(invalid, version)
+        self._quarantine.write(invalid, current)
 
-        stored = self._table.read(version - 1)
+        stored = self._table.read(current)
         applied_before = stored.where("revision_id IS NOT NULL")
         decisions = checkpoint(deciding_revisions(applied_before.unionByName(revisions)))
         untouched = join_evenly(
             stored.where("revision_id IS NULL"), decisions.select("row_id"), ["row_id"], "anti"
         )
-        self._table.write(untouched.unionByName(decisions), version)
+        self._table.write(untouched.unionByName(decisions), current + 1)
 
     def records(self) -> DataFrame:
         """The records that exist now, with the deciding ``revision_id`` of the revised ones."""
@@ -77,7 +77,7 @@ class SalaryStore:
 
     def quarantined(self) -> DataFrame:
         """Every invalid revision met so far, once, with its ``reason``."""
-        return self._quarantine.read_range(1, self._table.latest()).drop("version").distinct()
+        return self._quarantine.read_appended(self._table.latest() - 1).distinct()
 
 
 def revision_history(salaries: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ def refine_clusters(
 
     Stops when at most ``unsettled_share`` of the points are nearer to another cluster's mean than
     to their own. A cluster that empties is restarted, so the number of clusters falls only if the
-    distinct points run out. Clusters are numbered from 1 by the mean of the first coordinate.
+    distinct points run out. Clusters are numbered from 1 by the mean of the first coordinate, and
+    where that is equal by the means of the next.
 
     Each step is one aggregation over ``points`` with a result of one row per cluster.
     """
@@ -26,8 +27,8 @@ def refine_clusters(
         moved = F.lit(True) if settled_candidate is None else nearest != settled_candidate
         clusters = _summarise(points, coordinates, nearest, F.count_if(moved).alias("moved"))
         if sum(row.moved for row in clusters) <= unsettled_share * sum(row.n for row in clusters):
-            numbers = [sorted(centres).index(centre) + 1 for centre in centres]
-            return points.withColumn(cluster, F.element_at(F.lit(numbers), settled_candidate))
+            numbers = F.lit(_numbered(centres))
+            return points.withColumn(cluster, F.element_at(numbers, settled_candidate))
 
         all_used = len(clusters) == len(centres)
         centres = [row.centre for row in clusters]
@@ -54,6 +55,12 @@ def _nearest(coordinates: Sequence[str], centres: Centres) -> Column:
     return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))))")
 
 
+def _numbered(centres: Centres) -> list[int]:
+    # The last digits of a mean depend on the order of the sum, so they must not break a tie.
+    order = sorted(range(len(centres)), key=lambda i: [round(mean, 9) for mean in centres[i]])
+    return [order.index(i) + 1 for i in range(len(centres))]
+
+
 def _restarts(points: DataFrame, coordinates: Sequence[str], assignment: Column) -> Centres:
     """An extreme point of each cluster that has different points, largest cluster first."""
     point = F.array(*coordinates)

@@ -5,8 +5,13 @@ An output folder holds::
     reports/<name>/     one Parquet table per report
     export/             the cleaned, selected records as CSV
     clean/              the cleaned records of all countries, which the reports read
-    options/facet=.../  the lists that the filters offer (first load only)
     contents/           the names of the reports; empty until a run has written all of them
+
+A load from CSV files adds::
+
+    records/            the loaded records, from which later refreshes can start
+    options/facet=.../  the four lists that the filters offer
+    refused/            the files that were left out, with the required columns that they lack
 """
 
 from collections.abc import Callable, Mapping
@@ -25,7 +30,7 @@ from payatlas.plans.exports import export_records
 from payatlas.plans.selection import EVERYTHING, Selection, facet_options
 from payatlas.schema import ANSWER_TYPES
 from payatlas.sources.csv_lines import read_lines
-from payatlas.sources.deliveries import absent_columns, file_headers, load_records
+from payatlas.sources.deliveries import absent_columns, file_headers, load_records, refused_files
 from payatlas.sources.folders import is_complete, path_exists
 from payatlas.sources.tables import write_table
 
@@ -38,6 +43,7 @@ _REPORTS = {
     "experience": reports.mean_by_experience,
     "company_size": reports.mean_by_company_size,
     "category": reports.top_categories,
+    "drilldown": reports.top_titles,
     "work_mode": reports.work_mode_shares,
     "histogram": reports.salary_histogram,
 }
@@ -46,6 +52,7 @@ _OPTIONAL = {"company_size": "company_size", "work_mode": "remote_ratio"}
 
 # What each chart plots: its item and its figure.
 _AXES = {
+    "kpi": ("name", "number"),
     "year": ("work_year", reports.MEAN),
     "experience": ("experience_level", reports.MEAN),
     "company_size": ("company_size", reports.MEAN),
@@ -77,10 +84,7 @@ def load_dashboard(
     output_folder: str,
     selection: Selection = EVERYTHING,
 ) -> Reports:
-    """Turn a folder of delivered CSV files into the filter options, every report and the export.
-
-    The loaded records are kept as the table ``records``, from which later refreshes can start.
-    """
+    """Turn a folder of delivered CSV files into the filter options, every report and the export."""
     lines = read_lines(spark, input_folder)
     headers = file_headers(lines)
     loaded = load_records(lines, headers).drop("file_id", *absent_columns(headers))
@@ -90,7 +94,11 @@ def load_dashboard(
     def write_options() -> DataFrame:
         return write_table(facet_options(records), output_folder, "options", ["facet"])
 
-    return _publish(records, country_codes, output_folder, selection, {"options": write_options})
+    def write_refused() -> DataFrame:
+        return write_table(refused_files(headers), output_folder, "refused")
+
+    other_outputs = {"options": write_options, "refused": write_refused}
+    return _publish(records, country_codes, output_folder, selection, other_outputs)
 
 
 def read_dashboard(spark: SparkSession, output_folder: str) -> Reports:
@@ -103,18 +111,15 @@ def read_dashboard(spark: SparkSession, output_folder: str) -> Reports:
 
 
 def dashboard_figures(stored: Reports) -> DataFrame:
-    """All plotted numbers in one table of ``report``, ``item`` and ``figure``."""
-    headline = stored["kpi"].unpivot([], list(kpis.FIGURES), "item", "figure")
-    charts = {**stored, "kpi": headline}
-    axes = {**_AXES, "kpi": ("item", "figure")}
+    """The numbers on the page before any drill-down, as ``report``, ``item`` and ``figure``."""
+    charts = {**stored, "kpi": stored["kpi"].unpivot([], list(kpis.FIGURES), "name", "number")}
     return union_groups(
         *(
-            chart.select(
-                F.lit(name).alias("report"),
-                F.expr(axes[name][0]).cast("string").alias("item"),
-                F.col(axes[name][1]).cast("double").alias("figure"),
+            charts[name].selectExpr(
+                f"'{name}' AS report", f"string({item}) AS item", f"double({figure}) AS figure"
             )
-            for name, chart in charts.items()
+            for name, (item, figure) in _AXES.items()
+            if name in charts
         )
     )
 

@@ -61,6 +61,11 @@ def file_headers(lines: DataFrame) -> Lookup:
     return measure(headers)
 
 
+def refused_files(headers: Lookup) -> DataFrame:
+    """The files that yield nothing, each with the required columns that its header lacks."""
+    return headers.table.where("missing_required <> ''").select("file_id", "missing_required")
+
+
 def absent_columns(headers: Lookup) -> list[str]:
     """Those of the dispensable columns that no loadable file has."""
     dispensable = [name for name in FILE_TYPES if name not in REQUIRED_COLUMNS]

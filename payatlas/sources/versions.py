@@ -43,6 +43,10 @@ class VersionedTable:
         version = self.latest() if version is None else version
         return self.read_range(version, version).drop("version")
 
+    def read_appended(self, last: int | None = None) -> DataFrame:
+        """A table whose versions each add rows: those up to ``last``, by default the newest."""
+        return self.read_range(0, self.latest() if last is None else last).drop("version")
+
     def read_range(self, first: int, last: int) -> DataFrame:
         """The rows of the versions from ``first`` to ``last``, each with its ``version``."""
         empty = literal_table(self.spark, [], f"{self.schema}, version bigint")

@@ -60,7 +60,7 @@ class DistinctSubmissions(StreamJob):
         self._table = self._versions("table", ddl(self._columns))
 
     def result(self) -> DataFrame:
-        return self._table.read_range(0, self._table.latest()).drop("version")
+        return self._table.read_appended()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         first_occurrences = (

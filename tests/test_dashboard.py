@@ -33,11 +33,14 @@ def test_first_load_skips_reports_whose_column_no_loadable_file_has(spark, codes
     inbox.mkdir()
     (inbox / "spring.csv").write_text(f"{HEADER}\n2023,SE,ML Engineer,1,100,US\n")
     (inbox / "autumn.csv").write_text(f"remote_ratio,{HEADER}\r\n50,2024,EN,Analyst,1,300,NA\r\n")
-    (inbox / "refused.csv").write_text("job_title,company_size\nAnalyst,L\n")
+    (inbox / "7.csv").write_text("job_title,company_size\nAnalyst,L\n")
 
     stored = dashboard.load_dashboard(spark, str(inbox), codes, str(output))
 
-    assert set(stored) == {"kpi", "year", "experience", "category", "work_mode", "histogram", "map"}
+    always = {"kpi", "year", "experience", "category", "drilldown", "histogram", "map"}
+    assert set(stored) == always | {"work_mode"}
+    assert tuples(stored["drilldown"])[0] == ("AI", 1, "ML Engineer", 100)
+    assert [row.file_id for row in spark.read.parquet(str(output / "refused")).collect()] == [7]
     assert tuples(stored["map"]) == [("NA", "NAM", 300), ("US", "USA", 100)]
     assert len(list((output / "options").glob("facet=*"))) == 4
     exported = csv_rows(output / "export")

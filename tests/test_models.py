@@ -1,5 +1,6 @@
 """Models against a direct solution where there is one, and otherwise on held-out records."""
 
+import itertools
 from datetime import datetime
 
 import numpy as np
@@ -145,7 +146,8 @@ def test_market_tiers_are_settled_and_no_worse_than_equal_parts(spark, data_dir)
         return centres, distances[everyone, tiers], distances.min(axis=1)
 
     centres, own, nearest = fit(np.array([row.tier - 1 for row in markets]))
-    assert (np.diff(centres[:, 1]) > 0).all()
+    median_first = centres[:, [1, 0, 2]].round(9).tolist()
+    assert all(lower < higher for lower, higher in itertools.pairwise(median_first))
     assert (own <= nearest).mean() >= 0.98
     assert own.sum() <= fit(everyone * 5 // len(markets))[1].sum()
 
