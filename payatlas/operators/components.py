@@ -3,13 +3,13 @@
 This is the alternation of large-star and small-star steps by Kiveris, Lattanzi, Mirrokni, Rastogi
 and Vassilvitskii, "Connected Components in MapReduce and Beyond" (2014). The number of links never
 grows, and a chain of n nodes takes about log n sweeps rather than n. The links of a hub are
-reduced before each shuffle, and split over tasks by adaptive execution where they are joined.
+reduced before they are grouped. Both sides of each join are stored tables, because only then can
+adaptive execution split the hub's links over tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.functions.numbers import exact
 from payatlas.workspace import checkpoint_as_table, checkpoint_with
 
 
@@ -19,33 +19,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are integers. The smallest node of a component has no row of its own.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    previous = None
     while True:
-        # A step only drops links or moves their ends to smaller nodes, so equal totals mean
-        # that nothing has changed.
-        links, totals = checkpoint_with(
-            links.distinct(),
-            checkpoint_as_table,
-            links=F.count("*"),
-            ends=F.sum(exact(F.col("node")) + F.col("other")).cast("string"),
+        links, stored = checkpoint_with(links.distinct(), checkpoint_as_table, n=F.count("*"))
+        smallest, nodes = checkpoint_with(
+            _smallest_neighbours(links), checkpoint_as_table, n=F.count("*")
         )
-        if totals == previous:
-            return links.withColumnRenamed("other", "component")
-        previous, links = totals, _small_star(_large_star(links))
-
-
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("smallest"))
+        links, moved = checkpoint_with(
+            large_star(links, smallest), checkpoint_as_table, n=F.count_if("moved")
+        )
+        # One link per node, and none that leads on: every component is a star.
+        if stored["n"] == nodes["n"] and not moved["n"]:
+            return links.selectExpr("node", "other AS component")
+        links = small_star(links, checkpoint_as_table(_smallest_neighbours(links)))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def large_star(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its smallest one."""
-    smallest = _smallest_neighbours(links).withColumnRenamed("node", "other")
-    handed_on = links.join(smallest, "other", "left")
-    return handed_on.selectExpr("node", "coalesce(smallest, other) AS other")
+    handed_on = links.join(smallest.withColumnRenamed("node", "other"), "other", "left")
+    return handed_on.selectExpr(
+        "node", "coalesce(smallest, other) AS other", "smallest IS NOT NULL AS moved"
+    )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def small_star(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
-    joined = links.join(_smallest_neighbours(links), "node")
+    joined = links.join(smallest, "node")
     return joined.selectExpr("IF(other = smallest, node, other) AS node", "smallest AS other")
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("other").alias("smallest"))
