@@ -43,6 +43,12 @@ def run_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(running[offsets_of(counts)])
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    ordered = np.sort(values)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
+
+
 def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """One Arrow list per run."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)

@@ -83,10 +83,11 @@ def pack_documents(
 
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of ``pack_documents``, with its own ``ids`` cut out of the sequence."""
+    """One row per piece of ``pack_documents``, with its own ``ids`` and their ``ids_crc32``."""
     width = ID_TYPE.itemsize
     own_ids = F.expr(f"substring(ids, int(`offset` * {width} + 1), int(length * {width}))")
-    return sequences.select("sequence_id", F.inline("pieces"), "ids").withColumn("ids", own_ids)
+    own = {"ids": own_ids, "ids_crc32": F.crc32(own_ids)}
+    return sequences.select("sequence_id", F.inline("pieces"), "ids").withColumns(own)
 
 
 def closest_subset(stock: Iterable[tuple[int, int]], room: int) -> list[int]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from payatlas.llm.batches import utf8
 from payatlas.llm.decontamination import find_contamination
 from payatlas.llm.inputs import is_held_out, read_corpus_table, read_training_labels
+from payatlas.llm.jaccard import jaccard_join
 from payatlas.llm.packing import pack_documents, unpack_pieces
 from payatlas.llm.sharding import shard_documents
 from payatlas.llm.toxicity import score_toxicity, train_toxicity
@@ -24,6 +25,11 @@ def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies: three-word shingles, Jaccard similarity from 0.9."""
+    return jaccard_join(read_corpus_table(spark, sf_dir, "documents"), 3, 0.9)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and of which."""
     docs = read_corpus_table(spark, sf_dir, "documents")
@@ -39,14 +45,9 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2048 tokens."""
-    return piece_manifest(pack_documents(read_corpus_table(spark, sf_dir, "documents")))
-
-
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """The pieces of packed sequences, each with a checksum in place of its ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
+    sequences = pack_documents(read_corpus_table(spark, sf_dir, "documents"))
     return unpack_pieces(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
