@@ -1,16 +1,28 @@
 """Ready-made corpus jobs. Each applies one operator to a whole table and digests its output."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.llm.batches import utf8
 from payatlas.llm.decontamination import find_contamination
 from payatlas.llm.inputs import is_held_out, read_corpus_table, read_training_labels
 from payatlas.llm.jaccard import jaccard_join
+from payatlas.llm.license_templates import BASE_PHRASES
+from payatlas.llm.licenses import scan_licenses
+from payatlas.llm.neighbours import nearest_neighbours
 from payatlas.llm.packing import pack_documents, unpack_pieces
+from payatlas.llm.reputation import fit_reputation, judge_urls, label_by_content
 from payatlas.llm.sharding import shard_documents
 from payatlas.llm.toxicity import score_toxicity, train_toxicity
 
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place among eight shards of nearly equal size in bytes."""
@@ -61,3 +73,37 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("offending").alias("n_offending_sentences"),
     )
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where the four common names stand."""
+
+    def labels_of(findings: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{findings}.label")), ",")
+
+    scanned = scan_licenses(read_corpus_table(spark, sf_dir, "documents"))
+    base = F.filter("findings", lambda finding: finding.template < len(BASE_PHRASES))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        labels_of("base").alias("base_labels"),
+        labels_of("findings").alias("labels"),
+        F.coalesce(F.array_max("findings.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to keep each page: by a rule if one fits, otherwise by its host's reputation."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    return judge_urls(pages, fit_reputation(label_by_content(pages)), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all other vectors, for each vector whose id is a multiple of fifty."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
