@@ -1,6 +1,7 @@
 """Looking at folders on whichever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -22,6 +23,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def path_within(spark: SparkSession, folder: str) -> Column:
+    """For rows read from ``folder``, the URL-encoded path of their file below it.
+
+    That is the file's name if ``folder`` is the file itself, and its full path for a pattern.
+    """
+    if any(character in folder for character in "*?[{"):
+        return F.col("_metadata.file_path")
+    file_system, hadoop_path = _resolve(spark, folder)
+    depth = file_system.makeQualified(hadoop_path).toString().rstrip("/").count("/") + 1
+    below = F.get(F.split("_metadata.file_path", "/", depth + 1), depth)
+    return F.coalesce(below, "_metadata.file_name")
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
