@@ -23,6 +23,8 @@ LEVELS = ("name", "domain", "suffix")
 
 # Limits and default of a prior's strength, in pages.
 WEAKEST_PRIOR, DEFAULT_PRIOR, STRONGEST_PRIOR = 1.0, 10.0, 1000.0
+# From this many pages on, members count alike in estimating that strength.
+FULL_WEIGHT = 20.0
 
 # Words of gambling, pill and adult spam.
 SPAM_WORDS = ("adult", "bets", "casino", "jackpot", "payday", "pills", "porn", "spam", "viagra")
@@ -75,23 +77,25 @@ def fit_reputation(
 def prior_strength(members: DataFrame, parent: Sequence[str]) -> float:
     """The ``alpha + beta`` that explains how members with counts ``n`` and ``bad`` vary.
 
-    This is the moment estimate from an analysis of variance within parents, pooled over them. It
-    is ``DEFAULT_PRIOR`` where the labels say nothing about it.
+    This is the weighted moment estimate of Kleinman (1973), pooled over the parents. Weights stop
+    growing at a few pages, so that the largest host does not decide it. The result is
+    ``DEFAULT_PRIOR`` where the labels say nothing about it.
     """
-    families = members.groupBy(*parent).agg(
-        F.expr("sum(bad * bad / n) - pow(sum(bad), 2) / sum(n) AS between"),
-        F.expr("count(*) - 1 AS between_freedom"),
-        F.expr("sum(bad - bad * bad / n) AS inside"),
-        F.expr("sum(n - 1) AS inside_freedom"),
-        F.expr("sum(n) - sum(n * n) / sum(n) AS size"),
+    weighted = members.withColumns({"w": F.least("n", F.lit(FULL_WEIGHT)), "p": F.expr("bad / n")})
+    families = weighted.groupBy(*parent).agg(
+        F.expr("sum(w * p * p) - pow(sum(w * p), 2) / sum(w) AS scatter"),
+        F.expr("sum(w / n) - sum(w * w / n) / sum(w) AS by_chance"),
+        F.expr("sum(w) - sum(w * w) / sum(w) AS by_difference"),
+        F.expr("sum(IF(n > 1, (w - 1) * p * (1 - p) * n / (n - 1), 0)) AS inside"),
+        F.expr("sum(w - 1) AS inside_weight"),
     )
     totals = families.groupBy().sum(*families.columns[len(parent) :]).first()
-    between, between_freedom, inside, inside_freedom, size = (total or 0 for total in totals)
-    if between_freedom < 1 or inside_freedom < 1 or between + inside < 1e-9:
+    scatter, by_chance, by_difference, inside, inside_weight = (total or 0 for total in totals)
+    if min(by_difference, inside_weight, scatter + inside) < 1e-9:
         return DEFAULT_PRIOR
-    noise = inside / inside_freedom
-    excess = between / between_freedom - noise
-    strength = size / between_freedom * noise / excess if excess > 0 else STRONGEST_PRIOR
+    page_variance = inside / inside_weight
+    rate_variance = (scatter - by_chance * page_variance) / by_difference
+    strength = page_variance / rate_variance if rate_variance > 0 else STRONGEST_PRIOR
     return min(max(strength, WEAKEST_PRIOR), STRONGEST_PRIOR)
 
 
@@ -164,5 +168,5 @@ def _posterior(reputation: Reputation) -> tuple[Column, Column]:
 
 def _lower_bound(mean: Column, total: Column, z: float) -> Column:
     """A lower quantile of a beta distribution, from its normal form on the arcsine scale."""
-    angle = F.asin(F.sqrt(F.least(mean, F.lit(1.0)))) - z / (2 * F.sqrt(total))
+    angle = F.asin(F.sqrt(F.least(mean, F.lit(1.0)))) - z / (2 * F.sqrt(total + 1))
     return F.pow(F.sin(F.greatest(angle, F.lit(0.0))), 2)

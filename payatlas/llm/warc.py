@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.llm.batches import utf8
+from payatlas.sources.folders import path_within
 
 RECORD_START = "WARC/1."
 _LINE_END = "\r\n"
@@ -42,14 +43,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     the marker merely comes in two rows. ``split`` and ``position`` give the order within a file,
     whose first row stands for whatever precedes the first record, usually nothing.
 
-    A ``.gz`` file is read decompressed, up to where its stream breaks, and has a null ``file_size``.
+    A ``.gz`` file is read decompressed, as far as its stream is sound, and has no ``file_size``.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri()
-    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     return reader.text(folder, lineSep=RECORD_START).select(
-        F.substr(path, F.lit(len(prefix.getRawPath().rstrip("/")) + 2)).alias("file"),
+        path_within(spark, folder).alias("file"),
         F.expr("IF(endswith(_metadata.file_name, '.gz'), NULL, _metadata.file_size) AS file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
