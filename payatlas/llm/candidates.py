@@ -129,7 +129,7 @@ def _choose_lists(entries: dict, points: int, partitioning: Partitioning) -> dic
         own = entries["band"] == band
         segments, width = entries["segment"][own], partitioning.n_segments(band)
         costs = (np.bincount(segments, cost[own], width) for cost in (first_costs, second_costs))
-        spent[own] = allocate(*costs, points)[segments]
+        spent[own] = allocate(*costs, min(points, partitioning.most_points(band)))[segments]
 
     among_whole = np.where(whole, (spent > 0) & (n_whole > 1), spent == 2)
     among_deleted = whole & (spent == 2) & (n_deleted > 0)

@@ -143,11 +143,12 @@ def _crowded(
         .groupBy("entry")
         .count()
     )
+    most_points = F.lit(partitioning.most_points(np.arange(32)).tolist())[F.col("band")]
     return (
         sets.withColumn("band", F.explode(F.sequence("lowest_band", "home_band")))
         .withColumn("entry", F.expr("set_key ^ band"))
         .join(unshared, "entry", "left")
-        .where("coalesce(count, 0) < points")
+        .where(F.coalesce("count", F.lit(0)) < F.least("points", most_points))
         .select(*_SET, "first", "copies", "points")
         .distinct()
     )

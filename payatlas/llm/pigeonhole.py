@@ -47,9 +47,13 @@ class Partitioning:
         share, whole = self.threshold.as_integer_ratio()
         return np.frexp(-(-sizes * share // whole))[1], np.frexp(sizes)[1]
 
+    def most_points(self, bands: np.ndarray | int) -> np.ndarray | int:
+        """Those of a band's largest size. A larger set needs no more to find the band's own."""
+        return self.points((np.int64(1) << bands) - 1)
+
     def n_segments(self, bands: np.ndarray | int) -> np.ndarray | int:
         """Enough for the band's largest set to spend single points, with some to spare."""
-        return self.points((np.int64(1) << bands) - 1) * 9 // 8 + 2
+        return self.most_points(bands) * 9 // 8 + 2
 
     def signatures(self, sets: ShingleSets, deletions: bool = False) -> Signatures:
         """Every segment's subset in every band of each set, or else its one-deletion neighbours."""
