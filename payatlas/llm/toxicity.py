@@ -13,15 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.llm.arrays import list_array, mix, owners_of, ranges, struct_array
+from payatlas.llm.arrays import list_array, mix, owners_of, ranges, sorted_distinct, struct_array
 from payatlas.llm.batches import apply_to_texts, pieces, utf8
 from payatlas.llm.columns import unused_name
 from payatlas.llm.words import Words, split_words
 from payatlas.workspace import checkpoint_as_table
 
 # A word's features are itself and its first bytes, which inflected forms share.
-STEM_BYTES = (5, 6, 7, 8)
-LONGEST_SENTENCE = 64
+STEM_BYTES = (4, 5, 6, 7, 8)
+# Both in words.
+LONGEST_SENTENCE, NEARBY = 64, 100
 
 _SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
 _SIEVE_SHIFT = np.uint64(64 - 16)
@@ -30,7 +31,10 @@ _RESULT_TYPE = "struct<score:double, offending:array<struct<start:long, end:long
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds: ``bias`` plus the ``weights`` of its ``features``, sorted hashes."""
+    """A sentence's log-odds: ``bias`` plus the ``weights`` of its ``features``, sorted hashes.
+
+    One more weight, the last, is for each suspect word that has another one nearby.
+    """
 
     features: np.ndarray
     weights: np.ndarray
@@ -105,8 +109,8 @@ def fit_noisy_or(
     texts: pa.Array,
     is_toxic: np.ndarray,
     importance: np.ndarray,
-    evidence: float = 5.0,
-    penalty: float = 0.15,
+    evidence: float = 7.0,
+    penalty: float = 0.5,
     steps: int = 400,
 ) -> ToxicityModel:
     """Maximise the labels' weighted likelihood under an L1 ``penalty``, with the Adam method.
@@ -120,10 +124,11 @@ def fit_noisy_or(
     features, strengths = _suspect_features(texts, is_toxic, evidence)
     feature, sentence, document = _occurrences(texts, features)
 
-    # The last parameter is the bias. Better attested features are penalised less.
-    penalties = np.append(penalty * np.sqrt(evidence / strengths), 0)
-    lowest = np.append(np.zeros(len(features)), floor)
-    parameters = np.append(np.zeros(len(features)), -8.0)
+    # The last two parameters are for company and the bias. Better attested features cost less.
+    penalties = np.append(penalty * (evidence / strengths) ** 2, [0, 0])
+    lowest = np.append(np.zeros(len(features)), [0, floor])
+    # Weights start high, because a sentence that scores near zero has almost no gradient.
+    parameters = np.append(np.full(len(features), 5.0), [0, -8.0])
     momentum = scale = np.zeros_like(parameters)
     for step in range(1, steps + 1):
         logits = parameters[-1] + np.bincount(sentence, parameters[feature], len(document))
@@ -131,17 +136,16 @@ def fit_noisy_or(
         chance = -np.expm1(-np.bincount(document, hazards, len(texts)))
         pull = importance * (1 - is_toxic / np.maximum(chance, 1e-300))
         slopes = pull[document] * -np.expm1(-hazards)
-        gradient = np.append(np.bincount(feature, slopes[sentence], len(features)), slopes.sum())
-        gradient += penalties
+        by_feature = np.bincount(feature, slopes[sentence], len(features) + 1)
+        gradient = np.append(by_feature, slopes.sum()) + penalties
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.95 * scale + 0.05 * gradient**2
         move = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.95**step)) + 0.1)
         parameters = np.maximum(parameters - 0.5 * (1 - step / steps) * move, lowest)
-    used = parameters[:-1] > 0
-    return ToxicityModel(features[used], parameters[:-1][used], float(parameters[-1]))
+    return ToxicityModel(features, parameters[:-1], float(parameters[-1]))
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all features, and the word that each comes from."""
+    """The hashes of all features, whole words first, and the word that each comes from."""
     lengths, heads = words.ends - words.starts, words.heads()
     hashes, sources = [mix(words.hashes())], [np.arange(len(lengths))]
     for size in STEM_BYTES:
@@ -159,14 +163,25 @@ def _sentence_starts(words: Words) -> np.ndarray:
 
 
 def _find(features: np.ndarray, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of one of the sorted ``features``, its index and its sentence."""
+    """For each occurrence of one of the sorted ``features``, its index and its sentence.
+
+    The index after the last is for a suspect word that has a different one nearby. That tells a
+    rant from the odd harmless use of an ambiguous word.
+    """
     hashes, sources = _features(words)
     sieve = np.zeros(2**16, bool)
     sieve[features >> _SIEVE_SHIFT] = True
     likely = np.flatnonzero(sieve[(hashes >> _SIEVE_SHIFT).view(np.int64)])
     index = np.minimum(features.searchsorted(hashes[likely]), len(features) - 1)
     found = features[index] == hashes[likely]
-    return index[found], starts.searchsorted(sources[likely[found]], "right") - 1
+    index, word = index[found], sources[likely[found]]
+
+    suspects = sorted_distinct(word)
+    text = words.firsts.searchsorted(suspects, "right")
+    close = (np.diff(suspects) <= NEARBY) & (np.diff(text) == 0) & (np.diff(hashes[suspects]) != 0)
+    in_company = np.union1d(suspects[:-1][close], suspects[1:][close])
+    index = np.append(index, np.full(len(in_company), len(features)))
+    return index, starts.searchsorted(np.append(word, in_company), "right") - 1
 
 
 def _score(texts: Sequence[bytes], model: ToxicityModel) -> pa.StructArray:
@@ -205,25 +220,31 @@ def _suspect_features(
     texts: pa.Array, is_toxic: np.ndarray, evidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that favour toxic texts by a log-likelihood ratio above ``evidence``."""
-    features, toxic = _document_counts(texts.filter(is_toxic))
-    others, other_counts = _document_counts(texts.filter(~is_toxic))
+    features, toxic, n_texts = _feature_counts(texts.filter(is_toxic))
+    others, other_counts, _ = _feature_counts(texts.filter(~is_toxic))
     _, here, there = np.intersect1d(features, others, assume_unique=True, return_indices=True)
     clean = np.bincount(here, other_counts[there], len(features))
     usual = (toxic.sum() + 1) / (toxic.sum() + other_counts.sum() + 2)
     share = toxic / (toxic + clean)
     ratio = toxic * np.log(share / usual) + clean * np.log((1 - share + 1e-12) / (1 - usual))
     # Words of a language or topic with somewhat more toxic texts than others must not count.
-    suspect = (ratio > evidence) & (share * (1 - usual) > 4 * usual * (1 - share))
+    suspect = (ratio > evidence) & (n_texts > 1) & (share * (1 - usual) > 4 * usual * (1 - share))
     return features[suspect], ratio[suspect]
 
 
-def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features, sorted, and the number of texts with each."""
-    features, counts = np.empty(0, np.uint64), np.empty(0)
+def _feature_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted features, their uses, where a text uses a word only once, and their texts."""
+    features, uses, n_texts = np.empty(0, np.uint64), np.empty(0), np.empty(0)
     for rows in pieces(texts, 2**20):
         words = split_words(texts[rows].to_pylist())
-        hashes, sources = _features(words)
-        _, once = np.unique(hashes + mix(owners_of(words.counts))[sources], return_index=True)
-        features, index = np.unique(np.append(features, hashes[once]), return_inverse=True)
-        counts = np.bincount(index, np.append(counts, np.ones(len(once))), len(features))
-    return features, counts
+        (hashes, sources), text = _features(words), mix(owners_of(words.counts))
+        once = _is_first(words.hashes() + text)[sources]
+        hashes, opens_text = hashes[once], _is_first(hashes[once] + text[sources[once]])
+        features, index = np.unique(np.append(features, hashes), return_inverse=True)
+        uses = np.bincount(index, np.append(uses, np.ones(len(hashes))))
+        n_texts = np.bincount(index, np.append(n_texts, opens_text))
+    return features, uses, n_texts
+
+
+def _is_first(values: np.ndarray) -> np.ndarray:
+    return np.bincount(np.unique(values, return_index=True)[1], minlength=len(values)) > 0
