@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from payatlas.operators.joins import join_evenly, measure
@@ -55,7 +55,7 @@ def nearest_neighbours(
 
     grid = measure(n_blocks(queries, "across").join(n_blocks(corpus, "down"), "dimension"))
 
-    def deal(vectors: DataFrame, own: str, other: str):
+    def deal(vectors: DataFrame, own: str, other: str) -> GroupedData:
         return (
             join_evenly(vectors, grid, ["dimension"])
             .selectExpr(
@@ -134,8 +134,8 @@ def _search_block(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
             survives = _survivors(*cosine_bounds(coded, tile), query_ids[:, None] == ids, heaps, k)
             for query in np.flatnonzero(survives.any(axis=1)):
                 rows = np.flatnonzero(survives[query])
-                scores = (vectors[rows] * points[query]).sum(axis=1) / (norms[rows] * lengths[query])
-                _offer(heaps[query], scores, ids[rows], k)
+                products = (vectors[rows] * points[query]).sum(axis=1)
+                _offer(heaps[query], products / (norms[rows] * lengths[query]), ids[rows], k)
         entries = [
             {"query_id": query_id, "vec_id": -negated_id, "score": score}
             for query_id, heap in zip(query_ids.tolist(), heaps)

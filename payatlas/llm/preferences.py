@@ -28,7 +28,8 @@ class ChatTemplate:
 
     def render(self, turns: Column) -> Column:
         """An array of turns as one text."""
-        return F.array_join(F.transform(turns, lambda t: F.concat(self.header(t), self.body(t))), "")
+        texts = F.transform(turns, lambda turn: F.concat(self.header(turn), self.body(turn)))
+        return F.array_join(texts, "")
 
     def loss_mask(self, turns: Column) -> Column:
         """The half-open character ranges of ``render(turns)`` that are bodies of trained turns."""

@@ -50,7 +50,8 @@ def _is_plain_byte_bpe(parts: dict) -> bool:
         splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and merged == sorted(set(merged))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(" " in token["content"] for token in added)
     )
 
 
@@ -65,7 +66,7 @@ class WordEncoder(dict):
     def __init__(self, definition: str, ranks: dict[bytes, int], specials: list[str]):
         self._definition, self._ranks = definition, ranks
         openers = re.escape("".join(special[0] for special in specials))
-        self._plain = re.compile(rf"[^ɐ-\U0010ffff{openers}]{{,{LONGEST_REMEMBERED}}}")
+        self._plain = re.compile(rf"[^\u0250-\U0010ffff{openers}]{{,{LONGEST_REMEMBERED}}}")
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
