@@ -4,14 +4,14 @@ Spark cannot estimate the size of an aggregate, so by itself it shuffles the lar
 it learns that the other side was tiny. Measuring that side first avoids the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payatlas.workspace import checkpoint_with
+from payatlas.workspace import checkpoint, checkpoint_with
 
 BROADCAST_LIMIT_SETTING = "spark.payatlas.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -41,17 +41,16 @@ class Lookup:
         return replace(self, table=self.table.select(*names))
 
 
-def measure(df: DataFrame) -> Lookup:
-    """Checkpoint ``df`` and find out in the same pass how it can best be joined."""
+def measure(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Lookup:
+    """Store ``df`` and find out in the same pass how it can best be joined."""
     row_bytes = [f"{8 * (len(df.columns) + 2)}L"] + [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in df.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH_TYPES)
     ]
     filled = {f"{name}_filled": F.count(name) for name in df.columns}
-    stored, totals = checkpoint_with(
-        df, rows=F.count("*"), size=F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"), **filled
-    )
+    size = F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)")
+    stored, totals = checkpoint_with(df, store, rows=F.count("*"), size=size, **filled)
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     null_free = (name for name in df.columns if totals[f"{name}_filled"] == totals["rows"])
     return Lookup(stored, totals["size"] <= limit, frozenset(null_free))

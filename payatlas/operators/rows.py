@@ -33,7 +33,7 @@ def exclude_matching(df: DataFrame, *equalities: Mapping[str, Any]) -> DataFrame
 def search_rows(df: DataFrame, term: str) -> DataFrame:
     """The rows in which some column, as text, contains ``term`` whatever the case."""
     wanted = F.lower(F.lit(term))
-    texts = (F.lower(_column_named(name).cast("string")) for name in df.columns)
+    texts = (F.lower(column_named(name).cast("string")) for name in df.columns)
     return df.where(any_of(text.contains(wanted) for text in texts))
 
 
@@ -50,6 +50,6 @@ def union_padded(*parts: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _column_named(name: str) -> Column:
-    """Column names from a CSV header may hold dots and backticks."""
+def column_named(name: str) -> Column:
+    """The column of exactly this name. Names from a CSV header may hold dots and backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payatlas import rules
 from payatlas.functions.text import classify_keywords
 from payatlas.operators.facets import facet_filter
-from payatlas.operators.outliers import iqr_fences, iqr_trim
+from payatlas.operators.outliers import iqr_fences, iqr_trim, with_fences, within_fences
 from payatlas.operators.rows import (
     drop_incomplete,
     exclude_matching,
@@ -22,7 +22,7 @@ from payatlas.operators.rows import (
 from payatlas.operators.summaries import count_by
 from payatlas.plans.selection import EVERYTHING, Selection
 from payatlas.schema import AMOUNT, RESIDENCE
-from payatlas.workspace import checkpoint
+from payatlas.workspace import checkpoint, checkpoint_as_table
 
 
 def with_country(salaries: DataFrame) -> DataFrame:
@@ -45,6 +45,12 @@ def amount_counts(records: DataFrame) -> DataFrame:
     return checkpoint(count_by(records, ["country", AMOUNT]))
 
 
+def tally(records: DataFrame, *more: str) -> DataFrame:
+    """``n_records`` per country, title, amount and ``more`` columns, categorised and stored."""
+    counts = count_by(records, ["country", "job_title", AMOUNT, *more], "n_records")
+    return checkpoint_as_table(with_job_category(counts))
+
+
 def country_fences(records: DataFrame, weight: str | None = None) -> DataFrame:
     """Each country's exact quartiles and outlier fences."""
     return iqr_fences(records, ["country"], AMOUNT, weight=weight)
@@ -78,6 +84,12 @@ def clean_records(selected: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return with_job_category(trim_and_exclude(selected, scope))
 
 
+def clean_within(selected: DataFrame, fences: DataFrame) -> DataFrame:
+    """``clean_records`` with each country's fences already known."""
+    kept = with_fences(selected, fences, ["country"]).where(within_fences(AMOUNT))
+    return with_job_category(drop_known_bad(kept.drop("fence_lo", "fence_hi")))
+
+
 def clean_salaries(salaries: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """The cleaned records of a selection: all input columns, then ``job_category``."""
     return clean_records(selected_records(salaries, selection))
