@@ -1,66 +1,47 @@
 """Ridge regression on categorical factors.
 
 With only categorical factors, the normal equations consist of counts: how often two levels occur
-together. One aggregation over the records yields them, and the records are not read again.
+together. One aggregation over the records yields them, and the records are not read again. The
+equations stay on Spark and are solved there, however many levels the factors have.
 """
 
 import itertools
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.functions.conditions import first_match
-from payatlas.literals import literal_table
 from payatlas.operators.joins import Lookup, join_lookup
-from payatlas.operators.rows import union_padded
+from payatlas.operators.linear_systems import solve_symmetric
 from payatlas.workspace import checkpoint_with
 
-# Up to this many levels the equations form a matrix of 32 MB, which is solved directly.
-DIRECT_SOLVE_LEVELS = 2000
-
 
 def additive_effects(
-    df: DataFrame,
-    target: str,
-    penalties: Mapping[str, float],
-    tolerance: float = 0.001,
-    direct_solve_levels: int = DIRECT_SOLVE_LEVELS,
+    df: DataFrame, target: str, penalties: Mapping[str, float], tolerance: float = 0.001
 ) -> DataFrame:
     """Fit ``target`` as the sum of one effect per factor: ``factor``, ``level``, ``n``, ``effect``.
 
     ``penalties`` maps each factor column to the weight of its squared effects in the loss, which
-    may be 0 for one of them. A null level has no effect. The solution is exact if at most one
-    factor has very many levels, and otherwise found step by step to within ``tolerance``.
+    may be 0 for one of them. A null level has no effect. The effects are found step by step, to
+    within ``tolerance``.
     """
-    products, sizes = checkpoint_with(
-        _cross_products(df, target, list(penalties)),
-        largest=F.max("n"),
-        **{f"{f}_levels": F.expr(f"count_if(a = b AND startswith(a, '{f}='))") for f in penalties},
-    )
-    penalty = first_match((float(w), F.col("factor") == name) for name, w in penalties.items())
+    factors, weights = list(penalties), [float(weight) for weight in penalties.values()]
+    products, sizes = checkpoint_with(_cross_products(df, target, factors), largest=F.max("n"))
     levels = (
         products.where("a = b")
-        .selectExpr("a AS id", "substring_index(a, '=', 1) AS factor", "n", "total")
-        .withColumn("diagonal", F.col("n") + penalty)
+        .selectExpr("a AS id", "i AS family", "n", "total")
+        .withColumn("diagonal", F.col("n") + F.lit(weights)[F.col("family")])
     )
-    pairs = products.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (id, neighbour)", "n")
-
-    widths = {factor: sizes[f"{factor}_levels"] for factor in penalties}
-    widest = max(widths, key=widths.get)
-    if sum(widths.values()) <= direct_solve_levels:
-        effects = _solve_directly(levels, pairs)
-    elif sum(widths.values()) - widths[widest] <= direct_solve_levels:
-        effects = _solve_by_elimination(levels, pairs, widest)
-    else:
-        # The scaled matrix has no eigenvalue far below weakest / largest, which turns the
-        # tolerance on the effects into one on the residual.
-        weakest = min((weight for weight in penalties.values() if weight > 0), default=1.0)
-        effects = _solve_iteratively(levels, pairs, (weakest * tolerance) ** 2 / sizes["largest"])
-    return levels.join(effects, "id").selectExpr(
-        "factor", "substr(id, length(factor) + 2) AS level", "n", "effect"
+    # The scaled matrix has no eigenvalue far below weakest / largest, which turns the tolerance
+    # on the effects into one on the residual.
+    weakest = min((weight for weight in weights if weight > 0), default=1.0)
+    target_error = (weakest * tolerance) ** 2 / (sizes["largest"] or 1)
+    effects = solve_symmetric(levels, products.where("a <> b"), len(factors), target_error)
+    return levels.join(effects, "id").select(
+        F.lit(factors)[F.col("family")].alias("factor"),
+        F.expr("substr(id, instr(id, '=') + 1) AS level"),
+        "n",
+        F.col("solution").alias("effect"),
     )
 
 
@@ -85,133 +66,17 @@ def with_summed_effects(
 def _cross_products(df: DataFrame, target: str, factors: list[str]) -> DataFrame:
     """Records ``n`` and target ``total`` per level (``a = b``) and per two levels found together.
 
-    A level is identified by the text ``<factor>=<level>``.
+    ``i`` numbers the factor of ``a``, and a level is identified by ``<number>=<level>``.
     """
     cells = df.groupBy(*factors).agg(F.count(target).alias("n"), F.sum(target).alias("total"))
-    ids = ", ".join(f"'{factor}=' || string(`{factor}`)" for factor in factors)
+    ids = ", ".join(f"'{i}=' || string(`{factor}`)" for i, factor in enumerate(factors))
     factor_pairs = itertools.combinations_with_replacement(range(len(factors)), 2)
     positions = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in factor_pairs)
     return (
         cells.selectExpr(f"array({ids}) AS ids", "n", "total")
         .selectExpr("*", f"inline(array({positions}))")
-        .selectExpr("ids[i] AS a", "ids[j] AS b", "n", "total")
+        .selectExpr("i", "ids[i] AS a", "ids[j] AS b", "n", "total")
         .where("a IS NOT NULL AND b IS NOT NULL AND n > 0")
-        .groupBy("a", "b")
+        .groupBy("i", "a", "b")
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
-
-
-def _dense_equations(levels: DataFrame, pairs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The ids of a few levels, and their equations with the right-hand side as last column."""
-    known = levels.toArrow().to_pandas().set_index("id").sort_index()
-    counts = pairs.toArrow().to_pandas()
-    equations = np.column_stack([np.diag(known["diagonal"]), known["total"]])
-    rows, columns = (known.index.get_indexer(counts[end]) for end in ("id", "neighbour"))
-    equations[rows, columns] = counts["n"]
-    return list(known.index), equations
-
-
-def _solution(spark: SparkSession, ids: list[str], equations: np.ndarray) -> DataFrame:
-    effects = np.linalg.solve(equations[:, :-1], equations[:, -1])
-    return literal_table(spark, zip(ids, effects, strict=True), "id string, effect double")
-
-
-def _solve_directly(levels: DataFrame, pairs: DataFrame) -> DataFrame:
-    return _solution(levels.sparkSession, *_dense_equations(levels, pairs))
-
-
-def _solve_by_elimination(levels: DataFrame, pairs: DataFrame, wide_factor: str) -> DataFrame:
-    """Solve for the few levels of the other factors, while those of one factor stay on Spark.
-
-    Levels of one factor never occur together, so each of their effects follows from those of its
-    neighbours. Putting that into the neighbours' equations leaves a small system (the Schur
-    complement), to which every task contributes the terms of its own levels.
-    """
-    spark = levels.sparkSession
-    is_wide, has_wide_neighbour = (
-        F.col(end).startswith(f"{wide_factor}=") for end in ("id", "neighbour")
-    )
-    ids, equations = _dense_equations(
-        levels.where(~is_wide), pairs.where(~is_wide & ~has_wide_neighbour)
-    )
-    indexes = literal_table(spark, enumerate(ids), "index int, neighbour string")
-    # A level has at most one entry for each of the few other levels.
-    neighbours = (
-        pairs.where(is_wide)
-        .join(F.broadcast(indexes), "neighbour")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("index", "n")).alias("entries"))
-    )
-    terms = (
-        levels.join(neighbours, "id")
-        .selectExpr("entries.index AS indexes", "entries.n AS counts", "total", "diagonal")
-        .mapInPandas(_elimination_terms(len(ids)), "cell bigint, term double")
-        .groupBy("cell")
-        .agg(F.sum("term").alias("term"))
-        .toArrow()
-    )
-    equations.flat[terms["cell"].to_numpy()] -= terms["term"].to_numpy()
-    narrow = _solution(spark, ids, equations)
-
-    explained = (
-        pairs.where(is_wide)
-        .join(F.broadcast(narrow.withColumnRenamed("id", "neighbour")), "neighbour")
-        .groupBy("id")
-        .agg(F.expr("sum(n * effect) AS explained"))
-    )
-    wide = levels.where(is_wide).join(explained, "id", "left")
-    return narrow.union(wide.selectExpr("id", "(total - coalesce(explained, 0)) / diagonal"))
-
-
-def _elimination_terms(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = np.zeros((size, size + 1))
-        for batch in batches:
-            for indexes, counts, total, diagonal in batch.itertuples(index=False):
-                shares = counts / diagonal
-                terms[indexes[:, None], indexes] += np.outer(shares, counts)
-                terms[indexes, size] += shares * total
-        cells = np.flatnonzero(terms)
-        yield pd.DataFrame({"cell": cells, "term": terms.flat[cells]})
-
-    return add_up
-
-
-def _solve_iteratively(levels: DataFrame, pairs: DataFrame, target_error: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal, with one Spark job per step.
-
-    The recurrences are those of Chronopoulos and Gear (1989), which need both inner products of
-    a step at the same moment, so the step's checkpoint can take them in passing.
-    """
-    state = levels.selectExpr(
-        "id", "diagonal", "0D AS effect", "total AS residual", "0D AS direction", "0D AS image"
-    )
-    last_error = step = None
-    while True:
-        scaled = state.selectExpr("id AS neighbour", "residual / diagonal AS scaled")
-        terms = join_lookup(pairs, scaled, ["neighbour"]).selectExpr("id", "n * scaled AS product")
-        carried = (F.max(name).alias(name) for name in state.columns if name != "id")
-        state, sums = checkpoint_with(
-            union_padded(state.withColumn("product", F.col("residual")), terms)
-            .groupBy("id")
-            .agg(*carried, F.sum("product").alias("product")),
-            error=F.expr("sum(residual * residual / diagonal)"),
-            curvature=F.expr("sum(product * residual / diagonal)"),
-        )
-        error = sums["error"]
-        if error <= target_error:
-            return state.select("id", "effect")
-
-        carry = error / last_error if last_error else 0.0
-        step = error / (sums["curvature"] - (carry * error / step if carry else 0.0))
-        last_error = error
-        direction = F.expr("residual / diagonal") + carry * F.col("direction")
-        image = F.col("product") + carry * F.col("image")
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * direction,
-                "residual": F.col("residual") - step * image,
-                "direction": direction,
-                "image": image,
-            }
-        ).drop("product")
