@@ -8,16 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.models.effects import with_log_amount
-from payatlas.models.salary import fit_salary_model, with_predicted_salary
+from payatlas.models.salary import fit_salary_model, store_model_columns, with_predicted_salary
 from payatlas.operators.facets import by_facet
 from payatlas.operators.joins import join_lookup, measure
 from payatlas.operators.quantiles import exact_quantiles
 from payatlas.operators.regression import with_summed_effects
 from payatlas.operators.summaries import count_by
-from payatlas.plans.cleaning import clean_salaries, with_country, with_job_category
-from payatlas.quality.suspects import amount_spikes
+from payatlas.plans.cleaning import (
+    amount_counts,
+    clean_within,
+    country_fences,
+    selected_records,
+    with_amount,
+    with_country,
+    with_job_category,
+)
+from payatlas.quality.suspects import spikes_among
 from payatlas.schema import AMOUNT, ANSWER_TYPES, as_loaded
-from payatlas.workspace import checkpoint_with
+from payatlas.workspace import checkpoint, checkpoint_with
 
 # A record with this many points is queued.
 QUEUE_POINTS = 7.0
@@ -40,10 +48,13 @@ LONGEST_TITLE = 120
 def implausible_record_scores(salaries: DataFrame) -> DataFrame:
     """Per record: its ``score``, whether it is ``queued`` and for which ``reasons``, in order."""
     records = with_job_category(with_country(salaries))
-    records = _with_pay_points(records, clean_salaries(salaries))
+    selected = selected_records(salaries)
+    amounts = amount_counts(with_amount(selected))
+    fences = checkpoint(country_fences(amounts, "n_rows"))
+    records = _with_pay_points(records, store_model_columns(clean_within(selected, fences)))
     records = _with_conversion_points(records, salaries)
     records = _with_rare_code_points(records, salaries)
-    piles = amount_spikes(salaries).selectExpr("country", AMOUNT, "TRUE AS piles_up")
+    piles = spikes_among(amounts, fences).selectExpr("country", AMOUNT, "TRUE AS piles_up")
     records = join_lookup(records, piles, ["country", AMOUNT], "left")
 
     title = F.col("job_title")
@@ -100,7 +111,8 @@ def _with_conversion_points(records: DataFrame, salaries: DataFrame) -> DataFram
     # The logarithm of the rate in ten-thousandths, so that equal rates are counted together.
     rate = F.expr(f"bigint(rint((ln({AMOUNT}) - ln(salary)) * 10000))")
     rates = salaries.dropna(subset=keys).withColumn("rate", rate)
-    usual = exact_quantiles(rates, keys, "rate", {"usual_rate": 0.5}).drop("n")
+    counts = checkpoint(count_by(rates, [*keys, "rate"]))
+    usual = exact_quantiles(counts, keys, "rate", {"usual_rate": 0.5}, "n_rows").drop("n")
     points = _surprise((rate - F.col("usual_rate")) / 10000, RATE_SPREAD)
     return join_lookup(records, usual, keys, "left").withColumn("conversion_points", points)
 

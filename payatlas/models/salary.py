@@ -1,8 +1,9 @@
 """Estimating what a job should pay.
 
-Log pay is a base level plus one effect per trait and per common title. A null or unseen value adds
-nothing. Years after the training data continue the trend of the year effects. The model is a plain
-table of ``factor``, ``level``, ``n`` and ``effect``, to be stored and inspected like any other.
+Log pay is a base level plus one effect per trait and per title; the penalty damps rare titles. A
+null or unseen value adds nothing. Years after the training data continue the trend of the year
+effects. The model is a plain table of ``factor``, ``level``, ``n`` and ``effect``, to be stored and
+inspected like any other.
 """
 
 from pyspark.sql import DataFrame
@@ -11,62 +12,64 @@ from pyspark.sql import functions as F
 from payatlas.models.effects import TRAITS, with_log_amount
 from payatlas.operators.joins import join_lookup, measure
 from payatlas.operators.regression import additive_effects, with_summed_effects
-from payatlas.operators.summaries import count_by
 from payatlas.schema import AMOUNT
 from payatlas.sources.tables import write_table
-from payatlas.workspace import checkpoint_with
+from payatlas.workspace import checkpoint_as_table, checkpoint_with
 
-# So many titles get an effect of their own. The others are priced by their category.
-COMMON_TITLES = 500
 PENALTY = 1.0
-# The trend is followed for at most this many years, so that a stray year gets a sane estimate.
-TREND_YEARS = 5
 
 _FACTORS = (*TRAITS, "title")
 
 
 def fit_salary_model(training: DataFrame) -> DataFrame:
     """Learn the model from cleaned records."""
-    records = with_log_amount(training).withColumn("lowered", F.lower("job_title"))
-    common = (
-        count_by(records, ["lowered"])
-        .orderBy(F.desc("n_rows"), "lowered")
-        .limit(COMMON_TITLES)
-        .selectExpr("lowered", "lowered AS title")
-    )
-    titled = join_lookup(records, common, ["lowered"], "left")
+    records = with_log_amount(training).withColumn("title", F.lower("job_title"))
     penalties = {"intercept": 0.0, **dict.fromkeys(_FACTORS, PENALTY)}
-    return additive_effects(titled, "log_amount", penalties)
+    return additive_effects(records, "log_amount", penalties)
+
 
+def with_predicted_salary(records: DataFrame, model: DataFrame, trend_years: int = 5) -> DataFrame:
+    """Add ``predicted_usd``, in whole cents, to records that have a ``job_category``.
 
-def with_predicted_salary(records: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_usd``, in whole cents, to records that have a ``job_category``."""
+    The trend is followed for at most ``trend_years``, so that a stray year gets a sane estimate.
+    """
     effects = measure(model)
     base, last_year, slope = _base_and_trend(effects.table)
-    years_ahead = F.least(
-        F.greatest(F.col("work_year").cast("bigint") - last_year, F.lit(0)), F.lit(TREND_YEARS)
-    )
+    years_ahead = F.greatest(F.col("work_year").cast("bigint") - last_year, F.lit(0))
     levels = {trait: F.col(trait) for trait in TRAITS}
     levels["work_year"] = F.when(years_ahead > 0, last_year).otherwise(F.col("work_year"))
     levels["title"] = F.lower("job_title")
 
-    cents = F.rint(100 * F.exp(base + slope * years_ahead + F.col("effects")))
+    trend = slope * F.least(years_ahead, F.lit(trend_years))
+    cents = F.rint(100 * F.exp(base + trend + F.col("effects")))
     scored = with_summed_effects(records, effects, levels, "effects")
     return scored.withColumn("predicted_usd", F.greatest(cents, F.lit(1)) / 100).drop("effects")
 
 
-def predict_salary(clean: DataFrame, last_training_year: int, output_folder: str) -> DataFrame:
+def store_model_columns(clean: DataFrame) -> DataFrame:
+    """Just the columns that fitting and scoring need, stored so that the cleaning runs once."""
+    return checkpoint_as_table(clean.select("row_id", *TRAITS, "job_title", AMOUNT))
+
+
+def predict_salary(
+    clean: DataFrame, last_training_year: int, output_folder: str, trend_years: int = 5
+) -> DataFrame:
     """Train on the years up to the given one, save the ``model`` and score every record with it.
 
     The table ``evaluation`` gets the mean absolute error of log pay on the later years, beside that
     of a baseline which guesses the country's mean.
     """
-    clean = clean.withColumn("held_out", F.col("work_year") > last_training_year)
-    model = write_table(fit_salary_model(clean.where("NOT held_out")), output_folder, "model")
-    scored = with_predicted_salary(clean, model)
-    evaluation = _evaluate(clean.where("NOT held_out"), scored.where("held_out"))
+    is_later = F.col("work_year") > last_training_year
+    records = store_model_columns(clean).withColumn("held_out", is_later)
+    model = write_table(fit_salary_model(records.where("NOT held_out")), output_folder, "model")
+    scored = checkpoint_as_table(
+        with_predicted_salary(records, model, trend_years).select(
+            "row_id", "held_out", AMOUNT, "predicted_usd", "country"
+        )
+    )
+    evaluation = _evaluate(scored.where("NOT held_out"), scored.where("held_out"))
     write_table(evaluation, output_folder, "evaluation")
-    return scored.select("row_id", "held_out", AMOUNT, "predicted_usd")
+    return scored.drop("country")
 
 
 def _base_and_trend(model: DataFrame) -> tuple[float, int, float]:

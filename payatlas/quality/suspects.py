@@ -16,6 +16,9 @@ from payatlas.schema import AMOUNT, ANSWER_TYPES
 
 PEER_GROUP = ("country", "work_year", "experience_level", "job_title")
 
+# An amount piles up from this many records and this share of its country.
+SPIKE_RECORDS, SPIKE_SHARE = 5, 0.1
+
 
 def duplicate_submissions(
     salaries: DataFrame, max_gap: timedelta = timedelta(hours=1)
@@ -27,15 +30,27 @@ def duplicate_submissions(
     )
 
 
-def amount_spikes(salaries: DataFrame, min_records: int = 5, min_share: float = 0.1) -> DataFrame:
+def amount_spikes(
+    salaries: DataFrame, min_records: int = SPIKE_RECORDS, min_share: float = SPIKE_SHARE
+) -> DataFrame:
     """Single amounts that pile up in a country, as a form default does.
 
     ``survives_trim`` marks those that only an explicit exclusion would remove.
     """
     counts = amount_counts(with_amount(selected_records(salaries)))
+    return spikes_among(counts, country_fences(counts, "n_rows"), min_records, min_share)
+
+
+def spikes_among(
+    counts: DataFrame,
+    fences: DataFrame,
+    min_records: int = SPIKE_RECORDS,
+    min_share: float = SPIKE_SHARE,
+) -> DataFrame:
+    """``amount_spikes`` for a job that already has the amount counts and their fences."""
     frequent = counts.where(F.col("n_rows") >= min_records)
     return (
-        join_lookup(frequent, country_fences(counts, "n_rows"), ["country"])
+        join_lookup(frequent, fences, ["country"])
         .selectExpr(
             "country",
             AMOUNT,
