@@ -1,48 +1,46 @@
 """Weights that give each year the same mix of respondents (iterative proportional fitting)."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.operators.joins import join_lookup
+from payatlas.operators.joins import Lookup, join_lookup, measure
 from payatlas.plans.cleaning import with_amount
 from payatlas.schema import AMOUNT
 from payatlas.workspace import checkpoint_as_table, checkpoint_with
 
 MARGINS = ("country", "job_category", "experience_level")
 
-# Up to this many cells are adjusted by windows, all sweeps after one shuffle by year. More cells
-# take an aggregation and a join per adjustment, so that no task holds a whole year.
-CELLS_PER_TASK = 1_000_000
-
 
-def raked_weights(
-    clean: DataFrame, sweeps: int = 10, cells_per_task: int = CELLS_PER_TASK
-) -> DataFrame:
+def raked_weights(clean: DataFrame, sweeps: int = 10) -> DataFrame:
     """Per year, country, category and level: ``n`` records, their ``total`` pay and ``weight``.
 
     A sweep scales each year's weights to the all-years share of each country, then of each
-    category, then of each level. Records of one cell always share their weight, so only the cells
-    are adjusted.
+    category, then of each level. A weight is therefore a product of three factors, one per margin.
+    The cells are stored once, and each adjustment recomputes one table of factors from them.
     """
     cells, sizes = checkpoint_with(
         with_amount(clean)
         .groupBy("work_year", *MARGINS)
         .agg(F.count("*").alias("n"), F.sum(F.col(AMOUNT).cast("double")).alias("total")),
-        cells=F.count("*"),
         records=F.sum("n"),
     )
-    fits = sizes["cells"] <= cells_per_task
-    with_sum = _with_window_sum if fits else _with_joined_sum
+    counted = cells
     for key in (*MARGINS, "work_year"):
-        cells = with_sum(cells, "n", [key], f"{key}_n")
+        totals = cells.groupBy(key).agg(F.sum("n").alias(f"{key}_n"))
+        counted = join_lookup(counted, totals, [key], frequency=f"{key}_n")
+    cells = checkpoint_as_table(counted)
 
-    cells = cells.withColumn("weight", F.lit(1.0))
+    factors = {}
     for margin in MARGINS * sweeps:
-        target = f"work_year_n / {sizes['records'] or 1} * {margin}_n"
-        cells = with_sum(cells, "n * weight", ["work_year", margin], "reached").selectExpr(
-            "* EXCEPT (weight, reached)", f"weight * {target} / reached AS weight"
+        factors.pop(margin, None)
+        target = F.expr(f"max(work_year_n / {sizes['records'] or 1} * {margin}_n)")
+        adjusted = _weighted(cells, factors).groupBy("work_year", margin)
+        factors[margin] = measure(
+            adjusted.agg((target / F.expr("sum(n * weight)")).alias("factor")), checkpoint_as_table
         )
-    return cells.select("work_year", *MARGINS, "n", "total", "weight")
+    return _weighted(cells, factors).select("work_year", *MARGINS, "n", "total", "weight")
 
 
 def weighted_yearly_means(weights: DataFrame) -> DataFrame:
@@ -55,11 +53,9 @@ def weighted_yearly_means(weights: DataFrame) -> DataFrame:
     )
 
 
-def _with_window_sum(cells: DataFrame, term: str, keys: list[str], name: str) -> DataFrame:
-    return cells.selectExpr("*", f"sum({term}) OVER (PARTITION BY {', '.join(keys)}) AS {name}")
-
-
-def _with_joined_sum(cells: DataFrame, term: str, keys: list[str], name: str) -> DataFrame:
-    cells = checkpoint_as_table(cells)
-    sums = cells.groupBy(*keys).agg(F.expr(f"sum({term}) AS {name}"), F.count("*").alias("cells"))
-    return join_lookup(cells, sums, keys, frequency="cells").drop("cells")
+def _weighted(cells: DataFrame, factors: Mapping[str, Lookup]) -> DataFrame:
+    cells = cells.withColumn("weight", F.lit(1.0))
+    for margin, table in factors.items():
+        joined = join_lookup(cells, table, ["work_year", margin])
+        cells = joined.selectExpr("* EXCEPT (weight, factor)", "weight * factor AS weight")
+    return cells

@@ -12,7 +12,9 @@ from payatlas.models import classifiers, queries, raking, salary
 from payatlas.models.effects import TRAITS
 from payatlas.models.plausibility import implausible_record_scores
 from payatlas.operators.clustering import refine_clusters
+from payatlas.operators.joins import BROADCAST_LIMIT_SETTING
 from payatlas.operators.regression import additive_effects
+from payatlas.plans.cleaning import with_country, with_job_category
 from payatlas.plans.inputs import read_clean, read_salaries
 from tests.support import grouped_by, salaries_of, tuples
 
@@ -54,15 +56,19 @@ def test_title_pay_net_of_country(spark, data_dir):
     assert found == expected
 
 
-@pytest.mark.parametrize("direct_levels", [2000, 10, 0], ids=["direct", "elimination", "iterative"])
-def test_each_solver_copes_with_loosely_linked_markets(spark, direct_levels):
+@pytest.mark.parametrize(("coarse", "broadcast_limit"), [(1024, 0), (10, 2**25), (0, 2**25)])
+def test_loosely_linked_markets_are_solved_alike_at_every_size(
+    spark, settings, monkeypatch, coarse, broadcast_limit
+):
+    monkeypatch.setattr("payatlas.operators.linear_systems.COARSE_UNKNOWNS", coarse)
+    settings(BROADCAST_LIMIT_SETTING, broadcast_limit)
     chance = np.random.default_rng(5)
     cells = [(c, c // 3 * 40 + chance.integers(41)) for c in chance.integers(9, size=4000)]
     rows = [(int(c), f"t={t}", 10 + c / 4 + t / 60 + chance.normal(0, 0.2)) for c, t in cells]
     rows += [(0, None, 9.0), (None, "nowhere", 1.0)]
     table = literal_table(spark, rows, "c int, t string, y double")
     penalties = {"c": 0, "t": 5}
-    effects = additive_effects(table, "y", penalties, direct_solve_levels=direct_levels).collect()
+    effects = additive_effects(table, "y", penalties).collect()
     expected = ridge_by_brute_force(table.collect(), penalties)
     assert {row[:2]: pytest.approx(row[2:], abs=0.001) for row in effects} == expected
 
@@ -92,6 +98,25 @@ def test_predictions_stay_finite_and_positive(spark, awkward_dir, training):
     assert all(0 < row.predicted_usd < np.inf for row in scored.collect())
 
 
+def test_a_rare_title_among_many_has_its_own_effect(spark):
+    common = [{"job_title": f"Clerk {number}"} for number in range(600)] * 5
+    rare = [{"job_title": "Chief Clerk", "salary_in_usd": 400_000}] * 4
+    records = with_job_category(with_country(salaries_of(spark, common + rare)))
+    scored = salary.with_predicted_salary(records, salary.fit_salary_model(records))
+    # Four records against a penalty of one move the estimate by four fifths of the way.
+    estimate = scored.where("job_title = 'Chief Clerk'").first().predicted_usd
+    assert estimate == pytest.approx(50_000 * 8**0.8, rel=0.01)
+
+
+def test_the_trend_is_followed_for_the_given_number_of_years(spark):
+    effects = [("intercept", "all", 2, np.log(1000))]
+    effects += [("work_year", "2020", 1, -np.log(2)), ("work_year", "2021", 1, 0.0)]
+    model = literal_table(spark, effects, "factor string, level string, n bigint, effect double")
+    future = with_job_category(with_country(salaries_of(spark, [{"work_year": 2024}])))
+    scored = (salary.with_predicted_salary(future, model, years) for years in (0, 2, 9))
+    assert [table.first().predicted_usd for table in scored] == [1000, 4000, 8000]
+
+
 def test_inferred_levels_beat_the_commonest_level(spark, small_dir, tmp_path):
     salaries = read_salaries(spark, small_dir)
     predicted = classifiers.infer_experience_level(salaries, 2024, str(tmp_path))
@@ -162,9 +187,11 @@ def test_clusters_run_out_only_with_the_distinct_points(spark, values, clusters)
     assert [cluster for _, cluster in tuples(refine_clusters(points, ["x"], "cluster"))] == clusters
 
 
-def test_raking_gives_the_same_weights_for_few_and_many_cells(spark, awkward_dir):
+def test_raking_gives_the_same_weights_without_broadcasts(spark, awkward_dir, settings):
     clean = read_clean(spark, awkward_dir)
-    few, many = (tuples(raking.raked_weights(clean, 2, limit)) for limit in (10**6, 0))
+    few = tuples(raking.raked_weights(clean, 2))
+    settings(BROADCAST_LIMIT_SETTING, 0)
+    many = tuples(raking.raked_weights(clean, 2))
     assert [row[-1] for row in many] == pytest.approx([row[-1] for row in few])
 
 
