@@ -23,12 +23,14 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     weight: str | None = None,
     min_count: int = 0,
+    as_decimal: bool = False,
 ) -> DataFrame:
     """Per group: ``n``, its number of non-null values, and one column per named quantile.
 
     Quantile ``p`` is interpolated linearly at the zero-based sorted position ``p * (n - 1)`` and
     is null if ``n`` is 0. ``weight`` names a column that says how many records a row stands for.
-    Groups with ``n`` under ``min_count`` are left out.
+    Groups with ``n`` under ``min_count`` are left out. Quantiles are doubles, or with
+    ``as_decimal`` decimals, which keep every digit of whole values beyond 2^53.
 
     ``df`` is read twice: once to count the values per block, which tells in which blocks the
     quantiles lie, and once for the values of just those blocks.
@@ -36,7 +38,7 @@ def exact_quantiles(
     rows = _in_blocks(df, keys, value, weight)
     blocks = _blocks_holding(rows, keys, quantiles).where(F.col("n") >= min_count)
     nearby = join_lookup(rows, blocks, [*keys, "_block"], frequency="n", per=keys)
-    return _pick(nearby, keys, quantiles)
+    return _pick(nearby, keys, quantiles, as_decimal)
 
 
 def cube_quantiles(
@@ -91,6 +93,15 @@ def running_totals(
     )
 
 
+def quantile_by_rank(p: float, as_decimal: bool = False) -> Column:
+    """Quantile ``p`` of ``n`` values, from rows with a ``_value`` and running count ``_end``."""
+    whole, part = ("decimal(19, 0)", "decimal(12, 12)") if as_decimal else ("double", "double")
+    position = _position(p)
+    below = f"CAST(min(_value) FILTER (WHERE _end > floor{position}) AS {whole})"
+    above = f"CAST(min(_value) FILTER (WHERE _end > ceil{position}) AS {whole})"
+    return F.expr(f"{below} + ({above} - {below}) * CAST({position} - floor{position} AS {part})")
+
+
 def _block_of(value: str) -> Column:
     return F.expr(f"bigint(signum(`{value}`) * sqrt(abs(double(`{value}`))) / 8)")
 
@@ -130,18 +141,14 @@ def _blocks_holding(
     )
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+def _pick(
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], as_decimal: bool = False
+) -> DataFrame:
     """The quantiles, from the rows of the blocks that hold them."""
     return (
         rows.groupBy(*keys, "n", "_skipped", "_value")
         .agg(F.sum("_count").alias("_count"))
         .withColumn("_end", F.col("_skipped") + F.sum("_count").over(_up_to(keys, "_value")))
         .groupBy(*keys, "n")
-        .agg(*(_interpolated_at(_position(p)).alias(name) for name, p in quantiles.items()))
+        .agg(*(quantile_by_rank(p, as_decimal).alias(name) for name, p in quantiles.items()))
     )
-
-
-def _interpolated_at(position: str) -> Column:
-    below = f"double(min(_value) FILTER (WHERE _end > floor{position}))"
-    above = f"double(min(_value) FILTER (WHERE _end > ceil{position}))"
-    return F.expr(f"{below} + ({above} - {below}) * ({position} - floor{position})")

@@ -1,104 +1,74 @@
-"""Tukey's trim, repeated until it removes nothing."""
+"""Tukey's trim, repeated until it removes nothing.
 
-from collections.abc import Callable, Sequence
+What remains of a group is always one run of its sorted values. So the values are ranked once, and
+a pass only looks up the quartiles of each run by rank and narrows the run to their fences.
+"""
+
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.functions.numbers import exact, ratio
-from payatlas.operators.joins import join_lookup, measure
-from payatlas.operators.outliers import (
-    FENCE_WIDTH,
-    MIN_TRIM_COUNT,
-    iqr_fences,
-    with_fences,
-    within_fences,
-)
+from payatlas.functions.numbers import exact_total, ratio
+from payatlas.operators.joins import Lookup, join_lookup, measure
+from payatlas.operators.outliers import MIN_TRIM_COUNT, QUARTILES, fences_from_quartiles
+from payatlas.operators.quantiles import quantile_by_rank, running_totals
 from payatlas.operators.rows import union_groups
 from payatlas.operators.summaries import count_by
 from payatlas.workspace import checkpoint, checkpoint_as_table
 
-# A group with up to this many distinct values (about 50 MB) is finished inside one task.
-VALUES_PER_TASK = 2_000_000
+# A run has `n` values and leaves out the `_below` smallest of its group.
+_RUN = ("n_start", "n_after_first", "n", "_below")
 
 
-def repeated_trim(
-    df: DataFrame, by: Sequence[str], value: str, values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+def repeated_trim(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group: the counts at the start, after one pass and at the end, and what is left.
 
     ``passes`` counts the passes that removed something; ``smallest``, ``largest`` and ``mean``
     describe the remaining values. Nulls take no part.
     """
-    counts = count_by(df.where(F.isnotnull(value)), [*by, value], "_count")
-    count, removed_in = F.col("_count"), F.col("_removed_in")
-    remaining = F.when(removed_in == 0, F.col(value))
-    n_final = F.sum(F.when(removed_in == 0, count))
-    judged = _with_removal_pass(counts, by, value, values_per_task)
-    return judged.groupBy(*by).agg(
-        F.sum(count).alias("n_start"),
-        F.sum(F.when(removed_in != 1, count)).alias("n_after_first"),
-        n_final.alias("n_final"),
-        F.max(removed_in).alias("passes"),
-        F.min(remaining).alias("smallest"),
-        F.max(remaining).alias("largest"),
-        ratio(F.sum(exact(remaining) * count), n_final).alias("mean"),
+    values = df.select(*by, F.col(value).alias("_value")).where("_value IS NOT NULL")
+    counts = checkpoint(count_by(values, values.columns, "_count"))
+    ranked = checkpoint_as_table(running_totals(counts, by, "_value", ["_count"]))
+    runs = measure(
+        counts.groupBy(*by)
+        .agg(F.sum("_count").alias("n"))
+        .selectExpr("*", "n AS n_start", "bigint(NULL) AS n_after_first", "0L AS _below")
     )
-
-
-def _with_removal_pass(
-    counts: DataFrame, by: Sequence[str], value: str, values_per_task: int
-) -> DataFrame:
-    """Add ``_removed_in``: the pass that removes a distinct value, or 0 if none does.
-
-    Groups too large for one task take distributed passes until they are stable or small enough.
-    """
-    columns, settled, passes_done = counts.columns, [], 0
-    pending = checkpoint(counts.withColumn("_stays", F.lit(True)))
+    settled = []
     while True:
-        is_stable = F.every("_stays") & F.lit(passes_done > 0)
-        fits = F.count_if("_stays") <= values_per_task
-        groups = measure(pending.groupBy(*by).agg(is_stable.alias("_stable"), fits.alias("_fits")))
-        pending = join_lookup(pending, groups, by)
-
-        removed_in = F.when(F.col("_stays"), 0).otherwise(passes_done).alias("_removed_in")
-        settled.append(pending.where("_stable OR NOT _stays").select(*columns, removed_in))
-        unsettled = pending.where("_stays AND NOT _stable")
-        small = unsettled.where("_fits").select(*columns).groupBy(*by)
-        settled.append(small.applyInArrow(_trim_in_task(value, passes_done), settled[0].schema))
-        if groups.table.where("NOT _stable AND NOT _fits").isEmpty():
-            return union_groups(*settled)
-
-        large = unsettled.where("NOT _fits").select(*columns)
-        fenced = with_fences(large, iqr_fences(large, by, value, weight="_count"), by)
-        pending = checkpoint_as_table(fenced.select(*columns, within_fences(value).alias("_stays")))
-        passes_done += 1
-
-
-def _trim_in_task(value: str, passes_done: int) -> Callable[[pa.Table], pa.Table]:
-    def trim(group: pa.Table) -> pa.Table:
-        group = group.sort_by(value)
-        values = group[value].to_numpy().astype(float)
-        before = np.concatenate([[0], np.cumsum(group["_count"].to_numpy())])
-        removed_in = np.zeros(len(values), np.int32)
-
-        # What remains is always a run values[start:stop], so a pass is a few binary searches.
-        start, stop, this_pass = 0, len(values), passes_done + 1
-        while (n := before[stop] - before[start]) >= MIN_TRIM_COUNT:
-            fraction, rank = np.modf(np.array([0.25, 0.75]) * (n - 1))
-            rank = before[start] + rank.astype(np.int64)
-            below = values[np.searchsorted(before, rank, "right") - 1]
-            above = values[np.searchsorted(before, rank + 1, "right") - 1]
-            q1, q3 = below + (above - below) * fraction
-            reach = (q3 - q1) * FENCE_WIDTH
-            new_start = max(start, np.searchsorted(values, q1 - reach, "left"))
-            new_stop = min(stop, np.searchsorted(values, q3 + reach, "right"))
-            if (new_start, new_stop) == (start, stop):
-                break
-            removed_in[start:new_start] = removed_in[new_stop:stop] = this_pass
-            start, stop, this_pass = new_start, new_stop, this_pass + 1
-        return group.append_column("_removed_in", pa.array(removed_in))
-
-    return trim
+        narrowed = measure(_narrow(ranked, runs, by))
+        stable = narrowed.table.where("_stable").withColumn("passes", F.lit(len(settled)))
+        settled.append(stable.withColumnRenamed("n", "n_final"))
+        runs = narrowed.where("NOT _stable").select(*by, *_RUN)
+        if runs.table.isEmpty():
+            return union_groups(*settled).select(
+                *by, "n_start", "n_after_first", "n_final", "passes", "smallest", "largest", "mean"
+            )
+
+
+def _narrow(ranked: DataFrame, runs: Lookup, by: Sequence[str]) -> DataFrame:
+    """The runs after one more pass, and whether it has left them ``_stable``."""
+    rank_in_run = F.expr("_count_at_most - _below")
+    fences = (
+        join_lookup(ranked, runs, by, frequency="n_start")
+        .withColumn("_end", rank_in_run)
+        .groupBy(*by, *_RUN)
+        .agg(*(quantile_by_rank(p).alias(name) for name, p in QUARTILES.items()))
+        .withColumns(fences_from_quartiles())
+    )
+    return (
+        join_lookup(ranked, fences, by, frequency="n_start")
+        .where(rank_in_run.between(1, F.col("n")))
+        .where(f"n < {MIN_TRIM_COUNT} OR _value BETWEEN lo AND hi")
+        .groupBy(*by, "n_start")
+        .agg(
+            F.expr("coalesce(max(n_after_first), sum(_count)) AS n_after_first"),
+            F.expr("sum(_count) = max(n) AS _stable"),
+            F.expr("min(_count_at_most - _count) AS _below"),
+            F.sum("_count").alias("n"),
+            F.min("_value").alias("smallest"),
+            F.max("_value").alias("largest"),
+            ratio(exact_total("_value", "_count"), F.sum("_count")).alias("mean"),
+        )
+    )

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from payatlas.literals import literal_table
+from payatlas.operators.joins import BROADCAST_LIMIT_SETTING
 from payatlas.operators.outliers import iqr_fences, iqr_trim
 from payatlas.operators.quantiles import exact_quantiles, running_totals
 from payatlas.operators.repeated_trim import repeated_trim
@@ -112,10 +113,11 @@ def assert_trimmed_like_brute_force(result, rows):
     assert {row[0]: row[1:] for row in result.collect()} == expected
 
 
-@pytest.mark.parametrize("values_per_task", [1_000_000, 2700, 1])
-def test_repeated_trim_in_tasks_across_tasks_or_both(spark, values_per_task):
+@pytest.mark.parametrize("broadcast_limit", [2**25, 0])
+def test_repeated_trim_with_and_without_broadcasts(spark, settings, broadcast_limit):
+    settings(BROADCAST_LIMIT_SETTING, broadcast_limit)
     rows = skewed_rows()
-    result = repeated_trim(table(spark, rows), ["g"], "v", values_per_task)
+    result = repeated_trim(table(spark, rows), ["g"], "v")
     assert_trimmed_like_brute_force(result, rows)
 
 
