@@ -9,7 +9,7 @@ from payatlas.functions.numbers import exact_total, format_amount, truncate_or_z
 from payatlas.literals import literal_table
 from payatlas.operators.quantiles import exact_quantiles
 from payatlas.operators.rows import union_padded
-from payatlas.plans.cleaning import clean_records, selected_records, with_amount
+from payatlas.plans.cleaning import selected_records, tally, trim_and_exclude, with_amount
 from payatlas.schema import AMOUNT
 from payatlas.workspace import checkpoint
 
@@ -26,20 +26,23 @@ def headline_figures(
     clean: DataFrame,
     scopes: DataFrame | None = None,
     distinct: Mapping[str, str] = DISTINCT_FIGURES,
+    weight: str | None = None,
 ) -> DataFrame:
     """``n_rows`` and the seven figures: exact, cut toward zero, and 0 where there is nothing.
 
     The result is one row, or one per row of ``scopes``, whose columns ``clean`` must have too.
     The records are scanned once, for the frequency of each amount and of each value of the
-    columns whose ``distinct`` values are counted.
+    columns whose ``distinct`` values are counted. ``weight`` names a column that says how many
+    records a row stands for.
     """
     scope = [] if scopes is None else scopes.columns
     counted = [AMOUNT, *distinct.values()]
     grouped = clean.groupingSets([[*scope, column] for column in counted], *scope, *counted)
-    frequencies = checkpoint(
-        grouped.agg(F.when(F.grouping(AMOUNT) == 0, F.count("*")).alias("n_rows"))
+    n_rows = F.when(F.grouping(AMOUNT) == 0, F.sum(weight) if weight else F.count("*"))
+    frequencies = checkpoint(grouped.agg(n_rows.alias("n_rows")))
+    medians = exact_quantiles(
+        with_amount(frequencies), scope, AMOUNT, {"median": 0.5}, "n_rows", as_decimal=True
     )
-    medians = exact_quantiles(with_amount(frequencies), scope, AMOUNT, {"median": 0.5}, "n_rows")
 
     parts = union_padded(frequencies, medians)
     if scopes is not None:
@@ -79,14 +82,16 @@ def kpi_distinct_counts(clean: DataFrame) -> DataFrame:
 def year_end_figures(salaries: DataFrame, years: Sequence[int]) -> DataFrame:
     """The figures as they stood at the end of each year, from the records submitted by then.
 
-    Each date has its own fences. All dates are computed together, in the same scans.
+    Each date has its own fences. The records are scanned once, and only their tally is repeated
+    for each date.
     """
     years = sorted(set(years))
+    records = selected_records(salaries).withColumn("submitted_in", F.year("submitted_at"))
     as_of = (
-        selected_records(salaries)
-        .withColumn("submitted_in", F.year("submitted_at"))
+        tally(records, "submitted_in")
         .withColumn("as_of_year", F.explode(F.lit(years).cast("array<int>")))
         .where("submitted_in <= as_of_year")
     )
+    clean = trim_and_exclude(as_of, ["as_of_year"], "n_records")
     dates = literal_table(salaries.sparkSession, [(year,) for year in years], "as_of_year int")
-    return headline_figures(clean_records(as_of, ["as_of_year"]), dates)
+    return headline_figures(clean, dates, weight="n_records")

@@ -22,9 +22,13 @@ RANKING_LENGTH = 10
 HISTOGRAM_BINS = 40
 
 
-def mean_by(clean: DataFrame, *keys: Column | str) -> DataFrame:
-    """The mean amount per group, null for a group without amounts."""
-    return clean.groupBy(*keys).agg(F.avg(AMOUNT).alias(MEAN))
+def mean_by(clean: DataFrame, *keys: Column | str, weight: str | None = None) -> DataFrame:
+    """The mean amount per group, null for a group without amounts.
+
+    ``weight`` names a column that says how many records a row stands for.
+    """
+    weighted = f"sum(double({AMOUNT}) * `{weight}`) / sum(nvl2({AMOUNT}, `{weight}`, NULL))"
+    return clean.groupBy(*keys).agg((F.expr(weighted) if weight else F.avg(AMOUNT)).alias(MEAN))
 
 
 def mean_by_year(clean: DataFrame) -> DataFrame:
@@ -50,10 +54,10 @@ def clean_for_map(salaries: DataFrame, selection: Selection) -> DataFrame:
 
 
 def mean_by_country(
-    clean: DataFrame, country_codes: DataFrame, scope: Sequence[str] = ()
+    clean: DataFrame, country_codes: DataFrame, scope: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The world map: the mean per country as spelled, for those with a three-letter code."""
-    means = known_countries(mean_by(clean, *scope, "country"), country_codes)
+    means = known_countries(mean_by(clean, *scope, "country", weight=weight), country_codes)
     return means.select(*scope, "country", "iso_alpha", MEAN)
 
 
@@ -75,10 +79,15 @@ def salary_histogram(clean: DataFrame) -> DataFrame:
 
 
 def best_paid(
-    clean: DataFrame, item: str, k: int = RANKING_LENGTH, per: Sequence[str] = ()
+    clean: DataFrame,
+    item: str,
+    k: int = RANKING_LENGTH,
+    per: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """The ``k`` values of ``item`` with the highest mean. Null means come last, ties by name."""
-    ranked = top_k(mean_by(clean, *per, item), [F.desc_nulls_last(MEAN), item], k, per)
+    means = mean_by(clean, *per, item, weight=weight)
+    ranked = top_k(means, [F.desc_nulls_last(MEAN), item], k, per)
     return ranked.select(*per, F.col("place").cast("int"), item, MEAN)
 
 

@@ -1,81 +1,113 @@
-"""Reports for all saved selections at once, each cleaned with its own fences."""
+"""Reports for all saved selections at once, each cleaned with its own fences.
 
-from pyspark.sql import Column, DataFrame
+The records are scanned once, into a tally. Selections with the same four lists share one filter,
+so they are matched and cleaned once and told apart only in the result.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.functions.conditions import first_match
 from payatlas.functions.labels import unlabel_codes
 from payatlas.operators.joins import join_lookup
-from payatlas.plans.cleaning import clean_records, selected_records, trim_and_exclude
+from payatlas.plans.cleaning import selected_records, tally, trim_and_exclude
 from payatlas.plans.kpis import headline_figures
 from payatlas.plans.reports import best_paid, mean_by_country
 from payatlas.rules import EXPERIENCE_LABELS
+from payatlas.schema import AMOUNT
+from payatlas.workspace import checkpoint, checkpoint_as_table
 
-SCOPE = ("selection_id",)
-
-
-def match_selections(records: DataFrame, selections: DataFrame) -> DataFrame:
-    """One row per record and selection that it passes, with ``selection_id``, ``drill_category``.
-
-    Records are not compared with every selection. A selection is filed under each of its titles,
-    or failing a list of those under each of its countries, and a record looks up its own title and
-    country. Only selections with neither list are candidates for all records.
-    """
-    anchors = F.expr("array('title ' || job_title, 'country ' || country, 'any ')")
-    probing = records.withColumn("anchor", F.explode(anchors))
-    candidates = (
-        join_lookup(probing, _filed_by_anchor(selections), ["anchor"])
-        .where("work_years IS NULL OR array_contains(work_years, work_year)")
-        .where("levels IS NULL OR array_contains(levels, experience_level)")
-    )
-    listed_countries = selections.select(
-        *SCOPE, _each_once("countries").alias("country"), F.lit(True).alias("is_listed")
-    )
-    return (
-        join_lookup(candidates, listed_countries, [*SCOPE, "country"], "left")
-        .where("any_country OR is_listed")
-        .select(*records.columns, *SCOPE, "drill_category")
-    )
+# Each record column with the list that filters it, the most selective first.
+_LISTS = {
+    "job_title": "job_titles",
+    "country": "countries",
+    "work_year": "work_years",
+    "experience_level": "levels",
+}
+_SCOPE, _WEIGHT = ("filter_id",), "n_records"
 
 
 def selection_kpis(salaries: DataFrame, selections: DataFrame) -> DataFrame:
     """``n_rows`` and the seven headline figures per selection; zeros if it matches nothing."""
-    matches = match_selections(selected_records(salaries), selections)
-    return headline_figures(clean_records(matches, SCOPE), selections.select(*SCOPE))
+    selections = with_filter_id(selections)
+    scopes = _filters(selections).select(*_SCOPE)
+    figures = headline_figures(_clean(salaries, selections), scopes, weight=_WEIGHT)
+    return _per_selection(figures, selections)
 
 
 def selection_maps(
     salaries: DataFrame, selections: DataFrame, country_codes: DataFrame
 ) -> DataFrame:
     """The world map of each selection, for which its list of countries does not count."""
-    worldwide = selections.withColumn("countries", F.lit(None).cast("array<string>"))
-    matches = match_selections(selected_records(salaries), worldwide)
-    return mean_by_country(trim_and_exclude(matches, SCOPE), country_codes, SCOPE)
+    worldwide = with_filter_id(selections.withColumn("countries", F.expr("NULL::array<string>")))
+    maps = mean_by_country(_clean(salaries, worldwide), country_codes, _SCOPE, _WEIGHT)
+    return _per_selection(maps, worldwide)
 
 
 def selection_rankings(salaries: DataFrame, selections: DataFrame) -> DataFrame:
     """Each selection's best-paid categories, or the best-paid titles of its ``drill_category``."""
-    items = (
-        clean_records(match_selections(selected_records(salaries), selections), SCOPE)
-        .where("drill_category IS NULL OR drill_category = job_category")
-        .withColumn("item", F.nvl2("drill_category", "job_title", "job_category"))
+    selections, chart = with_filter_id(selections), [*_SCOPE, "drill_category"]
+    items = _clean(salaries, selections).selectExpr(
+        "*", "stack(2, NULL, job_category, job_category, job_title) AS (drill_category, item)"
     )
-    return best_paid(items, "item", per=SCOPE)
+    shown = join_lookup(items, selections.select(chart).distinct(), chart, "semi")
+    rankings = best_paid(shown, "item", per=chart, weight=_WEIGHT)
+    return _per_selection(rankings, selections, "drill_category")
 
 
-def _filed_by_anchor(selections: DataFrame) -> DataFrame:
-    kinds = {"title": F.isnotnull("job_titles"), "country": F.isnotnull("countries")}
-    values = F.coalesce("job_titles", "countries", F.lit([""]))
+def with_filter_id(selections: DataFrame) -> DataFrame:
+    """Put the lists into a standard form, and add the lowest id among selections with the same."""
     levels = F.transform("experience_labels", lambda label: unlabel_codes(label, EXPERIENCE_LABELS))
-    return selections.withColumn("value", _each_once(values)).select(
-        F.concat_ws(" ", first_match(kinds.items(), "any"), "value").alias("anchor"),
-        *SCOPE,
-        "drill_category",
-        "work_years",
-        levels.alias("levels"),
+    lists = {key: F.sort_array(F.array_distinct(F.array_compact(key))) for key in _LISTS.values()}
+    standard = selections.withColumn("levels", levels).withColumns(lists)
+    keyed = standard.withColumn("lists", F.sha2(F.to_json(F.struct(*lists)), 256))
+    lowest = keyed.groupBy("lists").agg(F.min("selection_id").alias("filter_id"))
+    return checkpoint(join_lookup(keyed, lowest, ["lists"]))
+
+
+def match_filters(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each row once for every filter that it passes, with the ``filter_id``.
+
+    Rows are not compared with every filter. A filter is filed under each value of its most
+    selective list, and a row looks up its own four values. The one filter without any list, if it
+    is there, takes all rows without a join.
+    """
+    kind = first_match((column, F.isnotnull(name)) for column, name in _LISTS.items())
+    values = F.coalesce(*(F.col(name).cast("array<string>") for name in _LISTS.values()))
+    filed = filters.withColumn("value", F.explode(values)).select(
+        F.concat_ws(" ", kind, "value").alias("anchor"),
+        *(*_SCOPE, "work_years", "levels"),
         F.isnull("countries").alias("any_country"),
     )
+    anchors = F.array(*(F.concat_ws(" ", F.lit(column), column) for column in _LISTS))
+    candidates = (
+        join_lookup(rows.withColumn("anchor", F.explode(anchors)), filed, ["anchor"])
+        .where("work_years IS NULL OR array_contains(work_years, work_year)")
+        .where("levels IS NULL OR array_contains(levels, experience_level)")
+    )
+    listed = filters.selectExpr(*_SCOPE, "explode(countries) AS country", "TRUE AS is_listed")
+    matches = (
+        join_lookup(candidates, listed, [*_SCOPE, "country"], "left")
+        .where("any_country OR is_listed")
+        .select(*rows.columns, *_SCOPE)
+    )
+    unfiltered = filters.where(kind.isNull()).select(*_SCOPE).first()
+    if unfiltered is None:
+        return matches
+    return matches.union(rows.withColumn("filter_id", F.lit(unfiltered.filter_id)))
+
+
+def _filters(selections: DataFrame) -> DataFrame:
+    return selections.where("selection_id = filter_id")
+
+
+def _clean(salaries: DataFrame, selections: DataFrame) -> DataFrame:
+    counts = tally(selected_records(salaries), "work_year", "experience_level")
+    matches = match_filters(counts, _filters(selections))
+    needed = matches.select(*_SCOPE, "country", "job_title", "job_category", AMOUNT, _WEIGHT)
+    return trim_and_exclude(checkpoint_as_table(needed), _SCOPE, _WEIGHT)
 
 
-def _each_once(values: Column | str) -> Column:
-    return F.explode(F.array_distinct(F.array_compact(values)))
+def _per_selection(report: DataFrame, selections: DataFrame, *more_keys: str) -> DataFrame:
+    keys = [*_SCOPE, *more_keys]
+    return join_lookup(selections.select("selection_id", *keys), report, keys).drop(*keys)
