@@ -3,15 +3,21 @@
 Spark's CSV reader applies one layout to all files, but each delivery has a header of its own.
 Read as text, any number of layouts share one scan, and large files are still split over tasks.
 
-In an input folder a delivery is either a file, or a folder ``file_id=<number>`` whose files are
-its consecutive pieces. A file called ``<number>.csv`` has that number as its id. Any other file
-gets a hash of its name, which tells nothing about the order of arrival.
+Anywhere below an input folder, a delivery is either a file, or a folder ``file_id=<number>`` whose
+files are its consecutive pieces. A file called ``<number>.csv`` has that number as its id, and two
+deliveries must not claim the same one. Any other file gets a hash of its path within the input
+folder, which tells nothing about the order of arrival.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.operators.ordering import number_rows
+from payatlas.sources.folders import path_within
+
+_NUMBERED = r"/(?:file_id=(-?[0-9]+)(?=/[^/]+$)|(0|[1-9][0-9]{0,17})\.csv$)"
 
 
 def read_lines(spark: SparkSession, folder: str, from_id: int | None = None) -> DataFrame:
@@ -19,8 +25,8 @@ def read_lines(spark: SparkSession, folder: str, from_id: int | None = None) ->
 
     Here ``line_no`` only sorts a file's lines. ``number_lines`` turns it into a count.
     """
-    text = spark.read.text(folder, lineSep="\n")
-    file_id = _file_id(text)
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    file_id = _file_id(text, folder)
     if from_id is not None:
         text = text.where(file_id >= from_id)
     position = F.struct(
@@ -35,8 +41,8 @@ def read_lines(spark: SparkSession, folder: str, from_id: int | None = None) ->
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_id`` of each file in ``folder``, without reading any content."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(_file_id(files).alias("file_id"))
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select(_file_id(files, folder).alias("file_id"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -48,13 +54,17 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Turn archived lines back into files in a new folder, large ones in several pieces."""
     ordered = lines.orderBy("file_id", "line_no").select("file_id", "line_text")
-    ordered.write.partitionBy("file_id").text(folder, lineSep="\n")
+    # Reading takes one carriage return off each line, which must not be the line's own.
+    ordered.write.partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
-def _file_id(files: DataFrame) -> Column:
-    if "file_id" in files.columns:
-        return F.col("file_id").cast("bigint")
-    name = F.col("_metadata.file_name")
-    is_numbered = name.rlike(r"\A(0|[1-9][0-9]{0,17})\.csv\z")
-    number = F.substring_index(name, ".", 1).try_cast("bigint")
-    return F.when(is_numbered, number).otherwise(F.xxhash64(name))
+def _file_id(files: DataFrame, folder: str) -> Column:
+    """The id of each row's delivery. Raises if two deliveries have the same number."""
+    owners = {}
+    for match in filter(None, (re.search(_NUMBERED, path) for path in files.inputFiles())):
+        number, delivery = int(match[1] or match[2]), match.string[: match.end()]
+        if owners.setdefault(number, delivery) != delivery:
+            raise ValueError(f"{owners[number]} and {delivery} both claim the number {number}")
+    digits = (F.regexp_extract("_metadata.file_path", _NUMBERED, group) for group in (1, 2))
+    by_path = F.xxhash64(path_within(files.sparkSession, folder))
+    return F.coalesce(*(number.try_cast("bigint") for number in digits), by_path)

@@ -41,14 +41,8 @@ def file_headers(lines: DataFrame) -> Lookup:
 
     ``n_lines`` counts the non-empty lines after the header.
     """
-    first_line = F.min_by("line_text", "line_no")
-    first_lines = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("header_no"),
-        _without_byte_order_mark(first_line).alias("header_text"),
-        (F.expr("count_if(line_text <> '')") - (first_line != "").cast("int")).alias("n_lines"),
-    )
     names = split_fields(F.col("header_text"))
-    headers = first_lines.withColumn("column_names", names).withColumns(
+    headers = first_lines(lines).withColumn("column_names", names).withColumns(
         {
             "missing_required": _missing(REQUIRED_COLUMNS),
             "missing_optional": _missing(OPTIONAL_COLUMNS),
@@ -61,6 +55,19 @@ def file_headers(lines: DataFrame) -> Lookup:
     return measure(headers)
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Per file: ``header_no``, ``header_text`` and ``n_lines``, without sorting the lines."""
+    first_line = F.min_by("line_text", "line_no")
+    per_file = lines.groupBy(F.col("file_id").alias("file")).agg(
+        # Spark sorts the rows to aggregate texts, unless one of the aggregates collects values.
+        F.collect_set("file_id")[0].alias("file_id"),
+        F.min("line_no").alias("header_no"),
+        _without_byte_order_mark(first_line).alias("header_text"),
+        (F.expr("count_if(line_text <> '')") - (first_line != "").cast("int")).alias("n_lines"),
+    )
+    return per_file.drop("file")
+
+
 def refused_files(headers: Lookup) -> DataFrame:
     """The files that yield nothing, each with the required columns that its header lacks."""
     return headers.table.where("missing_required <> ''").select("file_id", "missing_required")

@@ -29,6 +29,23 @@ def test_columns_are_found_by_name_whatever_their_order(spark):
     assert loaded[1] == (1, 2024, "MI", "ML Engineer", 2, None, 70000, "NA", None, None, None)
 
 
+def test_two_deliveries_cannot_claim_one_number(spark, tmp_path):
+    (tmp_path / "again").mkdir()
+    for name in ("7.csv", "again/7.csv"):
+        (tmp_path / name).write_text(HEADER)
+    with pytest.raises(ValueError, match="number 7"):
+        read_lines(spark, str(tmp_path))
+
+
+def test_a_restored_line_keeps_its_own_carriage_return(spark, tmp_path):
+    header = "work_year,experience_level,job_title,salary_in_usd,employee_residence,salary"
+    archive = lines_of(spark, {1: [header, "2023,SE,Analyst,1,US,2\r", "2023,SE,Analyst,1,US,3"]})
+    restore_files(archive, str(tmp_path / "inbox"))
+    loaded = load_records(read_lines(spark, str(tmp_path / "inbox")))
+    assert tuples(loaded.select("salary")) == [(3,)]
+    assert validate_files(archive, str(tmp_path)).first().n_loaded == 1
+
+
 def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
     # Made-up lines, each damaged in one way.
     damaged = {
