@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 # Standard CSV: a header, and quotes doubled inside quoted fields. Timestamps keep microseconds.
 _FORMAT = {
@@ -16,6 +16,8 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_LOCAL_TIME = "yyyy-MM-dd[ ]['T']HH:mm[:ss][.SSSSSS]"
+
 # A file with line breaks inside fields cannot be split, so one task has to read all of it.
 ROWS_PER_FILE = 1_000_000
 
@@ -23,8 +25,19 @@ ROWS_PER_FILE = 1_000_000
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options
 ) -> DataFrame:
-    """Read CSV files with a header. Without ``schema``, an extra pass infers the types."""
-    settings = {"header": True, "escape": '"', "inferSchema": schema is None, **options}
+    """Read CSV files with a header. Without ``schema``, an extra pass infers the types.
+
+    Times without a zone become ``timestamp_ntz``; those with one stay text. Quoted fields may hold
+    line breaks. Where none does, pass ``multiLine=False`` to split large files over tasks.
+    """
+    defaults = {"header": True, "escape": '"', "multiLine": True, "timestampNTZFormat": _LOCAL_TIME}
+    settings = {**defaults, **options}
+    if schema is None:
+        reader = spark.read.options(**{"timestampFormat": _LOCAL_TIME, **settings})
+        inferred = reader.csv(path, inferSchema=True).schema
+        local = {} if "timestampFormat" in options else {TimestampType(): TimestampNTZType()}
+        fields = [StructField(f.name, local.get(f.dataType, f.dataType)) for f in inferred]
+        schema = StructType(fields)
     return spark.read.options(**settings).csv(path, schema=schema)
 
 
