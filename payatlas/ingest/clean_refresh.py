@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payatlas.functions.numbers import exact
 from payatlas.ingest.revisions import deciding_revisions
+from payatlas.literals import literal_table
 from payatlas.operators.joins import Lookup, join_evenly, measure
 from payatlas.operators.outliers import iqr_fences, with_fences, within_fences
 from payatlas.operators.summaries import count_by
-from payatlas.plans.cleaning import drop_known_bad, selected_records, with_job_category
+from payatlas.plans.cleaning import (
+    clean_within,
+    drop_known_bad,
+    selected_records,
+    with_job_category,
+)
 from payatlas.schema import AMOUNT, CLEAN_TYPES, RECORD_TYPES, ddl
 from payatlas.sources.tables import write_table
 from payatlas.sources.versions import VersionedTable
@@ -24,21 +31,23 @@ def refresh_clean_table(salaries: DataFrame, revisions: DataFrame, folder: str)
 
     Revisions move their countries' fences, so records that nobody revised can come in or drop
     out too. Those are judged against the old and the new fences where they lie. Only the revised
-    records are joined to find what changed.
+    records are joined to find what changed. Every call for a folder must start from the same
+    ``salaries``; new records come in as revisions.
     """
+    table = clean_table(salaries.sparkSession, folder)
+    _require_same_base(salaries, folder)
     selected = selected_records(salaries)
     decisions = checkpoint(deciding_revisions(revisions))
     revised_ids = measure(decisions.selectExpr("row_id", "TRUE AS revised"))
     restated = selected_records(decisions.where("change_type = 'upsert'").select(*RECORD_TYPES))
     old_fences, new_fences = _old_and_new_fences(selected, revised_ids, restated)
 
-    table = clean_table(salaries.sparkSession, folder)
     if table.latest() < 0:
-        table.write(_clean_with(selected, old_fences))
+        table.write(clean_within(selected, old_fences))
     before = table.read(0)
 
     direct = _compare(
-        join_evenly(before, revised_ids, ["row_id"], "semi"), _clean_with(restated, new_fences)
+        join_evenly(before, revised_ids, ["row_id"], "semi"), clean_within(restated, new_fences)
     )
     moved = _moved_by_fences(selected, old_fences, new_fences)
     indirect = join_evenly(moved, revised_ids, ["row_id"], "anti")
@@ -56,6 +65,18 @@ def refresh_clean_table(salaries: DataFrame, revisions: DataFrame, folder: str)
     )
 
 
+def _require_same_base(salaries: DataFrame, folder: str) -> None:
+    """Remember a digest of the records on the first call, and raise if a later call's differs."""
+    spark = salaries.sparkSession
+    total = F.sum(exact(F.xxhash64(F.to_json(F.struct(*RECORD_TYPES)))))
+    digest = salaries.agg(F.concat_ws(":", F.count("*"), total)).first()
+    base = VersionedTable(spark, f"{folder}/base", "digest string")
+    if base.latest() < 0:
+        base.write(literal_table(spark, [digest], base.schema))
+    elif base.read().first() != digest:
+        raise ValueError(f"{folder} was built from other records; add new ones as revisions")
+
+
 def _old_and_new_fences(
     selected: DataFrame, revised_ids: Lookup, restated: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -74,11 +95,6 @@ def _judged(records: DataFrame, fences: DataFrame, verdict: str) -> DataFrame:
     return fenced.withColumn(verdict, within_fences(AMOUNT)).drop("fence_lo", "fence_hi")
 
 
-def _clean_with(records: DataFrame, fences: DataFrame) -> DataFrame:
-    kept = _judged(records, fences, "stays").where("stays").drop("stays")
-    return with_job_category(drop_known_bad(kept))
-
-
 def _record() -> Column:
     return F.struct(*CLEAN_TYPES)
 

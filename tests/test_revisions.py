@@ -65,3 +65,11 @@ def test_the_refreshed_table_is_the_cleaning_of_the_merged_records(spark, awkwar
         reported.append(tuples(refresh_clean_table(salaries, revisions, str(tmp_path))))
         assert tuples(clean_table(spark, str(tmp_path)).read()) == expected
     assert reported[0] == reported[1]
+
+
+def test_a_refresh_refuses_records_that_its_table_was_not_built_from(spark, tmp_path):
+    nothing = revisions_of(spark, [])
+    refresh_clean_table(salaries_of(spark, [{}] * 3), nothing, str(tmp_path))
+    with pytest.raises(ValueError, match="other records"):
+        refresh_clean_table(salaries_of(spark, [{}] * 4), nothing, str(tmp_path))
+    assert clean_table(spark, str(tmp_path)).read().count() == 3
