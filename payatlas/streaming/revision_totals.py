@@ -13,6 +13,7 @@ from payatlas.operators.rows import union_groups, union_padded
 from payatlas.plans.cleaning import selected_records, with_country, with_job_category
 from payatlas.rules import REPORTED_FIELDS
 from payatlas.schema import AMOUNT
+from payatlas.sources.buckets import BucketedTable
 from payatlas.streaming.job import StreamJob
 from payatlas.streaming.tables import BatchTable, newest_per
 from payatlas.workspace import checkpoint
@@ -28,14 +29,17 @@ class RevisionTotals(StreamJob):
 
     It remembers what each record adds to the totals: the originals once, the deciding revisions as
     they come. A batch takes back what its records added before and adds what they say now. The
-    sums are decimals, so taking back leaves no floating-point residue.
+    sums are decimals, so taking back leaves no floating-point residue. The originals lie in
+    buckets of about ``bucket_rows`` records, and a batch reads only those that it touches.
     """
 
     source_table = "salary_revisions"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, bucket_rows: int = 250_000) -> None:
         super().__init__(spark, folder)
-        self._originals = self._versions("originals", _RECORD_SCHEMA)
+        self._originals = BucketedTable(
+            spark, f"{folder}/originals", _RECORD_SCHEMA, "row_id", bucket_rows
+        )
         decision_schema = f"{_RECORD_SCHEMA}, revised_at timestamp_ntz, revision_id bigint"
         self._decisions = BatchTable(
             self._versions("decisions", decision_schema), newest_per(["row_id"])
@@ -49,7 +53,7 @@ class RevisionTotals(StreamJob):
         """Start from the records as they were before any revision, unless that has been done."""
         if self._totals.latest() < 0:
             records = selected_records(salaries).withColumn("counts", F.lit(True))
-            originals = self._originals.write(with_job_category(records).select(*_RECORD), 0)
+            originals = self._originals.write(with_job_category(records).select(*_RECORD))
             self._totals.write(_added_up(_terms(originals, 1)), 0)
 
     def result(self) -> DataFrame:
@@ -62,7 +66,8 @@ class RevisionTotals(StreamJob):
         restated = with_job_category(with_country(deciding_revisions(revisions)))
         incoming = measure(restated.withColumn("counts", counts).select(*_RECORD, *PRECEDENCE))
 
-        known = union_padded(self._originals.read(0), self._decisions.unfolded(batch_id - 1))
+        originals = self._originals.read_around(incoming.table)
+        known = union_padded(originals, self._decisions.unfolded(batch_id - 1))
         affected = join_evenly(known, incoming, ["row_id"], "semi")
         # An original has no revised_at, which sorts before that of any revision.
         standing = last_per_key(affected, ["row_id"], PRECEDENCE)

@@ -2,6 +2,7 @@ import pytest
 
 from payatlas.literals import literal_table
 from payatlas.plans.inputs import read_country_codes, read_salaries
+from payatlas.sources.buckets import BucketedTable
 from payatlas.sources.versions import VersionedTable
 from payatlas.streaming.intake import DistinctSubmissions, OutlierAlerts, SalaryIngest
 from payatlas.streaming.revision_totals import RevisionTotals
@@ -9,7 +10,17 @@ from payatlas.streaming.sources import read_arrivals, replay_table
 from payatlas.streaming.summaries import FacetOptions, RollingIntake, RunningMeans, WorldMap
 from payatlas.streaming.tables import BatchTable, newest_per, summed_per
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_table, records, run_sql, sql_of, tuples, write_parquet
+from tests.support import (
+    assert_same_table,
+    records,
+    revision,
+    revisions_of,
+    run_sql,
+    salaries_of,
+    sql_of,
+    tuples,
+    write_parquet,
+)
 
 JOBS = {
     "stream_salary_ingest": SalaryIngest,
@@ -78,6 +89,22 @@ def test_a_flood_of_copies_is_combined_before_it_reaches_the_state(spark, tmp_pa
     assert query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"] < 10
 
 
+def test_a_revision_reads_only_its_own_bucket_of_the_originals(spark, tmp_path, monkeypatch):
+    job = RevisionTotals(spark, str(tmp_path), bucket_rows=100)
+    job.initialise(salaries_of(spark, [{}] * 2000))
+    read_around, parts_read = BucketedTable.read_around, []
+
+    def read_and_note(table, keys):
+        parts_read.append(read_around(table, keys))
+        return parts_read[-1]
+
+    monkeypatch.setattr(BucketedTable, "read_around", read_and_note)
+    job.apply_batch(revisions_of(spark, [revision(1, 77, day=1, salary_in_usd=52_000)]), 0)
+    (part,) = parts_read
+    assert len(part.inputFiles()) == 1 and part.count() < 150
+    assert tuples(job.result()) == [(2023, "Data Science", 2000, 50_001)]
+
+
 @pytest.mark.parametrize(
     ("fold", "expected"),
     [(newest_per(["k"]), [(0, 4), (1, 3)]), (summed_per(["k"], "v"), [(0, 6), (1, 4)])],
