@@ -3,13 +3,16 @@
 import argparse
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from payatlas.catalog import QUERIES
 from payatlas.ingest.incremental import DeliveryStore
 from payatlas.ingest.revisions import SalaryStore
+from payatlas.operators.rows import column_named
+from payatlas.plans.cleaning import clean_salaries
 from payatlas.plans.countries import iso_country_codes
 from payatlas.plans.dashboard import load_dashboard, refresh_dashboard
+from payatlas.plans.reports import browse_rows
 from payatlas.plans.selection import Selection
 from payatlas.session import build_session
 from payatlas.sources.csv_files import csv_scan
@@ -49,9 +52,18 @@ def _dashboard(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild all reports and the export for a selection from a table of records."""
     spark = build_session()
-    salaries = csv_scan(spark, args.salaries) if args.csv else spark.read.parquet(args.salaries)
-    codes = _country_codes(spark, args)
-    refresh_dashboard(salaries, codes, args.output, _selection(args))["kpi"].show()
+    salaries, codes = _salaries(spark, args), _country_codes(spark, args)
+    selection = _selection(args)
+    refresh_dashboard(salaries, codes, args.output, selection, with_options=args.csv)["kpi"].show()
+
+
+def _browse(args: argparse.Namespace) -> None:
+    """Show one page of the cleaned records of a selection, searched and sorted."""
+    clean = clean_salaries(_salaries(build_session(), args), _selection(args))
+    # The other columns break ties, so that pages never overlap.
+    order = [*map(_sort_key, args.order), *map(column_named, clean.columns)]
+    offset = (args.page - 1) * args.page_size
+    browse_rows(clean, order, args.search, offset, args.page_size).show(args.page_size, 40)
 
 
 def _validate(args: argparse.Namespace) -> None:
@@ -110,6 +122,17 @@ def _country_codes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return iso_country_codes(spark)
 
 
+def _salaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.csv:
+        return csv_scan(spark, args.salaries, multiLine=not args.single_line)
+    return spark.read.parquet(args.salaries)
+
+
+def _sort_key(term: str) -> Column:
+    column = column_named(term.removesuffix(":desc"))
+    return column.desc_nulls_last() if term.endswith(":desc") else column.asc_nulls_last()
+
+
 def _selection(args: argparse.Namespace) -> Selection:
     return Selection(args.years, args.countries, args.titles, args.experience)
 
@@ -117,11 +140,19 @@ def _selection(args: argparse.Namespace) -> Selection:
 def _parser() -> argparse.ArgumentParser:
     codes = argparse.ArgumentParser(add_help=False)
     codes.add_argument("--country-codes", help="Parquet table to use instead of ISO 3166-1")
-    filters = argparse.ArgumentParser(add_help=False, parents=[codes])
+    filters = argparse.ArgumentParser(add_help=False)
     filters.add_argument("--years", nargs="*", type=int)
     filters.add_argument("--countries", nargs="*")
     filters.add_argument("--titles", nargs="*")
     filters.add_argument("--experience", nargs="*", help="Entry, Mid, Senior, Exec or a raw code")
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("salaries", help="for example the table 'records' of a dashboard")
+    table.add_argument(
+        "--csv", action="store_true", help="the table is CSV of one layout; keep all its columns"
+    )
+    table.add_argument(
+        "--single-line", action="store_true", help="no CSV field has a line break; split big files"
+    )
     origin = argparse.ArgumentParser(add_help=False)
     origin.add_argument("--salaries", help="Parquet table of records to start from (first run)")
 
@@ -139,16 +170,18 @@ def _parser() -> argparse.ArgumentParser:
 
     csv_help, store_help = "a CSV file or a folder of them", "folder that is kept between runs"
 
-    dashboard = add_command("dashboard", _dashboard, filters)
+    dashboard = add_command("dashboard", _dashboard, codes, filters)
     dashboard.add_argument("csv", help=csv_help)
     dashboard.add_argument("output")
 
-    refresh = add_command("refresh", _refresh, filters)
-    refresh.add_argument("salaries", help="for example the table 'records' of a dashboard")
+    refresh = add_command("refresh", _refresh, table, codes, filters)
     refresh.add_argument("output")
-    refresh.add_argument(
-        "--csv", action="store_true", help="the table is CSV of one layout; keep all its columns"
-    )
+
+    browse = add_command("browse", _browse, table, filters)
+    browse.add_argument("--search", help="text that some column must contain, in any case")
+    browse.add_argument("--order", nargs="*", default=[], help="such as salary_in_usd:desc country")
+    browse.add_argument("--page", type=int, default=1)
+    browse.add_argument("--page-size", type=int, default=100)
 
     validate = add_command("validate", _validate)
     validate.add_argument("csv", help=csv_help)

@@ -26,6 +26,7 @@ from payatlas.literals import literal_table
 from payatlas.operators.facets import facet_filter
 from payatlas.operators.rows import union_groups
 from payatlas.plans import kpis, reports
+from payatlas.plans.cleaning import complete_records
 from payatlas.plans.exports import export_records
 from payatlas.plans.selection import EVERYTHING, Selection, facet_options
 from payatlas.schema import ANSWER_TYPES
@@ -68,13 +69,17 @@ def refresh_dashboard(
     country_codes: DataFrame,
     output_folder: str,
     selection: Selection = EVERYTHING,
+    with_options: bool = False,
 ) -> Reports:
     """Write every report and the CSV export for a selection; return the stored reports.
 
     The company size and work mode reports are skipped if ``salaries`` lacks their column.
+    The filter options do not depend on the selection, so they are written only on request.
     """
     _write_contents(salaries.sparkSession, output_folder, [])
-    return _publish(salaries, country_codes, output_folder, selection, {})
+    options = {"options": partial(_write_options, complete_records(salaries), output_folder)}
+    other_outputs = options if with_options else {}
+    return _publish(salaries, country_codes, output_folder, selection, other_outputs)
 
 
 def load_dashboard(
@@ -91,12 +96,10 @@ def load_dashboard(
     _write_contents(spark, output_folder, [])
     records = write_table(loaded, output_folder, "records")
 
-    def write_options() -> DataFrame:
-        return write_table(facet_options(records), output_folder, "options", ["facet"])
-
     def write_refused() -> DataFrame:
         return write_table(refused_files(headers), output_folder, "refused")
 
+    write_options = partial(_write_options, records, output_folder)
     other_outputs = {"options": write_options, "refused": write_refused}
     return _publish(records, country_codes, output_folder, selection, other_outputs)
 
@@ -153,6 +156,10 @@ def _publish(
     return {name: stored[name] for name in builders}
 
 
+def _write_options(records: DataFrame, output_folder: str) -> DataFrame:
+    return write_table(facet_options(records), output_folder, "options", ["facet"])
+
+
 def _empty_earlier_report(clean: DataFrame, output_folder: str, name: str) -> None:
     """A skipped report must not go on showing the figures of an earlier run."""
     if path_exists(clean.sparkSession, f"{output_folder}/reports/{name}"):

@@ -1,11 +1,16 @@
+import re
+
+import pytest
+
 from payatlas.catalog import QUERIES
 from payatlas.cli import main
 from payatlas.ingest.incremental import DeliveryStore
 from payatlas.ingest.revisions import SalaryStore
 from payatlas.plans.dashboard import read_dashboard
+from payatlas.sources.csv_files import csv_export, csv_scan
 from payatlas.streaming.revision_totals import RevisionTotals
 from tests.awkward_tables import FILES
-from tests.support import records, revision, tuples, write_parquet
+from tests.support import records, revision, salaries_of, tuples, write_parquet
 
 
 def run(*arguments):
@@ -32,6 +37,46 @@ def test_extra_columns_of_a_plain_csv_table_reach_the_export(spark, tmp_path):
     assert record == f"{FILES[1][1]},Paris,Data Science"
 
 
+def test_an_export_can_be_refreshed_from_and_gives_the_filter_options(spark, tmp_path):
+    remarks = ['two\nlines, "quoted"', "ends\r\n", None]
+    salaries = salaries_of(spark, [{"remark": remark} for remark in remarks])
+    csv_export(salaries, str(tmp_path / "in"))
+    run("refresh", "--csv", tmp_path / "in", tmp_path / "out")
+
+    exported = csv_scan(spark, str(tmp_path / "out/export"))
+    assert tuples(exported.drop("job_category")) == tuples(salaries)
+    options = spark.read.parquet(str(tmp_path / "out/options"))
+    assert {row.label for row in options.collect()} == {"2023", "US", "Data Scientist", "Senior"}
+
+
+def test_browsing_takes_a_term_an_order_and_a_page(spark, tmp_path, capsys):
+    answers = [{"salary_in_usd": 100 + i // 4, "remark": "Paris" * (i % 2)} for i in range(12)]
+    write_parquet(tmp_path / "salaries.parquet", "salaries", records(answers))
+    choices = ["--search", "pAr", "--order", "salary_in_usd:desc", "--page-size", 3, "--page"]
+    pages = []
+    for page in (1, 2, 3):
+        run("browse", tmp_path / "salaries.parquet", *choices, page)
+        pages.append(re.findall(r"(?m)^\| *\d+\| *(\d+)\|", capsys.readouterr().out))
+    assert pages == [["10", "12", "6"], ["8", "2", "4"], []]
+
+
+@pytest.mark.parametrize("days", [("day=1", "day=2"), ("monday", "late/tuesday")])
+def test_files_of_one_name_are_each_read_by_their_own_header(spark, tmp_path, days):
+    flipped = [",".join(reversed(line.replace("0000", "1000").split(","))) for line in FILES[1]]
+    for day, lines in zip(days, (FILES[1], flipped)):
+        (tmp_path / "inbox" / day).mkdir(parents=True)
+        (tmp_path / "inbox" / day / "salaries.csv").write_text("\n".join(lines))
+        run("load", tmp_path / "inbox", tmp_path / "store")
+    run("dashboard", tmp_path / "inbox", tmp_path / "page")
+    run("validate", tmp_path / "inbox", tmp_path / "checks")
+
+    stored = DeliveryStore(spark, str(tmp_path / "store")).records()
+    for loaded in (stored, spark.read.parquet(str(tmp_path / "page/records"))):
+        assert tuples(loaded.select("salary_in_usd")) == [(70000,), (71000,), (90000,), (91000,)]
+    files = spark.read.parquet(str(tmp_path / "checks/files"))
+    assert tuples(files.select("n_loaded", "n_rejected")) == [(2, 0), (2, 0)]
+
+
 def test_validate_and_load(spark, tmp_path):
     path = tmp_path / "1.csv"
     path.write_text("\n".join(FILES[1]))
