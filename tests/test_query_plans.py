@@ -1,12 +1,16 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from itertools import takewhile
 from types import SimpleNamespace
 
 import pytest
 
 from payatlas.catalog import QUERIES
+from payatlas.operators.components import connected_components
 from payatlas.plans.inputs import read_clean
+from payatlas.sources.deliveries import first_lines
+from payatlas.sources.tables import read_table
 from payatlas.workspace import new_folder, shared_folder
 
 
@@ -22,6 +26,60 @@ def plan_of(capsys, settings):
     return explain
 
 
+@pytest.fixture
+def plans_run_by(spark, settings):
+    """Gives the final plan of every query that a job runs, also of those behind a checkpoint."""
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.maxMetadataStringLength", 1000)
+    settings("spark.sql.ui.explainMode", "simple")
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    def run(job):
+        last = next((execution.executionId() for execution in newest_first()), -1)
+        job().write.format("noop").mode("overwrite").save()
+        own = takewhile(lambda execution: execution.executionId() > last, newest_first())
+        return [each.physicalPlanDescription().split("== Initial Plan ==")[0] for each in own]
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("selection_kpis", 1),
+        ("selection_maps", 1),
+        ("selection_rankings", 1),
+        ("kpi_year_end_backfill", 1),
+        ("trim_until_stable", 1),
+        ("predict_salary", 3),
+        ("implausible_record_scores", 5),
+    ],
+)
+def test_jobs_make_few_scans_and_need_no_python(spark, small_dir, plans_run_by, name, scans):
+    plans = "\n".join(plans_run_by(lambda: QUERIES[name](spark, small_dir)))
+    assert len(re.findall(r"FileScan .*/salaries\.parquet", plans)) == scans
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plans)
+
+
+def test_the_links_of_a_hub_are_spread_over_tasks(spark, settings, plans_run_by):
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    star = spark.range(1, 200_000).selectExpr("id AS a", "0L AS b")
+    joins = [plan for plan in plans_run_by(lambda: connected_components(star)) if "Join" in plan]
+    assert joins and all("skew=true" in plan for plan in joins)
+
+
+def test_finding_the_headers_sorts_no_lines(spark, small_dir, plan_of):
+    assert "Sort" not in plan_of(first_lines(read_table(spark, small_dir, "salary_csv_lines")))
+
+
 def test_cleaning_does_not_shuffle_the_records(spark, small_dir, plan_of):
     plan = plan_of(read_clean(spark, small_dir))
     assert "BroadcastHashJoin" in plan
