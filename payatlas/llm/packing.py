@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from payatlas.llm.batches import utf8
+from payatlas.llm.batches import pieces, utf8
 from payatlas.llm.tokens import WordEncoder, read_tokenizer
 
 ID_TYPE = np.dtype("<u4")
@@ -171,9 +171,10 @@ def _tokenise(
 ) -> Iterator[Piece]:
     end = np.array([end_id], ID_TYPE)
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encoder.encode(text.as_py().decode(errors="replace"))
-            yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end], dtype=ID_TYPE))
+        for rows in pieces(batch["text"]):
+            texts = [text.decode(errors="replace") for text in batch["text"][rows].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(texts)):
+                yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end], dtype=ID_TYPE))
 
 
 def _sequence_row(sequence: list[Piece], capacity: int, pad_id: int) -> dict:

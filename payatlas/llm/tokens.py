@@ -4,7 +4,9 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +14,15 @@ import tiktoken
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 2**19, 64
+REMEMBERED_BYTES = 2**27
+_BYTES_PER_ENTRY, _LONGEST_PLAIN_WORD = 140, 64
 
 # How byte-level tokenizers split text, and the bytes that their files write as themselves.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_OTHER_SPACE = re.compile(r" (?<!\S )")
 
 
 def read_tokenizer(path: str | None = None) -> dict:
@@ -55,31 +59,41 @@ def _is_plain_byte_bpe(parts: dict) -> bool:
     )
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
     No token reaches across a space that follows a visible character. So texts are cut there, and
-    the encoder maps the words it has seen lately to their ids. New words in Latin script go to
-    tiktoken, which applies the same merges; all others go to the tokenizer itself.
+    the encoder remembers the ids of the words it has seen lately. New words in Latin script go
+    to tiktoken, which applies the same merges; all others go to the tokenizer itself.
     """
 
     def __init__(self, definition: str, ranks: dict[bytes, int], specials: list[str]):
         self._definition, self._ranks = definition, ranks
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
         openers = re.escape("".join(special[0] for special in specials))
-        self._plain = re.compile(rf"[^\u0250-\U0010ffff{openers}]{{,{LONGEST_REMEMBERED}}}")
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        first, *rest = _SPACE_AFTER_WORD.split(text)
-        return np.frombuffer(self._ids_of(first) + b"".join(map(self.__getitem__, rest)), np.uintc)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids_of(" " + word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+        self._plain = re.compile(rf"[^\u0250-\U0010ffff{openers}]{{,{_LONGEST_PLAIN_WORD}}}")
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [
+            _SPACE_AFTER_WORD.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+            for text in texts
+        ]
+        openings = [self._ids_of(words.pop(0)) for words in split]
+        self._learn(chain.from_iterable(split))
+        return [
+            np.frombuffer(opening + b"".join(map(self._known.__getitem__, words)), np.uintc)
+            for opening, words in zip(openings, split)
+        ]
+
+    def _learn(self, words: Iterable[str]) -> None:
+        if self._known_bytes > REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        new = set(filterfalse(self._known.__contains__, words))
+        ids = [self._ids_of(" " + word) for word in new]
+        self._known.update(zip(new, ids))
+        self._known_bytes += _BYTES_PER_ENTRY * len(ids) + 2 * sum(map(len, ids))
 
     def _ids_of(self, text: str) -> bytes:
         if self._plain.fullmatch(text):

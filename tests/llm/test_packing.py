@@ -38,12 +38,14 @@ def encoder():
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join))
 def test_the_encoder_gives_the_ids_of_the_tokenizer(tokenizer, encoder, text):
-    assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    (ids,) = encoder.encode([text])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_the_encoder_agrees_on_every_latin_character(tokenizer, encoder):
     text = " ".join(f"a{c}b {c}{c} 1{c}! {c}" for c in map(chr, range(0x300)))
-    assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    (ids,) = encoder.encode([text])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_a_tokenizer_that_rewrites_its_text_is_refused():
