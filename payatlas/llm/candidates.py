@@ -1,4 +1,4 @@
-"""The inverted index of the Jaccard join, and the blocks in which its candidates meet."""
+"""The inverted index of the Jaccard join, and each set's choice of the lists to probe."""
 
 from collections.abc import Iterable, Iterator
 
@@ -13,75 +13,14 @@ from payatlas.llm.pigeonhole import Partitioning, allocate
 from payatlas.llm.shingles import shingle_sets
 from payatlas.workspace import checkpoint_as_table
 
-# A block holds about this much text, and at most a thousand texts however short they are.
-BLOCK_BYTES = 2**21
-_BYTES_PER_TEXT = 2**11
 
-
-def candidate_blocks(nodes: DataFrame, shingle_words: int, partitioning: Partitioning) -> DataFrame:
-    """Give each ``node`` that may have partners a ``block`` and a list of blocks, ``others``.
-
-    ``nodes`` has the columns ``node``, ``text`` and ``points``. If two nodes are similar, each
-    lists the other's block, which may be its own.
-    """
-    lookups = checkpoint_as_table(_plan_lookups(nodes, shingle_words, partitioning))
-    large = checkpoint_as_table(
-        lookups.groupBy("anchor")
-        .agg(F.ceil(F.sum(F.col("bytes") + _BYTES_PER_TEXT) / BLOCK_BYTES).alias("parts"))
-        .where("parts > 1")
-    )
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    placed = checkpoint_as_table(
-        lookups.join(large, "anchor", "left").withColumn("block", F.xxhash64("anchor", part))
-    )
-    visits = placed.selectExpr(
-        "node", "block", "stack(2, true, probed, false, listed) AS (probes, lists)"
-    ).withColumn("list", F.explode("lists"))
-    visitors = checkpoint_as_table(
-        visits.select("list", "probes", "block")
-        .distinct()
-        .groupBy("list")
-        .agg(
-            F.expr("collect_list(block) FILTER (WHERE probes) AS probing"),
-            F.expr("collect_list(block) FILTER (WHERE NOT probes) AS holding"),
-        )
-        .where("size(probing) > 0 AND size(holding) > 0")
-    )
-    # Partners find each other from both sides, so a block that only one side finds holds none.
-    found = F.flatten(F.collect_set(F.expr("IF(probes, holding, NULL)")))
-    found_by = F.flatten(F.collect_set(F.expr("IF(probes, NULL, probing)")))
-    return (
-        visits.join(visitors, "list")
-        .groupBy("node", "block")
-        .agg(F.array_intersect(found, found_by).alias("others"))
-    )
-
-
-def _postings(nodes: DataFrame, shingle_words: int, partitioning: Partitioning) -> DataFrame:
-    """Every whole subset, and each one-deletion neighbour that equals somebody's whole subset."""
-
-    def entries(deletions: bool) -> DataFrame:
-        def expand(texts: list[bytes], node: pa.Array) -> dict:
-            found = partitioning.signatures(shingle_sets(texts, shingle_words), deletions)
-            return {
-                "signature": found.hashes,
-                "node": node.to_numpy()[found.owners],
-                "band": found.bands,
-                "segment": found.segments,
-            }
-
-        schema = "signature long, node long, band long, segment long"
-        return expand_texts(nodes, expand, schema, "node").withColumn("whole", F.lit(not deletions))
-
-    subsets = checkpoint_as_table(entries(False).select("signature").distinct())
-    return entries(False).unionByName(entries(True).join(subsets, "signature", "semi"))
-
-
-def _plan_lookups(nodes: DataFrame, shingle_words: int, partitioning: Partitioning) -> DataFrame:
+def plan_lookups(nodes: DataFrame, shingle_words: int, partitioning: Partitioning) -> DataFrame:
     """For each node that has to probe: the lists it probes, those it is in, and an ``anchor``.
 
-    A list is named by a hash of its members, so the many lists of one pair of near copies become
-    one. The anchor is the lowest node in the probed lists, which near copies tend to share.
+    ``nodes`` has the columns ``node``, ``text`` and ``points``. Of two similar nodes, each probes a
+    list that the other is in. A list is named by a hash of its members, so the many lists of one
+    pair of near copies become one. The anchor is the lowest node in the probed lists, which near
+    copies tend to share.
     """
     postings = checkpoint_as_table(_postings(nodes, shingle_words, partitioning))
     lists = checkpoint_as_table(
@@ -120,6 +59,26 @@ def _plan_lookups(nodes: DataFrame, shingle_words: int, partitioning: Partitioni
     )
 
 
+def _postings(nodes: DataFrame, shingle_words: int, partitioning: Partitioning) -> DataFrame:
+    """Every whole subset, and each one-deletion neighbour that equals somebody's whole subset."""
+
+    def entries(deletions: bool) -> DataFrame:
+        def expand(texts: list[bytes], node: pa.Array) -> dict:
+            found = partitioning.signatures(shingle_sets(texts, shingle_words), deletions)
+            return {
+                "signature": found.hashes,
+                "node": node.to_numpy()[found.owners],
+                "band": found.bands,
+                "segment": found.segments,
+            }
+
+        schema = "signature long, node long, band long, segment long"
+        return expand_texts(nodes, expand, schema, "node").withColumn("whole", F.lit(not deletions))
+
+    subsets = checkpoint_as_table(entries(False).select("signature").distinct())
+    return entries(False).unionByName(entries(True).join(subsets, "signature", "semi"))
+
+
 def _choose_lists(entries: dict, points: int, partitioning: Partitioning) -> dict | None:
     """Allocate one node's points in each of its bands. Segments without an entry cost nothing."""
     whole, n_whole, n_deleted = entries["whole"], entries["n_whole"], entries["n_deleted"]

@@ -3,9 +3,7 @@
 1. Equal sets become one, so copies add no work however many there are.
 2. A set that can spend all its points on subsets nobody shares has no partner. Most sets end here.
 3. The others index their subsets and one-deletion neighbours, and probe the shortest lists.
-4. Sets that probe the same lists form blocks of bounded size. Candidates meet in tiles of two
-   blocks and are verified there on their words, so pairs never become rows.
-5. Each tile returns a spanning forest and link counts, and the forests give the components.
+4. Candidates are verified on their words, in ``tiles``, and the links give the components.
 
 Wherever a key may be hot, it is aggregated first and joined from a stored table, which lets
 adaptive execution split the join.
@@ -19,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.llm.batches import expand_texts, utf8
-from payatlas.llm.candidates import candidate_blocks
+from payatlas.llm.candidates import plan_lookups
 from payatlas.llm.pigeonhole import Partitioning
-from payatlas.llm.shingles import exact_overlaps, shingle_sets
-from payatlas.operators.components import connected_components
+from payatlas.llm.shingles import shingle_sets
+from payatlas.llm.tiles import link_nodes
 from payatlas.operators.joins import join_evenly, measure
 from payatlas.workspace import checkpoint_as_table
 
@@ -30,7 +28,9 @@ _ROW = ["doc_id", "text_hash"]
 _SET = ["set_key", "set_check"]
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text's set holds its distinct
@@ -39,22 +39,26 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     id that links lead to, and ``n_links`` the number of other rows linked directly. Any threshold
     gives exact results, but below about 0.6 the filter stops saving work.
 
+    Counting links means comparing every two different near copies. Without ``count_links`` there is
+    no ``n_links``, the components are the same, and a flood of near copies takes linear time.
+
     Null and wordless texts link with nothing. Every row is a document of its own, so repeated rows
     link with each other; a null id names a component only if it has no other. Other columns are
     ignored, and no rows give no rows. ``docs`` is read three times and must not change.
     """
-    labelled = _label_rows(docs, shingle_words, threshold)
-    return labelled.selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id", "n_links")
+    labelled = _label_rows(docs, shingle_words, threshold, count_links)
+    result = labelled.selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """One unchanged row of each component of ``jaccard_join``: that with the smallest id."""
+    labelled = _label_rows(docs, shingle_words, threshold, count_links=False)
     leads = F.expr("doc_id <=> leader.doc_id AND text_hash = leader.text_hash")
     surplus = measure(
-        _label_rows(docs, shingle_words, threshold)
-        .where("n_links > 0")
+        labelled.where("n_links > 0")
         .groupBy(*_ROW, leads.alias("leads"))
         .count()
         .where("NOT leads OR count > 1")
@@ -69,8 +73,13 @@ def _row_identity() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
 
 
-def _label_rows(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Each row's identity, set size and number of links, and the ``leader`` of its component."""
+def _label_rows(
+    docs: DataFrame, shingle_words: int, threshold: float, count_links: bool
+) -> DataFrame:
+    """Each row's identity and set size, the ``leader`` of its component, and ``n_links``.
+
+    Without ``count_links``, that number only tells whether the row has any link.
+    """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive and threshold in (0, 1]")
     partitioning = Partitioning(Fraction(threshold).limit_denominator(10**6))
@@ -88,10 +97,10 @@ def _label_rows(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
         .dropDuplicates(_SET)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    blocks = candidate_blocks(nodes, shingle_words, partitioning)
-    forests = checkpoint_as_table(_verify(nodes, blocks, shingle_words, partitioning.threshold))
+    lookups = checkpoint_as_table(plan_lookups(nodes, shingle_words, partitioning))
+    linked = link_nodes(nodes, lookups, shingle_words, partitioning.threshold, count_links)
     linked_sets = checkpoint_as_table(
-        sets.join(_components(nodes, forests), _SET, "left")
+        sets.join(_with_leaders(nodes, *linked), _SET, "left")
         .selectExpr(
             *_SET, "coalesce(leader, first) AS leader", "copies - 1 + coalesce(links, 0) AS n_links"
         )
@@ -154,53 +163,8 @@ def _crowded(
     )
 
 
-def _verify(
-    nodes: DataFrame, blocks: DataFrame, shingle_words: int, threshold: Fraction
-) -> DataFrame:
-    """Per tile and linked node: the ``root`` of its tree there, and the rows it links with."""
-
-    def verify(tile: pa.Table) -> pa.Table:
-        node, block, low, high, copies = (column.to_numpy() for column in tile.columns[:-1])
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        common, union = exact_overlaps(tile["text"].to_pylist(), shingle_words, left, right)
-        rows, columns = np.nonzero(common * threshold.denominator >= union * threshold.numerator)
-        a, b = left[rows], right[columns]
-        if low[0] == high[0]:
-            a, b = a[a < b], b[a < b]
-        a, b = np.append(a, b), np.append(b, a)
-        links = np.bincount(a, copies[b], len(node)).astype(np.int64)
-        forest = pa.table({"node": node, "root": node[_roots(len(node), a, b)], "links": links})
-        return forest.filter(links > 0)
-
-    return (
-        blocks.join(nodes.select("node", "copies", "text"), "node")
-        .withColumn("other", F.explode("others"))
-        .selectExpr(
-            "node",
-            "block",
-            "least(block, other) AS low",
-            "greatest(block, other) AS high",
-            "copies",
-            "text",
-        )
-        .groupBy("low", "high")
-        .applyInArrow(verify, "node long, root long, links long")
-    )
-
-
-def _roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The lowest index in each node's component; every edge is given in both directions."""
-    roots = np.arange(n_nodes)
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, roots[a], roots[b])
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
-def _components(nodes: DataFrame, forests: DataFrame) -> DataFrame:
+def _with_leaders(nodes: DataFrame, forests: DataFrame, components: DataFrame) -> DataFrame:
     """For each set with links to other sets, their number and the first row of its component."""
-    components = connected_components(forests.selectExpr("node AS a", "root AS b"))
     members = checkpoint_as_table(
         forests.groupBy("node")
         .agg(F.sum("links").alias("links"))

@@ -39,7 +39,7 @@ def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies: three-word shingles, Jaccard similarity from 0.9."""
-    return jaccard_join(read_corpus_table(spark, sf_dir, "documents"), 3, 0.9)
+    return jaccard_join(read_corpus_table(spark, sf_dir, "documents"), 3, 0.9, count_links=False)
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from payatlas.llm import tiles
 from payatlas.llm.jaccard import drop_near_duplicates, jaccard_join
 from payatlas.llm.pigeonhole import Partitioning, allocate
 from payatlas.llm.shingles import exact_overlaps, shingle_sets
@@ -42,12 +43,38 @@ def hard_corpus(seed):
 
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (1, 50)])
 def test_join_equals_brute_force(spark, monkeypatch, size, percent):
-    monkeypatch.setattr("payatlas.llm.candidates.BLOCK_BYTES", 50_000)
+    monkeypatch.setattr("payatlas.llm.tiles.PART_BYTES", 50_000)
     rows = hard_corpus(size)
     joined = jaccard_join(documents(spark, rows), size, percent / 100)
     assert sorted(map(tuple, joined.collect())) == all_pairs_components(rows, size, percent)
 
 
+def test_components_are_the_same_without_counting_links(spark, monkeypatch):
+    monkeypatch.setattr("payatlas.llm.tiles.PART_BYTES", 12_000)
+    monkeypatch.setattr("payatlas.llm.tiles.FEW_PARTS", 2)
+    rows = hard_corpus(7)
+    joined = jaccard_join(documents(spark, rows), 3, 0.9, count_links=False)
+    expected = [row[:3] for row in all_pairs_components(rows, 3, 90)]
+    assert sorted(map(tuple, joined.collect())) == expected
+
+
+def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(8)
+    centre = prose(rng, 200)
+    rows = [(i, f"{edited(rng, centre, 1)} copy{i}") for i in range(1_500)]
+    monkeypatch.setattr("payatlas.llm.tiles.PART_BYTES", 75_000)
+    visits, verify = [], tiles._verify
+
+    def verify_and_count(*arguments):
+        visits.append(verify(*arguments).count())
+        return verify(*arguments)
+
+    monkeypatch.setattr(tiles, "_verify", verify_and_count)
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()] == [0]
+    # There are sixty parts, so comparing all pairs would take each text to sixty tiles.
+    assert sum(visits) < 6 * len(rows)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rng = random.Random(3)
     base, other, long = prose(rng, 11), prose(rng, 10), prose(rng, 60_000)
