@@ -9,11 +9,13 @@ Wherever a key may be hot, it is aggregated first and joined from a stored table
 adaptive execution split the join.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.llm.batches import expand_texts, utf8
@@ -26,6 +28,7 @@ from payatlas.workspace import checkpoint_as_table
 
 _ROW = ["doc_id", "text_hash"]
 _SET = ["set_key", "set_check"]
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def jaccard_join(
@@ -46,7 +49,8 @@ def jaccard_join(
     link with each other; a null id names a component only if it has no other. Other columns are
     ignored, and no rows give no rows. ``docs`` is read three times and must not change.
     """
-    labelled = _label_rows(docs, shingle_words, threshold, count_links)
+    with _freeing_shuffles(docs.sparkSession):
+        labelled = _label_rows(docs, shingle_words, threshold, count_links)
     result = labelled.selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id", "n_links")
     return result if count_links else result.drop("n_links")
 
@@ -55,7 +59,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """One unchanged row of each component of ``jaccard_join``: that with the smallest id."""
-    labelled = _label_rows(docs, shingle_words, threshold, count_links=False)
+    with _freeing_shuffles(docs.sparkSession):
+        labelled = _label_rows(docs, shingle_words, threshold, count_links=False)
     leads = F.expr("doc_id <=> leader.doc_id AND text_hash = leader.text_hash")
     surplus = measure(
         labelled.where("n_links > 0")
@@ -69,6 +74,17 @@ def drop_near_duplicates(
     return single.union(repeated).select("row.*")
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Every step is stored, so Spark may free its shuffle at once, not at some later collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _row_identity() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
 
