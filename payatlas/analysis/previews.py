@@ -18,6 +18,7 @@ TITLE_SKETCH_LOG_SIZE = 14
 AMOUNT_SKETCH_SIZE = 800
 # With this many counters, a title's count is never off by more than 0.035% of the records.
 TITLE_COUNTERS = 10_000
+MERGE_GROUPS = 1024
 
 
 def approx_country_fences(records: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -68,9 +69,17 @@ def approx_frequent_titles(records: DataFrame, min_share: float = 0.005) -> Data
     cut = min_share - 3.5 / TITLE_COUNTERS
     if cut < min_share / 2:
         raise ValueError(f"A share of {min_share} is too small for {TITLE_COUNTERS} counters")
-    top = F.expr(f"approx_top_k(job_title, {math.ceil(2 / cut)}, {TITLE_COUNTERS})")
+    merged = f"approx_top_k_combine(sketch, {TITLE_COUNTERS})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / cut)})")
+    # The tasks' sketches are merged in two steps, so that no single task has to take them all.
     return (
-        records.agg(top.alias("top"), F.count("job_title").alias("total"))
+        records.where("job_title IS NOT NULL")
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(job_title, {TITLE_COUNTERS}) AS sketch"),
+            F.count("*").alias("total"),
+        )
+        .agg(top.alias("top"), F.sum("total").alias("total"))
         .select(F.inline("top"), "total")
         .where(F.col("count") >= cut * F.col("total"))
         .selectExpr("item AS job_title", "count AS n_estimate")

@@ -13,6 +13,7 @@ from payatlas.operators.outliers import MIN_TRIM_COUNT, QUARTILES, fences_from_q
 from payatlas.operators.quantiles import exact_quantiles
 from payatlas.plans.cleaning import amount_counts, country_fences, selected_records, with_amount
 from payatlas.schema import AMOUNT, ANSWER_TYPES
+from payatlas.workspace import checkpoint_as_table
 
 PEER_GROUP = ("country", "work_year", "experience_level", "job_title")
 
@@ -68,7 +69,8 @@ def peer_group_outliers(salaries: DataFrame) -> DataFrame:
 
     ``country_outlier`` tells whether the ordinary trim catches them as well.
     """
-    records = with_amount(selected_records(salaries))
+    paid = with_amount(selected_records(salaries))
+    records = checkpoint_as_table(paid.select("row_id", *PEER_GROUP, AMOUNT))
     peer_fences = (
         exact_quantiles(records, PEER_GROUP, AMOUNT, QUARTILES, min_count=MIN_TRIM_COUNT)
         .withColumns(fences_from_quartiles())
@@ -77,7 +79,8 @@ def peer_group_outliers(salaries: DataFrame) -> DataFrame:
     outliers = join_lookup(records, peer_fences, PEER_GROUP, frequency="n_peers").where(
         f"{AMOUNT} NOT BETWEEN lo AND hi"
     )
-    national = country_fences(records).selectExpr("country", "lo AS country_lo", "hi AS country_hi")
+    fences = country_fences(amount_counts(records), "n_rows")
+    national = fences.selectExpr("country", "lo AS country_lo", "hi AS country_hi")
     return join_lookup(outliers, national, ["country"]).selectExpr(
         "row_id",
         AMOUNT,
