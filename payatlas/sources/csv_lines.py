@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from payatlas.operators.ordering import number_rows
 from payatlas.sources.folders import path_within
 
-_NUMBERED = r"/(?:file_id=(-?[0-9]+)(?=/[^/]+$)|(0|[1-9][0-9]{0,17})\.csv$)"
+_PIECE_FOLDER = r"file_id=(?=-?[0-9]+/[^/]+$)"
+_NUMBERED_FILE = r"(?=(?:0|[1-9][0-9]{0,17})\.csv$)"
+_NUMBER = rf"(?:^|/)(?:{_PIECE_FOLDER}|{_NUMBERED_FILE})(-?[0-9]+)"
 
 
 def read_lines(spark: SparkSession, folder: str, from_id: int | None = None) -> DataFrame:
@@ -61,10 +63,10 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 def _file_id(files: DataFrame, folder: str) -> Column:
     """The id of each row's delivery. Raises if two deliveries have the same number."""
     owners = {}
-    for match in filter(None, (re.search(_NUMBERED, path) for path in files.inputFiles())):
-        number, delivery = int(match[1] or match[2]), match.string[: match.end()]
-        if owners.setdefault(number, delivery) != delivery:
-            raise ValueError(f"{owners[number]} and {delivery} both claim the number {number}")
-    digits = (F.regexp_extract("_metadata.file_path", _NUMBERED, group) for group in (1, 2))
+    for match in filter(None, (re.search(_NUMBER, path) for path in files.inputFiles())):
+        other = owners.setdefault(int(match[1]), match)
+        if other.string[: other.end()] != match.string[: match.end()]:
+            raise ValueError(f"{other.string} and {match.string} both claim the number {match[1]}")
+    number = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), _NUMBER, 1)
     by_path = F.xxhash64(path_within(files.sparkSession, folder))
-    return F.coalesce(*(number.try_cast("bigint") for number in digits), by_path)
+    return F.coalesce(number.try_cast("bigint"), by_path)
