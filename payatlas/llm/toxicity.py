@@ -23,6 +23,8 @@ from payatlas.workspace import checkpoint_as_table
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Both in words.
 LONGEST_SENTENCE, NEARBY = 64, 100
+# The log-odds of a sentence without a suspect word, so low that length alone condemns no text.
+HARMLESS = -25.0
 
 _SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
 _SIEVE_SHIFT = np.uint64(64 - 16)
@@ -111,30 +113,33 @@ def fit_noisy_or(
     importance: np.ndarray,
     evidence: float = 7.0,
     penalty: float = 0.5,
+    leak: float = 0.005,
     steps: int = 400,
 ) -> ToxicityModel:
     """Maximise the labels' weighted likelihood under an L1 ``penalty``, with the Adam method.
 
     Weights are not negative, so harmless words around an insult cannot hide it. Only features
-    that ``_suspect_features`` finds get one.
+    that ``_suspect_features`` finds get one. The noisy-or has a small ``leak``, for toxic labels
+    that no sentence explains.
     """
-    floor = -30.0
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), floor)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), HARMLESS)
     features, strengths = _suspect_features(texts, is_toxic, evidence)
     feature, sentence, document = _occurrences(texts, features)
+    suspects, sentence = np.unique(sentence, return_inverse=True)
+    document = document[suspects]
 
     # The last two parameters are for company and the bias. Better attested features cost less.
     penalties = np.append(penalty * (evidence / strengths) ** 2, [0, 0])
-    lowest = np.append(np.zeros(len(features)), [0, floor])
+    lowest = np.append(np.zeros(len(features)), [0, HARMLESS])
     # Weights start high, because a sentence that scores near zero has almost no gradient.
     parameters = np.append(np.full(len(features), 5.0), [0, -8.0])
     momentum = scale = np.zeros_like(parameters)
     for step in range(1, steps + 1):
         logits = parameters[-1] + np.bincount(sentence, parameters[feature], len(document))
         hazards = np.logaddexp(0, logits)
-        chance = -np.expm1(-np.bincount(document, hazards, len(texts)))
-        pull = importance * (1 - is_toxic / np.maximum(chance, 1e-300))
+        chance = -np.expm1(-leak - np.bincount(document, hazards, len(texts)))
+        pull = importance * (1 - is_toxic / chance)
         slopes = pull[document] * -np.expm1(-hazards)
         by_feature = np.bincount(feature, slopes[sentence], len(features) + 1)
         gradient = np.append(by_feature, slopes.sum()) + penalties
@@ -190,6 +195,7 @@ def _score(texts: Sequence[bytes], model: ToxicityModel) -> pa.StructArray:
     document = owners_of(np.diff(starts.searchsorted(words.firsts)))
     feature, sentence = _find(model.features, words, starts)
     logits = model.bias + np.bincount(sentence, model.weights[feature], len(document))
+    logits[np.bincount(sentence, minlength=len(document)) == 0] = HARMLESS
     hazards = np.logaddexp(0, logits)
     bad = np.flatnonzero(logits >= 0)
     offending = struct_array(

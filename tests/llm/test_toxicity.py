@@ -63,6 +63,10 @@ def test_one_insult_counts_at_the_end_of_a_long_text_without_stops(spark, model)
     assert drop_toxic(docs, model).collect() == docs.where("doc_id = 1").collect()
 
 
+def test_length_alone_makes_no_text_toxic(spark, model):
+    assert score_toxicity(documents(spark, [(1, "Fine. " * 500_000)]), model).first().score < 0.001
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     rows = [*enumerate(ODD_TEXTS), (4, "One"), (None, "w1")]
     docs = with_clashing(documents(spark, rows), "score", "_result")
