@@ -43,7 +43,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     the marker merely comes in two rows. ``split`` and ``position`` give the order within a file,
     whose first row stands for whatever precedes the first record, usually nothing.
 
-    A ``.gz`` file is read decompressed, as far as its stream is sound, and has no ``file_size``.
+    A ``.gz`` file is read decompressed and has no ``file_size``. Where a file cannot be read on,
+    its rows end there without an error, so an audit reports the rest as missing.
     """
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     return reader.text(folder, lineSep=RECORD_START).select(
