@@ -6,6 +6,9 @@ unchanged. Null and empty texts pass all three and are packed as a lone end id,
 any word are reduced to one, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payatlas.llm.decontamination import drop_contaminated
@@ -13,6 +16,7 @@ from payatlas.llm.inputs import read_corpus_table, read_training_labels
 from payatlas.llm.jaccard import drop_near_duplicates
 from payatlas.llm.packing import pack_documents, unpack_pieces
 from payatlas.llm.toxicity import drop_toxic, train_toxicity
+from payatlas.session import build_session
 from payatlas.workspace import checkpoint_as_table
 
 
@@ -51,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
