@@ -33,7 +33,9 @@ def corpus_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, corpus_dir, monkeypatch):
+def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(
+    spark, corpus_dir, monkeypatch, tmp_path
+):
     stored = []
 
     def store(df):
@@ -41,7 +43,8 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, corpus_d
         return stored[-1]
 
     monkeypatch.setattr(corpus_pipeline, "checkpoint_as_table", store)
-    pieces = corpus_pipeline.run(spark, corpus_dir)
+    corpus_pipeline.main([corpus_dir, str(tmp_path / "pieces")])
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
 
     left = [[5, *COPIES, *LEAKS], [*LEAKS], []]
     for docs, more in zip(stored[:-1], left, strict=True):
