@@ -41,9 +41,9 @@ def by_facet(df: DataFrame, facets: Sequence[str], keep: Sequence[str] = ()) ->
     return as_text.unpivot(list(keep), list(facets), "facet", "facet_value")
 
 
-def facet_values(df: DataFrame, facets: Sequence[str]) -> DataFrame:
-    """The distinct non-null values of all facets, from one scan."""
-    return by_facet(df, facets).where("facet_value IS NOT NULL").distinct()
+def facet_values(df: DataFrame, facets: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each group's distinct non-null values of all facets, from one scan."""
+    return by_facet(df, facets, by).where("facet_value IS NOT NULL").distinct()
 
 
 def facet_counts(df: DataFrame, choices: Choices) -> DataFrame:

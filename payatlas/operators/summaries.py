@@ -1,14 +1,15 @@
 """Counts, shares and histograms."""
 
-import itertools
-import math
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from payatlas.workspace import checkpoint_with
+from payatlas.functions.conditions import first_match
+from payatlas.functions.numbers import exact
+from payatlas.operators.joins import join_lookup
+from payatlas.workspace import checkpoint, checkpoint_with
 
 
 def count_by(df: DataFrame, keys: Sequence[Column | str], name: str = "n_rows") -> DataFrame:
@@ -16,42 +17,79 @@ def count_by(df: DataFrame, keys: Sequence[Column | str], name: str = "n_rows")
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def with_share(counts: DataFrame, count: str) -> DataFrame:
-    """Add ``share``, each row's part of the total of ``count``."""
-    counts, sums = checkpoint_with(counts, total=F.sum(count))
-    return counts.withColumn("share", F.try_divide(count, F.lit(sums["total"]).cast("double")))
+def with_totals(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Store ``df`` and add its group's aggregates to each row, without a window over the group."""
+    if by:
+        stored = checkpoint(df)
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        totals = stored.groupBy(*by).agg(*named, F.count("*").alias("_members"))
+        return join_lookup(stored, totals, by, frequency="_members").drop("_members")
+    stored, found = checkpoint_with(df, **aggregates)
+    types = (field.dataType for field in df.agg(*aggregates.values()).schema)
+    return stored.withColumns(
+        {name: F.lit(found[name]).cast(kind) for name, kind in zip(aggregates, types, strict=True)}
+    )
 
 
-def bin_width(smallest: float, largest: float, max_bins: int) -> Fraction:
-    """The least of 1, 2 or 5 times a power of ten that covers the range in ``max_bins`` steps."""
-    span = Fraction(largest) - Fraction(smallest) or abs(Fraction(smallest)) or Fraction(1)
-    needed = span / max_bins
-    powers = itertools.count(math.floor(math.log10(needed)) - 1)
-    widths = (digit * Fraction(10) ** power for power in powers for digit in (1, 2, 5))
-    return next(width for width in widths if width >= needed)
+def with_share(counts: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``share``, each row's part of its group's total of ``count``."""
+    totalled = with_totals(counts, by, _total=F.sum(count).cast("double"))
+    return totalled.withColumn("share", F.try_divide(count, "_total")).drop("_total")
 
 
-def histogram(df: DataFrame, value: str, max_bins: int = 40) -> DataFrame:
-    """``bin_start``, ``bin_end`` and ``n`` of the non-empty bins of the non-null values.
+def with_bin_width(ranges: DataFrame, max_bins: int) -> DataFrame:
+    """Add the least of 1, 2 or 5 times a power of ten that covers a range in ``max_bins`` steps.
 
-    Edges are multiples of ``bin_width``, which can add one bin to ``max_bins``. A bin includes
-    its start; only the last also includes its end.
+    The range is from ``smallest`` to ``largest``. The width is a fraction of two whole numbers,
+    ``numerator`` and ``denominator``.
     """
-    counts, extent = checkpoint_with(
-        count_by(df.where(F.isnotnull(value)), [value], "_rows"),
-        smallest=F.min(value),
-        largest=F.max(value),
+    smallest, largest = F.col("smallest"), F.col("largest")
+    if isinstance(ranges.schema["smallest"].dataType, IntegralType):
+        smallest, largest = exact(smallest), exact(largest)
+    spans = [(largest - smallest, largest > smallest), (F.abs(smallest), smallest != 0)]
+    power = F.floor(F.log10(F.col("_span") / max_bins))
+    scales = {
+        "_unit": F.pow(10.0, F.greatest(power, F.lit(0))),
+        "denominator": F.pow(10.0, F.greatest(-power, F.lit(0))),
+    }
+    unit, needed = F.col("_unit"), F.col("_span") * F.col("denominator")
+    widths = ((digit * unit, needed <= max_bins * digit * unit) for digit in (1, 2, 5))
+    return (
+        ranges.withColumn("_span", first_match(spans, 1).cast("double"))
+        .withColumns(scales)
+        .withColumn("numerator", first_match(widths, 10 * unit))
+        .drop("_span", "_unit")
     )
-    smallest, largest = extent["smallest"] or 0, extent["largest"] or 0
-    width = bin_width(smallest, largest, max_bins)
-    first = math.floor(Fraction(smallest) / width)
-    bins = max(math.ceil(Fraction(largest) / width) - first, 1)
+
+
+def histogram(df: DataFrame, value: str, max_bins: int = 40, by: Sequence[str] = ()) -> DataFrame:
+    """``bin_start``, ``bin_end`` and ``n`` of the non-empty bins of each group's non-null values.
+
+    Edges are multiples of the group's own bin width, which can add one bin to ``max_bins``. A bin
+    includes its start; only the last also includes its end.
+    """
+    counts = count_by(df.where(F.isnotnull(value)), [*by, F.col(value).alias("_value")], "_count")
+    ranges = with_totals(counts, by, smallest=F.min("_value"), largest=F.max("_value"))
+    numerator, denominator, edge = F.col("numerator"), F.col("denominator"), F.col("_edge")
 
     # Scaling by whole numbers keeps values on an edge exact, which dividing by 0.05 would not.
-    numerator, denominator = float(width.numerator), float(width.denominator)
-    steps = (F.col(value) * denominator - first * numerator) / numerator
-    edge = F.greatest(F.least(F.floor(steps), F.lit(bins - 1)), F.lit(0)) + float(first)
-    return counts.groupBy(
-        (edge * numerator / denominator).alias("bin_start"),
-        ((edge + 1) * numerator / denominator).alias("bin_end"),
-    ).agg(F.sum("_rows").alias("n"))
+    def steps(name: str) -> Column:
+        return F.col(name) * denominator / numerator
+
+    last = F.greatest(-_floor(-steps("largest")) - 1, _floor(steps("smallest")))
+    return (
+        with_bin_width(ranges, max_bins)
+        .withColumn("_edge", F.least(_floor(steps("_value")), last))
+        .groupBy(
+            *by,
+            (edge * numerator / denominator).alias("bin_start"),
+            ((edge + 1) * numerator / denominator).alias("bin_end"),
+        )
+        .agg(F.sum("_count").alias("n"))
+    )
+
+
+def _floor(number: Column) -> Column:
+    """The floor as a double. Spark's own stops at 64 bits."""
+    nearest = F.rint(number)
+    return nearest - (nearest > number).cast("double")

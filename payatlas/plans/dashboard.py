@@ -14,14 +14,13 @@ A load from CSV files adds::
     refused/            the files that were left out, with the required columns that they lack
 """
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payatlas.concurrency import Jobs, run_together
 from payatlas.literals import literal_table
 from payatlas.operators.facets import facet_filter
 from payatlas.operators.rows import union_groups
@@ -37,9 +36,8 @@ from payatlas.sources.tables import write_table
 
 Reports = dict[str, DataFrame]
 
-# The reports over the selected records. The map, which ignores the country filter, comes on top.
+# The charts over the selected records. The headline figures and the map come on top.
 _REPORTS = {
-    "kpi": kpis.headline_kpis,
     "year": reports.mean_by_year,
     "experience": reports.mean_by_experience,
     "company_size": reports.mean_by_company_size,
@@ -76,7 +74,7 @@ def refresh_dashboard(
     The company size and work mode reports are skipped if ``salaries`` lacks their column.
     The filter options do not depend on the selection, so they are written only on request.
     """
-    _write_contents(salaries.sparkSession, output_folder, [])
+    mark_unfinished(salaries.sparkSession, output_folder)
     options = {"options": partial(_write_options, complete_records(salaries), output_folder)}
     other_outputs = options if with_options else {}
     return _publish(salaries, country_codes, output_folder, selection, other_outputs)
@@ -93,7 +91,7 @@ def load_dashboard(
     lines = read_lines(spark, input_folder)
     headers = file_headers(lines)
     loaded = load_records(lines, headers).drop("file_id", *absent_columns(headers))
-    _write_contents(spark, output_folder, [])
+    mark_unfinished(spark, output_folder)
     records = write_table(loaded, output_folder, "records")
 
     def write_refused() -> DataFrame:
@@ -113,13 +111,17 @@ def read_dashboard(spark: SparkSession, output_folder: str) -> Reports:
     return {name: spark.read.parquet(f"{output_folder}/reports/{name}") for name in names}
 
 
-def dashboard_figures(stored: Reports) -> DataFrame:
+def dashboard_figures(stored: Reports, scope: Sequence[str] = ()) -> DataFrame:
     """The numbers on the page before any drill-down, as ``report``, ``item`` and ``figure``."""
-    charts = {**stored, "kpi": stored["kpi"].unpivot([], list(kpis.FIGURES), "name", "number")}
+    headline = stored["kpi"].unpivot(list(scope), list(kpis.FIGURES), "name", "number")
+    charts = {**stored, "kpi": headline}
     return union_groups(
         *(
             charts[name].selectExpr(
-                f"'{name}' AS report", f"string({item}) AS item", f"double({figure}) AS figure"
+                *scope,
+                f"'{name}' AS report",
+                f"string({item}) AS item",
+                f"double({figure}) AS figure",
             )
             for name, (item, figure) in _AXES.items()
             if name in charts
@@ -127,33 +129,58 @@ def dashboard_figures(stored: Reports) -> DataFrame:
     )
 
 
-def _publish(
-    salaries: DataFrame,
+def mark_unfinished(spark: SparkSession, output_folder: str) -> None:
+    """Make ``read_dashboard`` refuse the folder until ``write_reports`` has run to its end."""
+    _write_contents(spark, output_folder, [])
+
+
+def write_reports(
+    clean: DataFrame,
+    worldwide: DataFrame,
     country_codes: DataFrame,
     output_folder: str,
-    selection: Selection,
-    other_outputs: Mapping[str, Callable[[], DataFrame]],
+    other_outputs: Jobs,
+    scopes: DataFrame | None = None,
 ) -> Reports:
-    spark = salaries.sparkSession
-    # Fences are per country, so the country filter can follow the cleaning, and one cleaning
-    # serves both the map and the other reports.
-    worldwide = write_table(reports.clean_for_map(salaries, selection), output_folder, "clean")
-    clean = facet_filter(worldwide, {"country": selection.countries})
+    """Write all reports and ``other_outputs`` side by side, and return the stored tables.
 
+    ``worldwide`` is ``clean`` before the country filter. With ``scopes``, each of its rows gets
+    its own figures in every report.
+    """
+    spark, scope = clean.sparkSession, [] if scopes is None else scopes.columns
     skipped = [name for name, column in _OPTIONAL.items() if column not in clean.columns]
     for name in skipped:
         _empty_earlier_report(clean, output_folder, name)
-    builders = {name: partial(_REPORTS[name], clean) for name in _REPORTS if name not in skipped}
-    builders["map"] = partial(reports.mean_by_country, worldwide, country_codes)
+    charts = [name for name in _REPORTS if name not in skipped]
+    builders = {
+        "kpi": partial(kpis.headline_kpis, clean, scopes),
+        **{name: partial(_REPORTS[name], clean, scope=scope) for name in charts},
+        "map": partial(reports.mean_by_country, worldwide, country_codes, scope),
+    }
 
     def write_report(name: str) -> DataFrame:
         return write_table(builders[name](), output_folder, f"reports/{name}")
 
     outputs = {name: partial(write_report, name) for name in builders}
-    outputs["export"] = partial(export_records, clean, output_folder)
-    stored = _run_together(spark, {**outputs, **other_outputs})
+    stored = run_together(spark, {**outputs, **other_outputs})
     _write_contents(spark, output_folder, list(builders))
-    return {name: stored[name] for name in builders}
+    return stored
+
+
+def _publish(
+    salaries: DataFrame,
+    country_codes: DataFrame,
+    output_folder: str,
+    selection: Selection,
+    other_outputs: Jobs,
+) -> Reports:
+    # Fences are per country, so the country filter can follow the cleaning, and one cleaning
+    # serves both the map and the other reports.
+    worldwide = write_table(reports.clean_for_map(salaries, selection), output_folder, "clean")
+    clean = facet_filter(worldwide, {"country": selection.countries})
+    others = {"export": partial(export_records, clean, output_folder), **other_outputs}
+    stored = write_reports(clean, worldwide, country_codes, output_folder, others)
+    return {name: report for name, report in stored.items() if name not in others}
 
 
 def _write_options(records: DataFrame, output_folder: str) -> DataFrame:
@@ -168,14 +195,6 @@ def _empty_earlier_report(clean: DataFrame, output_folder: str, name: str) -> No
         write_table(_REPORTS[name](blank), output_folder, f"reports/{name}")
 
 
-def _run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], DataFrame]]) -> Reports:
-    """Submit independent jobs at once, so that their small last stages leave no cores idle."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        in_session = inheritable_thread_target(spark)
-        futures = {name: pool.submit(in_session(job)) for name, job in jobs.items()}
-        return {name: future.result() for name, future in futures.items()}
-
-
 def _write_contents(spark: SparkSession, output_folder: str, names: list[str]) -> None:
     contents = literal_table(spark, [(names,)], "reports array<string>")
     write_table(contents, output_folder, "contents")

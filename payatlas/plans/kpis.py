@@ -61,10 +61,10 @@ def headline_figures(
     )
 
 
-def headline_kpis(clean: DataFrame) -> DataFrame:
+def headline_kpis(clean: DataFrame, scopes: DataFrame | None = None) -> DataFrame:
     """The seven figures, followed by the four amounts as display text."""
     texts = {name.replace("_usd", "_text"): format_amount(F.col(name)) for name in AMOUNT_FIGURES}
-    return headline_figures(clean).select(*FIGURES).withColumns(texts)
+    return headline_figures(clean, scopes).drop("n_rows").withColumns(texts)
 
 
 def kpi_salary_stats(clean: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The tables behind the charts of the dashboard. Each takes cleaned records."""
+"""The tables behind the charts of the dashboard. Each takes cleaned records.
+
+``scope`` names columns that divide the records into sets, each of which gets a report of its own.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -31,26 +34,28 @@ def mean_by(clean: DataFrame, *keys: Column | str, weight: str | None = None) ->
     return clean.groupBy(*keys).agg((F.expr(weighted) if weight else F.avg(AMOUNT)).alias(MEAN))
 
 
-def mean_by_year(clean: DataFrame) -> DataFrame:
+def mean_by_year(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The mean of each year that occurs, as a number and as display text, oldest first."""
-    means = mean_by(clean, "work_year")
-    return means.withColumn("avg_text", format_amount(F.col(MEAN))).orderBy("work_year")
+    means = mean_by(clean, *scope, "work_year")
+    return means.withColumn("avg_text", format_amount(F.col(MEAN))).orderBy(*scope, "work_year")
 
 
-def mean_by_experience(clean: DataFrame) -> DataFrame:
+def mean_by_experience(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The mean per experience code, with its label."""
-    return _mean_by_code(clean, "experience_level", rules.EXPERIENCE_LABELS)
+    return _mean_by_code(clean, "experience_level", rules.EXPERIENCE_LABELS, scope)
 
 
-def mean_by_company_size(clean: DataFrame) -> DataFrame:
+def mean_by_company_size(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The mean per company size code, with its label."""
-    return _mean_by_code(clean, "company_size", rules.COMPANY_SIZE_LABELS)
+    return _mean_by_code(clean, "company_size", rules.COMPANY_SIZE_LABELS, scope)
 
 
-def clean_for_map(salaries: DataFrame, selection: Selection) -> DataFrame:
+def clean_for_map(
+    salaries: DataFrame, selection: Selection, scope: Sequence[str] = ()
+) -> DataFrame:
     """The cleaned records behind the world map, which obeys every filter but the country one."""
     records = complete_records(salaries)
-    return clean_records(facet_filter_except(records, selection.choices(), "country"))
+    return clean_records(facet_filter_except(records, selection.choices(), "country"), scope)
 
 
 def mean_by_country(
@@ -61,21 +66,21 @@ def mean_by_country(
     return means.select(*scope, "country", "iso_alpha", MEAN)
 
 
-def work_mode_counts(clean: DataFrame) -> DataFrame:
+def work_mode_counts(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The number ``n`` of records per work mode, largest first."""
-    counts = count_by(clean.where("remote_ratio IS NOT NULL"), ["remote_ratio"], "n")
+    counts = count_by(clean.where("remote_ratio IS NOT NULL"), [*scope, "remote_ratio"], "n")
     work_mode = label_codes(F.col("remote_ratio"), rules.WORK_MODE_LABELS).alias("work_mode")
-    return counts.select(work_mode, "n").orderBy(F.desc("n"), "work_mode")
+    return counts.select(*scope, work_mode, "n").orderBy(*scope, F.desc("n"), "work_mode")
 
 
-def work_mode_shares(clean: DataFrame) -> DataFrame:
+def work_mode_shares(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The records per work mode, with their share of all that state one."""
-    return with_share(work_mode_counts(clean), "n")
+    return with_share(work_mode_counts(clean, scope), "n", scope)
 
 
-def salary_histogram(clean: DataFrame) -> DataFrame:
+def salary_histogram(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The number of amounts in each of about forty bins of equal width."""
-    return histogram(clean, AMOUNT, HISTOGRAM_BINS)
+    return histogram(clean, AMOUNT, HISTOGRAM_BINS, scope)
 
 
 def best_paid(
@@ -91,9 +96,11 @@ def best_paid(
     return ranked.select(*per, F.col("place").cast("int"), item, MEAN)
 
 
-def top_categories(clean: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
+def top_categories(
+    clean: DataFrame, k: int = RANKING_LENGTH, scope: Sequence[str] = ()
+) -> DataFrame:
     """The best-paid job categories."""
-    return best_paid(clean, "job_category", k)
+    return best_paid(clean, "job_category", k, per=scope)
 
 
 def category_rows(clean: DataFrame, category: str) -> DataFrame:
@@ -101,10 +108,15 @@ def category_rows(clean: DataFrame, category: str) -> DataFrame:
     return clean.where(F.col("job_category") == category)
 
 
-def top_titles(clean: DataFrame, category: str | None = None, k: int = RANKING_LENGTH) -> DataFrame:
+def top_titles(
+    clean: DataFrame,
+    category: str | None = None,
+    k: int = RANKING_LENGTH,
+    scope: Sequence[str] = (),
+) -> DataFrame:
     """The best-paid titles within one category or, by default, within each."""
     records = clean if category is None else category_rows(clean, category)
-    return best_paid(records, "job_title", k, per=["job_category"])
+    return best_paid(records, "job_title", k, per=[*scope, "job_category"])
 
 
 def category_drilldown(clean: DataFrame, category: str, k: int = RANKING_LENGTH) -> DataFrame:
@@ -120,7 +132,9 @@ def browse_rows(
     return page(search_rows(clean, search) if search else clean, order_by, offset, limit)
 
 
-def _mean_by_code(clean: DataFrame, code: str, labels: Mapping[str, str]) -> DataFrame:
+def _mean_by_code(
+    clean: DataFrame, code: str, labels: Mapping[str, str], scope: Sequence[str]
+) -> DataFrame:
     # Labelling after grouping keeps the code SE apart from a literal "Senior".
-    means = mean_by(clean.where(F.isnotnull(code)), code)
-    return means.select(code, label_codes(F.col(code), labels).alias("label"), MEAN)
+    means = mean_by(clean.where(F.isnotnull(code)), *scope, code)
+    return means.select(*scope, code, label_codes(F.col(code), labels).alias("label"), MEAN)

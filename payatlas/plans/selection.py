@@ -1,6 +1,6 @@
 """The four filters of the dashboard and the options that they offer."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -45,16 +45,19 @@ class Selection:
 EVERYTHING = Selection()
 
 
-def facet_options(records: DataFrame) -> DataFrame:
+def facet_options(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every value that a filter offers, with its ``label`` and ``sort_position``.
 
     Years sort as numbers, countries and titles by code point. Experience levels have no order.
+    ``scope`` names columns that divide the records into sets with lists of their own.
     """
     facet, value = F.col("facet"), F.col("facet_value")
     year = F.when(facet == "work_year", value.try_cast("bigint"))
-    numbered = number_rows(facet_values(records, FACETS), ["facet"], [year, value], "position")
+    values = facet_values(records, FACETS, scope)
+    numbered = number_rows(values, [*scope, "facet"], [year, value], "position")
     is_level = facet == "experience_level"
     return numbered.select(
+        *scope,
         facet,
         value,
         F.when(is_level, label_codes(value, EXPERIENCE_LABELS)).otherwise(value).alias("label"),

@@ -11,7 +11,7 @@ from payatlas.operators.bursts import bursts
 from payatlas.operators.joins import join_lookup, measure
 from payatlas.operators.ordering import last_per_key, number_rows, page, top_k
 from payatlas.operators.rows import exclude_matching, exclude_values, search_rows
-from payatlas.operators.summaries import bin_width, histogram
+from payatlas.operators.summaries import histogram, with_bin_width, with_share
 from tests.support import tuples
 
 
@@ -76,10 +76,26 @@ def test_search_is_literal_and_stays_within_a_column(spark):
         (-100, -100, 5),
         (0, 0, Fraction(1, 20)),
         (3, 7, Fraction(1, 10)),
+        (-(2**63), 2**63 - 1, 5 * 10**17),
     ],
 )
-def test_bin_width(smallest, largest, width):
-    assert bin_width(smallest, largest, 40) == width
+def test_bin_width(spark, smallest, largest, width):
+    ranges = literal_table(spark, [(smallest, largest)], "smallest bigint, largest bigint")
+    found = with_bin_width(ranges, 40).first()
+    assert Fraction(found.numerator) / Fraction(found.denominator) == width
+
+
+def test_each_group_has_its_own_bins_and_shares(spark):
+    rows = [(1, 0), (1, 400), (None, 3), (None, 7), (3, None)]
+    values = literal_table(spark, rows, "key int, value bigint")
+    assert tuples(histogram(values, "value", by=["key"])) == [
+        (None, 3, 3.1, 1),
+        (None, 6.9, 7, 1),
+        (1, 0, 10, 1),
+        (1, 390, 400, 1),
+    ]
+    shares = tuples(with_share(values, "value", ["key"]))
+    assert [row[-1] for row in shares] == [0.3, 0.7, 0, 1, None]
 
 
 @pytest.mark.parametrize(
