@@ -1,4 +1,4 @@
-"""Expressions that take a line of CSV text apart when its layout is not known in advance."""
+"""Expressions that split and join lines of CSV text whose layout is not known in advance."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
 
 
+def join_fields(fields: Column) -> Column:
+    """The line that holds these fields, quoted where they need it. Null is an empty field."""
+    return F.array_join(F.transform(fields, _quote), ",", "")
+
+
 def whole_number(text: Column, data_type: str) -> Column:
     """Signed digits, optionally ending in ``.0``, as ``data_type``; anything else is null."""
     is_number = text.rlike(rf"\A{_DIGITS}(?:\.0)?\z")
@@ -38,6 +43,11 @@ def narrowest_type(text: Column) -> Column:
     return first_match(enumerate(fits), len(fits))
 
 
+def _quote(field: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike(r'[,"\r\n]|\A\x{FEFF}'), quoted).otherwise(field)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

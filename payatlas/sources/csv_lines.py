@@ -20,15 +20,19 @@ from payatlas.sources.folders import path_within
 _PIECE_FOLDER = r"file_id=(?=-?[0-9]+/[^/]+$)"
 _NUMBERED_FILE = r"(?=(?:0|[1-9][0-9]{0,17})\.csv$)"
 _NUMBER = rf"(?:^|/)(?:{_PIECE_FOLDER}|{_NUMBERED_FILE})(-?[0-9]+)"
+_PIECE = r"((?:^|/)file_id=-?[0-9]+)/[^/]+$"
 
 
-def read_lines(spark: SparkSession, folder: str, from_id: int | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, from_id: int | None = None, unique_numbers: bool = True
+) -> DataFrame:
     """The lines of the deliveries in ``folder``. Files with an id under ``from_id`` stay unread.
 
-    Here ``line_no`` only sorts a file's lines. ``number_lines`` turns it into a count.
+    Here ``line_no`` only sorts a file's lines. ``number_lines`` turns it into a count. Without
+    ``unique_numbers``, deliveries that claim the same number get hashes instead of an error.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    file_id = _file_id(text, folder)
+    file_id = _file_id(text, folder, unique_numbers)
     if from_id is not None:
         text = text.where(file_id >= from_id)
     position = F.struct(
@@ -47,6 +51,13 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_file_id(files, folder).alias("file_id"))
 
 
+def delivery_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each delivery or its first piece, by its id without ``unique_numbers``."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    named = files.select(_file_id(files, folder, unique_numbers=False).alias("file_id"), "path")
+    return named.groupBy("file_id").agg(F.min("path").alias("path"))
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Make ``line_no`` count each file's lines from 1 without gaps."""
     numbered = number_rows(lines, ["file_id"], ["line_no"], "position")
@@ -60,13 +71,19 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
-def _file_id(files: DataFrame, folder: str) -> Column:
-    """The id of each row's delivery. Raises if two deliveries have the same number."""
-    owners = {}
+def _file_id(files: DataFrame, folder: str, unique_numbers: bool = True) -> Column:
+    """The id of each row's delivery."""
+    owners, contested = {}, set()
     for match in filter(None, (re.search(_NUMBER, path) for path in files.inputFiles())):
         other = owners.setdefault(int(match[1]), match)
-        if other.string[: other.end()] != match.string[: match.end()]:
+        if other.string[: other.end()] == match.string[: match.end()]:
+            continue
+        if unique_numbers:
             raise ValueError(f"{other.string} and {match.string} both claim the number {match[1]}")
-    number = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), _NUMBER, 1)
-    by_path = F.xxhash64(path_within(files.sparkSession, folder))
-    return F.coalesce(number.try_cast("bigint"), by_path)
+        contested.add(int(match[1]))
+    digits = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), _NUMBER, 1)
+    number = digits.try_cast("bigint")
+    if contested:
+        number = F.when(~number.isin(sorted(contested)), number)
+    delivery = F.regexp_replace(path_within(files.sparkSession, folder), _PIECE, "$1")
+    return F.coalesce(number, F.xxhash64(delivery))

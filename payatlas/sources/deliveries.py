@@ -33,7 +33,7 @@ REQUIRED_COLUMNS = (
 # Without one of these a file loads, but adds nothing to the report on that column.
 OPTIONAL_COLUMNS = ("company_size", "remote_ratio")
 
-_NUMBER_COLUMNS = [name for name, data_type in FILE_TYPES.items() if data_type != "string"]
+NUMBER_COLUMNS = [name for name, data_type in FILE_TYPES.items() if data_type != "string"]
 
 
 def file_headers(lines: DataFrame) -> Lookup:
@@ -84,11 +84,16 @@ def absent_columns(headers: Lookup) -> list[str]:
     return [name for name in dispensable if not files_with[name]]
 
 
-def load_records(lines: DataFrame, headers: Lookup | None = None) -> DataFrame:
-    """The complete, typed records of all files with the required columns, with ``file_id``."""
+def load_records(
+    lines: DataFrame, headers: Lookup | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The complete, typed records of all files with the required columns, with ``file_id``.
+
+    ``keep`` adds columns of the lines or the headers, or all of a line's ``fields`` as text.
+    """
     typed = _typed_lines(lines, headers or file_headers(lines))
     # A header line needs no special care: its year is not a number, so it is incomplete.
-    return typed.where(_loads()).select("file_id", *LOADED_TYPES)
+    return typed.where(_loads()).select("file_id", *LOADED_TYPES, *keep)
 
 
 def check_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
@@ -97,7 +102,7 @@ def check_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     ``reason`` says why the line does not load, and is null if it does.
     """
     typed = _typed_lines(lines.where("line_text <> ''"), headers).where("line_no > header_no")
-    unreadable = {name: F.expr(f"{name} IS NULL AND {name}_text <> ''") for name in _NUMBER_COLUMNS}
+    unreadable = {name: F.expr(f"{name} IS NULL AND {name}_text <> ''") for name in NUMBER_COLUMNS}
     is_ragged = F.size("fields") != F.size("column_names")
     reasons = [
         ("missing_column", F.col("missing_required") != ""),
@@ -169,7 +174,7 @@ def _typed_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     texts = {f"{name}_text": F.get("fields", f"{name}_at") for name in FILE_TYPES}
     values = {
         name: whole_number(F.col(f"{name}_text"), data_type)
-        if name in _NUMBER_COLUMNS
+        if name in NUMBER_COLUMNS
         else F.expr(f"nullif({name}_text, '')")
         for name, data_type in FILE_TYPES.items()
     }
