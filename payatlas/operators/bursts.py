@@ -1,11 +1,18 @@
-"""Runs of events that follow each other closely."""
+"""Runs of events that follow each other closely.
+
+Time is cut into slots of the largest gap. The rows of a slot always belong to the same run, so they
+are combined before the shuffle, and even the busiest key has only one row per slot to sort.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payatlas.operators.joins import join_lookup
+from payatlas.operators.rows import union_padded
+
 
 def bursts(
     df: DataFrame, keys: Sequence[str], time: str, row_id: str, max_gap: timedelta
@@ -14,17 +21,44 @@ def bursts(
 
     A run has ``first_id``, the ``row_id`` of its earliest row (the smallest among equals), its
     size ``n``, ``first_at`` and ``last_at``. Rows without a time are left out.
+    """
+    runs = _slots(df, keys, time, row_id, max_gap).groupBy("_hash", *keys, "first_id")
+    return runs.agg(
+        F.sum("n").alias("n"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    ).drop("_hash")
+
+
+def mark_repeats(
+    df: DataFrame, keys: Sequence[str], time: str, row_id: str, max_gap: timedelta, name: str
+) -> DataFrame:
+    """Add, as column ``name``, the ``row_id`` of the row that opened each row's run.
 
-    Time is cut into slots of ``max_gap``. The rows of a slot always belong to the same run, so they
-    are combined before the shuffle, and even the busiest key has only one row per slot to sort.
+    It is null for that row itself and for rows without a time.
     """
-    elapsed = F.col(time) - F.expr("TIMESTAMP_NTZ '0001-01-01'")
-    slot = F.call_function("div", elapsed, F.lit(max_gap))
+    with_repeats = _slots(df, keys, time, row_id, max_gap).where("n > 1 OR NOT _opens_run")
+    openers = with_repeats.select(
+        *keys, "_slot", F.col("n").alias("_rows"), F.col("first_id").alias(name)
+    )
+    timed = df.where(F.isnotnull(time)).withColumn("_slot", _slot(time, max_gap))
+    marked = (
+        join_lookup(timed, openers, [*keys, "_slot"], "left", frequency="_rows")
+        .withColumn(name, F.nullif(F.col(name), F.col(row_id)))
+        .drop("_slot", "_rows")
+    )
+    return union_padded(marked, df.where(F.isnull(time)))
+
+
+def _slots(
+    df: DataFrame, keys: Sequence[str], time: str, row_id: str, max_gap: timedelta
+) -> DataFrame:
+    """Per key and slot: its rows' number and times, ``_opens_run`` and its run's ``first_id``."""
     # Leading with a hash lets the sorts decide almost every comparison on one number.
     identity = ["_hash", *keys]
     slots = (
         df.where(F.isnotnull(time))
-        .withColumns({"_hash": F.xxhash64(*keys), "_slot": slot})
+        .withColumns({"_hash": F.xxhash64(*keys), "_slot": _slot(time, max_gap)})
         .groupBy(*identity, "_slot")
         .agg(
             F.min_by(row_id, F.struct(time, row_id)).alias("first_id"),
@@ -35,15 +69,11 @@ def bursts(
     )
     in_order = Window.partitionBy(*identity).orderBy("_slot")
     goes_on = F.col("first_at") <= F.lag("last_at").over(in_order) + F.lit(max_gap)
-    return (
-        slots.withColumn("_opens_run", ~goes_on.eqNullSafe(True))
-        .withColumn("_run", F.count_if("_opens_run").over(in_order))
-        .groupBy(*identity, "_run")
-        .agg(
-            F.max(F.when(F.col("_opens_run"), F.col("first_id"))).alias("first_id"),
-            F.sum("n").alias("n"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-        )
-        .drop("_hash", "_run")
-    )
+    opener = F.last(F.when(F.col("_opens_run"), F.col("first_id")), ignorenulls=True)
+    flagged = slots.withColumn("_opens_run", ~goes_on.eqNullSafe(True))
+    return flagged.withColumn("first_id", opener.over(in_order))
+
+
+def _slot(time: str, length: timedelta) -> Column:
+    elapsed = F.col(time) - F.expr("TIMESTAMP_NTZ '0001-01-01'")
+    return F.call_function("div", elapsed, F.lit(length))

@@ -19,11 +19,11 @@ PEER_GROUP = ("country", "work_year", "experience_level", "job_title")
 
 # An amount piles up from this many records and this share of its country.
 SPIKE_RECORDS, SPIKE_SHARE = 5, 0.1
+# Identical submissions belong to one burst while each follows the last within this time.
+BURST_GAP = timedelta(hours=1)
 
 
-def duplicate_submissions(
-    salaries: DataFrame, max_gap: timedelta = timedelta(hours=1)
-) -> DataFrame:
+def duplicate_submissions(salaries: DataFrame, max_gap: timedelta = BURST_GAP) -> DataFrame:
     """Bursts of two or more submissions with the same answers, at most ``max_gap`` apart."""
     runs = bursts(salaries, list(ANSWER_TYPES), "submitted_at", "row_id", max_gap)
     return runs.where("n > 1").selectExpr(
@@ -103,7 +103,15 @@ def current_rates(exchange_rates: DataFrame) -> DataFrame:
 def usd_conversion_audit(
     salaries: DataFrame, exchange_rates: DataFrame, tolerance: float = 0.01
 ) -> DataFrame:
-    """Each stated dollar amount beside the local salary at that year's rate, with a ``status``.
+    """Each stated dollar amount beside the local salary at that year's rate, with a ``status``."""
+    audited = with_conversion(salaries.where("salary IS NOT NULL"), exchange_rates, tolerance)
+    return audited.select("row_id", AMOUNT, "converted_usd", "status")
+
+
+def with_conversion(
+    salaries: DataFrame, exchange_rates: DataFrame, tolerance: float = 0.01
+) -> DataFrame:
+    """Add ``converted_usd`` and a ``status`` that tells how the stated amount compares with it.
 
     The two may differ by one dollar plus ``tolerance`` times the converted amount.
     """
@@ -113,9 +121,10 @@ def usd_conversion_audit(
         "filled": stated.isNull(),
         "mismatch": F.abs(stated - converted) > 1 + tolerance * F.abs(converted),
     }
-    paid = salaries.where("salary IS NOT NULL")
+    rates = current_rates(exchange_rates)
     return (
-        join_lookup(paid, current_rates(exchange_rates), ["salary_currency", "work_year"], "left")
-        .selectExpr("row_id", AMOUNT, "salary * usd_per_unit AS converted_usd")
+        join_lookup(salaries, rates, ["salary_currency", "work_year"], "left")
+        .withColumn("converted_usd", F.col("salary") * F.col("usd_per_unit"))
         .withColumn("status", first_match(statuses.items(), "ok"))
+        .drop("usd_per_unit")
     )
