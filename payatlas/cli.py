@@ -3,17 +3,20 @@
 import argparse
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from payatlas.catalog import QUERIES
 from payatlas.ingest.incremental import DeliveryStore
 from payatlas.ingest.revisions import SalaryStore
-from payatlas.operators.rows import column_named
+from payatlas.plans.anonymity import MIN_AMOUNTS, publish_anonymized
 from payatlas.plans.cleaning import clean_salaries
 from payatlas.plans.countries import iso_country_codes
 from payatlas.plans.dashboard import load_dashboard, refresh_dashboard
+from payatlas.plans.file_dashboards import load_file_dashboards
+from payatlas.plans.grid import GridView, SortKey, open_session, read_page
 from payatlas.plans.reports import browse_rows
 from payatlas.plans.selection import Selection
+from payatlas.quality.repairs import repair_salary_records
 from payatlas.session import build_session
 from payatlas.sources.csv_files import csv_scan
 from payatlas.sources.csv_lines import number_lines, read_lines
@@ -49,6 +52,14 @@ def _dashboard(args: argparse.Namespace) -> None:
     load_dashboard(spark, args.csv, codes, args.output, _selection(args))["kpi"].show()
 
 
+def _dashboards(args: argparse.Namespace) -> None:
+    """Build a dashboard from each CSV file on its own, keeping its extra columns."""
+    spark = build_session()
+    codes = _country_codes(spark, args)
+    stored = load_file_dashboards(spark, args.csv, codes, args.output, _selection(args))
+    stored["files"].orderBy("missing_required", ascending=False).show(truncate=False)
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild all reports and the export for a selection from a table of records."""
     spark = build_session()
@@ -59,11 +70,36 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _browse(args: argparse.Namespace) -> None:
     """Show one page of the cleaned records of a selection, searched and sorted."""
-    clean = clean_salaries(_salaries(build_session(), args), _selection(args))
-    # The other columns break ties, so that pages never overlap.
-    order = [*map(_sort_key, args.order), *map(column_named, clean.columns)]
-    offset = (args.page - 1) * args.page_size
-    browse_rows(clean, order, args.search, offset, args.page_size).show(args.page_size, 40)
+    salaries = _salaries(build_session(), args)
+    view = GridView(_selection(args), args.search, args.order, args.page_size)
+    if args.session:
+        rows = open_session(salaries, view, args.session, args.page)
+    else:
+        clean, offset = clean_salaries(salaries, view.selection), (args.page - 1) * view.page_size
+        rows = browse_rows(clean, view.full_order(clean.columns), view.term, offset, view.page_size)
+    rows.show(view.page_size, 40)
+
+
+def _page(args: argparse.Namespace) -> None:
+    """Show any page of a stored grid session."""
+    rows = read_page(build_session(), args.session, args.page)
+    rows.show(rows.count(), 40)
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Remove repeated submissions, unify titles and codes, and restore dollar amounts."""
+    spark = build_session()
+    salaries, rates = spark.read.parquet(args.salaries), spark.read.parquet(args.exchange_rates)
+    repaired = repair_salary_records(salaries, _country_codes(spark, args), rates, args.output)
+    repaired.groupBy("n_repairs").count().orderBy("n_repairs").show()
+
+
+def _anonymize(args: argparse.Namespace) -> None:
+    """Publish the cleaned records of a selection so that no respondent stands alone."""
+    spark = build_session()
+    clean = clean_salaries(_salaries(spark, args), _selection(args))
+    publish_anonymized(clean, args.output, args.min_amounts)
+    spark.read.parquet(f"{args.output}/summary").orderBy("outcome", "mask_level").show()
 
 
 def _validate(args: argparse.Namespace) -> None:
@@ -128,9 +164,8 @@ def _salaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.salaries)
 
 
-def _sort_key(term: str) -> Column:
-    column = column_named(term.removesuffix(":desc"))
-    return column.desc_nulls_last() if term.endswith(":desc") else column.asc_nulls_last()
+def _sort_key(term: str) -> SortKey:
+    return SortKey(term.removesuffix(":desc"), descending=term.endswith(":desc"))
 
 
 def _selection(args: argparse.Namespace) -> Selection:
@@ -170,18 +205,37 @@ def _parser() -> argparse.ArgumentParser:
 
     csv_help, store_help = "a CSV file or a folder of them", "folder that is kept between runs"
 
-    dashboard = add_command("dashboard", _dashboard, codes, filters)
-    dashboard.add_argument("csv", help=csv_help)
-    dashboard.add_argument("output")
+    for name, run in (("dashboard", _dashboard), ("dashboards", _dashboards)):
+        dashboard = add_command(name, run, codes, filters)
+        dashboard.add_argument("csv", help=csv_help)
+        dashboard.add_argument("output")
 
     refresh = add_command("refresh", _refresh, table, codes, filters)
     refresh.add_argument("output")
 
     browse = add_command("browse", _browse, table, filters)
     browse.add_argument("--search", help="text that some column must contain, in any case")
-    browse.add_argument("--order", nargs="*", default=[], help="such as salary_in_usd:desc country")
+    browse.add_argument(
+        "--order", nargs="*", type=_sort_key, default=[], help="such as salary_in_usd:desc country"
+    )
     browse.add_argument("--page", type=int, default=1)
     browse.add_argument("--page-size", type=int, default=100)
+    browse.add_argument("--session", help="folder to store all matches in, for 'page'")
+
+    page = add_command("page", _page)
+    page.add_argument("session", help="folder written by 'browse --session'")
+    page.add_argument("page", type=int)
+
+    repair = add_command("repair", _repair, codes)
+    repair.add_argument("salaries")
+    repair.add_argument("exchange_rates")
+    repair.add_argument("output")
+
+    anonymize = add_command("anonymize", _anonymize, table, filters)
+    anonymize.add_argument("output")
+    anonymize.add_argument(
+        "--min-amounts", type=int, default=MIN_AMOUNTS, help="distinct amounts that a group needs"
+    )
 
     validate = add_command("validate", _validate)
     validate.add_argument("csv", help=csv_help)

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payatlas.operators import facets
+from payatlas.operators.rows import union_groups
 from payatlas.plans import cleaning, dashboard, exports, kpis, reports, saved_selections, selection
+from payatlas.plans.anonymity import publish_anonymized
+from payatlas.plans.file_dashboards import file_figures, load_file_dashboards
+from payatlas.plans.grid import GridView, SortKey, store_sessions
 from payatlas.plans.inputs import (
     CORE_ROLES,
     read_clean,
@@ -24,6 +28,13 @@ def dashboard_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_figures(stored)
 
 
+def dashboard_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a dashboard from each CSV file alone; list its figures, options and extra columns."""
+    inbox, output = restore_deliveries(spark, data_dir), new_folder(spark, "dashboards")
+    codes = read_country_codes(spark, data_dir)
+    return file_figures(load_file_dashboards(spark, inbox, codes, output))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every report for the core roles and list every plotted figure."""
     # The table's own schema tells whether it has the optional columns.
@@ -122,12 +133,35 @@ def browse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.browse_rows(read_clean(spark, data_dir), order, "Se", offset=200, limit=100)
 
 
+def grid_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store three searched and sorted sessions of the data grid and list all their pages."""
+    views = (
+        GridView(order=[SortKey("job_title"), SortKey(AMOUNT, descending=True)], page_size=100),
+        GridView(term="ENGINEER", order=[SortKey("submitted_at", descending=True)], page_size=50),
+        GridView(CORE_ROLES, term="data ", order=[SortKey("company_size")], page_size=25),
+    )
+    folders = {new_folder(spark, "grid"): view for view in views}
+    sessions = store_sessions(read_salaries(spark, data_dir), folders).values()
+    shown = ("row_id", "job_title", "country", AMOUNT, "company_size", "submitted_at")
+    return union_groups(
+        *(
+            matches.select(F.lit(number).alias("session_no"), "place", "page_no", "n_pages", *shown)
+            for number, matches in enumerate(sessions, 1)
+        )
+    )
+
+
 def export_filtered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned records of the core roles as CSV and read the files back."""
     clean = read_clean(spark, data_dir, CORE_ROLES)
     return exports.export_records(clean, new_folder(spark, "download"))
 
 
+def anonymized_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned records with details of rare jobs hidden, so that none stands alone."""
+    return publish_anonymized(read_clean(spark, data_dir), new_folder(spark, "download"))
+
+
 def category_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one CSV folder per category and year, and return the manifest."""
     return exports.publish_extracts(read_clean(spark, data_dir), new_folder(spark, "download"))

@@ -58,22 +58,24 @@ def cleaning(source: str = RAW, where: str = "TRUE", scope: str = "") -> str:
     clean AS (SELECT *, {CATEGORY} AS job_category FROM trimmed WHERE {IS_ALLOWED})"""
 
 
-def histogram_of(source: str) -> str:
+def histogram_of(source: str, scope: str = "") -> str:
     """The non-empty bins of a table's amounts, with the bin width in hundredths of a dollar."""
+    keys, matching = (f"{scope},", f"USING ({scope})") if scope else ("", "ON TRUE")
     return f"""
     WITH extent AS (
-        SELECT min(salary_in_usd)::HUGEINT * 100 AS low, max(salary_in_usd)::HUGEINT * 100 AS high,
-            coalesce(nullif(high - low, 0), nullif(abs(low), 0), 100) AS span
-        FROM {source}),
+        SELECT {keys} min(salary_in_usd)::HUGEINT * 100 AS low,
+            max(salary_in_usd)::HUGEINT * 100 AS high
+        FROM {source} GROUP BY ALL),
     width AS (
-        SELECT low, high, min(digit * 10 ** power) AS step
+        SELECT {keys} low, high, min(digit * 10 ** power) AS step
         FROM extent, range(22) powers(power), (VALUES (1), (2), (5)) digits(digit)
-        WHERE span <= 40 * digit * 10 ** power GROUP BY low, high)
-    SELECT bin * step / 100 AS bin_start, (bin + 1) * step / 100 AS bin_end, count(*) AS n
+        WHERE coalesce(nullif(high - low, 0), nullif(abs(low), 0), 100) <= 40 * digit * 10 ** power
+        GROUP BY ALL)
+    SELECT {keys} bin * step / 100 AS bin_start, (bin + 1) * step / 100 AS bin_end, count(*) AS n
     FROM (
-        SELECT step, least(floor(salary_in_usd * 100::DOUBLE / step),
+        SELECT {keys} step, least(floor(salary_in_usd * 100::DOUBLE / step),
             greatest(ceil(high / step) - 1, floor(low / step))) AS bin
-        FROM {source}, width WHERE salary_in_usd IS NOT NULL)
+        FROM {source} JOIN width {matching} WHERE salary_in_usd IS NOT NULL)
     GROUP BY ALL"""
 
 
@@ -116,14 +118,14 @@ DELIVERIES = r"""
             texts[6] AS job_title, TRY_CAST(digits[2] AS BIGINT) AS salary,
             texts[7] AS salary_currency, TRY_CAST(digits[3] AS BIGINT) AS salary_in_usd,
             texts[8] AS country, TRY_CAST(digits[4] AS INT) AS remote_ratio,
-            texts[9] AS company_size, texts[10] AS remark,
+            texts[9] AS company_size, texts[10] AS remark, fields,
             len(fields) <> len(names) AS ragged,
             list_count(texts[1:4]) > list_count([work_year, salary, salary_in_usd, remote_ratio])
                 AS bad_number,
             lacking = [] AND work_year IS NOT NULL AND salary IS NOT NULL
                 AND country IS NOT NULL AND job_title IS NOT NULL AS loads
         FROM picked),
-    loaded AS (SELECT * EXCLUDE (ragged, bad_number, loads) FROM typed WHERE loads)"""
+    loaded AS (SELECT * EXCLUDE (fields, ragged, bad_number, loads) FROM typed WHERE loads)"""
 
 _FIGURES_OF_SHOWN = f"""
     SELECT 'kpi' AS report, item, figure::DOUBLE AS figure
@@ -144,6 +146,45 @@ _FIGURES_OF_SHOWN = f"""
 DASHBOARD_FROM_CSV_SQL = f"""
     WITH {DELIVERIES}, {cleaning("loaded")}, shown AS (FROM clean) {_FIGURES_OF_SHOWN}"""
 
+DASHBOARD_PER_FILE_SQL = f"""
+    WITH {DELIVERIES}, {cleaning("(FROM typed WHERE loads)", scope="file_id")},
+    extras AS (
+        SELECT DISTINCT file_id, name, list_position(names, name) AS field_no
+        FROM (SELECT file_id, names, unnest(names) AS name FROM headers)
+        WHERE name NOT IN ('', 'country', 'job_category', 'work_year', 'experience_level',
+            'job_title', 'salary', 'salary_in_usd', 'employee_residence', 'company_size',
+            'remote_ratio')),
+    headline AS (
+        SELECT file_id, {AMOUNT_FIGURES}, {DISTINCT_FIGURES}
+        FROM headers LEFT JOIN clean USING (file_id) WHERE lacking = [] GROUP BY file_id)
+    SELECT file_id, 'kpi' AS report, item, figure::DOUBLE AS figure
+    FROM (UNPIVOT headline ON COLUMNS(* EXCLUDE file_id) INTO NAME item VALUE figure)
+    UNION ALL SELECT file_id, 'year', work_year::VARCHAR, {MEAN} FROM clean GROUP BY ALL
+    UNION ALL SELECT file_id, 'experience', experience_level, {MEAN} FROM clean GROUP BY ALL
+    UNION ALL SELECT file_id, 'company_size', company_size, {MEAN}
+        FROM clean WHERE company_size IS NOT NULL GROUP BY ALL
+    UNION ALL SELECT file_id, 'category', job_category, avg_salary_usd FROM (
+        SELECT file_id, job_category, {MEAN}, {ranking("job_category", "file_id")}
+        FROM clean GROUP BY file_id, job_category QUALIFY place <= 10)
+    UNION ALL SELECT file_id, 'work_mode', {WORK_MODE}, count(*)
+        FROM clean WHERE remote_ratio IS NOT NULL GROUP BY file_id, remote_ratio
+    UNION ALL SELECT file_id, 'histogram', bin_start::DECIMAL(38, 2)::VARCHAR, n
+        FROM ({histogram_of("clean", "file_id")})
+    UNION ALL SELECT file_id, 'map', country, {MEAN} FROM clean {ON_MAP} GROUP BY ALL
+    UNION ALL SELECT file_id, 'option:work_year', work_year::VARCHAR,
+        row_number() OVER (PARTITION BY file_id ORDER BY work_year)
+        FROM complete GROUP BY file_id, work_year
+    UNION ALL SELECT file_id, 'option:country', country,
+        row_number() OVER (PARTITION BY file_id ORDER BY country)
+        FROM complete GROUP BY file_id, country
+    UNION ALL SELECT file_id, 'option:job_title', job_title,
+        row_number() OVER (PARTITION BY file_id ORDER BY job_title)
+        FROM complete GROUP BY file_id, job_title
+    UNION ALL SELECT DISTINCT file_id, 'option:experience_level', experience_level, NULL
+        FROM selected
+    UNION ALL SELECT file_id, 'extra:' || name, fields[field_no], count(*)
+        FROM clean JOIN extras USING (file_id) WHERE fields[field_no] <> '' GROUP BY ALL"""
+
 DASHBOARD_REFRESH_SQL = f"""
     WITH shown AS (WITH {cleaning(where=CORE)} FROM clean), {cleaning(where=CORE_WORLDWIDE)}
     {_FIGURES_OF_SHOWN}"""
@@ -226,6 +267,43 @@ BROWSE_ROWS_SQL = f"""{WITH_CLEAN}
     FROM clean WHERE contains(lower(concat_ws('|', *COLUMNS(*))), 'se')
     QUALIFY place BETWEEN 201 AND 300"""
 
+
+def _grid_session(number: int, where: str, term: str, order: str, size: int) -> str:
+    return f"""(WITH {cleaning(where=where)}
+    SELECT {number} AS session_no, row_number() OVER (ORDER BY {order} NULLS LAST, row_id) AS place,
+        ceil(place / {size})::BIGINT AS page_no, ceil(count(*) OVER () / {size})::BIGINT AS n_pages,
+        row_id, job_title, country, salary_in_usd, company_size, submitted_at
+    FROM clean WHERE contains(lower(concat_ws('|', *COLUMNS(*))), '{term}'))"""
+
+
+GRID_SESSIONS_SQL = f"""{_grid_session(1, "TRUE", "", "job_title, salary_in_usd DESC", 100)}
+    UNION ALL {_grid_session(2, "TRUE", "engineer", "submitted_at DESC", 50)}
+    UNION ALL {_grid_session(3, CORE, "data ", "company_size", 25)}"""
+
+
+def _masking(level: int, *shown: str) -> str:
+    """The records with the ``mask_level`` that they have once this level has been tried."""
+    group = ", ".join(("mask_level", "work_year", "experience_level", "job_category", *shown))
+    return f"""tried_{level + 1} AS (
+        SELECT * REPLACE (coalesce(mask_level, CASE
+            WHEN count(DISTINCT salary_in_usd) OVER (PARTITION BY {group}) >= 5 THEN {level} END)
+            AS mask_level)
+        FROM tried_{level})"""
+
+
+ANONYMIZED_DOWNLOAD_SQL = f"""{WITH_CLEAN},
+    tried_0 AS (SELECT *, NULL::INT AS mask_level FROM clean WHERE salary_in_usd IS NOT NULL),
+    {_masking(0, "country", "company_size", "remote_ratio", "job_title")},
+    {_masking(1, "country", "company_size", "remote_ratio")},
+    {_masking(2, "country")},
+    {_masking(3)}
+    SELECT mask_level, work_year, experience_level, job_category,
+        if(mask_level < 1, job_title, NULL) AS job_title,
+        if(mask_level < 2, company_size, NULL) AS company_size,
+        if(mask_level < 2, remote_ratio, NULL) AS remote_ratio,
+        if(mask_level < 3, country, NULL) AS country, salary_in_usd
+    FROM tried_4 WHERE mask_level IS NOT NULL"""
+
 EXPORTED_COLUMNS = """* REPLACE (
     nullif(experience_level, '') AS experience_level, nullif(job_title, '') AS job_title,
     nullif(salary_currency, '') AS salary_currency, nullif(country, '') AS country,

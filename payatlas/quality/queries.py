@@ -1,9 +1,9 @@
-"""The audits, ready to run on a folder of input tables."""
+"""The audits and repairs, ready to run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payatlas.plans.inputs import read_country_codes, read_salaries
-from payatlas.quality import cleaning_audit, profiles, suspects
+from payatlas.quality import cleaning_audit, profiles, repairs, suspects
 from payatlas.schema import AMOUNT
 from payatlas.sources.tables import read_table, write_table
 from payatlas.workspace import new_folder
@@ -61,3 +61,10 @@ def usd_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each dollar amount against the local salary, and supply the missing ones."""
     rates = read_table(spark, data_dir, "exchange_rates")
     return suspects.usd_conversion_audit(read_salaries(spark, data_dir), rates)
+
+
+def repair_salary_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated submissions, unify titles and codes, restore amounts, and log each change."""
+    salaries, codes = read_salaries(spark, data_dir), read_country_codes(spark, data_dir)
+    rates = read_table(spark, data_dir, "exchange_rates")
+    return repairs.repair_salary_records(salaries, codes, rates, new_folder(spark, "repair"))

@@ -8,6 +8,7 @@ from payatlas.plans.queries_sql import (
     RAW,
     WITH_CLEAN,
 )
+from payatlas.titles.queries_sql import TITLE_SPELLING_VARIANTS_SQL
 
 _ANSWERS = """work_year, experience_level, job_title, salary, salary_currency, salary_in_usd,
     employee_residence, remote_ratio, company_size"""
@@ -66,15 +67,18 @@ RESOLVE_COUNTRY_CODES_SQL = f"""
         count(*) / sum(count(*)) OVER () AS share
     FROM {RAW} LEFT {ON_MAP} WHERE country IS NOT NULL GROUP BY country, alpha_3"""
 
-DUPLICATE_SUBMISSIONS_SQL = f"""
-    WITH marked AS (
+# Each record that has a time, named after the first record of its burst.
+_BURSTS = f"""
+    marked AS (
         SELECT *, coalesce(submitted_at > INTERVAL 1 HOUR + lag(submitted_at) OVER (
             PARTITION BY {_ANSWERS} ORDER BY submitted_at, row_id), TRUE) AS opens
         FROM salaries WHERE submitted_at IS NOT NULL),
     named AS (
-        SELECT submitted_at, last_value(if(opens, row_id, NULL) IGNORE NULLS) OVER (
+        SELECT row_id, submitted_at, last_value(if(opens, row_id, NULL) IGNORE NULLS) OVER (
             PARTITION BY {_ANSWERS} ORDER BY submitted_at, row_id) AS first_row_id
-        FROM marked)
+        FROM marked)"""
+
+DUPLICATE_SUBMISSIONS_SQL = f"""WITH {_BURSTS}
     SELECT first_row_id, count(*) AS n_records,
         min(submitted_at) AS first_at, max(submitted_at) AS last_at
     FROM named GROUP BY first_row_id HAVING n_records > 1"""
@@ -108,3 +112,29 @@ USD_CONVERSION_AUDIT_SQL = """
             WHEN abs(salary_in_usd - converted_usd) > 1 + 0.01 * abs(converted_usd) THEN 'mismatch'
             ELSE 'ok' END AS status
     FROM salaries LEFT JOIN rates USING (salary_currency, work_year) WHERE salary IS NOT NULL"""
+
+REPAIR_SALARY_RECORDS_SQL = f"""WITH {_BURSTS},
+    proposed AS (
+        SELECT salaries.*, preferred_title AS title,
+            coalesce(CASE WHEN status = 'filled' OR (status = 'mismatch'
+                    AND salaries.salary_in_usd = salary AND salary_currency <> 'USD')
+                THEN TRY_CAST(round(converted_usd) AS BIGINT) END, salaries.salary_in_usd) AS usd,
+            if(upper(trim(employee_residence, ' ')) IN (SELECT upper(alpha_2) FROM country_codes),
+                upper(trim(employee_residence, ' ')), employee_residence) AS residence,
+            coalesce(MAP {{'EN': 'EN', 'MI': 'MI', 'SE': 'SE', 'EX': 'EX', 'ENTRY': 'EN',
+                'MID': 'MI', 'SENIOR': 'SE', 'EXEC': 'EX'}}[upper(trim(experience_level, ' '))],
+                experience_level) AS experience,
+            coalesce(MAP {{'S': 'S', 'M': 'M', 'L': 'L', 'SMALL': 'S', 'MEDIUM': 'M',
+                'LARGE': 'L'}}[upper(trim(company_size, ' '))], company_size) AS size
+        FROM salaries LEFT JOIN ({TITLE_SPELLING_VARIANTS_SQL}) USING (job_title)
+            LEFT JOIN ({USD_CONVERSION_AUDIT_SQL}) USING (row_id)
+        WHERE row_id NOT IN (SELECT row_id FROM named WHERE row_id <> first_row_id))
+    SELECT row_id, work_year, experience AS experience_level, title AS job_title, salary,
+        salary_currency, usd AS salary_in_usd, residence AS employee_residence, remote_ratio,
+        size AS company_size, submitted_at, remark,
+        (experience IS DISTINCT FROM proposed.experience_level)::INT
+            + (title IS DISTINCT FROM proposed.job_title)::INT
+            + (usd IS DISTINCT FROM proposed.salary_in_usd)::INT
+            + (residence IS DISTINCT FROM proposed.employee_residence)::INT
+            + (size IS DISTINCT FROM proposed.company_size)::INT AS n_repairs
+    FROM proposed"""

@@ -11,12 +11,16 @@ from tests.support import assert_same_table, run_sql, sql_of
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 # Jobs that return fixed rows or read back what they wrote, even when there is no input.
 EMPTY_INPUT_MATTERS = [
+    "anonymized_download",
     "column_profile",
     "dashboard_from_csv",
+    "dashboard_per_file",
     "fence_sensitivity",
+    "grid_sessions",
     "incremental_file_load",
     "keyword_rule_audit",
     "kpi_year_end_backfill",
+    "repair_salary_records",
     "salary_cube",
     "stream_running_means",
     "stream_salary_ingest",
@@ -53,9 +57,13 @@ def test_result(comparisons, name, tables):
 @pytest.mark.parametrize(
     "name",
     [
+        "anonymized_download",
         "clean_salaries",
+        "dashboard_per_file",
+        "grid_sessions",
         "load_salary_csv",
         "merge_salary_revisions",
+        "repair_salary_records",
         "salary_revision_history",
         "selection_rankings",
     ],
