@@ -17,6 +17,7 @@ from payatlas.plans.countries import with_iso3
 from payatlas.rules import REQUIRED_FIELDS
 from payatlas.schema import AMOUNT, ANSWER_TYPES, as_loaded, ddl
 from payatlas.streaming.job import AppendJob, StreamJob
+from payatlas.streaming.tables import AppendTable
 
 
 class SalaryIngest(AppendJob):
@@ -57,10 +58,10 @@ class DistinctSubmissions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._columns = {"submitted_on": "date", **as_loaded(ANSWER_TYPES)}
-        self._table = self._versions("table", ddl(self._columns))
+        self._table = AppendTable(self._versions("table", ddl(self._columns)))
 
     def result(self) -> DataFrame:
-        return self._table.read_appended()
+        return self._table.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         first_occurrences = (

@@ -1,12 +1,15 @@
-"""A Parquet table that a stream can update batch by batch, exactly once."""
+"""Parquet tables that a stream can update batch by batch, exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.operators.ordering import last_per_key
+from payatlas.operators.rows import union_groups
+from payatlas.sources.folders import is_complete
+from payatlas.sources.tables import write_table
 from payatlas.sources.versions import VersionedTable
 
 # Combines the rows of several batches, told apart by ``version``, into the rows of the table.
@@ -49,3 +52,50 @@ class BatchTable:
     def unfolded(self, batch_id: int) -> DataFrame:
         """The rows that make up the table as of a batch, to be narrowed down before the fold."""
         return self.versions.read_range(batch_id - batch_id % self.snapshot_every, batch_id)
+
+
+@dataclass(frozen=True)
+class AppendTable:
+    """Each batch adds its rows as a version, and runs of batches are compacted in tiers.
+
+    ``fan_in`` batches are copied into one folder, ``fan_in`` of those into one again, and so on.
+    Both the folders that a read opens and the copies of a row grow with the logarithm of the number
+    of batches. Where a stop has left a run unfinished, its parts are read instead.
+    """
+
+    versions: VersionedTable
+    fan_in: int = 16
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, and compact the runs that it completes."""
+        self.versions.write(rows, batch_id)
+        end, span = batch_id + 1, self.fan_in
+        while end % span == 0:
+            parts = self._runs(end - span, end, span // self.fan_in)
+            run = union_groups(*parts).hint("rebalance")
+            write_table(run, self.versions.path, _run_name(end - span, end))
+            span *= self.fan_in
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        end, span = self.versions.latest() + 1, 1
+        while span < end:
+            span *= self.fan_in
+        return union_groups(*self._runs(0, end, span))
+
+    def _runs(self, start: int, end: int, span: int) -> Iterator[DataFrame]:
+        """The batches from ``start`` up to before ``end``, in runs of at most ``span``."""
+        if span == 1:
+            yield self.versions.read_range(start, end - 1).drop("version")
+            return
+        spark = self.versions.spark
+        for first in range(start, end, span):
+            path = f"{self.versions.path}/{_run_name(first, first + span)}"
+            if first + span <= end and is_complete(spark, path):
+                yield spark.read.schema(self.versions.schema).parquet(path)
+            else:
+                yield from self._runs(first, min(first + span, end), span // self.fan_in)
+
+
+def _run_name(start: int, end: int) -> str:
+    return f"batches={start}-{end - 1}"

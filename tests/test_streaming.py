@@ -8,7 +8,7 @@ from payatlas.streaming.intake import DistinctSubmissions, OutlierAlerts, Salary
 from payatlas.streaming.revision_totals import RevisionTotals
 from payatlas.streaming.sources import read_arrivals, replay_table
 from payatlas.streaming.summaries import FacetOptions, RollingIntake, RunningMeans, WorldMap
-from payatlas.streaming.tables import BatchTable, newest_per, summed_per
+from payatlas.streaming.tables import AppendTable, BatchTable, newest_per, summed_per
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_same_table,
@@ -117,3 +117,17 @@ def test_batches_count_once_across_snapshots_and_repeats(spark, tmp_path, fold,
         table.write(literal_table(spark, [(batch_id % 2, batch_id)], schema), batch_id)
     assert tuples(table.read()) == expected
     assert {row.version for row in table.unfolded(4).collect()} == {3, 4}
+
+
+def test_appended_batches_are_compacted_and_count_once(spark, tmp_path):
+    schema = "batch int"
+    table = AppendTable(VersionedTable(spark, str(tmp_path), schema), fan_in=2)
+    assert tuples(table.read()) == []
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        table.write(literal_table(spark, [(batch_id,)], schema), batch_id)
+    # As after a stop between storing a batch and compacting its run.
+    table.versions.write(literal_table(spark, [(5,)], schema), 5)
+    rows = table.read()
+    assert tuples(rows) == [(batch_id,) for batch_id in range(6)]
+    opened = {path.split("/")[-2] for path in rows.inputFiles()}
+    assert opened == {"batches=0-3", "version=4", "version=5"}
