@@ -45,7 +45,7 @@ def publish_anonymized(
 
     Hidden columns are null. If the check fails, the earlier download stays as it is.
     """
-    records = with_amount(clean).select(*_JOB, AMOUNT)
+    records = checkpoint_as_table(with_amount(clean).select(*_JOB, AMOUNT))
     levels = measure(mask_levels(records, min_amounts))
     level = F.col("mask_level")
     shown = (F.when(level <= last, F.col(name)).alias(name) for name, last in SHOWN_UP_TO.items())

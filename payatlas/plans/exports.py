@@ -35,8 +35,9 @@ def publish_extracts(clean: DataFrame, output_folder: str, year: int | None = No
         path = f"{path}/year={year:d}"
         clean = clean.where(folders.pop("year") == year)
 
-    # Each task writes its own records to each folder: no shuffle, however large one folder is.
-    csv_export(clean.withColumns(folders), path, partition_by=list(folders), mode="overwrite")
+    # Rebalancing gathers a small folder in one task and still splits a large one over many.
+    gathered = clean.withColumns(folders).hint("rebalance", *folders)
+    csv_export(gathered, path, partition_by=list(folders), mode="overwrite")
 
     entries = (
         read_export(spark, path, clean.schema)

@@ -8,10 +8,11 @@ import pytest
 
 from payatlas.catalog import QUERIES
 from payatlas.operators.components import connected_components
+from payatlas.plans.exports import publish_extracts
 from payatlas.plans.inputs import read_clean
 from payatlas.sources.deliveries import first_lines
 from payatlas.sources.tables import read_table
-from payatlas.workspace import new_folder, shared_folder
+from payatlas.workspace import checkpoint_as_table, new_folder, shared_folder
 
 
 @pytest.fixture
@@ -57,6 +58,8 @@ def plans_run_by(spark, settings):
         ("selection_rankings", 1),
         ("kpi_year_end_backfill", 1),
         ("trim_until_stable", 1),
+        ("anonymized_download", 3),
+        ("repair_salary_records", 3),
         ("predict_salary", 3),
         ("implausible_record_scores", 5),
     ],
@@ -76,6 +79,13 @@ def test_the_links_of_a_hub_are_spread_over_tasks(spark, settings, plans_run_by)
     assert joins and all("skew=true" in plan for plan in joins)
 
 
+def test_a_small_extract_is_one_file_however_many_tasks_hold_it(spark, small_dir, tmp_path):
+    clean = read_clean(spark, small_dir).where("work_year = 2024")
+    publish_extracts(checkpoint_as_table(clean.repartition(8)), str(tmp_path))
+    folders = list(tmp_path.glob("extracts/year=*/category=*"))
+    assert folders and all(len(list(folder.glob("*.csv"))) == 1 for folder in folders)
+
+
 def test_finding_the_headers_sorts_no_lines(spark, small_dir, plan_of):
     assert "Sort" not in plan_of(first_lines(read_table(spark, small_dir, "salary_csv_lines")))
 
