@@ -25,7 +25,7 @@ def fit_salary_model(training: DataFrame) -> DataFrame:
     """Learn the model from cleaned records."""
     records = with_log_amount(training).withColumn("title", F.lower("job_title"))
     penalties = {"intercept": 0.0, **dict.fromkeys(_FACTORS, PENALTY)}
-    return additive_effects(records, "log_amount", penalties)
+    return additive_effects(records, "log_amount", penalties, nested=("title", "job_category"))
 
 
 def with_predicted_salary(records: DataFrame, model: DataFrame, trend_years: int = 5) -> DataFrame:

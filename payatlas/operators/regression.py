@@ -15,15 +15,24 @@ from payatlas.operators.joins import Lookup, join_lookup
 from payatlas.operators.linear_systems import solve_symmetric
 from payatlas.workspace import checkpoint_with
 
+NESTED_FAMILIES = 16
+
 
 def additive_effects(
-    df: DataFrame, target: str, penalties: Mapping[str, float], tolerance: float = 0.001
+    df: DataFrame,
+    target: str,
+    penalties: Mapping[str, float],
+    tolerance: float = 0.001,
+    nested: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Fit ``target`` as the sum of one effect per factor: ``factor``, ``level``, ``n``, ``effect``.
 
     ``penalties`` maps each factor column to the weight of its squared effects in the loss, which
     may be 0 for one of them. A null level has no effect. The effects are found step by step, to
     within ``tolerance``.
+
+    ``nested`` may name a factor and a coarser one that it subdivides, as titles do categories.
+    That hint saves steps and does not change the effects.
     """
     factors, weights = list(penalties), [float(weight) for weight in penalties.values()]
     products, sizes = checkpoint_with(_cross_products(df, target, factors), largest=F.max("n"))
@@ -36,7 +45,11 @@ def additive_effects(
     # on the effects into one on the residual.
     weakest = min((weight for weight in weights if weight > 0), default=1.0)
     target_error = (weakest * tolerance) ** 2 / (sizes["largest"] or 1)
-    effects = solve_symmetric(levels, products.where("a <> b"), len(factors), target_error)
+    unknowns, couplings, n_families = levels, products.where("a <> b"), len(factors)
+    if nested:
+        fine, coarse = map(factors.index, nested)
+        unknowns, n_families = _split_family(levels, couplings, n_families, fine, coarse)
+    effects = solve_symmetric(unknowns, couplings, n_families, target_error)
     return levels.join(effects, "id").select(
         F.lit(factors)[F.col("family")].alias("factor"),
         F.expr("substr(id, instr(id, '=') + 1) AS level"),
@@ -63,6 +76,27 @@ def with_summed_effects(
     return df
 
 
+def _split_family(
+    levels: DataFrame, couplings: DataFrame, n_families: int, fine: int, coarse: int
+) -> tuple[DataFrame, int]:
+    """Give the fine levels under each heavy coarse level a new family, and count the families.
+
+    Raising a coarse level and lowering all its fine ones hardly changes the fit. The solver is slow
+    to settle such a direction unless those fine levels can move together.
+    """
+    heaviest = levels.where(F.col("family") == coarse).orderBy(F.desc("n"), "id")
+    parents = [row.id for row in heaviest.take(NESTED_FAMILIES)]
+    position = F.array_position(F.lit(parents).cast("array<string>"), F.col("parent"))
+    children = (
+        couplings.selectExpr("stack(2, a, b, b, a) AS (id, parent)")
+        .where(F.col("id").startswith(f"{fine}=") & (position > 0))
+        .groupBy("id")
+        .agg((F.min(position) + n_families - 1).cast("int").alias("split"))
+    )
+    joined = levels.join(children, "id", "left")
+    return joined.withColumn("family", F.coalesce("split", "family")), n_families + len(parents)
+
+
 def _cross_products(df: DataFrame, target: str, factors: list[str]) -> DataFrame:
     """Records ``n`` and target ``total`` per level (``a = b``) and per two levels found together.
 

@@ -73,6 +73,19 @@ def test_loosely_linked_markets_are_solved_alike_at_every_size(
     assert {row[:2]: pytest.approx(row[2:], abs=0.001) for row in effects} == expected
 
 
+def test_a_hint_about_nested_factors_leaves_the_effects_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr("payatlas.operators.linear_systems.COARSE_UNKNOWNS", 4)
+    monkeypatch.setattr("payatlas.operators.regression.NESTED_FAMILIES", 3)
+    chance = np.random.default_rng(6)
+    titles = chance.integers(60, size=900).tolist()
+    rows = [(t % 4, t, t % 4 + chance.normal(10, 0.2)) for t in titles]
+    table = literal_table(spark, [*rows, (0, 1, 9.0), (None, 99, 1.0)], "c int, t int, y double")
+    penalties = {"c": 0, "t": 1}
+    effects = additive_effects(table, "y", penalties, nested=("t", "c")).collect()
+    expected = ridge_by_brute_force(table.collect(), penalties)
+    assert {row[:2]: pytest.approx(row[2:], abs=0.001) for row in effects} == expected
+
+
 def test_predicted_pay_beats_the_country_mean_on_held_out_years(spark, small_dir, tmp_path):
     clean = read_clean(spark, small_dir)
     scored = salary.predict_salary(clean, 2024, str(tmp_path)).toPandas()
