@@ -11,9 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payatlas.operators.joins import Lookup, join_lookup
+from payatlas.operators.joins import Lookup, join_lookup, measure
 from payatlas.operators.linear_systems import solve_symmetric
-from payatlas.workspace import checkpoint_with
+from payatlas.workspace import checkpoint_as_table, checkpoint_with
 
 NESTED_FAMILIES = 16
 
@@ -35,7 +35,9 @@ def additive_effects(
     That hint saves steps and does not change the effects.
     """
     factors, weights = list(penalties), [float(weight) for weight in penalties.values()]
-    products, sizes = checkpoint_with(_cross_products(df, target, factors), largest=F.max("n"))
+    products, sizes = checkpoint_with(
+        _cross_products(df, target, factors), checkpoint_as_table, largest=F.max("n")
+    )
     levels = (
         products.where("a = b")
         .selectExpr("a AS id", "i AS family", "n", "total")
@@ -65,15 +67,24 @@ def with_summed_effects(
 
     A null level, or one that ``effects`` does not have, adds nothing.
     """
-    df = df.withColumn(name, F.lit(0.0))
-    for factor, level in levels.items():
-        known = effects.where(F.col("factor") == factor).select("level", "effect")
-        df = (
-            join_lookup(df.withColumn("level", level.cast("string")), known, ["level"], "left")
-            .withColumn(name, F.col(name) + F.nvl("effect", F.lit(0.0)))
-            .drop("level", "effect")
-        )
-    return df
+    columns = {factor: f"_effect_{i}" for i, factor in enumerate(levels)}
+    lookups = {factor: _effects_of(effects, factor) for factor in levels}
+    large = [factor for factor in levels if not lookups[factor].is_small]
+    for factor in sorted(levels, key=lambda factor: factor not in large):
+        # A large lookup reads its rows twice, so a chain of them would double the plan each time.
+        if factor in large[1:]:
+            df = checkpoint_as_table(df)
+        keyed = df.withColumn("level", levels[factor].cast("string"))
+        joined = join_lookup(keyed, lookups[factor], ["level"], "left")
+        df = joined.withColumnRenamed("effect", columns[factor]).drop("level")
+    total = sum((F.nvl(column, F.lit(0.0)) for column in columns.values()), F.lit(0.0))
+    return df.withColumn(name, total).drop(*columns.values())
+
+
+def _effects_of(effects: Lookup, factor: str) -> Lookup:
+    """One factor's effects, which may be few enough to broadcast although all together are not."""
+    own = effects.where(F.col("factor") == factor).select("level", "effect")
+    return own if own.is_small else measure(own.table, checkpoint_as_table)
 
 
 def _split_family(

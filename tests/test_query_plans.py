@@ -5,9 +5,13 @@ from itertools import takewhile
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from payatlas.catalog import QUERIES
+from payatlas.literals import literal_table
+from payatlas.operators import regression
 from payatlas.operators.components import connected_components
+from payatlas.operators.joins import BROADCAST_LIMIT_SETTING, measure
 from payatlas.plans.exports import publish_extracts
 from payatlas.plans.inputs import read_clean
 from payatlas.sources.deliveries import first_lines
@@ -70,6 +74,26 @@ def test_jobs_make_few_scans_and_need_no_python(spark, small_dir, plans_run_by,
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plans)
 
 
+@pytest.mark.parametrize("limit", [0, 2000])
+def test_a_large_model_does_not_double_the_scans_with_each_factor(
+    spark, as_if_large, settings, plans_run_by, limit
+):
+    settings(BROADCAST_LIMIT_SETTING, limit)
+    levels = {"a": F.expr("id % 2"), "b": F.expr("id % 3"), "title": F.expr("greatest(id, 100)")}
+    known = [("a", "1", 0.5), ("b", "2", 0.25), *(("title", str(t), float(t)) for t in range(200))]
+    effects = measure(literal_table(spark, known, "factor string, level string, effect double"))
+    results = []
+
+    def job():
+        results.append(regression.with_summed_effects(spark.range(200), effects, levels, "total"))
+        return results[0]
+
+    assert "\n".join(plans_run_by(job)).count("Range (0, 200,") == 3
+    assert sorted(results[0].collect()) == [
+        (i, max(i, 100) + 0.5 * (i % 2 == 1) + 0.25 * (i % 3 == 2)) for i in range(200)
+    ]
+
+
 def test_the_links_of_a_hub_are_spread_over_tasks(spark, settings, plans_run_by):
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
