@@ -6,6 +6,9 @@ which need both inner products at the same moment, so the step's checkpoint take
 Steps are expensive, so the preconditioner is a strong one. It solves a coarse system of bounded
 size, in which the heaviest unknowns stand for themselves and all others of a family move together.
 That size decides only how many steps are needed, never the solution.
+
+The coarse system also gives the values of the heaviest unknowns, so their entries need no join.
+The other entries are bundled once, and a step joins about one row per unknown.
 """
 
 import json
@@ -16,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payatlas.literals import literal_table
-from payatlas.operators.joins import join_lookup, measure
+from payatlas.operators.joins import Lookup, join_evenly, join_lookup, measure
 from payatlas.operators.rows import union_padded
-from payatlas.workspace import checkpoint_with
+from payatlas.workspace import checkpoint_as_table, checkpoint_with
 
 COARSE_UNKNOWNS = 1024
 
@@ -37,42 +40,46 @@ def solve_symmetric(
     heaviest = unknowns.orderBy(F.desc("diagonal"), "id").select("id").take(COARSE_UNKNOWNS)
     numbered = [(part, row.id) for part, row in enumerate(heaviest, n_families)]
     parts = literal_table(unknowns.sparkSession, numbered, "part int, id string")
-    # Every step looks up a vector of this same size, so it is measured only once.
-    vector = measure(
+    n_parts = n_families + len(heaviest)
+    # Unknowns get a number, which for the heaviest is their part.
+    nodes = measure(
         unknowns.join(F.broadcast(parts), "id", "left").selectExpr(
-            "id", "coalesce(part, family) AS part", "diagonal", "total AS residual"
-        )
-    )
-    entries = couplings.selectExpr("stack(2, a, b, b, a) AS (id, neighbour)", "n")
-
-    def look_up(rows: DataFrame, key: str, values: DataFrame, column: str) -> DataFrame:
-        table = values.selectExpr(f"id AS {key}", column, "diagonal AS _weight")
-        joined = join_lookup(rows, replace(vector, table=table), [key], frequency="_weight")
-        return joined.drop("_weight")
-
-    placed = look_up(entries, "id", vector.table, "part")
-    inverse, residuals = _coarse_system(
-        vector.table,
-        look_up(placed, "neighbour", vector.table, "part AS other"),
-        n_families + len(heaviest),
+            "id",
+            f"coalesce(part, {n_parts} + monotonically_increasing_id()) AS node",
+            "coalesce(part, family) AS part",
+            "diagonal",
+            "total AS residual",
+        ),
+        checkpoint_as_table,
     )
+    entries = _entries(couplings, nodes)
+    inverse, residuals = _coarse_system(nodes.table, entries, n_parts)
+    of_heavy, of_light = _split_entries(entries, n_parts)
+    # Every step looks up a vector of this same size, so it is measured only once.
+    vector = measure(nodes.table.selectExpr("node AS neighbour", "residual AS scaled"))
+
     carried = [F.max(name).alias(name) for name in _STATE] + [F.sum("product").alias("product")]
     sums = _step_sums(n_families)
     fine = F.expr(f"IF(part < {n_families}, residual / diagonal, 0)")
 
-    state = vector.table.selectExpr("*", "0D AS solution", "0D AS direction", "0D AS image")
+    state = nodes.table.selectExpr(
+        "* EXCEPT (id)", "0D AS solution", "0D AS direction", "0D AS image"
+    )
     last_error = step = None
     while True:
-        state = state.withColumn("scaled", fine + F.expr(_by_part(inverse @ residuals)))
-        joined = look_up(entries, "neighbour", state, "scaled")
-        terms = joined.selectExpr("id", "n * scaled AS product")
-        own_terms = state.selectExpr("*", "diagonal * scaled AS product")
-        state, found = checkpoint_with(
-            union_padded(own_terms, terms).groupBy("id").agg(*carried), **sums
+        coarse = F.expr(_by_part(inverse @ residuals))
+        state = state.withColumn("scaled", fine + coarse)
+        vector = replace(vector, table=state.selectExpr("node AS neighbour", "scaled"))
+        joined = join_evenly(of_light, vector, ["neighbour"]).select("scaled", F.inline("bundle"))
+        terms = union_padded(
+            state.selectExpr("*", "diagonal * scaled AS product"),
+            of_heavy.select("node", (F.col("n") * coarse).alias("product")),
+            joined.selectExpr("node", "n * scaled AS product"),
         )
+        state, found = checkpoint_with(terms.groupBy("node").agg(*carried), **sums)
         error = found["error"]
         if error <= target_error:
-            return state.select("id", "solution")
+            return state.join(nodes.table.select("node", "id"), "node").select("id", "solution")
 
         carry = error / last_error if last_error else 0.0
         step = error / (found["curvature"] - (carry * error / step if carry else 0.0))
@@ -91,6 +98,37 @@ def solve_symmetric(
         )
 
 
+def _entries(couplings: DataFrame, nodes: Lookup) -> DataFrame:
+    """Each coupling both ways: a ``node`` in its ``part``, a ``neighbour`` in ``other``, ``n``."""
+    for end in "ab":
+        table = nodes.table.selectExpr(
+            f"id AS {end}", f"node AS {end}_node", f"part AS {end}_part", "diagonal AS _weight"
+        )
+        joined = join_lookup(couplings, replace(nodes, table=table), [end], frequency="_weight")
+        couplings = joined.drop("_weight")
+    stored = checkpoint_as_table(couplings.select("a_node", "a_part", "b_node", "b_part", "n"))
+    a, b = "a_node, a_part", "b_node, b_part"
+    return stored.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS (node, part, neighbour, other)", "n")
+
+
+def _split_entries(entries: DataFrame, n_parts: int) -> tuple[DataFrame, DataFrame]:
+    """The entries with a heavy neighbour, by its ``part``, and bundles of those with a light one.
+
+    A ``bundle`` holds a neighbour's entries for all heavy nodes, or for a single light one.
+    """
+    is_heavy = F.col("neighbour") < n_parts
+    of_heavy = entries.where(is_heavy).selectExpr("node", "other AS part", "n")
+    of_light = (
+        entries.where(~is_heavy)
+        .groupBy("neighbour", F.greatest("node", F.lit(n_parts - 1)))
+        .agg(F.collect_list(F.struct("node", "n")).alias("bundle"))
+        .select("neighbour", "bundle")
+    )
+    # Stored side by side, a node's entries are summed before a step's shuffle.
+    in_order = of_heavy.repartition("node").sortWithinPartitions("node", "part")
+    return checkpoint_as_table(in_order), checkpoint_as_table(of_light)
+
+
 def _coarse_system(
     unknowns: DataFrame, entries: DataFrame, size: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -94,6 +94,17 @@ def test_a_large_model_does_not_double_the_scans_with_each_factor(
     ]
 
 
+def test_a_solver_step_is_one_query_also_without_broadcasts(
+    spark, as_if_large, monkeypatch, plans_run_by
+):
+    monkeypatch.setattr("payatlas.operators.linear_systems.COARSE_UNKNOWNS", 3)
+    rows = spark.range(300).selectExpr("id * id % 7 AS c", "int(sqrt(id)) AS t", "sin(id) AS y")
+    plans = plans_run_by(lambda: regression.additive_effects(rows, "y", {"c": 0, "t": 1}))
+    steps = [place for place, plan in enumerate(plans) if "curvature" in plan]
+    assert len(steps) > 2 and steps == list(range(steps[0], steps[-1] + 1))
+    assert not any("stack(" in plans[place] for place in steps)
+
+
 def test_the_links_of_a_hub_are_spread_over_tasks(spark, settings, plans_run_by):
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
