@@ -2,6 +2,9 @@
 
 Time is cut into slots of the largest gap. The rows of a slot always belong to the same run, so they
 are combined before the shuffle, and even the busiest key has only one row per slot to sort.
+
+Most rows have no other of their key anywhere near them in time. They are told apart by counting one
+hash per row, so that only the remaining rows are shuffled with their keys.
 """
 
 from collections.abc import Sequence
@@ -12,6 +15,12 @@ from pyspark.sql import functions as F
 
 from payatlas.operators.joins import join_lookup
 from payatlas.operators.rows import union_padded
+from payatlas.operators.sieves import with_possible_match
+from payatlas.operators.summaries import count_by
+from payatlas.workspace import checkpoint_as_table
+
+# Rows are counted per key and stretch of this many slots. That decides only how many are shuffled.
+STRETCH_SLOTS = 256
 
 
 def bursts(
@@ -22,12 +31,15 @@ def bursts(
     A run has ``first_id``, the ``row_id`` of its earliest row (the smallest among equals), its
     size ``n``, ``first_at`` and ``last_at``. Rows without a time are left out.
     """
-    runs = _slots(df, keys, time, row_id, max_gap).groupBy("_hash", *keys, "first_id")
-    return runs.agg(
+    close, alone = _set_apart(df.select(*keys, time, row_id), keys, time, max_gap)
+    slots = _slots(close, keys, time, row_id, max_gap)
+    runs = slots.groupBy("_hash", *keys, "first_id").agg(
         F.sum("n").alias("n"),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
-    ).drop("_hash")
+    )
+    singles = alone.where(F.isnotnull(time)).select(*keys, row_id, F.lit(1), time, time)
+    return runs.drop("_hash").union(singles)
 
 
 def mark_repeats(
@@ -37,17 +49,36 @@ def mark_repeats(
 
     It is null for that row itself and for rows without a time.
     """
-    with_repeats = _slots(df, keys, time, row_id, max_gap).where("n > 1 OR NOT _opens_run")
+    close, alone = _set_apart(df, keys, time, max_gap)
+    close = checkpoint_as_table(close)
+    with_repeats = _slots(close, keys, time, row_id, max_gap).where("n > 1 OR NOT _opens_run")
     openers = with_repeats.select(
         *keys, "_slot", F.col("n").alias("_rows"), F.col("first_id").alias(name)
     )
-    timed = df.where(F.isnotnull(time)).withColumn("_slot", _slot(time, max_gap))
+    timed = close.withColumn("_slot", _slot(time, max_gap))
     marked = (
         join_lookup(timed, openers, [*keys, "_slot"], "left", frequency="_rows")
         .withColumn(name, F.nullif(F.col(name), F.col(row_id)))
         .drop("_slot", "_rows")
     )
-    return union_padded(marked, df.where(F.isnull(time)))
+    return union_padded(marked, alone)
+
+
+def _set_apart(
+    df: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share a run with another, and those that cannot or have no time.
+
+    Neighbours in a run are at most one slot apart. So they lie in the same stretch, or each at the
+    edge of its own.
+    """
+    slot = _slot(time, max_gap)
+    place = F.pmod(slot, F.lit(STRETCH_SLOTS))
+    placed = df.withColumn("_stretch", F.xxhash64(*keys, slot - place))
+    shared = count_by(placed.where(F.isnotnull(time)), ["_stretch"]).where("n_rows > 1")
+    sifted = with_possible_match(placed, shared, ["_stretch"], "_shared").drop("_stretch")
+    is_close = F.isnotnull(time) & (F.col("_shared") | place.isin(0, STRETCH_SLOTS - 1))
+    return sifted.where(is_close).drop("_shared"), sifted.where(~is_close).drop("_shared")
 
 
 def _slots(
@@ -57,8 +88,7 @@ def _slots(
     # Leading with a hash lets the sorts decide almost every comparison on one number.
     identity = ["_hash", *keys]
     slots = (
-        df.where(F.isnotnull(time))
-        .withColumns({"_hash": F.xxhash64(*keys), "_slot": _slot(time, max_gap)})
+        df.withColumns({"_hash": F.xxhash64(*keys), "_slot": _slot(time, max_gap)})
         .groupBy(*identity, "_slot")
         .agg(
             F.min_by(row_id, F.struct(time, row_id)).alias("first_id"),

@@ -7,7 +7,7 @@ it learns that the other side was tiny. Measuring that side first avoids the shu
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,11 @@ class Lookup:
         return replace(self, table=self.table.select(*names))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes of the largest derived table that is broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def measure(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Lookup:
     """Store ``df`` and find out in the same pass how it can best be joined."""
     row_bytes = [f"{8 * (len(df.columns) + 2)}L"] + [
@@ -51,7 +56,7 @@ def measure(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint)
     filled = {f"{name}_filled": F.count(name) for name in df.columns}
     size = F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)")
     stored, totals = checkpoint_with(df, store, rows=F.count("*"), size=size, **filled)
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(df.sparkSession)
     null_free = (name for name in df.columns if totals[f"{name}_filled"] == totals["rows"])
     return Lookup(stored, totals["size"] <= limit, frozenset(null_free))
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from payatlas.concurrency import run_together
 from payatlas.functions.conditions import first_match
 from payatlas.operators.bursts import mark_repeats
-from payatlas.operators.joins import join_lookup
+from payatlas.operators.joins import join_lookup, measure
 from payatlas.operators.rows import column_named
+from payatlas.operators.sieves import join_sparse
 from payatlas.quality.suspects import BURST_GAP, with_conversion
 from payatlas.rules import COMPANY_SIZE_LABELS, EXPERIENCE_LABELS
 from payatlas.schema import AMOUNT, ANSWER_TYPES, RESIDENCE
@@ -52,7 +53,8 @@ def repair_salary_records(
     kept = with_conversion(marked.where("kept_row_id IS NULL"), exchange_rates)
     kept = kept.withColumn("country_key", _code_key(RESIDENCE))
     kept = join_lookup(kept, codes, ["country_key"], "left")
-    kept = join_lookup(kept, respelled["job_title", "preferred_title"], ["job_title"], "left")
+    spellings = measure(respelled["job_title", "preferred_title"])
+    kept = join_sparse(kept, spellings, ["job_title"], "left", join_lookup)
 
     repairs = {name: F.coalesce(proposal, name) for name, proposal in _proposals().items()}
     changes = F.array_compact(F.array(*(_change(name, new) for name, new in repairs.items())))

@@ -92,3 +92,16 @@ def as_if_large(settings, monkeypatch) -> None:
     settings(BROADCAST_LIMIT_SETTING, 0)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Tells how many bytes the test's jobs have shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    return lambda: total() - before

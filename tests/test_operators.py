@@ -11,6 +11,7 @@ from payatlas.operators.bursts import bursts
 from payatlas.operators.joins import join_lookup, measure
 from payatlas.operators.ordering import last_per_key, number_rows, page, top_k
 from payatlas.operators.rows import exclude_matching, exclude_values, search_rows
+from payatlas.operators.sieves import join_sparse
 from payatlas.operators.summaries import histogram, with_bin_width, with_share
 from tests.support import tuples
 
@@ -30,6 +31,16 @@ def test_a_lookup_join_is_null_safe_at_any_size(spark, settings, monkeypatch, ho
     assert tuples(join_lookup(rows, lookup, ["k"], how)) == tuples(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_sparse_join_loses_no_row_to_nulls_repeats_or_other_types(spark, as_if_large, how):
+    rows = literal_table(spark, enumerate([None, 7, 7, *range(-300, 300)]), "id int, k int")
+    keys = [None, 7, *range(-70_000, 70_000, 7)]
+    lookup = literal_table(spark, [(k, str(k)) for k in keys], "k bigint, v string")
+
+    plain = rows.join(lookup.toDF("other", "v"), F.expr("k <=> other"), how).drop("other")
+    assert tuples(join_sparse(rows, measure(lookup), ["k"], how)) == tuples(plain)
+
+
 def test_long_texts_count_toward_the_broadcast_limit(spark, settings):
     settings(joins.BROADCAST_LIMIT_SETTING, 1000)
     assert not measure(literal_table(spark, [(["x" * 2000],)], "texts array<string>")).is_small

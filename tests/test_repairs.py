@@ -1,9 +1,11 @@
 from datetime import datetime, timedelta
+from hashlib import sha512
 
 import pytest
 
 from payatlas.cli import main
 from payatlas.literals import literal_table
+from payatlas.operators.joins import BROADCAST_LIMIT_SETTING
 from payatlas.plans.cleaning import clean_salaries
 from payatlas.quality.repairs import repair_salary_records
 from payatlas.schema import TABLE_SCHEMAS
@@ -91,3 +93,20 @@ def test_the_cleaning_reads_the_repaired_table(spark, tmp_path):
     main(["repair", table, rates, str(tmp_path)])
     clean = clean_salaries(spark.read.parquet(f"{tmp_path}/repaired"))
     assert tuples(clean.select("row_id", "country")) == [(1, "FR")]
+
+
+def test_records_without_a_repeat_are_not_shuffled(repair, as_if_large, settings, shuffled_bytes):
+    # As with a large survey, the rates and codes can be broadcast but the bursts cannot.
+    settings(BROADCAST_LIMIT_SETTING, 1000)
+    # Made-up currencies that do not compress, so that every shuffled record shows.
+    codes = [sha512(bytes(number)).hexdigest() for number in range(4000)]
+    answers = [sent(60 * hour, salary_currency=code) for hour, code in enumerate(codes)]
+    _, _, quarantine = repair([*answers, *answers[:10]])
+    assert 0 < shuffled_bytes() < 64 * len(answers)
+    assert tuples(quarantine["row_id", "kept_row_id"]) == [(4000 + i, i) for i in range(1, 11)]
+
+
+def test_a_repeat_is_found_at_every_turn_of_the_hour(repair):
+    hours = range(600)
+    _, _, quarantine = repair(sent(60 * h + late, salary=h) for h in hours for late in (-1, 59))
+    assert tuples(quarantine["row_id", "kept_row_id"]) == [(2 * h + 2, 2 * h + 1) for h in hours]
