@@ -102,8 +102,7 @@ def join_lookup(
 
     group = per or keys
     source, size = (lookup.table, F.max(frequency)) if frequency else (rows, F.count("*"))
-    sizes = source.groupBy(*group).agg(size.alias("_rows")).where(F.col("_rows") >= HOT_KEY_ROWS)
-    hot_keys = measure(sizes.orderBy(F.desc("_rows")).limit(HOT_KEY_COUNT).drop("_rows"))
+    hot_keys = find_hot_keys(source, group, size)
     if hot_keys.table.isEmpty():
         return join_evenly(rows, lookup, keys, how)
 
@@ -113,5 +112,11 @@ def join_lookup(
     return hot.union(rest)
 
 
+def find_hot_keys(df: DataFrame, keys: Sequence[str], size: Column) -> Lookup:
+    """The keys with too many rows for one task; the aggregate ``size`` counts a key's rows."""
+    sizes = df.groupBy(*keys).agg(size.alias("_rows")).where(F.col("_rows") >= HOT_KEY_ROWS)
+    return measure(sizes.orderBy(F.desc("_rows")).limit(HOT_KEY_COUNT).drop("_rows"))
+
+
 def _measured(lookup: DataFrame | Lookup) -> Lookup:
     return lookup if isinstance(lookup, Lookup) else measure(lookup)

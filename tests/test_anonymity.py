@@ -1,3 +1,5 @@
+from hashlib import sha512
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,15 @@ def test_the_download_does_not_show_the_order_of_submission(spark, tmp_path, cap
     (download,) = (tmp_path / "download").glob("*.csv")
     last_fields = [line.split(",")[-1] for line in download.read_text().splitlines()]
     assert last_fields == ["salary_in_usd", "10", "20", "30"]
+
+
+def test_rare_jobs_are_shuffled_once_per_level(spark, tmp_path, as_if_large, shuffled_bytes):
+    # Made-up titles of 128 bytes that do not compress, so that every shuffled record shows.
+    titles = [sha512(bytes(number)).hexdigest() for number in range(4000)]
+    answers = [
+        {"job_title": title, "salary_in_usd": number, "work_year": number // 5}
+        for number, title in enumerate(titles)
+    ]
+    released = publish_anonymized(as_clean(spark, answers), str(tmp_path))
+    assert 0 < shuffled_bytes() < 4 * 128 * len(titles)
+    assert tuples(released["mask_level", "salary_in_usd"]) == [(1, n) for n in range(4000)]
