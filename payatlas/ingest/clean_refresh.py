@@ -8,6 +8,7 @@ from payatlas.ingest.revisions import deciding_revisions
 from payatlas.literals import literal_table
 from payatlas.operators.joins import Lookup, join_evenly, measure
 from payatlas.operators.outliers import iqr_fences, with_fences, within_fences
+from payatlas.operators.sieves import join_sparse
 from payatlas.operators.summaries import count_by
 from payatlas.plans.cleaning import (
     clean_within,
@@ -47,13 +48,13 @@ def refresh_clean_table(salaries: DataFrame, revisions: DataFrame, folder: str)
     before = table.read(0)
 
     direct = _compare(
-        join_evenly(before, revised_ids, ["row_id"], "semi"), clean_within(restated, new_fences)
+        join_sparse(before, revised_ids, ["row_id"], "semi"), clean_within(restated, new_fences)
     )
     moved = _moved_by_fences(selected, old_fences, new_fences)
     indirect = join_evenly(moved, revised_ids, ["row_id"], "anti")
     changes = write_table(direct.unionByName(indirect), folder, "changes")
 
-    unchanged = join_evenly(before, changes.select("row_id"), ["row_id"], "anti")
+    unchanged = join_sparse(before, measure(changes.select("row_id")), ["row_id"], "anti")
     table.write(unchanged.unionByName(changes.where("new IS NOT NULL").select("new.*")))
     return changes.selectExpr(
         "row_id",
@@ -81,7 +82,7 @@ def _old_and_new_fences(
     selected: DataFrame, revised_ids: Lookup, restated: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The fences before and after the revisions, from one pass over the records."""
-    originals = join_evenly(selected, revised_ids, ["row_id"], "left").selectExpr(
+    originals = join_sparse(selected, revised_ids, ["row_id"], "left").selectExpr(
         "country", AMOUNT, "IF(revised, array('old'), array('old', 'new')) AS states"
     )
     amounts = originals.union(restated.selectExpr("country", AMOUNT, "array('new')"))

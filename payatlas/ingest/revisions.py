@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from payatlas.functions.conditions import first_match
 from payatlas.operators.joins import join_evenly, join_lookup, measure
 from payatlas.operators.ordering import last_per_key, number_rows
+from payatlas.operators.sieves import join_sparse
 from payatlas.schema import AMOUNT, RECORD_TYPES, RESIDENCE, TABLE_SCHEMAS
 from payatlas.sources.versions import VersionedTable
-from payatlas.workspace import checkpoint
+from payatlas.workspace import checkpoint_as_table
 
 PRECEDENCE = ("revised_at", "revision_id")
 HISTORY_COLUMNS = ("work_year", "job_title", RESIDENCE, AMOUNT)
@@ -64,10 +65,9 @@ class SalaryStore:
 
         stored = self._table.read(current)
         applied_before = stored.where("revision_id IS NOT NULL")
-        decisions = checkpoint(deciding_revisions(applied_before.unionByName(revisions)))
-        untouched = join_evenly(
-            stored.where("revision_id IS NULL"), decisions.select("row_id"), ["row_id"], "anti"
-        )
+        decisions = checkpoint_as_table(deciding_revisions(applied_before.unionByName(revisions)))
+        revised = measure(decisions.select("row_id"), checkpoint_as_table)
+        untouched = join_sparse(stored.where("revision_id IS NULL"), revised, ["row_id"], "anti")
         self._table.write(untouched.unionByName(decisions), current + 1)
 
     def records(self) -> DataFrame:
@@ -98,11 +98,11 @@ def revision_history(salaries: DataFrame, revisions: DataFrame) -> DataFrame:
     ends = measure(changes.selectExpr("row_id", "step - 1 AS step", "valid_from AS valid_to"))
     original_ends = ends.where("step = 0").select("row_id", "valid_to")
 
-    originals = join_evenly(
+    originals = join_sparse(
         salaries.select("row_id", *HISTORY_COLUMNS), original_ends, ["row_id"], "left"
     ).withColumns({"version_no": F.lit(1).cast("bigint"), "is_deleted": F.lit(False)})
 
-    revised_originals = join_evenly(salaries.select("row_id"), original_ends, ["row_id"], "semi")
+    revised_originals = join_sparse(salaries.select("row_id"), original_ends, ["row_id"], "semi")
     offsets = revised_originals.withColumn("versions_before", F.lit(1))
     later = join_evenly(changes, ends, ["row_id", "step"], "left")
     later = join_lookup(later, offsets, ["row_id"], "left").withColumn(

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from payatlas.ingest.clean_refresh import clean_table, refresh_clean_table
 from payatlas.ingest.revisions import SalaryStore
@@ -34,6 +35,17 @@ def test_late_and_repeated_revisions_change_nothing(spark, tmp_path):
     assert tuples(quarantined) == [(4, "no_revised_at"), (5, "unknown_change_type")]
 
 
+def test_a_merge_does_not_shuffle_untouched_records(spark, tmp_path, as_if_large, shuffled_bytes):
+    # Made-up remarks that do not compress, so that every shuffled record shows.
+    remark = F.sha2(F.col("row_id").cast("string"), 512)
+    store = SalaryStore(spark, str(tmp_path))
+    store.initialise(salaries_of(spark, [{}] * 4000).withColumn("remark", remark))
+    store.merge(revisions_of(spark, [revision(1, 1, day=5), revision(2, 2, 5, change="delete")]))
+    assert 0 < shuffled_bytes() < 10 * 4000
+    untouched = [(row_id, None) for row_id in range(3, 4001)]
+    assert tuples(store.records()["row_id", "revision_id"]) == [(1, 1), *untouched]
+
+
 def test_merging_needs_a_table(spark, tmp_path):
     with pytest.raises(ValueError, match="initialised"):
         SalaryStore(spark, str(tmp_path)).merge(revisions_of(spark, []))
