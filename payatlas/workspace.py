@@ -9,6 +9,10 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 FOLDER_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Half of Parquet's usual row group, so that two open files buffer no more than one would.
+_HALF_ROW_GROUP_BYTES = 64 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +55,23 @@ def checkpoint_as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpoint_split(df: DataFrame, flag: str) -> DataFrame:
+    """Like ``checkpoint_as_table``, with separate files for a true and a false column ``flag``.
+
+    A filter on ``flag`` then reads only the rows that it keeps.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "checkpoint")
+    earlier = spark.conf.get(OPEN_FILES_SETTING)
+    # A task that reaches this number of open files sorts its rows. With two files it never does.
+    spark.conf.set(OPEN_FILES_SETTING, "3")
+    try:
+        df.write.option("parquet.block.size", _HALF_ROW_GROUP_BYTES).parquet(path, partitionBy=flag)
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, earlier)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_with(
     df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

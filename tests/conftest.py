@@ -1,6 +1,7 @@
 """Fixtures shared by all tests. TEST_DATA_DIR names the folder that holds sf0.001 and sf0.01."""
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -105,3 +106,20 @@ def shuffled_bytes(spark):
 
     before = total()
     return lambda: total() - before
+
+
+@pytest.fixture
+def rows_read(spark):
+    """Tells how many rows the test's jobs have read from tables so far."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    tracker = context.statusTracker()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds()}
+        return sum(context.statusStore().lastStageAttempt(each).inputRecords() for each in stages)
+
+    context.addJobTag(tag)
+    yield total
+    context.removeJobTag(tag)

@@ -78,3 +78,37 @@ def test_rare_jobs_are_shuffled_once_per_level(spark, tmp_path, as_if_large, shu
     released = publish_anonymized(as_clean(spark, answers), str(tmp_path))
     assert 0 < shuffled_bytes() < 4 * 128 * len(titles)
     assert tuples(released["mask_level", "salary_in_usd"]) == [(1, n) for n in range(4000)]
+
+
+def test_a_record_is_not_read_back_from_the_levels_that_passed_it_on(spark, tmp_path, rows_read):
+    answers = [{"employee_residence": f"C{n}", "salary_in_usd": n} for n in range(200)]
+    released = publish_anonymized(as_clean(spark, answers), str(tmp_path))
+    # Twice for each of the four levels, once for the check and twice for the sorted download.
+    assert 0 < rows_read() <= 11 * len(answers)
+    assert tuples(released["mask_level", "salary_in_usd"]) == [(3, n) for n in range(200)]
+
+
+def test_nulls_and_repeated_rows_are_released_and_counted(spark, tmp_path, as_if_large):
+    blank = dict.fromkeys(["work_year", "job_title", "employee_residence", "company_size"])
+    answers = [
+        *paid(1, 2, 3, 4, 5, 6, **blank),
+        *paid(11, 12, 13, company_size=""),
+        *paid(14, 15, company_size=None),
+        *paid(*[21] * 6, None, work_year=2020),
+    ]
+    clean = as_clean(spark, answers)
+    released = publish_anonymized(clean.union(clean), str(tmp_path))
+    assert tuples(released["mask_level", "country", "salary_in_usd"]) == [
+        *((0, None, amount) for amount in sorted([*range(1, 7)] * 2)),
+        *((2, "US", amount) for amount in sorted([*range(11, 16)] * 2)),
+    ]
+    summary = spark.read.parquet(f"{tmp_path}/summary")
+    assert tuples(summary.drop("outcome")) == [(None, 12), (0, 12), (1, 0), (2, 10), (3, 0)]
+
+
+def test_without_records_the_summary_holds_zeros(spark, tmp_path):
+    assert publish_anonymized(as_clean(spark, []), str(tmp_path)).isEmpty()
+    assert tuples(spark.read.parquet(f"{tmp_path}/summary")) == [
+        *(("released", level, 0) for level in range(4)),
+        ("withheld", None, 0),
+    ]

@@ -16,7 +16,13 @@ from payatlas.plans.exports import publish_extracts
 from payatlas.plans.inputs import read_clean
 from payatlas.sources.deliveries import first_lines
 from payatlas.sources.tables import read_table
-from payatlas.workspace import checkpoint_as_table, new_folder, shared_folder
+from payatlas.workspace import (
+    OPEN_FILES_SETTING,
+    checkpoint_as_table,
+    checkpoint_split,
+    new_folder,
+    shared_folder,
+)
 
 
 @pytest.fixture
@@ -121,6 +127,15 @@ def test_a_small_extract_is_one_file_however_many_tasks_hold_it(spark, small_dir
     assert folders and all(len(list(folder.glob("*.csv"))) == 1 for folder in folders)
 
 
+def test_a_split_table_is_written_without_a_sort_and_read_in_part(spark, plans_run_by):
+    rows = spark.range(9).selectExpr("id", "id < 2 AS low")
+    earlier = spark.conf.get(OPEN_FILES_SETTING)
+    read, write = plans_run_by(lambda: checkpoint_split(rows, "low").where("low"))
+    assert not re.search("Sort|Exchange", write)
+    assert re.search(r"PartitionFilters: \[[^]]*low", read)
+    assert spark.conf.get(OPEN_FILES_SETTING) == earlier
+
+
 def test_finding_the_headers_sorts_no_lines(spark, small_dir, plan_of):
     assert "Sort" not in plan_of(first_lines(read_table(spark, small_dir, "salary_csv_lines")))
 
