Stop cleaning and searching the records again in grid_sessions

Symptom: grid_sessions read 47.8 million rows for three sessions over 4.5 million records.
Evidence: A range sort runs its input twice, first for a sample, so every session scanned, cleaned and searched the salaries twice. The two passes for the ENGINEER search took 15 and 17 task seconds, although the session without a term stores the same cleaned rows anyway.
Fix: A search stores and counts its matches in one pass and sorts those. Where a session without a term has the same selection, the search starts from that session's stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1398 -> 1150 s, shuffle 3.47 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 5.23 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 6666 -> 5780 s, shuffle 20.83 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 46.24 -> 31.16 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1329 -> 1343 s, shuffle 3.70 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 5.23 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -21,6 +21,7 @@ from payatlas.plans.cleaning import clean_salaries
 from payatlas.plans.selection import EVERYTHING, Selection
 from payatlas.sources.folders import is_complete, path_exists
 from payatlas.sources.tables import write_table
+from payatlas.workspace import checkpoint_with
 
 PAGES_PER_BLOCK = 50_000
 
@@ -65,13 +66,24 @@ def open_session(
 
 
 def store_sessions(salaries: DataFrame, views: Mapping[str, GridView]) -> dict[str, DataFrame]:
-    """Store and return all matches of each folder's view. Equal selections share one cleaning."""
-    selections, cleaned, jobs = [], [], {}
-    for folder, view in views.items():
-        if view.selection not in selections:
+    """Store and return all matches of each folder's view. Equal selections share one cleaning.
+
+    A view without a term stores every cleaned record in order to number it. The other views of its
+    selection start from those rows instead of reading and cleaning the salaries again.
+    """
+    selections, cleaned, jobs = [], [], dict.fromkeys(views)
+    for folder, view in sorted(views.items(), key=lambda entry: bool(entry[1].term)):
+        is_first = view.selection not in selections
+        if is_first:
             selections.append(view.selection)
             cleaned.append(clean_salaries(salaries, view.selection))
-        jobs[folder] = partial(_store, cleaned[selections.index(view.selection)], view, folder)
+        clean = cleaned[selections.index(view.selection)]
+        if is_first and not view.term:
+            everything = numbered_matches(clean, view)
+            cleaned[-1] = everything.drop("place", "page_no", "n_pages")
+            jobs[folder] = partial(_write, everything, folder)
+        else:
+            jobs[folder] = partial(_store, clean, view, folder)
     return run_together(salaries.sparkSession, jobs)
 
 
@@ -91,9 +103,15 @@ def read_page(spark: SparkSession, session_folder: str, page_no: int) -> DataFra
 
 def numbered_matches(clean: DataFrame, view: GridView) -> DataFrame:
     """``place`` and ``page_no``, both from 1, ``n_pages`` and all columns of each match."""
-    matches = search_rows(clean, view.term) if view.term else clean
-    numbered = number_rows(matches, [], view.full_order(clean.columns), "place")
-    n_pages = (numbered.count() + view.page_size - 1) // view.page_size
+    order = view.full_order(clean.columns)
+    if view.term:
+        # A sort reads its input twice, first for a sample. Stored matches are searched for once.
+        matches, found = checkpoint_with(search_rows(clean, view.term), n=F.count("*"))
+        numbered, n_matches = number_rows(matches, [], order, "place"), found["n"]
+    else:
+        numbered = number_rows(clean, [], order, "place")
+        n_matches = numbered.count()
+    n_pages = (n_matches + view.page_size - 1) // view.page_size
     return numbered.select(
         "place",
         F.expr(f"(place - 1) DIV {view.page_size:d} + 1").alias("page_no"),
@@ -103,7 +121,10 @@ def numbered_matches(clean: DataFrame, view: GridView) -> DataFrame:
 
 
 def _store(clean: DataFrame, view: GridView, folder: str) -> DataFrame:
-    matches = numbered_matches(clean, view)
+    return _write(numbered_matches(clean, view), folder)
+
+
+def _write(matches: DataFrame, folder: str) -> DataFrame:
     write_table(matches.limit(0), folder, "columns")
     blocked = matches.withColumn("page_block", F.expr(f"page_no DIV {PAGES_PER_BLOCK}"))
     in_order = blocked.sortWithinPartitions("page_block", "place")

@@ -54,3 +54,33 @@ def test_later_pages_do_not_need_the_records(spark, tmp_path, capsys):
     main(["page", session, "2"])
     shown = capsys.readouterr().out
     assert "Cook" in shown and "Baker" not in shown
+
+
+def test_a_search_reads_the_records_once(spark, tmp_path, rows_read):
+    table = str(tmp_path / "salaries.parquet")
+    write_parquet(table, "salaries", records([{}] * 100))
+    store_sessions(spark.read.parquet(table), {str(tmp_path / "session"): GridView(term="data")})
+    # The other two passes find the fences.
+    assert rows_read() == 3 * 100
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_views_that_share_their_records_keep_nulls_and_repeats(spark, tmp_path, copies):
+    once = salaries_of(spark, [*SIZES[:3], {"job_title": None}, {"job_title": "Cook"}])
+    salaries = once.crossJoin(spark.range(copies)).drop("id")
+    cases = [
+        (GridView(term="SCIENCE", order=[SortKey("company_size", True)], page_size=2), [3, 1, 2]),
+        (GridView(order=[SortKey("company_size")], page_size=2), [1, 5, 3, 2]),
+        (GridView(term="", page_size=2), [1, 2, 3, 5]),
+        # Only the places and page numbers of other sessions hold this digit.
+        (GridView(term="4"), []),
+        (GridView(Selection(titles=["Cook"]), page_size=2), [5]),
+    ]
+    views = {str(tmp_path / str(number)): view for number, (view, _) in enumerate(cases)}
+    sessions = store_sessions(salaries, views)
+    assert list(sessions) == list(views)
+    for matches, (_, ids) in zip(sessions.values(), cases, strict=True):
+        assert matches.columns == ["place", "page_no", "n_pages", *CLEAN_TYPES]
+        places = enumerate((row_id for row_id in ids for _ in range(copies)), 1)
+        expected = [(place, (place + 1) // 2, len(ids), row_id) for place, row_id in places]
+        assert tuples(matches["place", "page_no", "n_pages", "row_id"]) == expected

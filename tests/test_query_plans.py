@@ -68,6 +68,7 @@ def plans_run_by(spark, settings):
         ("selection_rankings", 1),
         ("kpi_year_end_backfill", 1),
         ("trim_until_stable", 1),
+        ("grid_sessions", 6),
         ("anonymized_download", 3),
         ("repair_salary_records", 3),
         ("predict_salary", 3),
