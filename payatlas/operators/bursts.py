@@ -43,14 +43,22 @@ def bursts(
 
 
 def mark_repeats(
-    df: DataFrame, keys: Sequence[str], time: str, row_id: str, max_gap: timedelta, name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    row_id: str,
+    max_gap: timedelta,
+    name: str,
+    close_flag: str | None = None,
 ) -> DataFrame:
     """Add, as column ``name``, the ``row_id`` of the row that opened each row's run.
 
-    It is null for that row itself and for rows without a time.
+    It is null for that row itself and for rows without a time. If ``df`` is stored with the column
+    that ``flag_close`` adds, naming it as ``close_flag`` saves two passes. That column is dropped.
     """
-    close, alone = _set_apart(df, keys, time, max_gap)
-    close = checkpoint_as_table(close)
+    close, alone = _set_apart(df, keys, time, max_gap, close_flag)
+    if close_flag is None:
+        close = checkpoint_as_table(close)
     with_repeats = _slots(close, keys, time, row_id, max_gap).where("n > 1 OR NOT _opens_run")
     openers = with_repeats.select(
         *keys, "_slot", F.col("n").alias("_rows"), F.col("first_id").alias(name)
@@ -61,13 +69,13 @@ def mark_repeats(
         .withColumn(name, F.nullif(F.col(name), F.col(row_id)))
         .drop("_slot", "_rows")
     )
-    return union_padded(marked, alone)
+    return union_padded(checkpoint_as_table(marked), alone)
 
 
-def _set_apart(
-    df: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that may share a run with another, and those that cannot or have no time.
+def flag_close(
+    df: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta, name: str
+) -> DataFrame:
+    """Add column ``name``: true for all rows that share a run with another, and for a few others.
 
     Neighbours in a run are at most one slot apart. So they lie in the same stretch, or each at the
     edge of its own.
@@ -78,7 +86,17 @@ def _set_apart(
     shared = count_by(placed.where(F.isnotnull(time)), ["_stretch"]).where("n_rows > 1")
     sifted = with_possible_match(placed, shared, ["_stretch"], "_shared").drop("_stretch")
     is_close = F.isnotnull(time) & (F.col("_shared") | place.isin(0, STRETCH_SLOTS - 1))
-    return sifted.where(is_close).drop("_shared"), sifted.where(~is_close).drop("_shared")
+    return sifted.withColumn(name, is_close).drop("_shared")
+
+
+def _set_apart(
+    df: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta, flag: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share a run with another, and those that cannot or have no time."""
+    if flag is None:
+        flag = "_close"
+        df = flag_close(df, keys, time, max_gap, flag)
+    return df.where(F.col(flag)).drop(flag), df.where(~F.col(flag)).drop(flag)
 
 
 def _slots(

@@ -70,7 +70,7 @@ def mask_levels(
     left, and only the columns that it shows. ``n_records`` receives the number of records per
     ``mask_level``, counted while they are stored.
     """
-    store = partial(checkpoint_split, flag="is_diverse")
+    store = partial(checkpoint_split, flags=["is_diverse"])
     pending, released = records, []
     for level in MASK_LEVELS:
         shown = [name for name, last in SHOWN_UP_TO.items() if level <= last]

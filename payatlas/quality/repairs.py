@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from payatlas.concurrency import run_together
 from payatlas.functions.conditions import first_match
-from payatlas.operators.bursts import mark_repeats
+from payatlas.operators.bursts import flag_close, mark_repeats
 from payatlas.operators.joins import join_lookup, measure
 from payatlas.operators.rows import column_named
 from payatlas.operators.sieves import join_sparse
@@ -25,7 +25,10 @@ from payatlas.rules import COMPANY_SIZE_LABELS, EXPERIENCE_LABELS
 from payatlas.schema import AMOUNT, ANSWER_TYPES, RESIDENCE
 from payatlas.sources.tables import write_table
 from payatlas.titles.spelling import title_spelling_variants
-from payatlas.workspace import checkpoint_as_table
+from payatlas.workspace import checkpoint_split
+
+# Columns that the repairs work with. Submitted columns of these names are set aside meanwhile.
+_WORKING_COLUMNS = ("converted_usd", "status", "country_key", "known_country", "preferred_title")
 
 
 def repair_salary_records(
@@ -43,31 +46,50 @@ def repair_salary_records(
     Incomplete records and outliers stay.
     """
     salaries = salaries.drop("n_repairs")
-    marked = checkpoint_as_table(
-        mark_repeats(salaries, list(ANSWER_TYPES), "submitted_at", "row_id", max_gap, "kept_row_id")
-    )
-    respelled = title_spelling_variants(marked).where("job_title <> preferred_title")
-    codes = country_codes.groupBy(F.lower("alpha_2").alias("country_key")).agg(
-        F.min(F.upper("alpha_2")).alias("known_country")
+    columns = [column_named(name) for name in salaries.columns]
+    answers, time = list(ANSWER_TYPES), "submitted_at"
+    respelled = title_spelling_variants(salaries).where("job_title <> preferred_title")
+    flagged = flag_close(salaries, answers, time, max_gap, "_close")
+    proposed = _with_new_values(flagged, respelled, country_codes, exchange_rates)
+
+    new_values = {name: F.col(f"_new_{name}") for name in _proposals()}
+    n_repairs = sum(new.isNotNull().cast("int") for new in new_values.values())
+    # Possible repeats and changed records get their own files, so only one output reads the rest.
+    stored = checkpoint_split(
+        proposed.withColumn("_changed", n_repairs > 0), ["_close", "_changed"]
     )
-    kept = with_conversion(marked.where("kept_row_id IS NULL"), exchange_rates)
-    kept = kept.withColumn("country_key", _code_key(RESIDENCE))
-    kept = join_lookup(kept, codes, ["country_key"], "left")
-    spellings = measure(respelled["job_title", "preferred_title"])
-    kept = join_sparse(kept, spellings, ["job_title"], "left", join_lookup)
+    marked = mark_repeats(stored, answers, time, "row_id", max_gap, "kept_row_id", "_close")
+    kept = marked.where("kept_row_id IS NULL")
 
-    repairs = {name: F.coalesce(proposal, name) for name, proposal in _proposals().items()}
-    changes = F.array_compact(F.array(*(_change(name, new) for name, new in repairs.items())))
-    repaired = kept.withColumns({**repairs, "n_repairs": F.size(changes)})
+    repaired = kept.withColumns({name: F.coalesce(new, name) for name, new in new_values.items()})
+    changes = F.array_compact(F.array(*(_change(name, new) for name, new in new_values.items())))
     tables = {
-        "repaired": repaired.select(*map(column_named, salaries.columns), "n_repairs"),
-        "changes": kept.select("row_id", F.inline(changes)),
-        "quarantine": marked.where("kept_row_id IS NOT NULL"),
+        "repaired": repaired.select(*columns, n_repairs.alias("n_repairs")),
+        "changes": kept.where("_changed").select("row_id", F.inline(changes)),
+        "quarantine": marked.where("kept_row_id IS NOT NULL").select(*columns, "kept_row_id"),
     }
     writes = {name: partial(write_table, df, output_folder, name) for name, df in tables.items()}
     return run_together(salaries.sparkSession, writes)["repaired"]
 
 
+def _with_new_values(
+    records: DataFrame, respelled: DataFrame, country_codes: DataFrame, exchange_rates: DataFrame
+) -> DataFrame:
+    """Add ``_new_<column>`` for each repairable column, null where the value stays as it is."""
+    codes = country_codes.groupBy(F.lower("alpha_2").alias("country_key")).agg(
+        F.min(F.upper("alpha_2")).alias("known_country")
+    )
+    aside = {name: f"_submitted_{name}" for name in _WORKING_COLUMNS}
+    records = with_conversion(records.withColumnsRenamed(aside), exchange_rates)
+    records = records.withColumn("country_key", _code_key(RESIDENCE))
+    records = join_lookup(records, codes, ["country_key"], "left")
+    spellings = measure(respelled["job_title", "preferred_title"])
+    records = join_sparse(records, spellings, ["job_title"], "left", join_lookup)
+    new_values = {f"_new_{name}": F.nullif(new, F.col(name)) for name, new in _proposals().items()}
+    records = records.withColumns(new_values).drop(*_WORKING_COLUMNS)
+    return records.withColumnsRenamed({alias: name for name, alias in aside.items()})
+
+
 def _proposals() -> dict[str, Column]:
     """The value that each repairable column should have, or null where none is known."""
     return {
@@ -102,6 +124,6 @@ def _change(name: str, new: Column) -> Column:
     entry = F.struct(
         F.lit(name).alias("column_name"),
         F.col(name).cast("string").alias("old_value"),
-        new.cast("string").alias("new_value"),
+        F.coalesce(new, name).cast("string").alias("new_value"),
     )
-    return F.when(~new.eqNullSafe(F.col(name)), entry)
+    return F.when(new.isNotNull(), entry)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 from urllib.parse import urlparse
 
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 FOLDER_SETTING = "spark.checkpoint.dir"
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
-# Half of Parquet's usual row group, so that two open files buffer no more than one would.
-_HALF_ROW_GROUP_BYTES = 64 * 2**20
+# Parquet's usual row group. A task's open files share it, so they buffer no more than one would.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,18 +55,20 @@ def checkpoint_as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checkpoint_split(df: DataFrame, flag: str) -> DataFrame:
-    """Like ``checkpoint_as_table``, with separate files for a true and a false column ``flag``.
+def checkpoint_split(df: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Like ``checkpoint_as_table``, with separate files for the true and false rows of ``flags``.
 
-    A filter on ``flag`` then reads only the rows that it keeps.
+    A filter on those columns then reads only the rows that it keeps.
     """
     spark = df.sparkSession
     path = new_folder(spark, "checkpoint")
+    n_files = 2 ** len(flags)
+    writer = df.write.option("parquet.block.size", _ROW_GROUP_BYTES // n_files)
     earlier = spark.conf.get(OPEN_FILES_SETTING)
-    # A task that reaches this number of open files sorts its rows. With two files it never does.
-    spark.conf.set(OPEN_FILES_SETTING, "3")
+    # A task sorts its rows by folder unless it stays below this number of open files.
+    spark.conf.set(OPEN_FILES_SETTING, str(n_files + 1))
     try:
-        df.write.option("parquet.block.size", _HALF_ROW_GROUP_BYTES).parquet(path, partitionBy=flag)
+        writer.parquet(path, partitionBy=list(flags))
     finally:
         spark.conf.set(OPEN_FILES_SETTING, earlier)
     return spark.read.schema(df.schema).parquet(path)

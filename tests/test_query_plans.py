@@ -131,7 +131,7 @@ def test_a_small_extract_is_one_file_however_many_tasks_hold_it(spark, small_dir
 def test_a_split_table_is_written_without_a_sort_and_read_in_part(spark, plans_run_by):
     rows = spark.range(9).selectExpr("id", "id < 2 AS low")
     earlier = spark.conf.get(OPEN_FILES_SETTING)
-    read, write = plans_run_by(lambda: checkpoint_split(rows, "low").where("low"))
+    read, write = plans_run_by(lambda: checkpoint_split(rows, ["low"]).where("low"))
     assert not re.search("Sort|Exchange", write)
     assert re.search(r"PartitionFilters: \[[^]]*low", read)
     assert spark.conf.get(OPEN_FILES_SETTING) == earlier

@@ -8,7 +8,7 @@ from payatlas.literals import literal_table
 from payatlas.operators.joins import BROADCAST_LIMIT_SETTING
 from payatlas.plans.cleaning import clean_salaries
 from payatlas.quality.repairs import repair_salary_records
-from payatlas.schema import TABLE_SCHEMAS
+from payatlas.schema import RECORD_TYPES, TABLE_SCHEMAS
 from tests.support import records, salaries_of, tuples, write_parquet
 
 RATES = [("EUR", 2023, 1.5, None), ("USD", 2023, 2.0, None)]
@@ -110,3 +110,38 @@ def test_a_repeat_is_found_at_every_turn_of_the_hour(repair):
     hours = range(600)
     _, _, quarantine = repair(sent(60 * h + late, salary=h) for h in hours for late in (-1, 59))
     assert tuples(quarantine["row_id", "kept_row_id"]) == [(2 * h + 2, 2 * h + 1) for h in hours]
+
+
+def test_untouched_records_are_read_back_once(repair, rows_read):
+    answers = [sent(60 * hour, salary=hour) for hour in range(1000)]
+    repair([*answers, answers[0], sent(0, company_size="small")])
+    assert len(answers) <= rows_read() < 1.1 * len(answers)
+
+
+def test_a_repeat_is_quarantined_as_submitted_and_not_logged(repair, as_if_large):
+    flawed = sent(0, company_size="small", salary_in_usd=None)
+    repaired, changes, quarantine = repair([flawed, flawed])
+    shown = ("row_id", "company_size", "salary_in_usd")
+    assert tuples(repaired.select(*shown, "n_repairs")) == [(1, "S", 2, 2)]
+    assert tuples(changes) == [(1, "company_size", "small", "S"), (1, "salary_in_usd", None, "2")]
+    assert quarantine.columns == [*RECORD_TYPES, "kept_row_id"]
+    assert tuples(quarantine.select(*shown, "kept_row_id")) == [(2, "small", None, 1)]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_blank_records_and_repeated_ids_stay(repair, copies):
+    blank = {**dict.fromkeys(RECORD_TYPES), "row_id": 1}
+    repaired, changes, quarantine = repair([blank, sent(0, row_id=2, company_size="m")] * copies)
+    expected = [(1, None, 0)] * copies + [(2, "M", 1)] * copies
+    assert repaired.columns == [*RECORD_TYPES, "n_repairs"]
+    assert tuples(repaired["row_id", "company_size", "n_repairs"]) == expected
+    assert tuples(changes) == [(2, "company_size", "m", "M")] * copies
+    assert quarantine.isEmpty()
+
+
+def test_the_quarantine_keeps_extra_columns(spark, tmp_path):
+    salaries = salaries_of(spark, [{}, {}]).selectExpr("*", "'new' AS status")
+    codes = literal_table(spark, [], TABLE_SCHEMAS["country_codes"])
+    rates = literal_table(spark, RATES, TABLE_SCHEMAS["exchange_rates"])
+    repair_salary_records(salaries, codes, rates, str(tmp_path))
+    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine")["row_id", "status"]) == [(2, "new")]
